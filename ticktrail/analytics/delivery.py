@@ -13,6 +13,7 @@ from ticktrail.operators.clean import (
     all_present,
     clean_messages,
     clean_statuses,
+    dated_messages,
     known_statuses,
     survives_cleaning,
     with_readable,
@@ -165,8 +166,13 @@ def resend_outcomes(
 ) -> DataFrame:
     """For each lost send, the next send of its text to that user within ``horizon``, if any."""
     same_send = ["masked_addressees", "content"]
+    outbound = messages.where(all_present("uuid", *same_send)).where("direction = 'outbound'")
+    outbound = outbound.withColumn("thread", F.xxhash64(*same_send))
+    # Few users and texts ever see a failure. Finding them by hash first keeps all others, and the
+    # texts, out of the later shuffles; a collision only lets a harmless extra row through.
+    troubled = _with_arrival(outbound, statuses).where("lost").select("thread").distinct()
     sends = (
-        to_users(messages.where(all_present("uuid", "content")))
+        dated_messages(lookup(outbound, troubled, ["thread"], "left_semi"))
         .groupBy("uuid", *same_send)
         .agg(F.min("inserted_at").alias("sent_at"))
     )

@@ -15,8 +15,9 @@ from ticktrail.operators.duplicates import has_text
 # 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# Frequent-item sketches are merged by this many tasks before a single one finishes the merge.
-_MERGE_GROUPS = 256
+# Scan partitions are sketched in this many groups, so that no one task merges all sketches. With
+# the nominees per group, this bounds the broadcast: 25,600 hashes at the default share.
+_SCAN_GROUPS = 64
 
 
 def daily_user_sketches(messages: DataFrame) -> DataFrame:
@@ -51,17 +52,16 @@ def frequent_texts(messages: DataFrame, min_share: float = 0.005) -> DataFrame:
     texts = messages.where(survives_cleaning() & has_text()).select(
         "content", F.xxhash64("content").alias("hash")
     )
-    # The sketch errs by less than 3.5 / tracked of all rows, so under a quarter of min_share.
-    # Only texts with over half that share can then outrank a wanted one.
+    # A wanted text has min_share of at least one group. The sketch errs by under 3.5 / tracked of
+    # the group's rows, so only texts with over half that share can outrank it there.
     nominees = math.ceil(2 / min_share)
     tracked = 8 * nominees
     candidates = (
-        texts.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(hash, {tracked}) AS sketch"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {nominees}))")
-        .selectExpr("item AS hash", "true AS nominated")
+        texts.withColumn("scan_group", F.spark_partition_id() % _SCAN_GROUPS)
+        .groupBy("scan_group")
+        .agg(F.expr(f"approx_top_k(hash, {nominees}, {tracked}) AS top"))
+        .selectExpr("explode(top.item) AS hash", "true AS nominated")
+        .distinct()
     )
     counts = (
         texts.join(F.broadcast(candidates), "hash", "left")

@@ -20,7 +20,7 @@ def nan_to_null(number: Column) -> Column:
 def integer_from_text(text: Column | str) -> Column:
     """The bigint that ``12``, `` +12 `` or ``12.0`` spells; null for any other text."""
     digits = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    return digits.try_cast("bigint")
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def integer_from_float(number: Column) -> Column:

@@ -31,8 +31,10 @@ def _has_shape(text: Column | str, shape: str) -> Column:
 def parse_iso_time(text: Column | str) -> Column:
     """The instant that ISO 8601 ``text`` names, or null. No offset means UTC."""
     zoned = _zoned(text)
-    # Nearly all times have the plain shape, which a cast reads several times faster than a format.
-    return F.when(_has_shape(text, _PLAIN_ISO_SHAPE), F.try_to_timestamp(zoned)).when(
+    # Nearly all times have the plain shape. A cast reads it several times faster than a format,
+    # and faster again without a zone. Catalyst settles whether it needs one while planning.
+    plain = F.concat(text, F.expr("if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"))
+    return F.when(_has_shape(text, _PLAIN_ISO_SHAPE), F.try_to_timestamp(plain)).when(
         _has_shape(text, _ISO_SHAPE), F.try_to_timestamp(zoned, F.lit(_ISO_FORMAT))
     )
 

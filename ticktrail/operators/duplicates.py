@@ -45,9 +45,14 @@ def makes_valid_record() -> Column:
 
 
 def repeated_texts(messages: DataFrame) -> DataFrame:
-    """Each ``content`` that more than one message has, with its ``message_count``."""
-    counts = messages.where(has_text()).groupBy("content").agg(F.count("*").alias("message_count"))
-    return counts.where("message_count > 1")
+    """Each ``content`` of more than one message, its ``message_count`` and ``valid_records``.
+
+    All duplicate results start from this table, so a job that writes several should cache it.
+    """
+    tallies = messages.where(has_text()).groupBy("content")
+    return tallies.agg(
+        F.count("*").alias("message_count"), F.count_if(makes_valid_record()).alias("valid_records")
+    ).where("message_count > 1")
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
@@ -83,9 +88,7 @@ def duplicate_records(messages: DataFrame, as_of: datetime, labelled: bool = Fal
 
 def count_duplicate_records(messages: DataFrame) -> DataFrame:
     """One row with ``duplicates_found``, the number of valid records, without building them."""
-    texts = messages.where(has_text()).groupBy("content")
-    tallies = texts.agg(F.count("*").alias("rows"), F.count_if(makes_valid_record()).alias("valid"))
-    return tallies.where("rows > 1").selectExpr("coalesce(sum(valid), 0) AS duplicates_found")
+    return repeated_texts(messages).selectExpr("coalesce(sum(valid_records), 0) AS duplicates_found")
 
 
 def duplicates_within(messages: DataFrame, window: timedelta = DUPLICATE_WINDOW) -> DataFrame:

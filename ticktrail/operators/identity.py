@@ -38,7 +38,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` the lowest node of its ``component``; the lowest itself gets no row.
+    """Give each ``node`` that has a neighbour the lowest node of its ``component``.
 
     ``edges`` has two columns of one orderable type. This is the alternating star contraction of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of passes
@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(ordered.where("high != low").distinct(), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.selectExpr("high AS node", "low AS component")
+    centres = edges.selectExpr("low AS node", "low AS component").distinct()
+    return centres.union(edges.select("high", "low"))
 
 
 def _node(kind: int, number: Column | None = None, text: Column | None = None) -> Column:
@@ -75,19 +76,26 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
     ]
     anchored = messages.withColumn("node", F.coalesce(by_id, *by_text))
 
-    # Only a text key that several anchors share makes edges, which keeps the graph far smaller
-    # than the table.
+    # Only a text key on several rows can make edges. Finding those by hash keeps the graph, and
+    # every shuffle of whole keys but one, far smaller than the table.
     uses = anchored.select("node", F.explode(F.array(*by_text)).alias("key"))
-    uses = uses.where(all_present("key"))
-    spans = uses.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
-    shared = lookup(uses, spans.where("lowest != highest"), ["key"], "inner")
-    components = connected_components(shared.select("node", "lowest"))
+    uses = uses.where(all_present("key")).withColumn("hash", F.xxhash64("key"))
+    repeated = uses.groupBy("hash").count().where("count > 1")
+    shared = lookup(uses, repeated, ["hash"], "left_semi").select("key", "node").distinct()
+    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"))
+    components = connected_components(lookup(shared, hubs, ["key"]).select("node", "hub"))
 
+    # A node has one row on both sides of these joins, so they cannot be skewed.
     sizes = anchored.where(all_present("node")).groupBy("node").agg(F.count("*").alias("rows"))
-    members = lookup(sizes, components, ["node"]).selectExpr(
-        "node.id", "coalesce(component, node).id AS cluster_id", "rows"
+    clusters = (
+        sizes.join(components, "node")
+        .groupBy("component")
+        .agg(F.count("node.id").alias("ids"), F.sum("rows").alias("all_rows"))
     )
-    clusters = members.groupBy("cluster_id").agg(
-        F.count("id").alias("cluster_ids"), F.sum("rows").alias("cluster_rows")
+    placed = sizes.join(lookup(components, clusters, ["component"]), "node", "left")
+    return placed.where("node.id IS NOT NULL").selectExpr(
+        "node.id",
+        "coalesce(component, node).id AS cluster_id",
+        "coalesce(ids, 1) AS cluster_ids",
+        "coalesce(all_rows, rows) AS cluster_rows",
     )
-    return lookup(members.where(all_present("id")).drop("rows"), clusters, ["cluster_id"])

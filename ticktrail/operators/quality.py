@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from ticktrail.functions.times import format_time, instant, utc_day
 from ticktrail.operators.clean import all_present
 from ticktrail.operators.duplicates import count_duplicate_records
-from ticktrail.operators.joins import stack
-from ticktrail.operators.reconcile import messages_without_status
-from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
+from ticktrail.operators.joins import lookup, stack
+from ticktrail.schemas import FEEDS, KNOWN_STATUSES, MESSAGES, STATUSES, Feed
 
 
 class StandardCheck(NamedTuple):
@@ -44,6 +43,9 @@ REPORT_COUNTERS = (
 ERROR_PENALTY = 20
 WARNING_PENALTY = 5
 
+# The time that says when a row of each feed happened.
+_OWN_TIME = {MESSAGES.name: "inserted_at", STATUSES.name: "timestamp"}
+
 
 def repeated_message_ids(messages: DataFrame) -> DataFrame:
     """Message ids on more than one row, with their ``dup_count``. Null counts as one id."""
@@ -86,11 +88,10 @@ def standard_counters(messages: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def future_rows(messages: DataFrame, statuses: DataFrame, as_of: datetime) -> DataFrame:
-    """Cleaned rows dated after ``as_of``: ``source``, ``id``, that date as ``ts``, and arrival."""
-    dated = ((MESSAGES, messages, "inserted_at"), (STATUSES, statuses, "timestamp"))
+    """Cleaned rows dated after ``as_of``: their ``source``, ``id`` and that date as ``ts``."""
     rows = stack(
-        frame.selectExpr(f"'{feed.name}' AS source", "id", f"{time} AS ts", "inserted_at")
-        for feed, frame, time in dated
+        frame.selectExpr(f"'{feed.name}' AS source", "id", f"{_OWN_TIME[feed.name]} AS ts")
+        for feed, frame in zip(FEEDS, (messages, statuses))
     )
     return rows.where(F.col("ts") > instant(as_of))
 
@@ -98,11 +99,18 @@ def future_rows(messages: DataFrame, statuses: DataFrame, as_of: datetime) -> Da
 def _extended_tallies(
     messages: DataFrame, statuses: DataFrame, as_of: datetime, *by: Column
 ) -> list[DataFrame]:
-    counted = {
-        "messages_without_status": messages_without_status(messages, statuses),
-        "future_timestamps": future_rows(messages, statuses, as_of),
-    }
-    return [rows.select(*by, F.lit(1).alias(name)) for name, rows in counted.items()]
+    """What each cleaned row adds to the standard counters and to the two optional ones."""
+
+    def in_future(feed: Feed) -> Column:
+        return (F.col(_OWN_TIME[feed.name]) > instant(as_of)).cast("int").alias("future_timestamps")
+
+    tracked = statuses.selectExpr("message_uuid AS uuid", "true AS tracked").distinct()
+    untracked = F.expr("int(tracked IS NULL) AS messages_without_status")
+    marked = lookup(messages, tracked, ["uuid"])
+    return [
+        marked.select(*by, *message_tallies(), in_future(MESSAGES), untracked),
+        statuses.select(*by, *status_tallies(), in_future(STATUSES)),
+    ]
 
 
 def check_result(
@@ -146,14 +154,11 @@ def quality_report(
     ``messages_without_status`` takes a join of both feeds, so it and ``future_timestamps`` stay
     zero unless ``extended`` asks for them.
     """
-    tallies = [
-        messages.select(message_tallies()),
-        statuses.select(status_tallies()),
-        count_duplicate_records(messages),
-    ]
     if extended:
-        tallies += _extended_tallies(messages, statuses, as_of)
-    counters = add_up(tallies)
+        tallies = _extended_tallies(messages, statuses, as_of)
+    else:
+        tallies = [messages.select(message_tallies()), statuses.select(status_tallies())]
+    counters = add_up([*tallies, count_duplicate_records(messages)])
     unmeasured = set(REPORT_COUNTERS).difference(counters.columns)
     counters = counters.withColumns({name: F.lit(0).cast("bigint") for name in unmeasured})
     return with_standard_checks(counters).select(
@@ -175,12 +180,7 @@ def quality_summary(report: DataFrame, as_of: datetime) -> DataFrame:
 
 def daily_quality(messages: DataFrame, statuses: DataFrame, as_of: datetime) -> DataFrame:
     """The extended counters and the score for each UTC day on which cleaned rows arrived."""
-    day = utc_day("inserted_at").alias("day")
-    tallies = [
-        messages.select(day, *message_tallies()),
-        statuses.select(day, *status_tallies()),
-        *_extended_tallies(messages, statuses, as_of, day),
-    ]
+    tallies = _extended_tallies(messages, statuses, as_of, utc_day("inserted_at").alias("day"))
     return with_score(with_standard_checks(add_up(tallies, ["day"]))).select(
         "day",
         *(check.name for check in STANDARD_CHECKS),

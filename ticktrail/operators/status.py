@@ -149,7 +149,9 @@ def with_status_flags(messages: DataFrame, statuses: DataFrame, wanted: Sequence
     A row of the raw log sets the flag if it has a time, readable or not.
     """
     recorded = known_statuses(statuses.where(all_present(*STATUSES.essential)), wanted)
-    flags = recorded.groupBy(F.col("message_uuid").alias("uuid")).agg(
-        *(F.expr(f"bool_or(status = '{status}') AS was_{status}") for status in wanted)
-    )
-    return lookup(messages, flags, ["uuid"]).fillna(False, [f"was_{status}" for status in wanted])
+    # With one bit per status, plans that use different flags can still share this shuffle.
+    bit = " ".join(f"WHEN '{status}' THEN {1 << at}" for at, status in enumerate(wanted))
+    per_message = recorded.groupBy(F.col("message_uuid").alias("uuid"))
+    seen = per_message.agg(F.expr(f"bit_or(CASE status {bit} END) AS seen"))
+    flags = [f"bit_get(seen, {at}) <=> 1 AS was_{status}" for at, status in enumerate(wanted)]
+    return lookup(messages, seen, ["uuid"]).selectExpr("* EXCEPT (seen)", *flags)

@@ -42,7 +42,7 @@ def fail_on_errors(checked: DataFrame) -> DataFrame:
     """Strict validation: the same rows, but the job that reads an invalid one fails."""
     complaint = F.concat(F.lit("Record is invalid in: "), F.col(ERRORS))
     # As a filter, the assertion holds whichever columns the job goes on to use.
-    return checked.where(F.assert_true(F.isnull(ERRORS), complaint).isNull()).drop(ERRORS)
+    return checked.where(F.assert_true(F.isnull(ERRORS), complaint).isNull())
 
 
 def check_feed(staged: DataFrame, feed: Feed) -> DataFrame:

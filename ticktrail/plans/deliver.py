@@ -85,7 +85,7 @@ def export_path(folder: str, name: str) -> str:
 def export_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the JSON export ``name`` in ``folder``, created if absent; returns it read back."""
     path = export_path(folder, name)
-    write_jsonl(rows, path)
+    write_jsonl(rows, path, replace=True)
     return read_jsonl(rows.sparkSession, path, rows.schema)
 
 

@@ -126,8 +126,9 @@ def _publish(
         lambda: deliver.publish_or_fail(database, cleaned, on_table),
         lambda: deliver.rebuild_tables(spark, database.name, on_table),
     ]
-    for outcomes in run_together(spark, steps):
-        tables += outcomes
+    with cached(results.repeated_texts):
+        for outcomes in run_together(spark, steps):
+            tables += outcomes
     return EtlRun(results, published=True, tables=tables)
 
 
@@ -137,6 +138,7 @@ def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSetting
     with cached(*costly):
         results = _transform(raw, settings)
         files = deliver.result_files(results) | (raw if settings.export_raw else {})
-        exported = deliver.export_tables(files, settings.output_folder)
+        with cached(results.repeated_texts):
+            exported = deliver.export_tables(files, settings.output_folder)
     logger.info("Saved %s in %s", ", ".join(files), settings.output_folder)
     return EtlRun(results, published=False, files=exported)

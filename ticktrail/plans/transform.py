@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ticktrail.operators.clean import clean_messages, clean_statuses
-from ticktrail.operators.duplicates import duplicate_records
+from ticktrail.operators.duplicates import duplicate_records, repeated_texts
 from ticktrail.operators.quality import quality_report
 from ticktrail.operators.status import BRIEF_ATTRIBUTES, flatten_cleaned
 from ticktrail.operators.unify import unify_cleaned
@@ -37,6 +37,11 @@ class Results:
         """Every cleaned message with its status counts and latest events."""
         return unify_cleaned(self.messages, self.statuses, self.attributes)
 
+    @cached_property
+    def repeated_texts(self) -> DataFrame:
+        """The tally behind the duplicates and the report, worth caching while both are written."""
+        return repeated_texts(self.messages)
+
     @cached_property
     def _duplicates(self) -> Split:
         return split_by_errors(duplicate_records(self.messages, self.as_of))

@@ -13,14 +13,17 @@ from ticktrail.operators.validate import ERRORS, Split, split_by_errors
 from ticktrail.plans.deliver import DUPLICATES
 from ticktrail.queries.cleaning import clean_messages
 from ticktrail.queries.support import DEFAULT_AS_OF, open_database, store_split
+from ticktrail.session import cached
 from ticktrail.sources.tables import read_messages
 
 _SHOWN = ("id", "uuid", "content", "inserted_at")
 
 
 def _store_records(spark: SparkSession, data_dir: str, database: str | None, as_of: datetime) -> Split:
-    records = duplicates.duplicate_records(clean_messages(spark, data_dir), as_of)
-    return store_split(open_database(spark, database), DUPLICATES, split_by_errors(records))
+    messages = clean_messages(spark, data_dir)
+    records = split_by_errors(duplicates.duplicate_records(messages, as_of))
+    with cached(duplicates.repeated_texts(messages)):
+        return store_split(open_database(spark, database), DUPLICATES, records)
 
 
 def detect_duplicates(
@@ -55,7 +58,7 @@ def duplicate_group_labels(
 
 def duplicate_content_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text that occurs more than once, with its count."""
-    return duplicates.repeated_texts(clean_messages(spark, data_dir))
+    return duplicates.repeated_texts(clean_messages(spark, data_dir)).drop("valid_records")
 
 
 def duplicates_in_time_window(spark: SparkSession, data_dir: str, minutes: float = 1) -> DataFrame:

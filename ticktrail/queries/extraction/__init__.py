@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.queries.support import export_folder
 from ticktrail.schemas import MESSAGES, STATUSES, Feed
-from ticktrail.sources.exports import audit_exports, infer_column_types, tab_folder
+from ticktrail.sources.downloads import tab_folder
+from ticktrail.sources.exports import audit_exports, infer_column_types
 from ticktrail.sources.feeds import extract_feed
 from ticktrail.sources.tables import read_table, table_path
 

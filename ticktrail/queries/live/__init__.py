@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.queries.support import DEFAULT_AS_OF, export_folder
-from ticktrail.schemas import MESSAGES, STATUSES, Feed
 from ticktrail.sources.arrivals import per_batch, replay, stream_export_files
 from ticktrail.sources.tables import read_table
 from ticktrail.streaming import alerts, tracking
@@ -19,34 +18,37 @@ from ticktrail.workspace import new_folder
 BATCHES = 3
 
 
-def _backfill(job: StreamJob, data_dir: str, batches: int, *feeds: Feed) -> DataFrame:
-    tables = [read_table(job.spark, data_dir, feed.raw_table) for feed in feeds]
-    return job.catch_up(*(replay(table, batches) for table in tables))
+def _backfill(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
+    tables = [read_table(job.spark, data_dir, feed.raw_table) for feed in job.feeds]
+    job.catch_up(*(replay(table, batches) for table in tables))
+    return job.read()
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Land arriving exports exactly once, and count each file's landed and quarantined records."""
     files = per_batch(read_table(spark, data_dir, "sheet_exports").count(), batches)
     arrivals = stream_export_files(spark, export_folder(spark, data_dir), files)
-    return ExportIngest(spark, new_folder(spark, "ingest")).catch_up(arrivals)
+    job = ExportIngest(spark, new_folder(spark, "ingest"))
+    job.catch_up(arrivals)
+    return job.read()
 
 
 def stream_status_flat(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The wide status table, kept current as status files arrive."""
     job = tracking.LiveStatusTable(spark, new_folder(spark, "status-table"))
-    return _backfill(job, data_dir, batches, STATUSES)
+    return _backfill(job, data_dir, batches)
 
 
 def stream_message_tracking(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each message's current status, whichever of the two streams brings its rows first."""
     job = tracking.MessageTracker(spark, new_folder(spark, "tracking"))
-    return _backfill(job, data_dir, batches, MESSAGES, STATUSES)
+    return _backfill(job, data_dir, batches)
 
 
 def stream_dedup_statuses(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each status event once, however often and however late it is delivered again."""
     job = tracking.StatusDeduplicator(spark, new_folder(spark, "events"))
-    return _backfill(job, data_dir, batches, STATUSES)
+    return _backfill(job, data_dir, batches)
 
 
 def stream_status_counts_hourly(
@@ -54,13 +56,13 @@ def stream_status_counts_hourly(
 ) -> DataFrame:
     """Counts of each status per hour of event time, corrected as late statuses arrive."""
     job = tracking.HourlyStatusCounts(spark, new_folder(spark, "hourly-counts"), as_of)
-    return _backfill(job, data_dir, batches, STATUSES)
+    return _backfill(job, data_dir, batches)
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Bursts in which a user got the same text again within a minute."""
     job = alerts.DuplicateAlerts(spark, new_folder(spark, "duplicate-alerts"))
-    return _backfill(job, data_dir, batches, MESSAGES)
+    return _backfill(job, data_dir, batches)
 
 
 def stream_undelivered_alerts(
@@ -68,10 +70,10 @@ def stream_undelivered_alerts(
 ) -> DataFrame:
     """Messages that did not arrive within an hour of being sent."""
     job = alerts.UndeliveredAlerts(spark, new_folder(spark, "undelivered-alerts"), as_of=as_of)
-    return _backfill(job, data_dir, batches, STATUSES)
+    return _backfill(job, data_dir, batches)
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The quality counters and score, kept current as both feeds arrive."""
     job = QualityMonitor(spark, new_folder(spark, "quality"))
-    return _backfill(job, data_dir, batches, MESSAGES, STATUSES)
+    return _backfill(job, data_dir, batches)

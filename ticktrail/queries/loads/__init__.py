@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.plans import incremental
-from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES, Feed
+from ticktrail.schemas import KNOWN_STATUSES
 from ticktrail.sources.tables import read_table
 from ticktrail.workspace import new_folder
 
 
-def _catch_up(table: incremental.IncrementalTable, data_dir: str, *feeds: Feed) -> DataFrame:
+def _catch_up(table: incremental.IncrementalTable, data_dir: str) -> DataFrame:
     return table.catch_up(
-        initial=[read_table(table.spark, data_dir, feed.raw_table) for feed in feeds],
-        daily=[read_table(table.spark, data_dir, f"{feed.name}_daily") for feed in feeds],
+        initial=[read_table(table.spark, data_dir, feed.raw_table) for feed in table.feeds],
+        daily=[read_table(table.spark, data_dir, f"{feed.name}_daily") for feed in table.feeds],
     )
 
 
 def append_new_statuses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The status log after each load has added only the events that it did not hold yet."""
     log = incremental.StatusLog(spark, folder or new_folder(spark, "status-log"))
-    return _catch_up(log, data_dir, STATUSES)
+    return _catch_up(log, data_dir)
 
 
 def upsert_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The newest version of each message after loads of new, edited and stale ones."""
     table = incremental.CurrentMessages(spark, folder or new_folder(spark, "messages"))
-    return _catch_up(table, data_dir, MESSAGES)
+    return _catch_up(table, data_dir)
 
 
 def merge_status_flat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The status table with each load folded in, the same as after a full rebuild."""
     table = incremental.StatusTable(spark, folder or new_folder(spark, "status-table"))
-    return _catch_up(table, data_dir, STATUSES)
+    return _catch_up(table, data_dir)
 
 
 def message_version_history(
@@ -40,7 +40,7 @@ def message_version_history(
 ) -> DataFrame:
     """Each message's content, deletion flag and last status over time, with validity periods."""
     history = incremental.MessageHistory(spark, folder or new_folder(spark, "history"))
-    return _catch_up(history, data_dir, MESSAGES)
+    return _catch_up(history, data_dir)
 
 
 def refresh_unified_by_day(
@@ -49,5 +49,5 @@ def refresh_unified_by_day(
     """Counts and times from the day-partitioned unified table, of which loads rewrite only parts."""
     table = incremental.UnifiedByDay(spark, folder or new_folder(spark, "unified-by-day"))
     times = [f"{status}_timestamp" for status in KNOWN_STATUSES]
-    unified = _catch_up(table, data_dir, MESSAGES, STATUSES)
+    unified = _catch_up(table, data_dir)
     return unified.select("message_day", "message_id", "message_uuid", *KNOWN_STATUSES, *times)

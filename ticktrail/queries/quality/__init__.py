@@ -94,7 +94,7 @@ def future_timestamps(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Messages and statuses dated after the run, which points to a wrong clock or a typo."""
-    return quality.future_rows(*_cleaned(spark, data_dir), as_of).select("source", "id", "ts")
+    return quality.future_rows(*_cleaned(spark, data_dir), as_of)
 
 
 def custom_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ticktrail.queries.support import (
 from ticktrail.schemas import FEEDS, KNOWN_STATUSES, MESSAGES, STATUSES
 from ticktrail.session import local_frame
 from ticktrail.sinks.catalog import Database, TableOutcome
-from ticktrail.sources.exports import tab_folder
+from ticktrail.sources.downloads import tab_folder
 from ticktrail.sources.tables import read_messages, read_statuses, read_table, table_path
 from ticktrail.workspace import new_folder
 

@@ -15,7 +15,7 @@ from ticktrail.operators.validate import Split
 from ticktrail.schemas import Feed
 from ticktrail.session import run_together
 from ticktrail.sinks.catalog import Database
-from ticktrail.sources.exports import unpack_downloads
+from ticktrail.sources.downloads import unpack_downloads
 from ticktrail.sources.tables import read_table
 from ticktrail.workspace import new_folder
 

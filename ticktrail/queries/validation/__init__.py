@@ -10,7 +10,6 @@ from ticktrail.operators.validate import ERRORS
 from ticktrail.queries.cleaning import clean_messages, clean_statuses
 from ticktrail.queries.support import open_database, store_split
 from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES, Feed
-from ticktrail.session import cached
 from ticktrail.sources.tables import read_messages, read_table
 
 
@@ -22,6 +21,12 @@ def _validate_staged(
     return checked.selectExpr(*feed.columns, f"{ERRORS} IS NULL AS valid", ERRORS)
 
 
+def _store_by_verdict(checked: DataFrame, table: str, database: str | None) -> DataFrame:
+    """Store valid rows and rejects in one pass, as the two partitions of ``table``."""
+    judged = checked.selectExpr("*", f"{ERRORS} IS NULL AS valid")
+    return open_database(checked.sparkSession, database).write(table, judged, partition_by=["valid"])
+
+
 def validate_raw_messages(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
@@ -39,9 +44,9 @@ def validate_raw_statuses(
 
 def validate_domains(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each direction, message type or author type that is not among the allowed values."""
-    split = validate.split_by_errors(validate.check_domains(read_messages(spark, data_dir)))
-    stored = store_split(open_database(spark, database), "categorised_messages", split)
-    return validate.domain_violations(stored.rejected, ["id", "uuid"])
+    checked = validate.check_domains(read_messages(spark, data_dir))
+    stored = _store_by_verdict(checked, "categorised_messages", database)
+    return validate.domain_violations(stored.where("NOT valid"), ["id", "uuid"])
 
 
 def validate_unified_records(
@@ -52,10 +57,6 @@ def validate_unified_records(
     checked = validate.check_compact_records(
         records.select(*COMPACT_MESSAGE_COLUMNS, *KNOWN_STATUSES)
     )
-    target = open_database(spark, database)
     if strict:
-        valid = target.write("unified_records", validate.fail_on_errors(checked))
-        return valid.selectExpr("*", f"string(NULL) AS {ERRORS}")
-    with cached(checked):
-        valid, rejected = store_split(target, "unified_records", validate.split_by_errors(checked))
-    return rejected.unionByName(valid, allowMissingColumns=True)
+        checked = validate.fail_on_errors(checked)
+    return _store_by_verdict(checked, "unified_records", database).drop("valid")

@@ -14,8 +14,10 @@ def _time_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == TimestampType()]
 
 
-def write_jsonl(frame: DataFrame, path: str, fields: Sequence[str] | None = None) -> None:
-    """Replace the export at ``path`` with one object per row.
+def write_jsonl(
+    frame: DataFrame, path: str, fields: Sequence[str] | None = None, replace: bool = False
+) -> None:
+    """Write one object per row to ``path``, which may exist only if it is to be replaced.
 
     Every object has all keys, or those of ``fields`` that the table has. Nulls and NaN are written
     as ``null``, and times as UTC text to the microsecond.
@@ -23,7 +25,7 @@ def write_jsonl(frame: DataFrame, path: str, fields: Sequence[str] | None = None
     if fields is not None:
         frame = select_present(frame, fields)
     plain = format_times(normalize_nulls(frame), _time_columns(frame.schema))
-    plain.write.json(path, mode="overwrite", ignoreNullFields=False)
+    plain.write.json(path, mode="overwrite" if replace else "error", ignoreNullFields=False)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

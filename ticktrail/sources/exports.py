@@ -42,6 +42,7 @@ NULL_TOKENS = (
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
+_FILE_NAME = r"/([^/]*)_(-?\d+)\.csv\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A cell is quoted stretches, then plain text. Possessive quantifiers keep matching linear in time
@@ -105,19 +106,11 @@ def _by_tab(value: Callable[[Feed], Column], otherwise: Column) -> Column:
 def name_files(bodies: DataFrame) -> DataFrame:
     """Turn a whole-text scan into ``file``, ``tab``, ``export_id`` and ``body``.
 
-    Tab and id come from a path that ends in ``<tab>_<id>.csv`` or ``tab=<tab>/export_id=<id>/*``.
+    Tab and id come from a file name like ``messages_17.csv``; only streaming ingest needs them.
     """
-
-    def from_path(group: int) -> Column:
-        layouts = (r"/tab=([^/]*)/export_id=(-?\d+)/[^/]*\z", r"/([^/]*)_(-?\d+)\.csv\z")
-        found = [F.nullif(F.regexp_extract("file", path, group), F.lit("")) for path in layouts]
-        return F.coalesce(*found)
-
+    tab, export_id = (F.regexp_extract("file", _FILE_NAME, group) for group in (1, 2))
     return bodies.selectExpr("_metadata.file_path AS file", "value AS body").select(
-        "file",
-        from_path(1).alias("tab"),
-        from_path(2).try_cast("bigint").alias("export_id"),
-        "body",
+        "file", tab.alias("tab"), export_id.try_cast("bigint").alias("export_id"), "body"
     )
 
 
@@ -126,21 +119,6 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return name_files(spark.read.format("text").options(**WHOLE_FILES).load(path))
 
 
-def unpack_downloads(downloads: DataFrame, folder: str) -> None:
-    """Write each ``body`` of a table of downloads as a file under the new ``folder``."""
-    parallelism = downloads.sparkSession.sparkContext.defaultParallelism
-    files = downloads.select("tab", "export_id", "body")
-    # Creating the files costs more than moving their bytes, so a short scan is spread out first.
-    if len(files.inputFiles()) < parallelism:
-        files = files.repartition(parallelism, "export_id")
-    files.write.partitionBy("tab", "export_id").text(folder)
-
-
-def tab_folder(folder: str, feed: Feed) -> str:
-    """Where :func:`unpack_downloads` puts the files of ``feed``."""
-    return f"{folder}/tab={feed.name}"
-
-
 def parse_exports(
     files: DataFrame,
     feed: Feed,

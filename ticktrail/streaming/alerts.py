@@ -14,6 +14,7 @@ from ticktrail.operators.duplicates import DUPLICATE_WINDOW, has_text
 from ticktrail.operators.joins import lookup
 from ticktrail.operators.status import earliest_times
 from ticktrail.operators.timeline import SLOT, crowded_slots, number_runs
+from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.sinks.commit_log import KeyedLog
 from ticktrail.streaming.job import Flow, StreamJob, commit_batch
 
@@ -28,6 +29,8 @@ class DuplicateAlerts(StreamJob):
     extend a burst or join two.
     """
 
+    feeds = (MESSAGES,)
+
     def __init__(
         self, spark: SparkSession, folder: str, window: timedelta = DUPLICATE_WINDOW
     ) -> None:
@@ -66,6 +69,8 @@ class UndeliveredAlerts(StreamJob):
     ``as_of``, by default now, when the alerts are read.
     """
 
+    feeds = (STATUSES,)
+
     def __init__(
         self,
         spark: SparkSession,

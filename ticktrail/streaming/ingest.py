@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ticktrail.operators.clean import all_present
 from ticktrail.operators.quality import add_up
@@ -30,10 +31,13 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.landed = {feed.name: AppendLog(spark, f"{folder}/{feed.raw_table}") for feed in FEEDS}
-        self.quarantined = {
-            feed.name: AppendLog(spark, f"{folder}/{feed.name}_quarantine") for feed in FEEDS
-        }
+
+        def table(name: str, feed: Feed) -> AppendLog:
+            schema = StructType([*feed.schema, StructField("export_id", LongType())])
+            return AppendLog(spark, f"{folder}/{name}", schema)
+
+        self.landed = {feed.name: table(feed.raw_table, feed) for feed in FEEDS}
+        self.quarantined = {feed.name: table(f"{feed.name}_quarantine", feed) for feed in FEEDS}
         self.unusable = AppendLog(spark, f"{folder}/unusable_files")
 
     def flows(self, files: DataFrame) -> dict[str, Flow]:

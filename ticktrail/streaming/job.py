@@ -10,11 +10,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticktrail.schemas import Feed
 from ticktrail.session import default_settings
 from ticktrail.sinks.commit_log import AppendLog
 
@@ -45,7 +46,12 @@ def commit_batch(log: AppendLog, label: str, rows: DataFrame) -> None:
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints live in ``folder``; there it resumes after a stop."""
+    """A job whose tables and checkpoints live in ``folder``; there it resumes after a stop.
+
+    It reads one stream for each of its ``feeds`` or, if it names none, a stream of export files.
+    """
+
+    feeds: ClassVar[tuple[Feed, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -73,8 +79,8 @@ class StreamJob(ABC):
         writer = writer.foreachBatch(lambda rows, number: flow.store(f"batch-{number}", rows))
         return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived and return the result."""
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process everything that has arrived, and wait until that is done."""
         queries = self.start(*streams)
         try:
             for query in queries:
@@ -82,4 +88,3 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        return self.read()

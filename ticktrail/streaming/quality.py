@@ -9,6 +9,7 @@ from ticktrail.functions.text import fingerprint
 from ticktrail.operators import quality
 from ticktrail.operators.clean import clean_messages, clean_statuses
 from ticktrail.operators.duplicates import has_text, makes_valid_record
+from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.sinks.commit_log import AppendLog, KeyedLog
 from ticktrail.streaming.job import Flow, StreamJob, commit_batch
 
@@ -22,6 +23,8 @@ class QualityMonitor(StreamJob):
     that were seen once stay in Spark's state; a report adds up only the repeated ones.
     """
 
+    feeds = (MESSAGES, STATUSES)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tallies = KeyedLog(spark, f"{folder}/tallies", ["subject"])

@@ -18,7 +18,7 @@ from ticktrail.operators.clean import (
 )
 from ticktrail.operators.joins import stack
 from ticktrail.operators.status import count_per_status, state_to_flat, status_state
-from ticktrail.schemas import KNOWN_STATUSES
+from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
 from ticktrail.sinks.commit_log import AppendLog, KeyedLog
 from ticktrail.streaming.job import Flow, StreamJob, commit_batch
 
@@ -26,6 +26,8 @@ from ticktrail.streaming.job import Flow, StreamJob, commit_batch
 class LiveStatusTable(StreamJob):
     """The wide per-message status table, at all times equal to a batch run over the same rows."""
 
+    feeds = (STATUSES,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedLog(spark, f"{folder}/message_status_flat", ["message_uuid"])
@@ -45,6 +47,8 @@ class MessageTracker(StreamJob):
     of both sides, and all of a broadcast's statuses in one task.
     """
 
+    feeds = (MESSAGES, STATUSES)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedLog(spark, f"{folder}/tracked_messages", ["message_uuid"])
@@ -76,6 +80,8 @@ class StatusDeduplicator(StreamJob):
     An event is a message, a status and an instant. Rows lacking one of them go to ``quarantine``.
     """
 
+    feeds = (STATUSES,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = AppendLog(spark, f"{folder}/events")
@@ -107,6 +113,8 @@ class HourlyStatusCounts(StreamJob):
     Rows dated after ``as_of``, by default the time of their batch, are left out.
     """
 
+    feeds = (STATUSES,)
+
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None) -> None:
         super().__init__(spark, folder)
         self.as_of = as_of
