@@ -28,7 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             # Jobs this short end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -45,7 +47,7 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """A data folder with enough users to judge the models by."""
+    """A data folder with enough users to measure the models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.queries.specification import specification
@@ -70,8 +74,41 @@ def run_specification(name: str, data_dir: str | Path) -> tuple[list[str], list[
         return result.columns, result.fetchall()
 
 
+def specified_records(name: str, data_dir: str | Path) -> list[dict]:
+    """The rows of the statement ``name``, by column name."""
+    columns, rows = run_specification(name, data_dir)
+    return [dict(zip(columns, row)) for row in rows]
+
+
 def assert_as_specified(frame: DataFrame, name: str, data_dir: str | Path) -> None:
     """``frame`` has the columns and rows of the statement ``name``."""
     columns, expected = run_specification(name, data_dir)
     assert frame.columns == columns
     assert_rows(frame, expected)
+
+
+def json_lines(export: str | Path) -> list[str]:
+    """The lines of all part files of a JSON export, sorted."""
+    texts = (part.read_text(encoding="utf-8") for part in Path(export).glob("part-*"))
+    return sorted(line for text in texts for line in text.split("\n") if line)
+
+
+class Crash(Exception):
+    """Stands in for the end of the process."""
+
+
+@contextmanager
+def crashing(owner: object, method: str, on_call: int, after: bool) -> Iterator[None]:
+    """Expect the block to die just before or ``after`` the ``on_call``-th call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*args: object) -> object:
+        if next(calls) != on_call:
+            return original(*args)
+        if after:
+            original(*args)
+        raise Crash("simulated crash")
+
+    with mock.patch.object(owner, method, interrupted):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield

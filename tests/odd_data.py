@@ -181,7 +181,7 @@ def write_data_folder(folder: Path, size: int, seed: int = 1) -> str:
     choice = odd.random.choice
     downloads = [("messages", None), ("statuses", ""), ("messages", "<html>\n"), ("notes", "id\n1")]
     for feed, make, count in ((MESSAGES, odd.message, size), (STATUSES, odd.status, 3 * size)):
-        types = {name: pa.int64() if name in feed.integers else pa.string() for name in feed.columns}
+        types = dict.fromkeys(feed.columns, pa.string()) | dict.fromkeys(feed.integers, pa.int64())
         rows = odd.table(make, count + count // 2)
         write(feed.raw_table, rows[:count], types)
 

@@ -69,7 +69,9 @@ def transitions(statuses: DataFrame) -> DataFrame:
     )
 
 
-def read_rates_by_send_time(statuses: DataFrame, horizon: timedelta = timedelta(days=1)) -> DataFrame:
+def read_rates_by_send_time(
+    statuses: DataFrame, horizon: timedelta = timedelta(days=1)
+) -> DataFrame:
     """Per UTC weekday and hour of sending: the share read within ``horizon`` and the median wait.
 
     The median is exact. It comes from a histogram of the waits, so that the hour of a large

@@ -1,4 +1,4 @@
-"""Training, applying and judging the yes-or-no models."""
+"""Training, applying and evaluating the yes-or-no models."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _HASHED_FEATURES = 1 << 12
-_MAX_ITERATIONS = 30
 
 # The L2 penalty, in examples' worth of evidence, so that it fades as the data grows.
 _PRIOR_STRENGTH = 5.0
@@ -50,12 +49,13 @@ def fit_and_score(
     if positives in (0, examples):
         return scoring.withColumn("score", F.lit((positives + 1) / (examples + 2)))
     learner = LogisticRegression(
-        regParam=_PRIOR_STRENGTH / examples, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+        regParam=_PRIOR_STRENGTH / examples, standardization=False, maxIter=30, tol=1e-4
     )
     labelled = training.withColumn("label", F.col(label).cast("double"))
     model = learner.fit(_vectorised(labelled, numbers, categories).select("features", "label"))
     score = F.round(vector_to_array(F.col("probability"))[1], _STABLE_DIGITS).alias("score")
-    return model.transform(_vectorised(scoring, numbers, categories)).select(*scoring.columns, score)
+    predicted = model.transform(_vectorised(scoring, numbers, categories))
+    return predicted.select(*scoring.columns, score)
 
 
 def evaluate(scored: DataFrame, label: str, probability: str) -> DataFrame:

@@ -71,7 +71,7 @@ def predict_dropout(messages: DataFrame, statuses: DataFrame, cutoff: datetime)
     """A ``dropout_probability`` for each user who wrote shortly before ``cutoff``.
 
     Neither training nor scoring sees a row that was stored at or after the cutoff. Only
-    ``dropped_out``, the actual outcome, does; it is there for judging the model.
+    ``dropped_out``, the actual outcome, does; it is there for evaluating the model.
     """
     observed_on = F.explode(F.lit([0, *_TRAINING_DAYS]))
     features = _features()

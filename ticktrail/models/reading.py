@@ -1,4 +1,4 @@
-"""How likely an outbound message is to be read, judged at the moment it is sent."""
+"""How likely an outbound message is to be read, estimated at the moment it is sent."""
 
 from __future__ import annotations
 
@@ -71,13 +71,13 @@ def predict_reads(messages: DataFrame, statuses: DataFrame, cutoff: datetime) ->
     """Learn from messages sent before ``cutoff`` and give the others a ``read_probability``.
 
     The features are the kind of message, its text, the hour, and the recipient's record up to the
-    day before. ``was_read`` is the eventual outcome, for judging the model.
+    day before. ``was_read`` is the eventual outcome, for evaluating the model.
     """
     sends = materialize(_sends(messages, statuses, cutoff), "sends")
     dated = sends.withColumns({"day": utc_day("sent_at"), "hour": F.hour(utc_clock("sent_at"))})
     examples = lookup(dated, _user_history(sends, messages), [USER, "day"]).fillna(0.0, _HISTORY)
     examples = materialize(examples, "read-examples")
     earlier = F.col("sent_at") < instant(cutoff)
-    training = examples.where(earlier).withColumn("read_by_cutoff", F.isnotnull("read_known_at"))
-    scored = fit_and_score(training, examples.where(~earlier), "read_by_cutoff", _HISTORY, _CATEGORIES)
+    training = examples.where(earlier).withColumn("known_read", F.isnotnull("read_known_at"))
+    scored = fit_and_score(training, examples.where(~earlier), "known_read", _HISTORY, _CATEGORIES)
     return scored.selectExpr("uuid", "sent_at", "was_read", "score AS read_probability")

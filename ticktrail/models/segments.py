@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktrail.analytics.traffic import USER, with_user
@@ -56,10 +55,8 @@ def _standardised_point(users: DataFrame) -> Column:
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
-    fits = [
-        partial(KMeans(k=segments, seed=seed, initSteps=segments, weightCol="users").fit, points)
-        for seed in _SEEDS
-    ]
+    learner = partial(KMeans, k=segments, initSteps=segments, maxIter=100, weightCol="users")
+    fits = [partial(learner(seed=seed).fit, points) for seed in _SEEDS]
     models = run_together(points.sparkSession, fits)
     least = min(model.summary.trainingCost for model in models)
     return next(model for model in models if model.summary.trainingCost <= least * (1 + 1e-6))
@@ -71,20 +68,19 @@ def segment_users(messages: DataFrame, statuses: DataFrame, segments: int = 4) -
     Counts enter as logarithms. Users with equal measures are clustered as one weighted point.
     """
     users = materialize(user_measures(messages, statuses), "user-measures")
-    population = users.count()
-    if not population:
-        return users.withColumn("segment", F.lit(0))
-    point = _standardised_point(users)
     # The starts are drawn partition by partition, so a fixed layout makes reruns agree.
     points = (
         users.groupBy(*_MEASURES)
         .agg(F.count("*").alias("users"))
-        .repartition(math.ceil(population / _USERS_PER_PARTITION), *_MEASURES)
+        .repartition(1 + users.count() // _USERS_PER_PARTITION, *_MEASURES)
         .sortWithinPartitions(*_MEASURES)
-        .withColumn("features", point)
     )
     with cached(points):
-        model = _best_clustering(points, segments)
+        if points.count() <= segments:
+            own_segment = F.row_number().over(Window.orderBy(*_MEASURES)) - 1
+            return lookup(users, points.select(*_MEASURES, own_segment.alias("segment")), _MEASURES)
+        point = _standardised_point(users)
+        model = _best_clustering(points.withColumn("features", point), segments)
     placed = model.transform(users.withColumn("features", point))
     return placed.selectExpr(*users.columns, "prediction AS segment")
 

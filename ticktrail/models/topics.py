@@ -95,12 +95,13 @@ def assign_topics(
 
 def weekly_topic_volume(assigned: DataFrame) -> DataFrame:
     """Per week and topic: messages, writers, share of the week, and change on the week before."""
-    volume = assigned.groupBy(week_start("inserted_at").alias("week_start"), "topic", "top_words").agg(
+    week = week_start("inserted_at").alias("week_start")
+    volume = assigned.groupBy(week, "topic", "top_words").agg(
         F.count("*").alias("messages"), F.count_distinct("masked_from_addr").alias("users")
     )
     whole_week = F.sum("messages").over(Window.partitionBy("week_start"))
-    week_before = Window.partitionBy("topic").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    earlier = F.coalesce(F.sum("messages").over(week_before), F.lit(0))
+    calendar = Window.partitionBy("topic").orderBy(F.unix_date("week_start"))
+    earlier = F.coalesce(F.sum("messages").over(calendar.rangeBetween(-7, -7)), F.lit(0))
     return volume.withColumns(
         {"share": F.col("messages") / whole_week, "weekly_change": F.col("messages") - earlier}
     )

@@ -88,7 +88,8 @@ def duplicate_records(messages: DataFrame, as_of: datetime, labelled: bool = Fal
 
 def count_duplicate_records(messages: DataFrame) -> DataFrame:
     """One row with ``duplicates_found``, the number of valid records, without building them."""
-    return repeated_texts(messages).selectExpr("coalesce(sum(valid_records), 0) AS duplicates_found")
+    texts = repeated_texts(messages)
+    return texts.selectExpr("coalesce(sum(valid_records), 0) AS duplicates_found")
 
 
 def duplicates_within(messages: DataFrame, window: timedelta = DUPLICATE_WINDOW) -> DataFrame:

@@ -91,11 +91,11 @@ def run_checks(
     measured: dict[str, list[Column]] = {}
     skipped = []
     for check in checks:
-        if check.violated is None or check.table not in tables or check.check_type not in CHECK_TYPES:
+        if check.violated is not None and check.table in tables and check.check_type in CHECK_TYPES:
+            measured.setdefault(check.table, []).append(_result(check, _value(check)))
+        else:
             logger.warning("Quality check %s cannot be evaluated", check.name)
             skipped.append(_result(check, F.lit(None)))
-        else:
-            measured.setdefault(check.table, []).append(_result(check, _value(check)))
 
     parts = [
         tables[name].agg(F.array(*results).alias("checks")) for name, results in measured.items()

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.analytics import delivery, latency
-from ticktrail.sources.tables import read_messages, read_statuses
+from ticktrail.sources.tables import read_feeds, read_statuses
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and message type: the shares sent, delivered, read and failed, and time to read."""
-    return delivery.daily_performance(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    return delivery.daily_performance(*read_feeds(spark, data_dir))
 
 
 def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where messages are lost between sending and reading, by author and type, with totals."""
-    return delivery.funnel(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    return delivery.funnel(*read_feeds(spark, data_dir))
 
 
 def number_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def undelivered_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreachable_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose messages keep failing, and who should be contacted some other way."""
-    return delivery.unreachable_users(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    return delivery.unreachable_users(*read_feeds(spark, data_dir))
 
 
 def resend_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed message, whether it was sent again within a day and then arrived."""
-    return delivery.resend_outcomes(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    return delivery.resend_outcomes(*read_feeds(spark, data_dir))
 
 
 def status_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from ticktrail.sources.tables import read_messages
 _SHOWN = ("id", "uuid", "content", "inserted_at")
 
 
-def _store_records(spark: SparkSession, data_dir: str, database: str | None, as_of: datetime) -> Split:
+def _store_records(
+    spark: SparkSession, data_dir: str, database: str | None, as_of: datetime
+) -> Split:
     messages = clean_messages(spark, data_dir)
     records = split_by_errors(duplicates.duplicate_records(messages, as_of))
     with cached(duplicates.repeated_texts(messages)):
@@ -67,7 +69,9 @@ def duplicates_in_time_window(spark: SparkSession, data_dir: str, minutes: float
     return duplicates.duplicates_within(messages, timedelta(minutes=minutes))
 
 
-def resolve_duplicates(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def resolve_duplicates(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Store the earliest message of each text, whole, and show how many each one stands for."""
     survivors = duplicates.resolve_duplicates(clean_messages(spark, data_dir))
     stored = open_database(spark, database).write("messages_deduplicated", survivors)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.analytics import conversations, engagement, sketches
 from ticktrail.queries.support import open_database
-from ticktrail.sources.tables import read_messages, read_statuses
+from ticktrail.sources.tables import read_feeds, read_messages
 
 
 def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user: traffic both ways, messages read, active days and longest streak."""
-    return engagement.user_profiles(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    return engagement.user_profiles(*read_feeds(spark, data_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,7 @@ def response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each template is read, and answered within a day."""
-    messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
-    return conversations.template_effectiveness(messages, statuses)
+    return conversations.template_effectiveness(*read_feeds(spark, data_dir))
 
 
 def top_inbound_content_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +57,5 @@ def approx_user_reach(spark: SparkSession, data_dir: str, database: str | None =
 
 
 def approx_frequent_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mass-repeated texts, each at least half a percent of all, that dominate the duplicates."""
+    """The mass-repeated texts that dominate the duplicates: each is 0.5% of all or more."""
     return sketches.frequent_texts(read_messages(spark, data_dir))

@@ -39,7 +39,9 @@ def stream_status_flat(spark: SparkSession, data_dir: str, batches: int = BATCHE
     return _backfill(job, data_dir, batches)
 
 
-def stream_message_tracking(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_message_tracking(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Each message's current status, whichever of the two streams brings its rows first."""
     job = tracking.MessageTracker(spark, new_folder(spark, "tracking"))
     return _backfill(job, data_dir, batches)
@@ -59,7 +61,9 @@ def stream_status_counts_hourly(
     return _backfill(job, data_dir, batches)
 
 
-def stream_duplicate_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_duplicate_alerts(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Bursts in which a user got the same text again within a minute."""
     job = alerts.DuplicateAlerts(spark, new_folder(spark, "duplicate-alerts"))
     return _backfill(job, data_dir, batches)

@@ -46,7 +46,7 @@ def message_version_history(
 def refresh_unified_by_day(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Counts and times from the day-partitioned unified table, of which loads rewrite only parts."""
+    """Counts and times from the day-partitioned unified table, which loads rewrite only in part."""
     table = incremental.UnifiedByDay(spark, folder or new_folder(spark, "unified-by-day"))
     times = [f"{status}_timestamp" for status in KNOWN_STATUSES]
     unified = _catch_up(table, data_dir)

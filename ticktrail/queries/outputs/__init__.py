@@ -11,23 +11,34 @@ from ticktrail.plans import deliver
 from ticktrail.plans.incremental import daily_loads
 from ticktrail.plans.transform import Results, transform_all
 from ticktrail.queries.support import DEFAULT_AS_OF, count_rows, open_database
-from ticktrail.schemas import FEEDS, MESSAGES, STATUSES
+from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.sources.feeds import CSV_DIALECT, extract_feed
-from ticktrail.sources.tables import read_messages, read_statuses, read_table
+from ticktrail.sources.tables import (
+    read_feeds,
+    read_messages,
+    read_raw_tables,
+    read_statuses,
+    read_table,
+)
 from ticktrail.workspace import new_folder
 
 
-def _results(spark: SparkSession, data_dir: str, as_of: datetime, extended: bool = False) -> Results:
-    messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
-    return transform_all(messages, statuses, as_of, extended_report=extended)
+def _results(
+    spark: SparkSession, data_dir: str, as_of: datetime, extended: bool = False
+) -> Results:
+    return transform_all(*read_feeds(spark, data_dir), as_of, extended_report=extended)
 
 
-def write_table_replace(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def write_table_replace(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Replace the stored status log with the extracted one."""
     return open_database(spark, database).write(STATUSES.raw_table, read_statuses(spark, data_dir))
 
 
-def write_table_append(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def write_table_append(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Replace the stored messages, then append each daily load as it is, repeats included."""
     target = open_database(spark, database)
     stored = target.write(MESSAGES.raw_table, read_messages(spark, data_dir))
@@ -54,7 +65,7 @@ def scan_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> D
 
 def export_raw_jsonl(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export both raw feeds as JSON Lines, which loses nothing, and show the messages."""
-    raw = {feed.raw_table: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}
+    raw = read_raw_tables(spark, data_dir)
     return deliver.export_tables(raw, folder or new_folder(spark, "output"))[MESSAGES.raw_table]
 
 

@@ -12,7 +12,7 @@ from ticktrail.models.dropout import predict_dropout
 from ticktrail.models.reading import predict_reads
 from ticktrail.models.segments import describe_segments, segment_users
 from ticktrail.models.topics import assign_topics, weekly_topic_volume
-from ticktrail.sources.tables import read_messages, read_statuses
+from ticktrail.sources.tables import read_feeds, read_messages
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def predict_message_read(
     spark: SparkSession, data_dir: str, cutoff: datetime = READ_CUTOFF
 ) -> DataFrame:
     """How likely each message sent from ``cutoff`` on was to be read, beside whether it was."""
-    scored = predict_reads(read_messages(spark, data_dir), read_statuses(spark, data_dir), cutoff)
+    scored = predict_reads(*read_feeds(spark, data_dir), cutoff)
     _report("Read model on later messages", evaluate(scored, "was_read", "read_probability"))
     return scored
 
@@ -40,14 +40,14 @@ def predict_user_dropout(
     spark: SparkSession, data_dir: str, cutoff: datetime = DROPOUT_CUTOFF
 ) -> DataFrame:
     """How likely each user active at ``cutoff`` was to fall silent, beside whether they did."""
-    scored = predict_dropout(read_messages(spark, data_dir), read_statuses(spark, data_dir), cutoff)
-    _report("Dropout model after the cutoff", evaluate(scored, "dropped_out", "dropout_probability"))
+    scored = predict_dropout(*read_feeds(spark, data_dir), cutoff)
+    _report("Dropout model on later weeks", evaluate(scored, "dropped_out", "dropout_probability"))
     return scored
 
 
 def user_engagement_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in four segments by how much they write, receive and read."""
-    segmented = segment_users(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    segmented = segment_users(*read_feeds(spark, data_dir))
     _report("Engagement segment", describe_segments(segmented))
     return segmented
 

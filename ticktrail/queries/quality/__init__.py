@@ -14,8 +14,7 @@ from ticktrail.operators.rules import load_checks, run_checks
 from ticktrail.plans import deliver
 from ticktrail.queries.cleaning import clean_messages, clean_statuses
 from ticktrail.queries.support import DEFAULT_AS_OF, open_database
-from ticktrail.schemas import FEEDS
-from ticktrail.sources.tables import read_messages, read_table
+from ticktrail.sources.tables import read_messages, read_raw_tables, read_table
 from ticktrail.workspace import new_folder
 
 
@@ -27,10 +26,6 @@ def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.standard_counters(*_cleaned(spark, data_dir))
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {feed.raw_table: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}
-
-
 def dq_duplicate_messages(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
@@ -78,7 +73,9 @@ def quality_report(
     return deliver.export_table(report, folder, deliver.QUALITY_REPORT).drop("checks")
 
 
-def quality_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def quality_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The standard checks condensed into one score from 0 to 100."""
     return quality.quality_summary(quality.with_standard_checks(_counters(spark, data_dir)), as_of)
 
@@ -99,7 +96,7 @@ def future_timestamps(
 
 def custom_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each rule in the ``quality_rules`` table; a new rule needs no new code."""
-    tables = _raw_tables(spark, data_dir)
+    tables = read_raw_tables(spark, data_dir)
     checks = load_checks(read_table(spark, data_dir, "quality_rules"), tables)
     return run_checks(spark, checks, tables)
 
@@ -108,5 +105,5 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and the longest value of every raw column."""
     return stack(
         profile_columns(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in _raw_tables(spark, data_dir).items()
+        for name, table in read_raw_tables(spark, data_dir).items()
     )

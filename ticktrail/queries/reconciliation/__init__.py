@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.operators import reconcile
 from ticktrail.queries.cleaning import clean_messages, clean_statuses
-from ticktrail.sources.tables import read_messages, read_statuses
+from ticktrail.sources.tables import read_feeds, read_statuses
 
 
 def messages_without_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def messages_without_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses that the cleaned unified table loses, as their message is absent or was dropped."""
-    return reconcile.orphan_statuses(read_messages(spark, data_dir), read_statuses(spark, data_dir))
+    return reconcile.orphan_statuses(*read_feeds(spark, data_dir))
 
 
 def last_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,7 @@ def last_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_message_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses whose message id contradicts the message that their uuid points to."""
-    messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
-    return reconcile.message_id_mismatches(messages, statuses)
+    return reconcile.message_id_mismatches(*read_feeds(spark, data_dir))
 
 
 def status_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from ticktrail.queries.support import (
     new_database,
     open_database,
 )
-from ticktrail.schemas import FEEDS, KNOWN_STATUSES, MESSAGES, STATUSES
+from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
 from ticktrail.session import local_frame
 from ticktrail.sinks.catalog import Database, TableOutcome
 from ticktrail.sources.downloads import tab_folder
-from ticktrail.sources.tables import read_messages, read_statuses, read_table, table_path
+from ticktrail.sources.tables import read_feeds, read_raw_tables, table_path
 from ticktrail.workspace import new_folder
 
 
@@ -58,7 +58,7 @@ def _from_exports(spark: SparkSession, data_dir: str, as_of: datetime) -> EtlSet
 
 def transform_all(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row of control totals from the unified table, the duplicates and the quality report."""
-    messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
+    messages, statuses = read_feeds(spark, data_dir)
     results = transform.transform_all(messages, statuses, as_of)
     counters = ("total_statuses", "invalid_statuses", "missing_required_fields", "duplicates_found")
     return add_up(
@@ -74,10 +74,11 @@ def publish_tables(
     spark: SparkSession, data_dir: str, database: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish both raw feeds and the three cleaned tables, and show how each of them went."""
-    messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
+    messages, statuses = read_feeds(spark, data_dir)
     results = transform.transform_all(messages, statuses, as_of)
     outcomes = deliver.publish_results(open_database(spark, database), messages, statuses, results)
-    return local_frame(spark, outcomes, "table_name string, ok boolean, row_count long, error string")
+    columns = "table_name string, ok boolean, row_count long, error string"
+    return local_frame(spark, outcomes, columns)
 
 
 def run_table_transforms(
@@ -85,7 +86,7 @@ def run_table_transforms(
 ) -> DataFrame:
     """Store the raw feeds, rebuild the four derived tables from them, and show their sizes."""
     target = open_database(spark, database)
-    raw = {feed.raw_table: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}
+    raw = read_raw_tables(spark, data_dir)
     deliver.publish_or_fail(target, raw)
     sizes = [
         (outcome.table_name, outcome.row_count, len(target.table(outcome.table_name).columns))
@@ -114,7 +115,7 @@ def etl_exports_to_files(
 def etl_publish_fallback(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Drill: publish to a store that cannot be reached, and count what is saved as files instead."""
+    """Drill: publish to an unreachable store, and count what is saved as files instead."""
     settings = _from_tables(spark, data_dir, as_of)
     run = run_etl(spark, replace(settings, database_location="unreachable://table-store"))
     counts = count_rows(run.files, "output_name", "record_count")

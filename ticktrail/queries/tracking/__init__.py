@@ -76,4 +76,5 @@ def messages_with_latest_status(
     """Export compact records: each cleaned message, its five counts and its newest event."""
     folder = folder or new_folder(spark, "output")
     messages, statuses = clean_messages(spark, data_dir), clean_statuses(spark, data_dir)
-    return deliver.export_table(unify.compact_records(messages, statuses), folder, "unified_records")
+    records = unify.compact_records(messages, statuses)
+    return deliver.export_table(records, folder, "unified_records")

@@ -23,8 +23,8 @@ def _validate_staged(
 
 def _store_by_verdict(checked: DataFrame, table: str, database: str | None) -> DataFrame:
     """Store valid rows and rejects in one pass, as the two partitions of ``table``."""
-    judged = checked.selectExpr("*", f"{ERRORS} IS NULL AS valid")
-    return open_database(checked.sparkSession, database).write(table, judged, partition_by=["valid"])
+    rows = checked.selectExpr("*", f"{ERRORS} IS NULL AS valid")
+    return open_database(checked.sparkSession, database).write(table, rows, partition_by=["valid"])
 
 
 def validate_raw_messages(

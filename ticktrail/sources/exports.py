@@ -151,7 +151,7 @@ def unusable_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def audit_exports(files: DataFrame) -> DataFrame:
-    """In place of each ``body``: is it usable, its records, and how its header is off for its tab."""
+    """In place of each ``body``: is it usable, its records, and where its header is off."""
 
     def listed(names: Column) -> Column:
         return F.when(F.size(names) > 0, F.array_join(names, ","))

@@ -36,3 +36,13 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status log as it was extracted."""
     return read_table(spark, data_dir, STATUSES.raw_table)
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The messages and the status log."""
+    return read_messages(spark, data_dir), read_statuses(spark, data_dir)
+
+
+def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The messages and the status log, by table name."""
+    return {feed.raw_table: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}

@@ -92,8 +92,8 @@ class UndeliveredAlerts(StreamJob):
             all_present("failed_at").alias("has_failed"),
         )
         too_slow = micros_between("sent_at", "arrived_at") > microseconds(self.patience)
-        judged = sent.withColumn("late", F.isnull("arrived_at") | too_slow)
-        return {"alerts": Flow(judged, partial(commit_batch, self.table))}
+        flagged = sent.withColumn("late", F.isnull("arrived_at") | too_slow)
+        return {"alerts": Flow(flagged, partial(commit_batch, self.table))}
 
     def read(self) -> DataFrame:
         now = instant(self.as_of) if self.as_of else F.current_timestamp()

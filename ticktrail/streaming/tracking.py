@@ -125,7 +125,8 @@ class HourlyStatusCounts(StreamJob):
         rows = with_readable(statuses.where(all_present("status")), "timestamp")
         hour = F.timestamp_micros(slot_start("timestamp", timedelta(hours=1))).alias("hour_start")
         unknown = F.count_if(~F.col("status").isin(*KNOWN_STATUSES)).alias("unknown")
-        counts = rows.where(F.col("timestamp") <= now).groupBy(hour).agg(*count_per_status(), unknown)
+        past = rows.where(F.col("timestamp") <= now)
+        counts = past.groupBy(hour).agg(*count_per_status(), unknown)
         return {"hourly_counts": Flow(counts, partial(commit_batch, self.table))}
 
     def read(self) -> DataFrame:
