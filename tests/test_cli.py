@@ -10,6 +10,7 @@ from tests.helpers import assert_as_specified, json_lines
 from ticktrail import cli
 from ticktrail.queries.index import all_queries
 from ticktrail.queries.support import export_folder, new_database
+from ticktrail.sources.downloads import tab_folder
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def test_list_describes_every_query(run, capsys):
 
 def test_etl_then_rebuild(spark, run, odd_data, tmp_path):
     exports, database = export_folder(spark, odd_data), new_database(spark)
-    sources = ["--messages", f"{exports}/messages", "--statuses", f"{exports}/statuses"]
+    sources = [f"--{tab}={tab_folder(exports, tab)}" for tab in ("messages", "statuses")]
     target = ["--database", database.name, "--database-location", database.location]
     run("etl", *sources, *target, "--output", tmp_path)
     run("rebuild", *target)

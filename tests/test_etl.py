@@ -16,6 +16,7 @@ from ticktrail.plans.deliver import rebuild_tables
 from ticktrail.plans.etl import EtlSettings, run_etl
 from ticktrail.queries.support import export_folder, new_database
 from ticktrail.sinks.catalog import Database
+from ticktrail.sources.downloads import tab_folder
 
 TABLES = {
     "messages_raw",
@@ -39,8 +40,8 @@ def exports(spark, odd_data):
 @pytest.fixture
 def settings(spark, exports, tmp_path):
     return EtlSettings(
-        messages=f"{exports}/messages",
-        statuses=f"{exports}/statuses",
+        messages=tab_folder(exports, "messages"),
+        statuses=tab_folder(exports, "statuses"),
         output_folder=str(tmp_path / "new/output"),
         database=new_database(spark).name,
         database_location=str(tmp_path / "tables"),

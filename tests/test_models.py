@@ -156,7 +156,7 @@ def test_planted_topics_are_found_and_followed_by_week(spark):
     messages = helpers.messages(spark, "id uuid direction inserted_at content", rows)
 
     assigned = assign_topics(messages, topics=3)
-    found = set(rows_of(assigned, "uuid", "top_words"))
+    found = set(rows_of(assigned.where("is_main"), "uuid", "top_words"))
     assert len(found) == len(themes)
     assert all(set(words.split(", ")) <= set(themes[theme]) for theme, words in found)
     second_week = weekly_topic_volume(assigned).where(F.col("week_start") == date(2024, 12, 9))

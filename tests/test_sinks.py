@@ -62,7 +62,8 @@ def test_a_label_is_committed_once_and_a_failed_commit_not_at_all(spark, tmp_pat
     with pytest.raises(Exception, match="boom"):
         log.commit("tuesday", failing(pairs(spark, ("boom", 2))))
     # The files of a writer that was killed just before it could mark them.
-    pairs(spark, ("lost", 0)).write.parquet(str(tmp_path / "000000001-tuesday"), mode="append")
+    unfinished = tmp_path / "_commit=000000001-tuesday"
+    pairs(spark, ("lost", 0)).write.parquet(str(unfinished), mode="append")
 
     reopened = AppendLog(spark, str(tmp_path))
     assert not reopened.commit("monday", pairs(spark, ("a", 1)))

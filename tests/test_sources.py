@@ -12,6 +12,9 @@ from pyspark.errors import AnalysisException
 
 from tests.helpers import assert_rows
 from ticktrail.schemas import MESSAGES, STATUSES
+from ticktrail.session import local_frame
+from ticktrail.sources.downloads import tab_folder, unpack_downloads
+from ticktrail.sources.exports import read_export_files
 from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed, read_csv
 
 HEADER = "id,status,timestamp,uuid,message_uuid,inserted_at,updated_at"
@@ -73,3 +76,14 @@ def test_plain_csv_with_inferred_types(spark, tmp_path):
     (tmp_path / "table.csv").write_text('id,cost,note\n1,2.5,NA\n2,,"a ""b""\nc"\n')
     table = read_csv(spark, str(tmp_path), infer_types=True)
     assert_rows(table, [(1, 2.5, None), (2, None, 'a "b"\nc')])
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_downloads_are_unpacked_to_a_path_or_a_uri(spark, tmp_path, scheme):
+    rows = [(-1, "statuses", f"{HEADER}\n7,sent"), (2, "statuses", None), (3, "../notes", "a")]
+    folder = f"{scheme}{tmp_path}/exports"
+    unpack_downloads(local_frame(spark, rows, "export_id long, tab string, body string"), folder)
+    files = read_export_files(spark, folder).select("export_id", "tab")
+    assert_rows(files, [(-1, "statuses"), (2, "statuses"), (3, "other")])
+    extracted = extract_feed(spark, STATUSES, tab_folder(folder, "statuses"))
+    assert_rows(extracted.select("id", "status"), [(7, "sent")])

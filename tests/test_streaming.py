@@ -134,5 +134,6 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
             event.write.parquet(str(inbox), mode="append")
             query.processAllAvailable()
             assert rows_of(job.read(), "sent") == [(sent,)]
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()

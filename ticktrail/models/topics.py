@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -22,10 +22,10 @@ _WORD = r"\p{L}[\p{L}\p{M}]++"
 _MIN_WORDS = 2
 _MIN_TEXTS_PER_WORD = 2
 _LABEL_WORDS = 6
+_TRAINING_PASSES = 20
 
-# Online training takes this many steps, each on a random mini-batch of about this many texts.
-_TRAINING_STEPS = 20
-_TEXTS_PER_STEP = 500_000
+# A message mentions, besides its main topic, every topic that makes up this much of it.
+_MENTION_WEIGHT = 0.2
 
 
 def _free_text(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -45,28 +45,17 @@ def _vocabulary(corpus: DataFrame, size: int) -> list[str]:
     return [row.word for row in common.limit(size).collect()]
 
 
-def _fit(vectors: DataFrame, topics: int) -> LDAModel:
-    learner = LDA(
-        k=topics,
-        seed=1,
-        maxIter=_TRAINING_STEPS,
-        subsamplingRate=min(1.0, _TEXTS_PER_STEP / vectors.count()),
-        learningOffset=1.0,
-    )
-    return learner.fit(vectors)
-
-
 def assign_topics(
     messages: DataFrame,
     topics: int = 8,
     vocabulary_size: int = 20_000,
     stop_words: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Each free-text inbound message with its main ``topic`` and that topic's ``top_words``.
+    """A row per free-text inbound message and ``topic`` in it, one of which ``is_main``.
 
     Latent Dirichlet allocation learns the topics from distinct texts, so that a forwarded message
     does not become a topic by repetition. A message without any common word has a null topic.
-    ``stop_words`` default to English ones.
+    Topics are labelled with their ``top_words``. ``stop_words`` default to English ones.
     """
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
@@ -78,9 +67,13 @@ def assign_topics(
     with cached(corpus):
         vocabulary = _vocabulary(corpus, vocabulary_size)
         if not vocabulary:
-            return texts.selectExpr(*kept, "int(NULL) AS topic", "string(NULL) AS top_words")
+            no_topic = ["int(NULL) AS topic", "true AS is_main", "string(NULL) AS top_words"]
+            return texts.selectExpr(*kept, *no_topic)
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        model = _fit(counter.transform(corpus), topics)
+        learner = LDA(
+            k=topics, seed=1, maxIter=_TRAINING_PASSES, subsamplingRate=1.0, learningOffset=1.0
+        )
+        model = learner.fit(counter.transform(corpus))
 
     word_weights = model.topicsMatrix().toArray().T
     labels = [
@@ -89,15 +82,25 @@ def assign_topics(
     ]
     mixed = model.transform(counter.transform(texts))
     mixed = mixed.withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    main = "if(array_max(mix) > 0, int(array_position(mix, array_max(mix))) - 1, NULL) AS topic"
-    return mixed.selectExpr(*kept, main).withColumn("top_words", F.get(F.lit(labels), "topic"))
+    weighted = mixed.selectExpr(
+        *kept, "array_position(mix, array_max(mix)) - 1 AS main", "posexplode(mix) AS (at, weight)"
+    )
+    mentions = weighted.where(f"at = main OR weight >= {_MENTION_WEIGHT}").selectExpr(
+        *kept, "if(weight > 0, at, NULL) AS topic", "at = main AS is_main"
+    )
+    return mentions.withColumn("top_words", F.get(F.lit(labels), "topic"))
 
 
 def weekly_topic_volume(assigned: DataFrame) -> DataFrame:
-    """Per week and topic: messages, writers, share of the week, and change on the week before."""
+    """Per week and topic: the ``messages`` mainly about it, all ``mentions``, and their writers.
+
+    ``share`` of the week and ``weekly_change`` from the week before are those of ``messages``.
+    """
     week = week_start("inserted_at").alias("week_start")
     volume = assigned.groupBy(week, "topic", "top_words").agg(
-        F.count("*").alias("messages"), F.count_distinct("masked_from_addr").alias("users")
+        F.count_if("is_main").alias("messages"),
+        F.count("*").alias("mentions"),
+        F.count_distinct("masked_from_addr").alias("users"),
     )
     whole_week = F.sum("messages").over(Window.partitionBy("week_start"))
     calendar = Window.partitionBy("topic").orderBy(F.unix_date("week_start"))

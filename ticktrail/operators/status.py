@@ -46,13 +46,11 @@ def count_per_status() -> list[Column]:
     return [F.expr(f"count_if(status = '{status}') AS `{status}`") for status in KNOWN_STATUSES]
 
 
-def _latest_value(status: str, attribute: str, rank: str) -> Column:
+def _ranked_value(status: str, attribute: str, rank: str) -> str:
     source = ATTRIBUTE_SOURCES[attribute]
-    ranked = f"{source} AS value" if source == "timestamp" else f"{rank}, {source} AS value"
-    return F.expr(
-        f"max(struct({ranked})) FILTER (WHERE status = '{status}' AND {source} IS NOT NULL)"
-        f" AS {status}_{attribute}"
-    )
+    fields = f"{source} AS value" if source == "timestamp" else f"{rank}, {source} AS value"
+    applies = f"status = '{status}' AND {source} IS NOT NULL"
+    return f"if({applies}, struct({fields}), NULL) AS {status}_{attribute}"
 
 
 def status_counts(statuses: DataFrame) -> DataFrame:
@@ -60,45 +58,45 @@ def status_counts(statuses: DataFrame) -> DataFrame:
     return keyed_statuses(statuses).groupBy("message_uuid").agg(*count_per_status())
 
 
-def status_state(
+def event_states(
     statuses: DataFrame, attributes: Sequence[str] = ALL_ATTRIBUTES, undated_last: bool = False
 ) -> DataFrame:
-    """The status table in a form that can be merged with that of other events.
+    """Each event as a row of the status table, in a form that :func:`merge_states` can combine.
 
-    Each attribute is a struct of its latest non-null value and the time and id that made it the
-    latest. Attributes are chosen one by one, so a row can mix events. Times compare in the type
-    they have: as text in a raw log. An event without a time counts as the oldest, or with
-    ``undated_last`` as the newest. Works on streams too.
+    An attribute is a struct of its value and the time and id that rank it. Attributes are ranked
+    one by one, so a merged row can mix events. Times compare in the type they have: as text in a
+    raw log. An event without a time counts as the oldest, or with ``undated_last`` as the newest.
     """
     rank = "timestamp IS NULL AS undated, timestamp, id" if undated_last else "timestamp, id"
-    latest = [
-        _latest_value(status, attribute, rank)
+    counts = [f"bigint(status <=> '{status}') AS {status}" for status in KNOWN_STATUSES]
+    values = [
+        _ranked_value(status, attribute, rank)
         for status in KNOWN_STATUSES
         for attribute in attributes
     ]
-    return keyed_statuses(statuses).groupBy("message_uuid").agg(*count_per_status(), *latest)
+    return keyed_statuses(statuses).selectExpr("message_uuid", *counts, *values)
 
 
-def _attribute_columns(state: DataFrame) -> list[str]:
-    return [name for name in state.columns if name not in ("message_uuid", *KNOWN_STATUSES)]
+def _attribute_columns(states: DataFrame) -> list[str]:
+    return [name for name in states.columns if name not in ("message_uuid", *KNOWN_STATUSES)]
 
 
-def merge_status_states(states: DataFrame) -> DataFrame:
-    """Combine several :func:`status_state` rows per message into that of all their events."""
-    counts = [F.expr(f"sum(`{status}`) AS `{status}`") for status in KNOWN_STATUSES]
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per message out of any number, merged before or not. Works on streams too."""
+    counts = [F.expr(f"sum({status}) AS {status}") for status in KNOWN_STATUSES]
     latest = [F.expr(f"max({name}) AS {name}") for name in _attribute_columns(states)]
     return states.groupBy("message_uuid").agg(*counts, *latest)
 
 
-def state_to_flat(state: DataFrame) -> DataFrame:
-    """The plain status table that a :func:`status_state` stands for."""
-    values = [f"{name}.value AS {name}" for name in _attribute_columns(state)]
-    return state.selectExpr("message_uuid", *KNOWN_STATUSES, *values)
+def state_to_flat(states: DataFrame) -> DataFrame:
+    """The plain status table that merged ``states`` stand for."""
+    values = [f"{name}.value AS {name}" for name in _attribute_columns(states)]
+    return states.selectExpr("message_uuid", *KNOWN_STATUSES, *values)
 
 
 def flatten_raw(statuses: DataFrame, attributes: Sequence[str] = ALL_ATTRIBUTES) -> DataFrame:
-    """Per message of a raw log: five counts and the latest ``attributes`` of each status."""
-    return state_to_flat(status_state(statuses, attributes))
+    """Per message of a raw log: five counts and each status's latest non-null ``attributes``."""
+    return state_to_flat(merge_states(event_states(statuses, attributes)))
 
 
 def flatten_cleaned(statuses: DataFrame, attributes: Sequence[str] = BRIEF_ATTRIBUTES) -> DataFrame:
@@ -106,7 +104,8 @@ def flatten_cleaned(statuses: DataFrame, attributes: Sequence[str] = BRIEF_ATTRI
 
     An event whose time was unreadable is taken to be the newest of its status.
     """
-    return state_to_flat(status_state(known_statuses(statuses), attributes, undated_last=True))
+    events = event_states(known_statuses(statuses), attributes, undated_last=True)
+    return state_to_flat(merge_states(events))
 
 
 def unpivot_statuses(flat: DataFrame, attributes: Sequence[str] = BRIEF_ATTRIBUTES) -> DataFrame:

@@ -36,7 +36,7 @@ def publish_or_fail(
     if on_table:
         for outcome in outcomes:
             on_table(outcome)
-    failures = [f"{outcome.table_name}: {outcome.error}" for outcome in outcomes if not outcome.ok]
+    failures = [outcome.error for outcome in outcomes if not outcome.ok]
     if failures:
         raise PublishError("; ".join(failures))
     return outcomes

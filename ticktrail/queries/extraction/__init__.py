@@ -13,7 +13,8 @@ from ticktrail.sources.tables import read_table, table_path
 
 
 def _extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return extract_feed(spark, feed, tab_folder(export_folder(spark, data_dir, only=feed), feed))
+    folder = export_folder(spark, data_dir, only=feed)
+    return extract_feed(spark, feed, tab_folder(folder, feed.name))
 
 
 def extract_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,8 @@ def _from_exports(spark: SparkSession, data_dir: str, as_of: datetime) -> EtlSet
     folder = export_folder(spark, data_dir)
     return replace(
         _from_tables(spark, data_dir, as_of),
-        messages=tab_folder(folder, MESSAGES),
-        statuses=tab_folder(folder, STATUSES),
+        messages=tab_folder(folder, MESSAGES.name),
+        statuses=tab_folder(folder, STATUSES.name),
         source_format="exports",
         allow_missing_sources=True,
     )

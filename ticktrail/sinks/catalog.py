@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -17,11 +18,10 @@ from ticktrail.session import run_together
 logger = logging.getLogger(__name__)
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append"}
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class PublishError(RuntimeError):
-    """The database or one of its tables could not be written."""
+    """The database or one of its tables is unavailable."""
 
 
 class TableOutcome(NamedTuple):
@@ -33,9 +33,15 @@ class TableOutcome(NamedTuple):
     error: str | None
 
 
-def _reason(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0]
+@contextmanager
+def _attempting(action: str) -> Iterator[None]:
+    """Raise an error of Spark's as a :class:`PublishError` that names the ``action``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        reason = text.strip().partition("\n")[0]
+        raise PublishError(f"Cannot {action}: {reason}") from error
 
 
 def _quoted(name: str) -> str:
@@ -44,26 +50,23 @@ def _quoted(name: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """A database of the session's catalog, stored at ``location`` or in the default warehouse."""
+    """A database of the session's catalog, stored at ``location`` or in the default warehouse.
+
+    Its methods raise :class:`PublishError` if the catalog or the storage refuses.
+    """
 
     spark: SparkSession
     name: str
     location: str | None = None
 
     def create(self) -> Database:
-        """Create the database unless it exists.
-
-        Raises:
-            PublishError: if the catalog or the storage refuses.
-        """
+        """Create the database unless it exists."""
         statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}"
-        try:
+        with _attempting(f"create database {self.name}"):
             if self.location:
                 self.spark.sql(f"{statement} LOCATION :folder", args={"folder": self.location})
             else:
                 self.spark.sql(statement)
-        except _SPARK_ERRORS as error:
-            raise PublishError(f"Cannot create database {self.name}: {_reason(error)}") from error
         return self
 
     @cached_property
@@ -77,9 +80,10 @@ class Database:
     def table(self, table: str) -> DataFrame:
         """The stored ``table``. A catalog that does not outlive its session relearns it here."""
         name = self.qualified(table)
-        if not self.spark.catalog.tableExists(name):
-            return self.spark.catalog.createTable(name, f"{self._folder}/{table}", "parquet")
-        return self.spark.table(name)
+        with _attempting(f"read table {table}"):
+            if not self.spark.catalog.tableExists(name):
+                return self.spark.catalog.createTable(name, f"{self._folder}/{table}", "parquet")
+            return self.spark.table(name)
 
     def write(
         self,
@@ -91,15 +95,16 @@ class Database:
         """Replace ``table``, schema and all, or append to it by column name; returns the table."""
         if if_exists not in _SAVE_MODES:
             raise ValueError(f"if_exists must be one of {tuple(_SAVE_MODES)}: {if_exists!r}")
-        # Without an explicit path, the files of an interrupted write would block the next one.
-        frame.write.saveAsTable(
-            self.qualified(table),
-            format="parquet",
-            mode=_SAVE_MODES[if_exists],
-            partitionBy=list(partition_by) or None,
-            path=f"{self._folder}/{table}",
-        )
-        return self.spark.table(self.qualified(table))
+        with _attempting(f"write table {table}"):
+            # Without an explicit path, the files of an interrupted write would block the next.
+            frame.write.saveAsTable(
+                self.qualified(table),
+                format="parquet",
+                mode=_SAVE_MODES[if_exists],
+                partitionBy=list(partition_by) or None,
+                path=f"{self._folder}/{table}",
+            )
+        return self.table(table)
 
     def materialize(self, table: str, query: str) -> DataFrame:
         """Replace ``table`` with the result of a Spark SQL ``query``; returns the table."""
@@ -107,15 +112,17 @@ class Database:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> list[TableOutcome]:
         """Replace ``tables`` side by side. One that fails is reported and stops no other."""
-        attempts = [partial(self._attempt, table, frame) for table, frame in tables.items()]
+        attempts = [partial(self._outcome, table, frame) for table, frame in tables.items()]
         outcomes = run_together(self.spark, attempts)
         written = sum(outcome.ok for outcome in outcomes)
         logger.info("Published %d of %d tables in %s", written, len(outcomes), self.name)
         return outcomes
 
-    def _attempt(self, table: str, frame: DataFrame) -> TableOutcome:
+    def _outcome(self, table: str, frame: DataFrame) -> TableOutcome:
         try:
-            return TableOutcome(table, True, self.write(table, frame).count(), None)
-        except _SPARK_ERRORS as error:
-            logger.warning("Cannot write table %s: %s", table, _reason(error))
-            return TableOutcome(table, False, None, _reason(error))
+            stored = self.write(table, frame)
+            with _attempting(f"read table {table}"):
+                return TableOutcome(table, True, stored.count(), None)
+        except PublishError as error:
+            logger.warning("%s", error)
+            return TableOutcome(table, False, None, str(error))

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
+from pathlib import Path
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticktrail.schemas import FEEDS, Feed
+from ticktrail.schemas import FEEDS
 
 _OTHER_TAB = "other"
 
 
-def tab_folder(folder: str, feed: Feed) -> str:
-    """Where :func:`unpack_downloads` puts the files of ``feed``."""
-    return f"{folder}/{feed.name}"
+def tab_folder(folder: str, tab: str) -> str:
+    """Where :func:`unpack_downloads` puts the files of ``tab``."""
+    return f"{folder}/tab={tab}"
 
 
 def unpack_downloads(downloads: DataFrame, folder: str) -> None:
-    """Write each download's ``body`` to ``<tab>/<tab>_<export_id>.csv`` in the shared ``folder``.
-
-    Spark's writers cannot name their files, so the tasks write these themselves. A file gets its
-    name only once it is whole, and a task that is run again writes the same bytes.
-    """
-    storage, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    """Write each download's ``body`` as ``<tab>_<export_id>.csv`` in a new, shared ``folder``."""
     tabs = [feed.name for feed in FEEDS]
-    for name in (*tabs, _OTHER_TAB):
-        storage.create_dir(f"{root}/{name}")
+    tab = F.when(F.col("tab").isin(tabs), F.col("tab")).otherwise(_OTHER_TAB)
+    # Spark never scans an empty file; a blank line lets a stream see and report the download.
+    files = downloads.withColumn("tab", tab).selectExpr(
+        "tab", "concat(tab, '_', export_id, '.csv') AS name", r"coalesce(nullif(body, ''), '\n')"
+    )
+    if not Path(folder).is_absolute():
+        files.write.partitionBy("tab", "name").text(folder)
+        return
+
+    # Spark's writer needs a folder per name, which is slow to create and to list. On a mounted
+    # file system the tasks write plain files instead; one that is run again writes the same bytes.
+    places = {name: Path(tab_folder(folder, name)) for name in (*tabs, _OTHER_TAB)}
+    for place in places.values():
+        place.mkdir(parents=True)
 
     def write_files(rows: Iterable[Row]) -> None:
-        for tab, export_id, body in rows:
-            unfinished = f"{root}/{tab}/.{uuid.uuid4().hex}"
-            with storage.open_output_stream(unfinished) as file:
-                # Spark never scans an empty file; a blank line lets a stream report the download.
-                file.write((body or "\n").encode())
-            storage.move(unfinished, f"{root}/{tab}/{tab}_{export_id}.csv")
-
-    safe_tab = F.when(F.col("tab").isin(tabs), F.col("tab")).otherwise(_OTHER_TAB)
-    downloads.select(safe_tab, "export_id", "body").foreachPartition(write_files)
+        for tab, name, body in rows:
+            (places[tab] / name).write_bytes(body.encode())
+
+    files.foreachPartition(write_files)

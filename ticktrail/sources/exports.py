@@ -42,7 +42,7 @@ NULL_TOKENS = (
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
-_FILE_NAME = r"/([^/]*)_(-?\d+)\.csv\z"
+_FILE_NAME = r"[/=]([^/=]*)_(-?\d+)\.csv(?:[./][^/]*)?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A cell is quoted stretches, then plain text. Possessive quantifiers keep matching linear in time

@@ -17,7 +17,7 @@ from ticktrail.operators.clean import (
     with_readable,
 )
 from ticktrail.operators.joins import stack
-from ticktrail.operators.status import count_per_status, state_to_flat, status_state
+from ticktrail.operators.status import count_per_status, flatten_raw
 from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
 from ticktrail.sinks.commit_log import AppendLog, KeyedLog
 from ticktrail.streaming.job import Flow, StreamJob, commit_batch
@@ -33,8 +33,7 @@ class LiveStatusTable(StreamJob):
         self.table = KeyedLog(spark, f"{folder}/message_status_flat", ["message_uuid"])
 
     def flows(self, statuses: DataFrame) -> dict[str, Flow]:
-        changed = state_to_flat(status_state(statuses))
-        return {"status_table": Flow(changed, partial(commit_batch, self.table))}
+        return {"status_table": Flow(flatten_raw(statuses), partial(commit_batch, self.table))}
 
     def read(self) -> DataFrame:
         return self.table.read()
