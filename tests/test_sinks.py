@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, json_lines
+from tests.helpers import assert_rows, crashing, json_lines
 from ticktrail.queries.support import open_database
 from ticktrail.session import local_frame
+from ticktrail.sinks import commit_log
 from ticktrail.sinks.commit_log import AppendLog, KeyedLog
 from ticktrail.sinks.jsonl import write_jsonl
 
@@ -61,9 +62,8 @@ def test_a_label_is_committed_once_and_a_failed_commit_not_at_all(spark, tmp_pat
     assert log.commit("monday", pairs(spark, ("a", 1)))
     with pytest.raises(Exception, match="boom"):
         log.commit("tuesday", failing(pairs(spark, ("boom", 2))))
-    # The files of a writer that was killed just before it could mark them.
-    unfinished = tmp_path / "_commit=000000001-tuesday"
-    pairs(spark, ("lost", 0)).write.parquet(str(unfinished), mode="append")
+    with crashing(commit_log, "create_marker", on_call=1, after=False):
+        log.commit("tuesday", pairs(spark, ("written but never marked", 2)))
 
     reopened = AppendLog(spark, str(tmp_path))
     assert not reopened.commit("monday", pairs(spark, ("a", 1)))

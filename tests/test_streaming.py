@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from tests import helpers
 from tests.helpers import assert_as_specified, crashing, rows_of, run_specification
-from ticktrail.queries.live import stream_dedup_statuses
+from ticktrail.queries.live import stream_dedup_statuses, stream_status_counts_hourly
 from ticktrail.queries.support import DEFAULT_AS_OF, export_folder
 from ticktrail.schemas import STATUSES
 from ticktrail.sources.arrivals import replay, stream_export_files, stream_parquet
-from ticktrail.sources.tables import read_statuses, read_table
+from ticktrail.sources.tables import read_statuses, table_path
 from ticktrail.streaming import alerts, tracking
 from ticktrail.streaming.ingest import ExportIngest
 from ticktrail.streaming.quality import QualityMonitor
@@ -27,6 +28,14 @@ def deliver(job, inbox, rows):
     return job.read()
 
 
+def replayed(job, data_dir, batches):
+    paths = {feed.name: table_path(data_dir, feed.raw_table) for feed in job.feeds}
+    return [
+        replay(job.spark, feed, paths[feed.name], batches, f"{job.folder}/replayed_{feed.name}")
+        for feed in job.feeds
+    ]
+
+
 def assert_each_event_once(events, data_dir):
     _, rows = run_specification("dated_statuses", data_dir)
     copies = {(key, status, time, id_, uuid) for id_, status, time, uuid, key, *_ in rows}
@@ -51,7 +60,7 @@ def test_a_job_resumes_after_a_crash(
     spark, odd_data, tmp_path, name, job_type, options, log, stored
 ):
     job = job_type(spark, str(tmp_path), **options)
-    streams = [replay(read_table(spark, odd_data, feed.raw_table), 4) for feed in job.feeds]
+    streams = replayed(job, odd_data, batches=4)
     with crashing(getattr(job, log), "commit", on_call=2, after=stored):
         job.catch_up(*streams)
 
@@ -84,8 +93,8 @@ def test_each_event_is_passed_on_once(spark, request, data):
 @pytest.mark.parametrize("stored", [False, True])
 def test_deduplication_resumes_after_a_crash(spark, odd_data, tmp_path, stored):
     statuses = read_statuses(spark, odd_data)
-    stream = replay(statuses, 3)
     job = tracking.StatusDeduplicator(spark, str(tmp_path))
+    (stream,) = replayed(job, odd_data, batches=3)
     with crashing(job.events, "commit", on_call=2, after=stored):
         job.catch_up(stream)
     job.catch_up(stream)
@@ -93,6 +102,16 @@ def test_deduplication_resumes_after_a_crash(spark, odd_data, tmp_path, stored):
     assert usable_rows + job.quarantine.read().count() == statuses.count()
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_that_is_run_again_counts_nothing_twice(spark, odd_data, tmp_path, files):
+    data_dir, folder = str(tmp_path), str(tmp_path / "job")
+    statuses = read_statuses(spark, odd_data).repartition(files)
+    statuses.write.parquet(table_path(data_dir, STATUSES.raw_table))
+    for _ in range(2):
+        counts = stream_status_counts_hourly(spark, data_dir, folder)
+        assert_as_specified(counts, "stream_status_counts_hourly", odd_data)
+
+
 def test_a_late_message_joins_two_bursts(spark, tmp_path):
     job = alerts.DuplicateAlerts(spark, str(tmp_path / "job"))
 
@@ -122,6 +141,17 @@ def test_an_alert_comes_with_its_deadline_and_goes_with_a_late_delivery(spark, t
     assert log("delivered", "2024-12-01 11:00:00") == 0
 
 
+def test_a_file_that_is_moved_in_with_an_old_date_is_not_skipped(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", ExportIngest(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    for export_id, modified in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        file = inbox / f"statuses_{export_id}.csv"
+        file.write_text(",".join(STATUSES.columns) + "\n1,sent,soon,s,m")
+        os.utime(file, (modified, modified))
+        job.catch_up(stream_export_files(spark, str(inbox)))
+    assert rows_of(job.read(), "export_id", "landed") == [(1, 1), (2, 1)]
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -62,11 +62,12 @@ def transitions(statuses: DataFrame) -> DataFrame:
         life_cycle[F.expr("int(previous.step - 1)")].alias("from_status"),
         life_cycle[F.expr("int(step - 1)")].alias("to_status"),
     )
-    return pairs.agg(
+    counted = pairs.agg(
         F.count("*").alias("transitions"),
-        F.expr("count(*) / sum(count(*)) OVER (PARTITION BY min(previous.step)) AS share"),
         F.avg(seconds_between("previous.timestamp", "timestamp")).alias("mean_seconds"),
     )
+    share = "transitions / sum(transitions) OVER (PARTITION BY from_status) AS share"
+    return counted.selectExpr("from_status", "to_status", "transitions", share, "mean_seconds")
 
 
 def read_rates_by_send_time(

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed their ``keys``, to a ``table`` with few rows per key.
@@ -23,13 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     There is no broadcast hint: Spark broadcasts ``table`` only when it finds it small enough.
     The result has the columns of ``rows``, then those that ``table`` adds.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    own = rows.columns
-    added = [name for name in joined.columns if name not in (*own, _KEY_HASH)]
-    return joined.selectExpr(*(f"`{name}`" for name in own + added))
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    pairs = [(f"`{own}`", f"`{other}`") for own, other in theirs.items()]
+    hashes = [f"xxhash64({', '.join(side)})" for side in zip(*pairs)]
+    matches = F.expr(" AND ".join(f"{own} = {other}" for own, other in [hashes, *pairs]))
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,20 +117,19 @@ def _publish(
     # The sources are parsed once, here. All later steps scan just the columns they need.
     tables = deliver.publish_or_fail(database, raw, on_table)
 
-    results = _transform({name: database.table(name) for name in raw}, settings)
-    cleaned = {
-        deliver.DUPLICATES: results.duplicates,
-        deliver.REJECTED_DUPLICATES: results.rejected_duplicates,
-        deliver.QUALITY_REPORT: results.quality_report,
-    }
-    steps = [
-        lambda: deliver.publish_or_fail(database, cleaned, on_table),
-        lambda: deliver.rebuild_tables(spark, database.name, on_table),
-    ]
-    with cached(results.repeated_texts):
-        for outcomes in run_together(spark, steps):
-            tables += outcomes
-    return EtlRun(results, published=True, tables=tables)
+    def publish_cleaned() -> tuple[Results, list[TableOutcome]]:
+        results = _transform({name: database.table(name) for name in raw}, settings)
+        cleaned = {
+            deliver.DUPLICATES: results.duplicates,
+            deliver.REJECTED_DUPLICATES: results.rejected_duplicates,
+            deliver.QUALITY_REPORT: results.quality_report,
+        }
+        with cached(results.repeated_texts):
+            return results, deliver.publish_or_fail(database, cleaned, on_table)
+
+    rebuild = partial(deliver.rebuild_tables, spark, database.name, on_table)
+    (results, cleaned_tables), rebuilt_tables = run_together(spark, [publish_cleaned, rebuild])
+    return EtlRun(results, published=True, tables=tables + cleaned_tables + rebuilt_tables)
 
 
 def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSettings) -> EtlRun:

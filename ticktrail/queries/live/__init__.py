@@ -1,83 +1,95 @@
-"""The streaming jobs, backfilled from the stored tables in several ``batches``."""
+"""The streaming jobs, backfilled in several batches. In an earlier run's ``folder`` they resume."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticktrail.queries.support import DEFAULT_AS_OF, export_folder
+from ticktrail.queries.support import DEFAULT_AS_OF
+from ticktrail.schemas import Feed
+from ticktrail.session import run_together
 from ticktrail.sources.arrivals import per_batch, replay, stream_export_files
-from ticktrail.sources.tables import read_table
+from ticktrail.sources.downloads import unpack_downloads
+from ticktrail.sources.tables import read_table, table_path
 from ticktrail.streaming import alerts, tracking
 from ticktrail.streaming.ingest import ExportIngest
 from ticktrail.streaming.job import StreamJob
 from ticktrail.streaming.quality import QualityMonitor
-from ticktrail.workspace import new_folder
+from ticktrail.workspace import new_folder, write_once
 
-BATCHES = 3
+_BATCHES = 3
 
 
-def _backfill(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
-    tables = [read_table(job.spark, data_dir, feed.raw_table) for feed in job.feeds]
-    job.catch_up(*(replay(table, batches) for table in tables))
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
+    def stream(feed: Feed) -> DataFrame:
+        path = table_path(data_dir, feed.raw_table)
+        return replay(job.spark, feed, path, _BATCHES, f"{job.folder}/replayed_{feed.name}")
+
+    job.catch_up(*run_together(job.spark, [partial(stream, feed) for feed in job.feeds]))
     return job.read()
 
 
-def stream_ingest_exports(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_ingest_exports(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Land arriving exports exactly once, and count each file's landed and quarantined records."""
-    files = per_batch(read_table(spark, data_dir, "sheet_exports").count(), batches)
-    arrivals = stream_export_files(spark, export_folder(spark, data_dir), files)
-    job = ExportIngest(spark, new_folder(spark, "ingest"))
-    job.catch_up(arrivals)
+    job = ExportIngest(spark, folder or new_folder(spark, "ingest"))
+    downloads = read_table(spark, data_dir, "sheet_exports")
+    inbox = write_once(spark, f"{job.folder}/inbox", partial(unpack_downloads, downloads))
+    job.catch_up(stream_export_files(spark, inbox, per_batch(downloads.count(), _BATCHES)))
     return job.read()
 
 
-def stream_status_flat(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_status_flat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The wide status table, kept current as status files arrive."""
-    job = tracking.LiveStatusTable(spark, new_folder(spark, "status-table"))
-    return _backfill(job, data_dir, batches)
+    folder = folder or new_folder(spark, "status-table")
+    return _backfill(tracking.LiveStatusTable(spark, folder), data_dir)
 
 
 def stream_message_tracking(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Each message's current status, whichever of the two streams brings its rows first."""
-    job = tracking.MessageTracker(spark, new_folder(spark, "tracking"))
-    return _backfill(job, data_dir, batches)
+    folder = folder or new_folder(spark, "tracking")
+    return _backfill(tracking.MessageTracker(spark, folder), data_dir)
 
 
-def stream_dedup_statuses(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_dedup_statuses(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each status event once, however often and however late it is delivered again."""
-    job = tracking.StatusDeduplicator(spark, new_folder(spark, "events"))
-    return _backfill(job, data_dir, batches)
+    folder = folder or new_folder(spark, "events")
+    return _backfill(tracking.StatusDeduplicator(spark, folder), data_dir)
 
 
 def stream_status_counts_hourly(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Counts of each status per hour of event time, corrected as late statuses arrive."""
-    job = tracking.HourlyStatusCounts(spark, new_folder(spark, "hourly-counts"), as_of)
-    return _backfill(job, data_dir, batches)
+    folder = folder or new_folder(spark, "hourly-counts")
+    return _backfill(tracking.HourlyStatusCounts(spark, folder, as_of), data_dir)
 
 
 def stream_duplicate_alerts(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Bursts in which a user got the same text again within a minute."""
-    job = alerts.DuplicateAlerts(spark, new_folder(spark, "duplicate-alerts"))
-    return _backfill(job, data_dir, batches)
+    folder = folder or new_folder(spark, "duplicate-alerts")
+    return _backfill(alerts.DuplicateAlerts(spark, folder), data_dir)
 
 
 def stream_undelivered_alerts(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, folder: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Messages that did not arrive within an hour of being sent."""
-    job = alerts.UndeliveredAlerts(spark, new_folder(spark, "undelivered-alerts"), as_of=as_of)
-    return _backfill(job, data_dir, batches)
+    folder = folder or new_folder(spark, "undelivered-alerts")
+    return _backfill(alerts.UndeliveredAlerts(spark, folder, as_of=as_of), data_dir)
 
 
-def stream_quality_report(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_quality_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The quality counters and score, kept current as both feeds arrive."""
-    job = QualityMonitor(spark, new_folder(spark, "quality"))
-    return _backfill(job, data_dir, batches)
+    return _backfill(QualityMonitor(spark, folder or new_folder(spark, "quality")), data_dir)

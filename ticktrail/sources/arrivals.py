@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ticktrail.schemas import Feed
 from ticktrail.sources.exports import WHOLE_FILES, name_files
-from ticktrail.workspace import new_folder
+from ticktrail.workspace import write_once
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -37,13 +39,20 @@ def per_batch(total: int, batches: int) -> int:
     return max(math.ceil(total / batches), 1)
 
 
-def replay(table: DataFrame, batches: int) -> DataFrame:
-    """A stored ``table`` as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay(
+    spark: SparkSession, feed: Feed, path: str, batches: int, spare_folder: str
+) -> DataFrame:
+    """The stored ``feed`` as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows are copied to shared storage, without a shuffle, in at least that many files.
+    A stream takes whole files. A table with too few is first copied to ``spare_folder`` in smaller
+    ones, unless an earlier run has finished that copy.
     """
-    spark = table.sparkSession
-    folder = new_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", per_batch(table.count(), batches)).parquet(folder)
-    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return stream_parquet(spark, folder, table.schema, per_batch(len(files), batches))
+    reader = spark.read.schema(feed.schema)
+    table = reader.parquet(path)
+
+    def copy(target: str) -> None:
+        table.write.option("maxRecordsPerFile", per_batch(table.count(), batches)).parquet(target)
+
+    folder = path if len(table.inputFiles()) > batches else write_once(spark, spare_folder, copy)
+    files = reader.parquet(folder).inputFiles()
+    return stream_parquet(spark, folder, feed.schema, per_batch(len(files), batches))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +29,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ticktrail/{purpose}-{uuid.uuid4().hex}"
 
 
+def _on_storage(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, as Spark itself would use it, and ``path`` on it."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, including those that Spark hides; none if it is absent."""
+    storage, located = _on_storage(spark, folder)
+    if not storage.exists(located):
+        return []
+    return sorted(entry.getPath().getName() for entry in storage.listStatus(located))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    storage, located = _on_storage(spark, path)
+    storage.create(located, False).close()
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The path under ``folder`` that ``write`` has filled, in an earlier run or else now.
+
+    Each attempt gets a new path, so one that was cut short need not be cleared away first.
+    """
+    if finished := list_names(spark, f"{folder}/_finished"):
+        return f"{folder}/{finished[0]}"
+    attempt = uuid.uuid4().hex
+    write(f"{folder}/{attempt}")
+    create_marker(spark, f"{folder}/_finished/{attempt}")
+    return f"{folder}/{attempt}"
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into shared storage and return it without its lineage."""
     spark = frame.sparkSession
