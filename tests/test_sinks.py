@@ -73,7 +73,7 @@ def test_a_label_is_committed_once_and_a_failed_commit_not_at_all(spark, tmp_pat
 
 
 def test_a_commit_replaces_all_rows_of_its_keys_across_compaction(spark, tmp_path):
-    log = KeyedLog(spark, str(tmp_path), ["key"], compact_after=2)
+    log = KeyedLog(spark, str(tmp_path), ["key"], compact_after=3)
     log.commit("first", pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1)))
     log.commit("second", pairs(spark, ("a", 3)))
     assert log.superseded_folders() == []
@@ -88,3 +88,13 @@ def test_a_commit_replaces_all_rows_of_its_keys_across_compaction(spark, tmp_pat
     read_from = {Path(file).parent.name for file in log.read().inputFiles()}
     superseded = {Path(folder).name for folder in log.superseded_folders()}
     assert (len(read_from), len(superseded), read_from & superseded) == (2, 3, set())
+
+
+def test_compaction_leaves_old_rows_alone_until_their_tier_fills(spark, tmp_path):
+    log, expected = KeyedLog(spark, str(tmp_path), ["key"], compact_after=2), {}
+    for number in range(1, 9):
+        changes = {f"key {number % 3}": number, f"only in {number}": number}
+        log.commit(f"load-{number}", pairs(spark, *changes.items()))
+        expected |= changes
+        assert_rows(log.read(), expected.items())
+        assert len({Path(file).parent for file in log.read().inputFiles()}) == number.bit_count()

@@ -119,7 +119,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         options.setdefault("as_of", datetime.now(timezone.utc))
     result = query(spark, args.data, **options)
     if args.output is None:
-        result.show()
+        result.show(truncate=60)
     elif args.output.endswith(".jsonl"):
         write_jsonl(result, args.output)
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticktrail.functions.times import week_start
 from ticktrail.operators.clean import dated_messages
 from ticktrail.session import cached
-from ticktrail.workspace import materialize
+from ticktrail.workspace import input_files, materialize
 
 # Message types whose content the user picked rather than wrote.
 _CANNED_TYPES = ("button", "interactive", "reaction", "sticker")
@@ -63,7 +63,7 @@ def assign_topics(
     kept = [name for name in texts.columns if name != "words"]
     # A fixed layout gives every text the same random draws in each run.
     corpus = texts.select("words").distinct()
-    corpus = corpus.repartition(len(texts.inputFiles()), "words").sortWithinPartitions("words")
+    corpus = corpus.repartition(len(input_files(texts)), "words").sortWithinPartitions("words")
     with cached(corpus):
         vocabulary = _vocabulary(corpus, vocabulary_size)
         if not vocabulary:

@@ -41,7 +41,7 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session leaves unset."""
     with _SETTINGS_LOCK:
         unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ticktrail.schemas import Feed
 from ticktrail.sources.exports import WHOLE_FILES, name_files
-from ticktrail.workspace import write_once
+from ticktrail.workspace import input_files, write_once
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -53,6 +53,6 @@ def replay(
     def copy(target: str) -> None:
         table.write.option("maxRecordsPerFile", per_batch(table.count(), batches)).parquet(target)
 
-    folder = path if len(table.inputFiles()) > batches else write_once(spark, spare_folder, copy)
-    files = reader.parquet(folder).inputFiles()
+    folder = path if len(input_files(table)) > batches else write_once(spark, spare_folder, copy)
+    files = input_files(reader.parquet(folder))
     return stream_parquet(spark, folder, feed.schema, per_batch(len(files), batches))

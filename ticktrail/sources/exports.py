@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticktrail.functions.numbers import integer_from_text
 from ticktrail.schemas import FEEDS, Feed
 from ticktrail.session import local_frame
+from ticktrail.workspace import input_files
 
 # What spreadsheets and data tools write in a cell that has no value.
 NULL_TOKENS = (
@@ -146,7 +147,7 @@ def unusable_files(files: DataFrame, feed: Feed) -> DataFrame:
     # Starting from the listing catches empty files too, which a scan passes over. The two spell
     # the start of a URI differently.
     file = F.regexp_replace("file", r"\A(\w+):///", "$1:/").alias("file")
-    listed = local_frame(files.sparkSession, zip(files.inputFiles()), "file string").select(file)
+    listed = local_frame(files.sparkSession, zip(input_files(files)), "file string").select(file)
     return listed.join(_with_header(files).where(_fits(feed)).select(file), "file", "left_anti")
 
 

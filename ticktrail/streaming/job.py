@@ -67,7 +67,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start a batch ``every`` so often or, by default, work off what has arrived and stop."""
-        with default_settings(self.spark, _STATE_SETTINGS):
+        # State partitions are never coalesced, so unless configured there is one per core.
+        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        with default_settings(self.spark, _STATE_SETTINGS | partitions):
             return [self._start(name, flow, every) for name, flow in self.flows(*streams).items()]
 
     def _start(self, name: str, flow: Flow, every: timedelta | None) -> StreamingQuery:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,25 @@ def _on_storage(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _fetch(spark: SparkSession, paths: JavaObject) -> list[str]:
+    """A Java array of paths in one call; iterating over it would take a call per element."""
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, including those that Spark hides; none if it is absent."""
     storage, located = _on_storage(spark, folder)
     if not storage.exists(located):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(located))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        storage.listStatus(located)
+    )
+    return sorted(path.rpartition("/")[2] for path in _fetch(spark, paths))
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The same as ``frame.inputFiles()``, but fit for a great many files."""
+    return _fetch(frame.sparkSession, frame._jdf.inputFiles())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
