@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,8 @@ from tests.helpers import assert_rows
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import local_frame
 from ticktrail.sources.downloads import tab_folder, unpack_downloads
-from ticktrail.sources.exports import read_export_files
+from ticktrail.sources.export_files import WHOLE_FILES, ExportFolder, name_files
+from ticktrail.sources.exports import parse_exports
 from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed, read_csv
 
 HEADER = "id,status,timestamp,uuid,message_uuid,inserted_at,updated_at"
@@ -44,6 +46,27 @@ def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     assert_rows(extracted.select("id", "status"), [(1, text), (2, "sent")])
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_export_is_cut_between_records(spark, tmp_path, ending):
+    dice = random.Random(1)
+    cells = ["".join(dice.choices(AWKWARD_CHARACTERS, k=8)) for _ in range(8000)]
+    cells[4000] = "a cell that spans several splits\n" * 4000
+    with open(tmp_path / "large.csv", "w", encoding="utf-8-sig", newline="") as file:
+        file.write(HEADER + ending)
+        writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows(enumerate(cells))
+    (tmp_path / "large-and-wrong.csv").write_text("no header\n" * 2000)
+    (tmp_path / "small.csv").write_text(f"{HEADER}\n-1,sent")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    folder = ExportFolder(session, str(tmp_path), whole_file_bytes=1000)
+    assert folder.bodies.count() > 10
+    assert folder.unusable(STATUSES) == [f"file:{tmp_path}/large-and-wrong.csv"]
+    records = parse_exports(folder.bodies, STATUSES).select("id", "status")
+    assert_rows(records, [(-1, "sent"), *enumerate(cells)])
+
+
 def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
     (tmp_path / "stray.csv").write_text(f'{HEADER}\n1,5" nail\n2,sent\n3,"open\n4,read\n')
     extracted = extract_feed(spark, STATUSES, str(tmp_path)).select("id", "status")
@@ -83,7 +106,7 @@ def test_downloads_are_unpacked_to_a_path_or_a_uri(spark, tmp_path, scheme):
     rows = [(-1, "statuses", f"{HEADER}\n7,sent"), (2, "statuses", None), (3, "../notes", "a")]
     folder = f"{scheme}{tmp_path}/exports"
     unpack_downloads(local_frame(spark, rows, "export_id long, tab string, body string"), folder)
-    files = read_export_files(spark, folder).select("export_id", "tab")
+    files = name_files(spark.read.load(folder, "text", **WHOLE_FILES)).select("export_id", "tab")
     assert_rows(files, [(-1, "statuses"), (2, "statuses"), (3, "other")])
     extracted = extract_feed(spark, STATUSES, tab_folder(folder, "statuses"))
     assert_rows(extracted.select("id", "status"), [(7, "sent")])

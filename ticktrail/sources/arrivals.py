@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ticktrail.schemas import Feed
-from ticktrail.sources.exports import WHOLE_FILES, name_files
+from ticktrail.sources.export_files import WHOLE_FILES, name_files
 from ticktrail.workspace import input_files, write_once
 
 

@@ -1,22 +1,20 @@
 """CSV files exported from a spreadsheet, each with a header of its own.
 
 Spark's CSV source binds all files of a scan to one column order, while people add, drop and move
-spreadsheet columns between exports. So each file is read as one row with a ``body``, which a
-spreadsheet's cell limit keeps small, and is matched to the schema by its own header. That takes
-one scan and no shuffle, and works alike on a folder, a stream and a table of downloads.
+spreadsheet columns between exports. So a file is a row with a ``body`` here, and is matched to the
+schema by its own header. That takes no shuffle, and works alike on a folder, a stream and a table
+of downloads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktrail.functions.numbers import integer_from_text
 from ticktrail.schemas import FEEDS, Feed
-from ticktrail.session import local_frame
-from ticktrail.workspace import input_files
 
 # What spreadsheets and data tools write in a cell that has no value.
 NULL_TOKENS = (
@@ -41,9 +39,6 @@ NULL_TOKENS = (
     "null",
 )
 
-WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
-
-_FILE_NAME = r"[/=]([^/=]*)_(-?\d+)\.csv(?:[./][^/]*)?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A cell is quoted stretches, then plain text. Possessive quantifiers keep matching linear in time
@@ -85,8 +80,13 @@ def token_to_null(cell: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Col
     return F.when(~cell.isin(list(null_tokens)), cell)
 
 
+def header_record() -> Column:
+    """The first record of a ``body`` as it is written; empty if there is none."""
+    return F.regexp_extract(_text(), _RECORD, 0)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
-    first = files.withColumn("header", F.regexp_extract(_text(), _RECORD, 0))
+    first = files.withColumn("header", header_record())
     names = F.when(F.col("header") != "", _cells(F.col("header")))
     return first.withColumn("header", names.otherwise(F.array()))
 
@@ -104,20 +104,9 @@ def _by_tab(value: Callable[[Feed], Column], otherwise: Column) -> Column:
     return F.coalesce(*cases, otherwise)
 
 
-def name_files(bodies: DataFrame) -> DataFrame:
-    """Turn a whole-text scan into ``file``, ``tab``, ``export_id`` and ``body``.
-
-    Tab and id come from a file name like ``messages_17.csv``; only streaming ingest needs them.
-    """
-    tab, export_id = (F.regexp_extract("file", _FILE_NAME, group) for group in (1, 2))
-    return bodies.selectExpr("_metadata.file_path AS file", "value AS body").select(
-        "file", tab.alias("tab"), export_id.try_cast("bigint").alias("export_id"), "body"
-    )
-
-
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below ``path``; see :func:`name_files`."""
-    return name_files(spark.read.format("text").options(**WHOLE_FILES).load(path))
+def usable_exports(files: DataFrame, feed: Feed) -> DataFrame:
+    """The ``files`` whose header has the columns that ``feed`` requires."""
+    return _with_header(files).where(_fits(feed)).drop("header")
 
 
 def parse_exports(
@@ -142,15 +131,6 @@ def parse_exports(
     return texts.withColumns({name: integer_from_text(name) for name in feed.integers})
 
 
-def unusable_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """The ``file`` names in a :func:`read_export_files` scan that ``feed`` cannot be read from."""
-    # Starting from the listing catches empty files too, which a scan passes over. The two spell
-    # the start of a URI differently.
-    file = F.regexp_replace("file", r"\A(\w+):///", "$1:/").alias("file")
-    listed = local_frame(files.sparkSession, zip(input_files(files)), "file string").select(file)
-    return listed.join(_with_header(files).where(_fits(feed)).select(file), "file", "left_anti")
-
-
 def audit_exports(files: DataFrame) -> DataFrame:
     """In place of each ``body``: is it usable, its records, and where its header is off."""
 

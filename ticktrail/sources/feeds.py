@@ -13,6 +13,7 @@ from ticktrail.operators.joins import stack
 from ticktrail.operators.normalize import conform
 from ticktrail.schemas import Feed
 from ticktrail.sources import exports
+from ticktrail.sources.export_files import ExportFolder
 
 logger = logging.getLogger(__name__)
 
@@ -48,11 +49,10 @@ def read_csv(
 
 def _read_source(spark: SparkSession, feed: Feed, path: str, source_format: str) -> DataFrame:
     if source_format == "exports":
-        files = exports.read_export_files(spark, path)
-        # These names are a part of the file listing, which Spark already holds in this process.
-        for (file,) in exports.unusable_files(files, feed).collect():
+        folder = ExportFolder(spark, path)
+        for file in folder.unusable(feed):
             logger.warning("Skipping %s: it has no header with the %s columns", file, feed.name)
-        return exports.parse_exports(files, feed)
+        return exports.parse_exports(folder.bodies, feed)
     table = read_csv(spark, path) if source_format == "csv" else spark.read.parquet(path)
     return conform(table, feed.schema, needed=[*feed.required, feed.join_key])
 
