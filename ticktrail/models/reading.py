@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktrail.analytics.traffic import USER, from_users
@@ -15,7 +15,7 @@ from ticktrail.operators.joins import lookup, stack
 from ticktrail.workspace import materialize
 
 _CATEGORIES = ("message_type", "author_type", "source_type", "template", "hour")
-_HISTORY = ("read_odds", "messages_received", "messages_written")
+_HISTORY = ("read_odds", "wrote_ever", "wrote_last_week")
 
 
 def _sends(messages: DataFrame, statuses: DataFrame, cutoff: datetime) -> DataFrame:
@@ -45,25 +45,34 @@ def _sends(messages: DataFrame, statuses: DataFrame, cutoff: datetime) -> DataFr
     )
 
 
-def _user_history(sends: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per user and day: features of what was known about the user when that day began."""
+def _user_history(sends: DataFrame, messages: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per user and day: features of what was known about the user when that day began.
+
+    Reads are known only up to ``cutoff``, so later sends must not count as unread.
+    """
     outgoing = sends.where(all_present(USER)).unpivot(
         USER, ["sent_at", "read_known_at"], "event", "time"
     )
     incoming = from_users(messages).selectExpr(USER, "'wrote' AS event", "inserted_at AS time")
     events = stack([outgoing.where(all_present("time")), incoming])
-    before = Window.partitionBy(USER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    kinds = ("sent_at", "read_known_at", "wrote")
+    kind = F.col("event")
     daily = events.groupBy(USER, utc_day("time").alias("day")).agg(
-        *(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds)
+        F.count_if((kind == "sent_at") & (F.col("time") < instant(cutoff))).alias("sent"),
+        F.count_if(kind == "read_known_at").alias("read"),
+        F.count_if(kind == "wrote").alias("wrote"),
     )
-    sent, read, wrote = (F.coalesce(F.sum(kind).over(before), F.lit(0)) for kind in kinds)
+    calendar = Window.partitionBy(USER).orderBy(F.unix_date("day"))
+
+    def total(name: str, since: int = Window.unboundedPreceding) -> Column:
+        return F.coalesce(F.sum(name).over(calendar.rangeBetween(since, -1)), F.lit(0))
+
+    sent, read = total("sent"), total("read")
     return daily.select(
         USER,
         "day",
         F.log((read + 1) / (sent - read + 1)).alias("read_odds"),
-        F.log1p(sent).alias("messages_received"),
-        F.log1p(wrote).alias("messages_written"),
+        F.log1p(total("wrote")).alias("wrote_ever"),
+        F.log1p(total("wrote", since=-7)).alias("wrote_last_week"),
     )
 
 
@@ -75,7 +84,8 @@ def predict_reads(messages: DataFrame, statuses: DataFrame, cutoff: datetime) ->
     """
     sends = materialize(_sends(messages, statuses, cutoff), "sends")
     dated = sends.withColumns({"day": utc_day("sent_at"), "hour": F.hour(utc_clock("sent_at"))})
-    examples = lookup(dated, _user_history(sends, messages), [USER, "day"]).fillna(0.0, _HISTORY)
+    history = _user_history(sends, messages, cutoff)
+    examples = lookup(dated, history, [USER, "day"]).fillna(0.0, _HISTORY)
     examples = materialize(examples, "read-examples")
     earlier = F.col("sent_at") < instant(cutoff)
     training = examples.where(earlier).withColumn("known_read", F.isnotnull("read_known_at"))
