@@ -78,6 +78,12 @@ def test_filters_and_projections_reach_the_scan(spark, sample_data, plan_of):
     assert "struct<id:bigint,direction:string,masked_from_addr:string,inserted_at:string>" in plan
 
 
+def test_the_as_of_join_builds_its_timeline_once(cramped, sample_data, plan_of):
+    responses = engagement.response_times(cramped, sample_data)
+    responses.collect()
+    assert "ReusedExchange" in plan_of(responses)
+
+
 def test_weekly_top_phrases_are_cut_before_the_shuffle(spark, sample_data, plan_of):
     plan = plan_of(engagement.top_inbound_content_weekly(spark, sample_data))
     assert "row_number(), 10, Partial" in plan

@@ -55,11 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _node(kind: int, number: Column | None = None, text: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        F.lit(number).cast("bigint").alias("id"),
-        F.lit(text).cast("string").alias("text"),
-    )
+    fields = F.struct(F.lit(kind), F.lit(number), F.lit(text))
+    return fields.cast("struct<kind: int, id: bigint, text: string>")
 
 
 def identity_clusters(messages: DataFrame) -> DataFrame:
@@ -85,17 +82,18 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
     hubs = shared.groupBy("key").agg(F.min("node").alias("hub"))
     components = connected_components(lookup(shared, hubs, ["key"]).select("node", "hub"))
 
-    # A node has one row on both sides of these joins, so they cannot be skewed.
-    sizes = anchored.where(all_present("node")).groupBy("node").agg(F.count("*").alias("rows"))
+    # A node, like an id, has one row on both sides of these joins, so they cannot be skewed.
+    node_rows = anchored.groupBy("node").count()
     clusters = (
-        sizes.join(components, "node")
+        components.join(node_rows, "node")
         .groupBy("component")
-        .agg(F.count("node.id").alias("ids"), F.sum("rows").alias("all_rows"))
+        .agg(F.count("node.id").alias("ids"), F.sum("count").alias("rows"))
     )
-    placed = sizes.join(lookup(components, clusters, ["component"]), "node", "left")
-    return placed.where("node.id IS NOT NULL").selectExpr(
-        "node.id",
-        "coalesce(component, node).id AS cluster_id",
+    linked = lookup(components.selectExpr("node.id", "component"), clusters, ["component"])
+    id_rows = messages.where(all_present("id")).groupBy("id").count()
+    return id_rows.join(linked, "id", "left").selectExpr(
+        "id",
+        "coalesce(component.id, id) AS cluster_id",
         "coalesce(ids, 1) AS cluster_ids",
-        "coalesce(all_rows, rows) AS cluster_rows",
+        "coalesce(rows, count) AS cluster_rows",
     )

@@ -50,7 +50,12 @@ def _violation(rule: Row) -> Column | None:
 
 
 def load_checks(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[Check]:
-    """Read the rules table, which is configuration and as small, into checks on ``tables``."""
+    """Read the rules table, which is configuration and as small, into checks on ``tables``.
+
+    A rule has a ``check_name``, ``check_type``, ``severity`` and ``description``, and tests the
+    ``column_name`` of its ``source_table`` as text. Its ``test_kind`` is ``is_null``, ``is_blank``,
+    ``not_in`` (the array ``allowed_values``) or ``longer_than`` (``max_length``).
+    """
     checks = []
     for rule in rules.collect():
         table = tables.get(rule.source_table)
