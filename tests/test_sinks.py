@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, crashing, json_lines
-from ticktrail.queries.support import open_database
+from ticktrail.queries.support import new_database, open_database
 from ticktrail.session import local_frame
 from ticktrail.sinks import commit_log
+from ticktrail.sinks.catalog import Database
 from ticktrail.sinks.commit_log import AppendLog, KeyedLog
 from ticktrail.sinks.jsonl import write_jsonl
 
@@ -48,6 +49,15 @@ def test_tables_are_replaced_or_appended_to_by_name(spark):
         database.write("table", spark.range(1), "merge")
 
 
+def test_a_table_is_never_replaced_from_its_own_files(spark, tmp_path):
+    folder = tmp_path / "our tables"
+    database = Database(spark, new_database(spark).name, str(folder)).create()
+    database.write("table", spark.range(5))
+    with pytest.raises(ValueError, match="its own files"):
+        database.write("table", spark.read.parquet(str(folder / "table")))
+    assert database.table("table").count() == 5
+
+
 def test_a_failed_table_stops_no_other(spark):
     rows = pairs(spark, ("a", 1))
     bad, good = open_database(spark, None).publish({"bad": failing(rows), "good": rows})

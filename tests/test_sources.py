@@ -101,10 +101,12 @@ def test_plain_csv_with_inferred_types(spark, tmp_path):
     assert_rows(table, [(1, 2.5, None), (2, None, 'a "b"\nc')])
 
 
-@pytest.mark.parametrize("scheme", ["", "file://"])
-def test_downloads_are_unpacked_to_a_path_or_a_uri(spark, tmp_path, scheme):
+@pytest.mark.parametrize("root", ["{}", "file://{}", "viewfs://shared/data"])
+def test_downloads_are_unpacked_on_any_file_system(spark, tmp_path, root):
+    mount = "fs.viewfs.mounttable.shared.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     rows = [(-1, "statuses", f"{HEADER}\n7,sent"), (2, "statuses", None), (3, "../notes", "a")]
-    folder = f"{scheme}{tmp_path}/exports"
+    folder = f"{root.format(tmp_path)}/exports"
     unpack_downloads(local_frame(spark, rows, "export_id long, tab string, body string"), folder)
     files = name_files(spark.read.load(folder, "text", **WHOLE_FILES)).select("export_id", "tab")
     assert_rows(files, [(-1, "statuses"), (2, "statuses"), (3, "other")])

@@ -140,5 +140,9 @@ def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSetting
         files = deliver.result_files(results) | (raw if settings.export_raw else {})
         with cached(results.repeated_texts):
             exported = deliver.export_tables(files, settings.output_folder)
+            rejects = "sum(message_count - valid_records)"
+            (skipped,) = results.repeated_texts.selectExpr(rejects).first()
+    if skipped:
+        logger.warning("Left %d invalid records out of the duplicates", skipped)
     logger.info("Saved %s in %s", ", ".join(files), settings.output_folder)
     return EtlRun(results, published=False, files=exported)

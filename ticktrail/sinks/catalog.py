@@ -8,12 +8,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.session import run_together
+from ticktrail.workspace import reads_from
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +73,7 @@ class Database:
 
     @cached_property
     def _folder(self) -> str:
-        return self.spark.catalog.getDatabase(_quoted(self.name)).locationUri
+        return unquote(self.spark.catalog.getDatabase(_quoted(self.name)).locationUri)
 
     def qualified(self, table: str) -> str:
         """The name of ``table`` for use in SQL."""
@@ -96,13 +98,16 @@ class Database:
         if if_exists not in _SAVE_MODES:
             raise ValueError(f"if_exists must be one of {tuple(_SAVE_MODES)}: {if_exists!r}")
         with _attempting(f"write table {table}"):
+            path = f"{self._folder}/{table}"
+            if if_exists == "replace" and reads_from(frame, path):
+                raise ValueError(f"Replacing {table} from its own files would destroy them.")
             # Without an explicit path, the files of an interrupted write would block the next.
             frame.write.saveAsTable(
                 self.qualified(table),
                 format="parquet",
                 mode=_SAVE_MODES[if_exists],
                 partitionBy=list(partition_by) or None,
-                path=f"{self._folder}/{table}",
+                path=path,
             )
         return self.table(table)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticktrail.schemas import FEEDS
+from ticktrail.workspace import mounted_path
 
 _OTHER_TAB = "other"
 
@@ -26,13 +27,14 @@ def unpack_downloads(downloads: DataFrame, folder: str) -> None:
     files = downloads.withColumn("tab", tab).selectExpr(
         "tab", "concat(tab, '_', export_id, '.csv') AS name", r"coalesce(nullif(body, ''), '\n')"
     )
-    if not Path(folder).is_absolute():
+    mounted = mounted_path(downloads.sparkSession, folder)
+    if mounted is None:
         files.write.partitionBy("tab", "name").text(folder)
         return
 
     # Spark's writer needs a folder per name, which is slow to create and to list. On a mounted
     # file system the tasks write plain files instead; one that is run again writes the same bytes.
-    places = {name: Path(tab_folder(folder, name)) for name in (*tabs, _OTHER_TAB)}
+    places = {name: Path(tab_folder(str(mounted), name)) for name in (*tabs, _OTHER_TAB)}
     for place in places.values():
         place.mkdir(parents=True)
 

@@ -100,9 +100,7 @@ class ExportFolder:
 
     def unusable(self, feed: Feed) -> list[str]:
         """The files that ``feed`` cannot be read from: a part of the listing that Spark holds."""
-        # Starting from the listing catches empty files too, which a scan passes over. The two
-        # spell the start of a URI differently.
-        file = F.regexp_replace("file", r"\A(\w+):///", "$1:/").alias("file")
+        # Starting from the listing catches empty files too, which a scan passes over.
         listed = local_frame(self._scan.sparkSession, zip(input_files(self._scan)), "file string")
-        usable = usable_exports(self._openings, feed).select(file)
-        return [row.file for row in listed.select(file).join(usable, "file", "left_anti").collect()]
+        others = listed.join(usable_exports(self._openings, feed), "file", "left_anti")
+        return [row.file for row in others.collect()]

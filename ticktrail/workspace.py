@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,13 @@ def _on_storage(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """``path`` for Python's own file functions, or None if Spark takes it for remote storage."""
+    storage, located = _on_storage(spark, path)
+    uri = storage.makeQualified(located).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def _fetch(spark: SparkSession, paths: JavaObject) -> list[str]:
     """A Java array of paths in one call; iterating over it would take a call per element."""
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
@@ -53,8 +62,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def input_files(frame: DataFrame) -> list[str]:
-    """The same as ``frame.inputFiles()``, but fit for a great many files."""
-    return _fetch(frame.sparkSession, frame._jdf.inputFiles())
+    """The URIs of the files that ``frame`` scans, spelled as in ``_metadata.file_path``."""
+    uris = _fetch(frame.sparkSession, frame._jdf.inputFiles())
+    return [uri.replace(":///", ":/", 1) for uri in uris]
+
+
+def reads_from(frame: DataFrame, folder: str) -> bool:
+    """Whether ``frame`` scans a file in ``folder``."""
+    storage, located = _on_storage(frame.sparkSession, folder)
+    if not storage.exists(located):
+        return False
+    prefix = f"{storage.makeQualified(located).toString()}/"
+    return any(unquote(uri).startswith(prefix) for uri in input_files(frame))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
