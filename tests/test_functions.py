@@ -15,7 +15,7 @@ from ticktrail.session import local_frame
 
 def evaluate(spark, function, values, kind="string"):
     frame = local_frame(spark, zip(values), f"value {kind}")
-    return [result for (result,) in frame.select(function(F.col("value"))).collect()]
+    return [result for (result,) in frame.select(function("value")).collect()]
 
 
 def assert_maps(spark, function, expected, kind="string"):
@@ -94,4 +94,4 @@ def test_integers_from_text(spark):
 
 def test_integers_from_floats(spark):
     expected = {12.0: 12, -(2.0**63): -(2**63), 12.5: None, 2.0**63: None, float("inf"): None}
-    assert_maps(spark, numbers.integer_from_float, expected, "double")
+    assert_maps(spark, lambda name: numbers.integer_from_float(F.col(name)), expected, "double")

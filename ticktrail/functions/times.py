@@ -19,37 +19,38 @@ _SLASHED_SHAPE = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d(?::\d\d)?\z"
 _ISO_FORMAT = "yyyy-MM-dd[[' ']['T']HH:mm[:ss[.SSSSSS]]]XXX['Z']"
 _SLASHED_FORMAT = "M/d/yyyy H:mm[:ss]X"
 
+# Nearly all times have the plain shape. A cast reads it several times faster than a format, and
+# faster again without a zone. Catalyst settles whether it needs one while planning.
+_ZONE_UNLESS_UTC = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
 
-def _zoned(text: Column | str) -> Column:
-    return F.concat(text, F.lit("Z"))
 
+def _read_as(column: str, pattern: str) -> str:
+    escaped = pattern.replace("'", r"\'")
+    return f"try_to_timestamp(`{column}` || 'Z', '{escaped}')"
 
-def _has_shape(text: Column | str, shape: str) -> Column:
-    return F.rlike(text, F.lit(shape))
+
+def _iso_cases(column: str) -> str:
+    return f"""
+        WHEN `{column}` RLIKE r'{_PLAIN_ISO_SHAPE}'
+            THEN try_to_timestamp(`{column}` || {_ZONE_UNLESS_UTC})
+        WHEN `{column}` RLIKE r'{_ISO_SHAPE}' THEN {_read_as(column, _ISO_FORMAT)}
+    """
 
 
-def parse_iso_time(text: Column | str) -> Column:
-    """The instant that ISO 8601 ``text`` names, or null. No offset means UTC."""
-    zoned = _zoned(text)
-    # Nearly all times have the plain shape. A cast reads it several times faster than a format,
-    # and faster again without a zone. Catalyst settles whether it needs one while planning.
-    plain = F.concat(text, F.expr("if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"))
-    return F.when(_has_shape(text, _PLAIN_ISO_SHAPE), F.try_to_timestamp(plain)).when(
-        _has_shape(text, _ISO_SHAPE), F.try_to_timestamp(zoned, F.lit(_ISO_FORMAT))
-    )
+def parse_iso_time(column: str) -> Column:
+    """The instant that the ISO 8601 text in ``column`` names, or null. No offset means UTC."""
+    return F.expr(f"CASE {_iso_cases(column)} END")
 
 
-def parse_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
-    """The instant that ISO 8601 or ``M/d/yyyy H:mm[:ss]`` text names, or null.
+def parse_time(column: str, other_formats: Sequence[str] = ()) -> Column:
+    """The instant that the ISO 8601 or ``M/d/yyyy H:mm[:ss]`` text in ``column`` names, or null.
 
     ``other_formats`` are Spark datetime patterns without a zone, tried in order after those two.
     """
-    zoned = _zoned(text)
-    parsed = parse_iso_time(text).when(
-        _has_shape(text, _SLASHED_SHAPE), F.try_to_timestamp(zoned, F.lit(_SLASHED_FORMAT))
-    )
-    others = [F.try_to_timestamp(zoned, F.lit(f"{pattern}X")) for pattern in other_formats]
-    return F.coalesce(parsed, *others) if others else parsed
+    slashed = f"WHEN `{column}` RLIKE r'{_SLASHED_SHAPE}' THEN {_read_as(column, _SLASHED_FORMAT)}"
+    attempts = [f"CASE {_iso_cases(column)} {slashed} END"]
+    attempts += [_read_as(column, f"{pattern}X") for pattern in other_formats]
+    return F.expr(f"coalesce({', '.join(attempts)})")
 
 
 def utc_clock(time: Column | str) -> Column:
