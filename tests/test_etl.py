@@ -110,6 +110,19 @@ def test_failed_publishing_gives_the_files_of_a_run_without_it(spark, settings,
     assert stored_files(settings) == stored_files(unpublished)
 
 
+def test_null_tokens_and_time_formats_are_settings(spark, settings, tmp_path):
+    # A made-up export from a spreadsheet with other conventions.
+    export = tmp_path / "messages.csv"
+    export.write_text(
+        "id,uuid,content,inserted_at,updated_at,message_type,author_type,direction\n"
+        "1,-,None,25.10.2024 08:03"
+    )
+    conventions = {"null_tokens": ["", "-"], "time_formats": ["d.M.yyyy HH:mm"]}
+    run = run_etl(spark, replace(settings, messages=str(export), publish=False, **conventions))
+    found = rows_of(run.files["unified_messages"], "message_uuid", "content", "message_inserted_at")
+    assert found == [(None, "None", datetime(2024, 10, 25, 8, 3))]
+
+
 def test_an_error_outside_publishing_fails_the_job(spark, settings, tmp_path):
     # A made-up file that only claims to be Parquet.
     broken = tmp_path / "messages.parquet"

@@ -67,6 +67,8 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
         output_folder=args.output,
         source_format=args.format,
         allow_missing_sources=not args.require_sources,
+        null_tokens=args.null_tokens,
+        time_formats=args.time_formats,
         publish=args.publish,
         database=args.database,
         database_location=args.database_location,
@@ -144,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--output", required=True, help="folder for the result files")
     etl.add_argument("--publish", action=argparse.BooleanOptionalAction, default=True)
     etl.add_argument("--require-sources", action="store_true", help="fail if one is missing")
+    etl.add_argument("--null-tokens", nargs="+", default=EtlSettings.null_tokens, metavar="CELL")
+    etl.add_argument("--time-formats", nargs="+", default=(), help="more Spark datetime patterns")
     etl.add_argument("--export-raw", action="store_true", help="add the raw feeds to the files")
     etl.add_argument("--extended-report", action="store_true", help="fill in all counters")
 

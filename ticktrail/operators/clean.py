@@ -26,15 +26,16 @@ def survives_cleaning() -> Column:
     return all_present("id", "inserted_at")
 
 
-def clean_messages(messages: DataFrame) -> DataFrame:
+def clean_messages(messages: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Messages that have an id and an insertion time, with their own three times parsed."""
     kept = messages.where(survives_cleaning())
-    return parse_times(kept, ["inserted_at", "updated_at", "external_timestamp"])
+    return parse_times(kept, ["inserted_at", "updated_at", "external_timestamp"], time_formats)
 
 
-def clean_statuses(statuses: DataFrame) -> DataFrame:
+def clean_statuses(statuses: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Statuses that have a message, a status and an event time, with their times parsed."""
-    return parse_times(statuses.where(all_present(*STATUSES.essential)), STATUSES.times)
+    kept = statuses.where(all_present(*STATUSES.essential))
+    return parse_times(kept, STATUSES.times, time_formats)
 
 
 def keyed_statuses(statuses: DataFrame) -> DataFrame:

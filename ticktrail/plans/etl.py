@@ -20,6 +20,7 @@ from ticktrail.plans.transform import Results, transform_all
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import cached, run_together
 from ticktrail.sinks.catalog import Database, PublishError, TableOutcome
+from ticktrail.sources.exports import NULL_TOKENS
 from ticktrail.sources.feeds import extract_feed
 
 logger = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ class EtlSettings:
         output_folder: Where files go if publishing is off or fails.
         source_format: ``exports``, ``csv`` or ``parquet``.
         allow_missing_sources: Whether a source that does not exist counts as empty.
+        null_tokens: The CSV cells that stand for no value.
+        time_formats: Spark datetime patterns to try on times that are not ISO 8601 or slashed.
         publish: Whether to deliver tables instead of files.
         database: The database to publish in.
         database_location: Where to store that database if it has to be created.
@@ -49,6 +52,8 @@ class EtlSettings:
     output_folder: str
     source_format: str = "exports"
     allow_missing_sources: bool = True
+    null_tokens: Sequence[str] = NULL_TOKENS
+    time_formats: Sequence[str] = ()
     publish: bool = True
     database: str = "messaging"
     database_location: str | None = None
@@ -86,7 +91,7 @@ def run_etl(
 
 
 def _extract(spark: SparkSession, settings: EtlSettings) -> dict[str, DataFrame]:
-    options = (settings.source_format, settings.allow_missing_sources)
+    options = (settings.source_format, settings.allow_missing_sources, settings.null_tokens)
     messages, statuses = run_together(
         spark,
         [
@@ -104,6 +109,7 @@ def _transform(raw: dict[str, DataFrame], settings: EtlSettings) -> Results:
         settings.as_of,
         settings.status_attributes,
         settings.extended_report,
+        settings.time_formats,
     )
 
 

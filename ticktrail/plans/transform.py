@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from ticktrail.operators.clean import clean_messages, clean_statuses
 from ticktrail.operators.duplicates import duplicate_records, repeated_texts
+from ticktrail.operators.normalize import parse_times
 from ticktrail.operators.quality import quality_report
 from ticktrail.operators.status import BRIEF_ATTRIBUTES, flatten_cleaned
 from ticktrail.operators.unify import unify_cleaned
 from ticktrail.operators.validate import Split, split_by_errors
+from ticktrail.schemas import MESSAGES
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,6 +70,7 @@ def transform_all(
     as_of: datetime | None = None,
     attributes: Sequence[str] = BRIEF_ATTRIBUTES,
     extended_report: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> Results:
     """Clean both feeds, unify them, find duplicates and report on quality.
 
@@ -75,10 +78,12 @@ def transform_all(
         as_of: The time of the run, by default now. Fixing it makes the results repeatable.
         attributes: What the status table keeps of the latest event of each status.
         extended_report: Whether the report also counts untracked messages and future times.
+        time_formats: Spark datetime patterns to try on times that are not ISO 8601 or slashed.
     """
+    messages = clean_messages(raw_messages, time_formats)
     return Results(
-        messages=clean_messages(raw_messages),
-        statuses=clean_statuses(raw_statuses),
+        messages=parse_times(messages, MESSAGES.times, time_formats),
+        statuses=clean_statuses(raw_statuses, time_formats),
         as_of=as_of or datetime.now(timezone.utc),
         attributes=attributes,
         extended_report=extended_report,

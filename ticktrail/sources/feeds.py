@@ -47,13 +47,18 @@ def read_csv(
     )
 
 
-def _read_source(spark: SparkSession, feed: Feed, path: str, source_format: str) -> DataFrame:
+def _read_source(
+    spark: SparkSession, feed: Feed, path: str, source_format: str, null_tokens: Sequence[str]
+) -> DataFrame:
     if source_format == "exports":
         folder = ExportFolder(spark, path)
         for file in folder.unusable(feed):
             logger.warning("Skipping %s: it has no header with the %s columns", file, feed.name)
-        return exports.parse_exports(folder.bodies, feed)
-    table = read_csv(spark, path) if source_format == "csv" else spark.read.parquet(path)
+        return exports.parse_exports(folder.bodies, feed, null_tokens=null_tokens)
+    if source_format == "csv":
+        table = read_csv(spark, path, null_tokens=null_tokens)
+    else:
+        table = spark.read.parquet(path)
     return conform(table, feed.schema, needed=[*feed.required, feed.join_key])
 
 
@@ -63,6 +68,7 @@ def extract_feed(
     paths: str | Sequence[str],
     source_format: str = "exports",
     missing_ok: bool = True,
+    null_tokens: Sequence[str] = exports.NULL_TOKENS,
 ) -> DataFrame:
     """All rows of ``feed`` under ``paths``, in its schema, with columns matched by name.
 
@@ -71,13 +77,14 @@ def extract_feed(
             unusable ones are logged and skipped; ``csv`` for dumps with one header; ``parquet``.
         missing_ok: Whether a path that does not exist counts as empty, with a warning. Any other
             read error is raised, so that a broken source never passes for an empty one.
+        null_tokens: The CSV cells that stand for no value.
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"The source format must be one of {SOURCE_FORMATS}: {source_format!r}")
     parts = []
     for path in [paths] if isinstance(paths, str) else paths:
         try:
-            parts.append(_read_source(spark, feed, path, source_format))
+            parts.append(_read_source(spark, feed, path, source_format, null_tokens))
         except AnalysisException as error:
             if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
                 raise
