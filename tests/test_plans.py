@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticktrail.operators.duplicates import duplicate_messages
+from ticktrail.operators.joins import lookup
 from ticktrail.operators.normalize import conform
 from ticktrail.operators.status import flatten_raw
 from ticktrail.operators.unify import unify
 from ticktrail.queries import cleaning, delivery, engagement, reconciliation
 from ticktrail.queries.index import all_queries
 from ticktrail.schemas import MESSAGES, STATUSES
+from ticktrail.sinks.commit_log import KeyedLog
 from ticktrail.sources.tables import read_statuses
 from ticktrail.workspace import shared_root
 
@@ -66,6 +68,15 @@ def test_the_duplicate_lookup_splits_a_hot_text_even_before_grouping_by_it(cramp
     assert "skew=true" in plan_of(grouped)
 
 
+def test_a_lookup_in_a_stored_table_splits_a_hot_key(cramped, plan_of, tmp_path):
+    log = KeyedLog(cramped, str(tmp_path), ["uuid"])
+    for label in ("first", "second"):
+        log.commit(label, cramped.range(60_000).selectExpr("string(id) AS uuid", "id AS value"))
+    joined = lookup(skewed_messages(cramped, "'1'"), log.read(), ["uuid"])
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_the_status_fold_combines_before_its_only_shuffle(spark, sample_data, plan_of):
     plan = plan_of(flatten_raw(read_statuses(spark, sample_data)))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1

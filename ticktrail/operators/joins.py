@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", seed: int = 0
+) -> DataFrame:
     """Join ``rows``, however skewed their ``keys``, to a ``table`` with few rows per key.
 
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     come straight from a shuffle and no later step relies on the join's partitioning. A table that
     was just aggregated by the join key breaks the first condition, and a following aggregate the
     second, which would leave a hot or null key to a single task. Joining on a hash of the keys as
-    well gives the join a partitioning of its own, so that it can always be split.
+    well gives the join a partitioning of its own, so that it can be split. The keys must thus have
+    the same types on both sides, and successive lookups on the same keys need different ``seed``s.
 
     There is no broadcast hint: Spark broadcasts ``table`` only when it finds it small enough.
     The result has the columns of ``rows``, then those that ``table`` adds.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
     pairs = [(f"`{own}`", f"`{other}`") for own, other in theirs.items()]
-    hashes = [f"xxhash64({', '.join(side)})" for side in zip(*pairs)]
+    hashes = [f"xxhash64({', '.join(side)}, {seed})" for side in zip(*pairs)]
     matches = F.expr(" AND ".join(f"{own} = {other}" for own, other in [hashes, *pairs]))
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
