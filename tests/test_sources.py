@@ -15,7 +15,7 @@ from tests.helpers import assert_rows
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import local_frame
 from ticktrail.sources.downloads import tab_folder, unpack_downloads
-from ticktrail.sources.export_files import WHOLE_FILES, ExportFolder, name_files
+from ticktrail.sources.export_files import ExportFolder, name_files
 from ticktrail.sources.exports import parse_exports
 from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed, read_csv
 
@@ -108,7 +108,7 @@ def test_downloads_are_unpacked_on_any_file_system(spark, tmp_path, root):
     rows = [(-1, "statuses", f"{HEADER}\n7,sent"), (2, "statuses", None), (3, "../notes", "a")]
     folder = f"{root.format(tmp_path)}/exports"
     unpack_downloads(local_frame(spark, rows, "export_id long, tab string, body string"), folder)
-    files = name_files(spark.read.load(folder, "text", **WHOLE_FILES)).select("export_id", "tab")
+    files = name_files(ExportFolder(spark, folder).bodies).select("export_id", "tab")
     assert_rows(files, [(-1, "statuses"), (2, "statuses"), (3, "other")])
     extracted = extract_feed(spark, STATUSES, tab_folder(folder, "statuses"))
     assert_rows(extracted.select("id", "status"), [(7, "sent")])

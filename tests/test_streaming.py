@@ -152,6 +152,18 @@ def test_a_file_that_is_moved_in_with_an_old_date_is_not_skipped(spark, tmp_path
     assert rows_of(job.read(), "export_id", "landed") == [(1, 1), (2, 1)]
 
 
+def test_large_files_are_ingested_in_pieces(spark, tmp_path):
+    inbox, job = tmp_path / "in box", ExportIngest(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    header, record = ",".join(STATUSES.columns), '\n1,"two\nlines",soon,s,m'
+    (inbox / "statuses_1.csv").write_text(header + record)
+    (inbox / "statuses_2.csv").write_text(header + record * 500 + "\n2,sent")
+    (inbox / "messages_3.csv").write_text(header + record * 500)
+    job.catch_up(stream_export_files(spark, str(inbox), whole_file_bytes=1000))
+    assert rows_of(job.read()) == [(1, "statuses", 1, 0), (2, "statuses", 500, 1)]
+    assert rows_of(job.unusable.read(), "export_id") == [(3,)]
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

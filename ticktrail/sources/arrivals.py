@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ticktrail.schemas import Feed
-from ticktrail.sources.export_files import WHOLE_FILES, name_files
+from ticktrail.sources.export_files import FILE_AND_BODY, WHOLE_FILE_BYTES, WHOLE_FILES
 from ticktrail.workspace import input_files, write_once
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest one it has seen.
@@ -27,11 +30,22 @@ def stream_parquet(
 
 
 def stream_export_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """One row per spreadsheet export that arrives at or below ``folder``."""
-    reader = _reader(spark, files_per_batch).format("text").options(**WHOLE_FILES)
-    return name_files(reader.load(folder))
+    """The ``file`` and ``body`` of each spreadsheet export that arrives at or below ``folder``.
+
+    A file above ``whole_file_bytes`` is only announced, with a null body.
+    """
+    large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
+    texts = _reader(spark, files_per_batch).load(folder, "text", **WHOLE_FILES)
+    names = _reader(spark, files_per_batch).load(
+        folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True
+    )
+    announced = names.where(large).selectExpr("_metadata.file_path", "string(NULL)")
+    return texts.where(~large).selectExpr(*FILE_AND_BODY).union(announced)
 
 
 def per_batch(total: int, batches: int) -> int:

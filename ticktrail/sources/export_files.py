@@ -6,6 +6,8 @@ on many tasks and put together again in pieces, each of which is a small export
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,30 +20,25 @@ from ticktrail.workspace import input_files, materialize
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 WHOLE_FILE_BYTES = 32 << 20
+FILE_AND_BODY = ("_metadata.file_path AS file", "value AS body")
 
 # With a fraction, chunk ends cannot fall in step with records of several lines each, so some of
 # them always lie between two records.
 _LINES_PER_CHUNK = 61.803
 
 _FILE_NAME = r"[/=]([^/=]*)_(-?\d+)\.csv(?:[./][^/]*)?\z"
-_FILE_AND_BODY = ("_metadata.file_path AS file", "value AS body")
-
 
-def name_files(scan: DataFrame) -> DataFrame:
-    """Turn a scan of whole files into ``file``, ``tab``, ``export_id`` and ``body``.
 
-    Tab and id come from a file name like ``messages_17.csv``.
-    """
+def name_files(bodies: DataFrame) -> DataFrame:
+    """Add the ``tab`` and ``export_id`` in a ``file`` name like ``messages_17.csv``."""
     tab, export_id = (F.regexp_extract("file", _FILE_NAME, group) for group in (1, 2))
-    return scan.selectExpr(*_FILE_AND_BODY).select(
-        "file", tab.alias("tab"), export_id.try_cast("bigint").alias("export_id"), "body"
-    )
+    return bodies.withColumns({"tab": tab, "export_id": export_id.try_cast("bigint")})
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
     """A line-by-line scan as stored runs of lines: ``file``, ``chunk``, ``body`` and ``quotes``."""
     position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS at")
-    numbered = lines.selectExpr(*_FILE_AND_BODY, *position)
+    numbered = lines.selectExpr(*FILE_AND_BODY, *position)
     chunk = F.struct("block", F.floor(F.col("at") / _LINES_PER_CHUNK)).alias("chunk")
     text = r"concat(array_join(sort_array(collect_list(struct(at, body))).body, '\n'), '\n')"
     chunks = numbered.groupBy("file", chunk).agg(F.expr(text).alias("body"))
@@ -85,11 +82,11 @@ class ExportFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+        self, spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> None:
         self._scan = spark.read.format("text").options(**WHOLE_FILES).load(path)
         large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
-        self.bodies = self._openings = self._scan.where(~large).selectExpr(*_FILE_AND_BODY)
+        self.bodies = self._openings = self._scan.where(~large).selectExpr(*FILE_AND_BODY)
         # Sizes are known from the listing, so this asks for partitions and reads nothing.
         if self._scan.where(large).rdd.getNumPartitions():
             lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(large)
@@ -104,3 +101,13 @@ class ExportFolder:
         listed = local_frame(self._scan.sparkSession, zip(input_files(self._scan)), "file string")
         others = listed.join(usable_exports(self._openings, feed), "file", "left_anti")
         return [row.file for row in others.collect()]
+
+
+def read_large_files(bodies: DataFrame) -> DataFrame:
+    """Replace each ``file`` whose ``body`` is null, for being too big, by its pieces."""
+    # These are names of large files only, so there are few for any amount of data.
+    paths = [unquote(row.file) for row in bodies.where("body IS NULL").collect()]
+    if not paths:
+        return bodies
+    pieces = ExportFolder(bodies.sparkSession, paths, whole_file_bytes=0).bodies
+    return bodies.where("body IS NOT NULL").union(pieces)

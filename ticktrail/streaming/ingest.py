@@ -14,6 +14,7 @@ from ticktrail.operators.quality import add_up
 from ticktrail.schemas import FEEDS, Feed
 from ticktrail.session import cached, run_together
 from ticktrail.sinks.commit_log import AppendLog
+from ticktrail.sources.export_files import name_files, read_large_files
 from ticktrail.sources.exports import audit_exports, parse_exports
 from ticktrail.streaming.job import Flow, StreamJob
 
@@ -43,9 +44,10 @@ class ExportIngest(StreamJob):
     def flows(self, files: DataFrame) -> dict[str, Flow]:
         return {"exports": Flow(files, self._store)}
 
-    def _store(self, label: str, files: DataFrame) -> None:
-        steps = [partial(self._land, label, files, feed) for feed in FEEDS]
-        with cached(files):
+    def _store(self, label: str, arrived: DataFrame) -> None:
+        with cached(arrived):
+            files = name_files(read_large_files(arrived))
+            steps = [partial(self._land, label, files, feed) for feed in FEEDS]
             run_together(self.spark, [*steps, partial(self._report_unusable, label, files)])
 
     def _land(self, label: str, files: DataFrame, feed: Feed) -> None:
@@ -57,7 +59,8 @@ class ExportIngest(StreamJob):
 
     def _report_unusable(self, label: str, files: DataFrame) -> None:
         findings = audit_exports(files).where("NOT usable")
-        self.unusable.commit(label, findings.select("file", "tab", "export_id", "missing_columns"))
+        per_file = findings.select("file", "tab", "export_id", "missing_columns").distinct()
+        self.unusable.commit(label, per_file)
         if skipped := self.unusable.rows_of(label).count():
             logger.warning("Skipped %d unusable files; see %s", skipped, self.unusable.folder)
 
