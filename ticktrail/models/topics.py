@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktrail.functions.times import week_start
-from ticktrail.operators.clean import dated_messages
+from ticktrail.operators.clean import computed_once, dated_messages
 from ticktrail.session import cached
 from ticktrail.workspace import input_files, materialize
 
@@ -34,8 +34,8 @@ def _free_text(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     written = dated_messages(messages.where("direction = 'inbound'").where(~canned))
     tokens = F.regexp_extract_all(F.lower("content"), F.lit(_WORD), 0)
     words = F.array_sort(F.array_except(tokens, F.split(F.lit(" ".join(stop_words)), " ")))
-    texts = written.select("id", "uuid", "masked_from_addr", "inserted_at", words.alias("words"))
-    return texts.where(F.size("words") >= _MIN_WORDS)
+    texts = written.withColumn("words", computed_once(words)).where(F.size("words") >= _MIN_WORDS)
+    return texts.select("id", "uuid", "masked_from_addr", "inserted_at", "words")
 
 
 def _vocabulary(corpus: DataFrame, size: int) -> list[str]:

@@ -48,12 +48,18 @@ def known_statuses(statuses: DataFrame, wanted: Sequence[str] = KNOWN_STATUSES)
     return statuses.where(F.col("status").isin(*wanted))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for a new column that will be filtered on.
+
+    Catalyst copies a projected expression into the filter on it, and so computes it twice for
+    every row. It does not do that with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def with_readable(frame: DataFrame, column: str) -> DataFrame:
     """The rows of ``frame`` whose text ``column`` is a readable time, with that column parsed."""
-    # Catalyst copies a projected expression into the filter on it, which would parse every value
-    # twice. It does not do so with the output of a generator.
-    parsed = frame.withColumn(column, F.explode(F.array(parse_time(column))))
-    return parsed.where(all_present(column))
+    return frame.withColumn(column, computed_once(parse_time(column))).where(all_present(column))
 
 
 def dated_messages(messages: DataFrame) -> DataFrame:

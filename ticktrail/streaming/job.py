@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 from typing import ClassVar, NamedTuple
 
@@ -69,8 +70,13 @@ class StreamJob(ABC):
         """Start a batch ``every`` so often or, by default, work off what has arrived and stop."""
         # State partitions are never coalesced, so unless configured there is one per core.
         partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with default_settings(self.spark, _STATE_SETTINGS | partitions):
-            return [self._start(name, flow, every) for name, flow in self.flows(*streams).items()]
+        queries = []
+        with default_settings(self.spark, _STATE_SETTINGS | partitions), ExitStack() as on_failure:
+            for name, flow in self.flows(*streams).items():
+                queries.append(self._start(name, flow, every))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def _start(self, name: str, flow: Flow, every: timedelta | None) -> StreamingQuery:
         writer = flow.rows.writeStream.outputMode("update")
