@@ -142,4 +142,7 @@ def test_query_on_realistic_pages(spark, sample_data):
     pages = read_table(spark, sample_data, "pages").collect()
     result = queries.page_articles(spark, sample_data).collect()
     assert {row.page_id: row.text for row in result} == {p.page_id: article(p.html) for p in pages}
-    assert sum(row.n_shared_lines for row in result) > 20 * sum(row.n_marked_lines for row in result)
+    outside = {page.page_id: page.html.count("<li>") + 2 for page in pages}
+    assert {row.page_id: row.n_shared_lines + row.n_marked_lines for row in result} == outside
+    # Most of these hosts change their template from page to page. Where they don't, it aligns.
+    assert any(row.n_shared_lines and not row.n_marked_lines for row in result)

@@ -108,6 +108,7 @@ class _Reader(HTMLParser):
         is_block = tag in _BLOCKS
         if is_block and not self.current.unread:
             self.end_line()
+        if is_block and self.current.unread == self.current.block.unread:
             while tag != "br" and self.current.block.tag in ("p", *_ENDS.get(tag, ())):
                 self._close_through(self.current.block.tag)
         if tag in _VOID:
@@ -164,7 +165,7 @@ def page_lines(html: str) -> list[dict]:
     be its article. ``kinship`` is the depth of the deepest element that also holds the ``headline``.
     """
     reader = _Reader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_line()
     elements = reader.elements

@@ -11,8 +11,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, groupby, repeat
+from operator import attrgetter
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +27,20 @@ from ticktrail.llm.staging import number_rows, shuffle_partitions
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"
 
 
+class _Page(NamedTuple):
+    """A parsed page in a section, which is its home or only needs it as a neighbour."""
+
+    section: int
+    host: bytes
+    path: bytes
+    draw: int
+    checksum: int
+    is_home: bool
+    page_id: int | None
+    url: str | None
+    lines: list[dict]
+
+
 def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``ours`` and each prefix of ``theirs``."""
     lengths = np.zeros(len(theirs) + 1, np.int32)
@@ -73,8 +88,8 @@ def _without_template(lines: list[dict], neighbours: list[list[dict]]) -> list[d
     texts = [line["text"] for line in lines]
     body = {place for place, line in enumerate(lines) if not line["furniture"]}
     alignments = [shared_lines(texts, [line["text"] for line in other]) for other in neighbours]
-    # A neighbour that has the whole body is a copy of the page, and says nothing about the site.
-    alignments = [places for places in alignments if not body.issubset(places)]
+    # A neighbour with the whole body is a copy, and one with no line has some other template.
+    alignments = [places for places in alignments if places and not body.issubset(places)]
     votes = Counter(chain(*alignments))
     own_styles = {
         line["style"] for place, line in enumerate(lines) if not votes[place] or line["headline"]
@@ -93,11 +108,10 @@ def _without_template(lines: list[dict], neighbours: list[list[dict]]) -> list[d
 def _without_furniture(lines: list[dict]) -> list[dict]:
     """Of the lines that are the page's own, those that belong to its article."""
     lines = [line for line in lines if not line["furniture"]]
-    if declared := [line for line in lines if line["in_article"] or line["headline"]]:
-        if any(line["in_article"] for line in declared):
-            return declared
+    if any(line["in_article"] for line in lines):
+        return [line for line in lines if line["in_article"] or line["headline"]]
     lines = [line for line in lines if line["headline"] or not line["linked"]]
-    if not declared:
+    if not any(line["headline"] for line in lines):
         return lines
     # The article is the innermost element around the headline with a good part of the text.
     lengths: Counter[int] = Counter()
@@ -113,19 +127,19 @@ def _without_furniture(lines: list[dict]) -> list[dict]:
 
 def _extract(rows: Iterator[tuple], reach: int) -> Iterator[tuple]:
     """Slide over the sorted pages of each section and host, with ``reach`` pages on either side."""
-    for _, pages in groupby(rows, itemgetter(0, 1)):
-        window: deque[tuple | None] = deque([None] * (2 * reach), 2 * reach + 1)
-        for following in chain(pages, [None] * reach):
+    for _, on_host in groupby(map(_Page._make, rows), attrgetter("section", "host")):
+        counted = ((page, sum(1 for _ in copies)) for page, copies in groupby(on_host))
+        window = deque([(None, 0)] * (2 * reach), 2 * reach + 1)
+        for following in chain(counted, [(None, 0)] * reach):
             window.append(following)
-            if window[reach] is None:
-                continue
-            _, host, path, _, _, is_home, page_id, url, lines = window[reach]
-            if is_home:
-                neighbours = [page[-1] for page in window if page and host and page[2] != path]
-                own = _without_template(lines, neighbours)
+            page, copies = window[reach]
+            if page and page.is_home:
+                others = [other.lines for other, _ in window if other and other.path != page.path]
+                own = _without_template(page.lines, others if page.host else [])
                 article = _without_furniture(own)
                 text = "\n".join(line["text"] for line in article)
-                yield page_id, url, text, len(text), len(lines) - len(own), len(own) - len(article)
+                dropped = len(page.lines) - len(own), len(own) - len(article)
+                yield from repeat((page.page_id, page.url, text, len(text), *dropped), copies)
 
 
 def _section_borders(keys: DataFrame, reach: int) -> tuple[list[tuple], ...]:
