@@ -18,22 +18,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Those ``items`` whose ``key``, which must be what they sort by, another item has too."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), select)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many ``words`` lie in a three-word window that occurs more than once."""
-    windows = F.size(words) - 2
-    parts = [F.slice(words, first, windows).alias(f"word{first}") for first in (1, 2, 3)]
-    starts = F.sequence(F.lit(1), windows).alias("start")
-    by_wording = F.sort_array(F.arrays_zip(F.arrays_zip(*parts).alias("window"), starts))
+    """How many ``words`` lie in a three-word window that occurs more than once.
+
+    Numbers sort far faster than text. So each window is first its hash and its start in one long,
+    and only those whose hash comes again are compared by their wording.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, at) for at in (start, start + 1, start + 2)]
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (own["window"] == before) | (own["window"] == after)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start.cast("long"))
 
-        twins = F.filter(ordered, has_twin)["start"]
-        return F.array_distinct(F.flatten(F.transform(twins, lambda at: F.array(at, at + 1, at + 2))))
+    def worded(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("wording"), start.alias("start"))
 
-    return F.when(windows > 1, F.size(_let(by_wording, covered))).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), worded)
+    starts = _with_twins(suspects, lambda suspect: suspect["wording"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _surplus(values: Column) -> Column:
