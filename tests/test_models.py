@@ -152,17 +152,28 @@ def test_planted_topics_are_found_and_followed_by_week(spark):
         for (theme, words), count in zip(themes.items(), counts)
         for _ in range(count)
     ]
-    rows += [(1, "other", "inbound", "2024-12-02", text) for text in (None, " ", "ok", "12 34")]
+    rows += [(1, "other", "inbound", "2024-12-02", text) for text in (None, " ", "is it?", "12 34")]
     messages = helpers.messages(spark, "id uuid direction inserted_at content", rows)
 
     assigned = assign_topics(messages, topics=3)
     found = set(rows_of(assigned.where("is_main"), "uuid", "top_words"))
+    found.remove(("other", None))
     assert len(found) == len(themes)
     assert all(set(words.split(", ")) <= set(themes[theme]) for theme, words in found)
     second_week = weekly_topic_volume(assigned).where(F.col("week_start") == date(2024, 12, 9))
     assert_rows(second_week.select("messages", "weekly_change"), [(20, -40), (60, 0), (100, 40)])
 
 
+def test_every_typed_message_is_counted_however_short_or_unspaced(spark):
+    # Made-up chat messages.
+    worded, wordless = ["STOP", "ok", "我的药吃完了", "ยาหมดแล้ว", "refill please"], ["1", "?", "the"]
+    rows = [(1, text, "inbound", "2024-12-02", text) for text in (*worded, *wordless, None, " ")]
+    messages = helpers.messages(spark, "id uuid direction inserted_at content", rows)
+    assigned = assign_topics(messages, topics=2)
+    assert {row.uuid for row in assigned.where("topic IS NULL").collect()} == set(wordless)
+    assert weekly_topic_volume(assigned).groupBy().sum("messages").first() == (8,)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data", "empty_data"])
 def test_topic_shares_add_up_and_repeat(spark, request, data):
     data_dir = request.getfixturevalue(data)

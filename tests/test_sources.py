@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import gzip
-import random
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import assert_rows
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import local_frame
+from ticktrail.sources import feeds
 from ticktrail.sources.downloads import tab_folder, unpack_downloads
 from ticktrail.sources.export_files import ExportFolder, name_files
 from ticktrail.sources.exports import parse_exports
@@ -46,25 +46,38 @@ def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     assert_rows(extracted.select("id", "status"), [(1, text), (2, "sent")])
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_large_export_is_cut_between_records(spark, tmp_path, ending):
-    dice = random.Random(1)
-    cells = ["".join(dice.choices(AWKWARD_CHARACTERS, k=8)) for _ in range(8000)]
-    cells[4000] = "a cell that spans several splits\n" * 4000
-    with open(tmp_path / "large.csv", "w", encoding="utf-8-sig", newline="") as file:
-        file.write(HEADER + ending)
-        writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
-        writer.writerows(enumerate(cells))
-    (tmp_path / "large-and-wrong.csv").write_text("no header\n" * 2000)
-    (tmp_path / "small.csv").write_text(f"{HEADER}\n-1,sent")
+@pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzip"])
+@pytest.mark.parametrize(
+    ("opening", "cell"),
+    [
+        (f'{HEADER}\n0,5" nail\n', '"two\nlines"'),
+        (f'{HEADER}\n0,5" nail\n', "plain"),
+        ("\n" * 70 + f"{HEADER}\n0,first\n", "plain"),
+    ],
+    ids=["stray quote and line breaks", "stray quote", "late header"],
+)
+def test_a_damaged_export_loses_and_gains_no_record(spark, tmp_path, opening, cell, pack):
+    body = opening + "".join(f"{number},{cell}\n" for number in range(1, 5000))
+    (tmp_path / ("a.csv" if pack is bytes else "a.csv.gz")).write_bytes(pack(body.encode()))
+    assert_rows(extract_feed(spark, STATUSES, str(tmp_path)).select("id"), zip(range(5000)))
 
+
+def test_an_export_of_many_megabytes_is_read_like_a_small_one(spark, tmp_path):
+    cell = "a line of a long cell\n" * 320
+    records = "".join(f'{number},"{cell}"\r\n' for number in range(1, 5000))
+    (tmp_path / "large.csv").write_text("\n" * 70 + f'{HEADER}\n0,5" nail\n{records}', newline="")
+    assert (tmp_path / "large.csv").stat().st_size > 32 << 20
+    extracted = extract_feed(spark, STATUSES, str(tmp_path))
+    assert_rows(extracted.groupBy("status").count(), [('5" nail', 1), (cell, 4999)])
+
+
+def test_a_dump_with_a_record_on_each_line_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text(HEADER + "\n1,sent,a,b,c,d,e" * 20_000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "40k")
-    folder = ExportFolder(session, str(tmp_path), whole_file_bytes=1000)
-    assert folder.bodies.count() > 10
-    assert folder.unusable(STATUSES) == [f"file:{tmp_path}/large-and-wrong.csv"]
-    records = parse_exports(folder.bodies, STATUSES).select("id", "status")
-    assert_rows(records, [(-1, "sent"), *enumerate(cells)])
+    extracted = extract_feed(session, STATUSES, str(tmp_path), "csv-lines")
+    assert extracted.count() == 20_000
+    assert extracted.selectExpr("spark_partition_id()").distinct().count() > 5
 
 
 def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
@@ -85,6 +98,14 @@ def test_each_unusable_file_is_reported_and_the_rest_is_read(spark, tmp_path, ca
     assert all(name in caplog.text for name in unusable)
 
 
+def test_more_unusable_files_than_the_log_takes_go_to_a_table(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(feeds, "_LOGGED_FILES", 2)
+    for number in range(5):
+        (tmp_path / f"{number}.csv").touch()
+    extract_feed(spark, STATUSES, str(tmp_path))
+    assert spark.read.parquet(caplog.records[2].args[-1]).count() == 5
+
+
 @pytest.mark.parametrize("source_format", SOURCE_FORMATS)
 def test_a_missing_source_is_empty_unless_it_is_required(spark, tmp_path, caplog, source_format):
     path = str(tmp_path / "absent")
@@ -107,7 +128,13 @@ def test_downloads_are_unpacked_on_any_file_system(spark, tmp_path, root):
     spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     rows = [(-1, "statuses", f"{HEADER}\n7,sent"), (2, "statuses", None), (3, "../notes", "a")]
     folder = f"{root.format(tmp_path)}/exports"
-    unpack_downloads(local_frame(spark, rows, "export_id long, tab string, body string"), folder)
+    downloads = local_frame(spark, rows, "export_id long, tab string, body string")
+    unpack_downloads(downloads, folder, named=True)
+    assert {str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("part-*")} == {
+        "exports/tab=statuses/name=statuses_-1.csv",
+        "exports/tab=statuses/name=statuses_2.csv",
+        "exports/tab=other/name=other_3.csv",
+    }
     files = name_files(ExportFolder(spark, folder).bodies).select("export_id", "tab")
     assert_rows(files, [(-1, "statuses"), (2, "statuses"), (3, "other")])
     extracted = extract_feed(spark, STATUSES, tab_folder(folder, "statuses"))

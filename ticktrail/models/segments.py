@@ -16,7 +16,6 @@ from ticktrail.session import cached, run_together
 from ticktrail.workspace import materialize
 
 _MEASURES = ("inbound", "outbound", "read_share")
-_USERS_PER_PARTITION = 2_000_000
 
 # K-means can settle in a poor optimum, so the best of several fixed starts is kept.
 _SEEDS = (1, 2, 3)
@@ -62,17 +61,20 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     return next(model for model in models if model.summary.trainingCost <= least * (1 + 1e-6))
 
 
-def segment_users(messages: DataFrame, statuses: DataFrame, segments: int = 4) -> DataFrame:
+def segment_users(
+    messages: DataFrame, statuses: DataFrame, segments: int = 4, partitions: int = 8
+) -> DataFrame:
     """:func:`user_measures` with a ``segment`` number, from k-means on the standardised measures.
 
     Counts enter as logarithms. Users with equal measures are clustered as one weighted point.
+    The points, far fewer than the users, are spread over ``partitions`` tasks.
     """
     users = materialize(user_measures(messages, statuses), "user-measures")
     # The starts are drawn partition by partition, so a fixed layout makes reruns agree.
     points = (
         users.groupBy(*_MEASURES)
         .agg(F.count("*").alias("users"))
-        .repartition(1 + users.count() // _USERS_PER_PARTITION, *_MEASURES)
+        .repartition(partitions, *_MEASURES)
         .sortWithinPartitions(*_MEASURES)
     )
     with cached(points):

@@ -7,20 +7,22 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktrail.functions.times import week_start
-from ticktrail.operators.clean import computed_once, dated_messages
+from ticktrail.operators.clean import dated_messages
+from ticktrail.operators.duplicates import has_text
 from ticktrail.session import cached
-from ticktrail.workspace import input_files, materialize
+from ticktrail.workspace import materialize
 
 # Message types whose content the user picked rather than wrote.
 _CANNED_TYPES = ("button", "interactive", "reaction", "sticker")
 
-_WORD = r"\p{L}[\p{L}\p{M}]++"
-_MIN_WORDS = 2
-_MIN_TEXTS_PER_WORD = 2
+# Scripts that are written without spaces are read as overlapping pairs of characters.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+_PAIR = f"(?=({_UNSPACED}{{2}}))"
+_WORD = rf"[\p{{L}}&&[^{_UNSPACED}]][\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
 _LABEL_WORDS = 6
 _TRAINING_PASSES = 20
 
@@ -29,62 +31,80 @@ _MENTION_WEIGHT = 0.2
 
 
 def _free_text(messages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Inbound messages that say more than a word, with their distinct content ``words``."""
+    """All inbound messages with typed text, and their distinct content ``words``, if any."""
     canned = F.coalesce(F.col("message_type").isin(*_CANNED_TYPES), F.lit(False))
-    written = dated_messages(messages.where("direction = 'inbound'").where(~canned))
-    tokens = F.regexp_extract_all(F.lower("content"), F.lit(_WORD), 0)
+    written = dated_messages(messages.where("direction = 'inbound'").where(~canned & has_text()))
+    text = F.lower("content")
+    tokens = F.concat(
+        F.regexp_extract_all(text, F.lit(_WORD), 0), F.regexp_extract_all(text, F.lit(_PAIR), 1)
+    )
     words = F.array_sort(F.array_except(tokens, F.split(F.lit(" ".join(stop_words)), " ")))
-    texts = written.withColumn("words", computed_once(words)).where(F.size("words") >= _MIN_WORDS)
-    return texts.select("id", "uuid", "masked_from_addr", "inserted_at", "words")
+    return written.select("id", "uuid", "masked_from_addr", "inserted_at", words.alias("words"))
+
+
+def _feature(word: Column, features: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(features)).cast("string")
 
 
-def _vocabulary(corpus: DataFrame, size: int) -> list[str]:
-    """The ``size`` commonest words. Unlike CountVectorizer, this breaks ties the same every run."""
-    counts = corpus.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= _MIN_TEXTS_PER_WORD).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.limit(size).collect()]
+def _used_features(corpus: DataFrame, features: int) -> list[str]:
+    """The features that any word hashes to, commonest first. Unused ones would blur the topics."""
+    words = corpus.select(F.explode("words").alias("word"))
+    used = words.groupBy(_feature(F.col("word"), features)).agg(-F.count("*"), F.min("word"))
+    return [row[0] for row in sorted(used.collect(), key=lambda row: row[1:])]
+
+
+def _labels(mixed: DataFrame, topics: int) -> list[str]:
+    """For each topic, the words that most of the texts with that ``main`` topic have."""
+    counts = mixed.select("main", F.explode("words").alias("word")).groupBy("main", "word").count()
+    place = F.row_number().over(Window.partitionBy("main").orderBy(F.desc("count"), "word"))
+    top = counts.select("main", place.alias("place"), "word").where(F.col("place") <= _LABEL_WORDS)
+    ranked = sorted(top.collect())
+    return [", ".join(row.word for row in ranked if row.main == topic) for topic in range(topics)]
 
 
 def assign_topics(
     messages: DataFrame,
     topics: int = 8,
-    vocabulary_size: int = 20_000,
+    features: int = 1 << 16,
     stop_words: Sequence[str] | None = None,
+    partitions: int = 8,
 ) -> DataFrame:
-    """A row per free-text inbound message and ``topic`` in it, one of which ``is_main``.
+    """A row per typed inbound message and ``topic`` in it, one of which ``is_main``.
 
     Latent Dirichlet allocation learns the topics from distinct texts, so that a forwarded message
-    does not become a topic by repetition. A message without any common word has a null topic.
-    Topics are labelled with their ``top_words``. ``stop_words`` default to English ones.
+    does not become a topic by repetition. All words count: they are hashed into ``features``, and
+    the texts are spread over ``partitions`` tasks. A message without a content word has a null
+    topic. Topics are labelled with their ``top_words``. ``stop_words`` default to English ones.
     """
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
     texts = materialize(_free_text(messages, stop_words), "free-text")
     kept = [name for name in texts.columns if name != "words"]
+    learner = LDA(
+        k=topics, seed=1, maxIter=_TRAINING_PASSES, subsamplingRate=1.0, learningOffset=1.0
+    )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        hashed = F.transform("words", lambda word: _feature(word, features))
+        return counter.transform(rows.withColumn("hashed", hashed))
+
+    def with_mix(rows: DataFrame) -> DataFrame:
+        mixed = model.transform(counted(rows))
+        mixed = mixed.withColumn("mix", vector_to_array(F.col("topicDistribution")))
+        return mixed.selectExpr("*", "array_position(mix, array_max(mix)) - 1 AS main")
+
     # A fixed layout gives every text the same random draws in each run.
-    corpus = texts.select("words").distinct()
-    corpus = corpus.repartition(len(input_files(texts)), "words").sortWithinPartitions("words")
+    corpus = texts.select("words").where(F.size("words") > 0).distinct()
+    corpus = corpus.repartition(partitions, "words").sortWithinPartitions("words")
     with cached(corpus):
-        vocabulary = _vocabulary(corpus, vocabulary_size)
-        if not vocabulary:
+        if not (used := _used_features(corpus, features)):
             no_topic = ["int(NULL) AS topic", "true AS is_main", "string(NULL) AS top_words"]
             return texts.selectExpr(*kept, *no_topic)
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        learner = LDA(
-            k=topics, seed=1, maxIter=_TRAINING_PASSES, subsamplingRate=1.0, learningOffset=1.0
-        )
-        model = learner.fit(counter.transform(corpus))
-
-    word_weights = model.topicsMatrix().toArray().T
-    labels = [
-        ", ".join(vocabulary[at] for at in (-weights).argsort()[:_LABEL_WORDS])
-        for weights in word_weights
-    ]
-    mixed = model.transform(counter.transform(texts))
-    mixed = mixed.withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    weighted = mixed.selectExpr(
-        *kept, "array_position(mix, array_max(mix)) - 1 AS main", "posexplode(mix) AS (at, weight)"
-    )
+        counter = CountVectorizerModel.from_vocabulary(used, "hashed", "features")
+        model = learner.fit(counted(corpus))
+        labels = _labels(with_mix(corpus), topics)
+
+    weighted = with_mix(texts).selectExpr(*kept, "main", "posexplode(mix) AS (at, weight)")
     mentions = weighted.where(f"at = main OR weight >= {_MENTION_WEIGHT}").selectExpr(
         *kept, "if(weight > 0, at, NULL) AS topic", "at = main AS is_main"
     )

@@ -76,6 +76,17 @@ def parse_times(
     return frame.withColumns({name: parse_time(name, other_formats) for name in texts})
 
 
+def respell_times(frame: DataFrame, columns: Sequence[str], formats: Sequence[str]) -> DataFrame:
+    """Write as ISO 8601 the times in ``columns`` that only ``formats`` can read; leave all else."""
+
+    def respelled(name: str) -> Column:
+        other = F.when(parse_time(name).isNull(), format_time(parse_time(name, formats)))
+        return F.coalesce(other, name)
+
+    texts = [name for name in _columns_of_type(frame, StringType) if name in columns]
+    return frame.withColumns({name: respelled(name) for name in texts})
+
+
 def parse_iso_times(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse ``columns`` as ISO 8601 and keep text that fails in ``<column>_unparsed``."""
     parsed = frame.withColumns({f"{name}_unparsed": F.col(name) for name in columns}).withColumns(

@@ -1,4 +1,8 @@
-"""The streaming jobs, backfilled in several batches. In an earlier run's ``folder`` they resume."""
+"""The streaming jobs, backfilled in several batches.
+
+In an earlier run's ``folder`` they resume, and take in what has been added to the tables since.
+Their state has as many partitions as ``spark.sql.shuffle.partitions`` is set to, or else eight.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ticktrail.queries.support import DEFAULT_AS_OF
 from ticktrail.schemas import Feed
 from ticktrail.session import run_together
-from ticktrail.sources.arrivals import per_batch, replay, stream_export_files
-from ticktrail.sources.downloads import unpack_downloads
+from ticktrail.sources.arrivals import replay, replay_downloads
 from ticktrail.sources.tables import read_table, table_path
 from ticktrail.streaming import alerts, tracking
 from ticktrail.streaming.ingest import ExportIngest
 from ticktrail.streaming.job import StreamJob
 from ticktrail.streaming.quality import QualityMonitor
-from ticktrail.workspace import new_folder, write_once
+from ticktrail.workspace import new_folder
 
 _BATCHES = 3
+_STATE_PARTITIONS = 8
 
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
@@ -27,7 +31,9 @@ def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
         path = table_path(data_dir, feed.raw_table)
         return replay(job.spark, feed, path, _BATCHES, f"{job.folder}/replayed_{feed.name}")
 
-    job.catch_up(*run_together(job.spark, [partial(stream, feed) for feed in job.feeds]))
+    streams = run_together(job.spark, [partial(stream, feed) for feed in job.feeds])
+    partitions = job.spark.conf.get("spark.sql.shuffle.partitions", None) or _STATE_PARTITIONS
+    job.catch_up(*streams, state_partitions=int(partitions))
     return job.read()
 
 
@@ -37,8 +43,7 @@ def stream_ingest_exports(
     """Land arriving exports exactly once, and count each file's landed and quarantined records."""
     job = ExportIngest(spark, folder or new_folder(spark, "ingest"))
     downloads = read_table(spark, data_dir, "sheet_exports")
-    inbox = write_once(spark, f"{job.folder}/inbox", partial(unpack_downloads, downloads))
-    job.catch_up(stream_export_files(spark, inbox, per_batch(downloads.count(), _BATCHES)))
+    job.catch_up(replay_downloads(downloads, _BATCHES, f"{job.folder}/inbox"))
     return job.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def materialize_query(spark: SparkSession, data_dir: str, database: str | None =
 
 def scan_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Dump the messages as CSV and extract them again, which shows what a CSV hand-over loses."""
-    path = f"{folder or new_folder(spark, 'output')}/{MESSAGES.raw_table}.csv"
+    path = f"{folder or new_folder(spark, 'output')}/{MESSAGES.raw_table}-{uuid.uuid4().hex}.csv"
     read_messages(spark, data_dir).write.options(**CSV_DIALECT).csv(path)
     return extract_feed(spark, MESSAGES, path, "csv")
 

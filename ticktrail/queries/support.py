@@ -57,9 +57,12 @@ def count_rows(tables: Mapping[str, DataFrame], name_column: str, count_column:
     )
 
 
-def export_folder(spark: SparkSession, data_dir: str, only: Feed | None = None) -> str:
+def export_folder(
+    spark: SparkSession, data_dir: str, only: Feed | None = None, named: bool = False
+) -> str:
     """A new folder with the downloads in ``sheet_exports``, or those of one feed, as files."""
     downloads = read_table(spark, data_dir, "sheet_exports")
     folder = new_folder(spark, "exports")
-    unpack_downloads(downloads.where(F.col("tab") == only.name) if only else downloads, folder)
+    wanted = downloads.where(F.col("tab") == only.name) if only else downloads
+    unpack_downloads(wanted, folder, named)
     return folder

@@ -41,17 +41,31 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session leaves unset."""
+def default_settings(
+    spark: SparkSession,
+    settings: Mapping[str, str | int],
+    overrides: Mapping[str, str | int] | None = None,
+) -> Iterator[None]:
+    """Apply, for the block, those ``settings`` that the session leaves unset, and ``overrides``."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        changes = {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
+        changes |= overrides or {}
+        before = {key: spark.conf.get(key, None) for key in changes}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

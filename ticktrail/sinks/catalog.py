@@ -1,8 +1,13 @@
-"""Publishing results as Parquet tables in a database of the Spark catalog."""
+"""Publishing results as Parquet tables in a database of the Spark catalog.
+
+A table is replaced all or nothing: its rows go to a new folder under ``<table>.versions``, an empty
+marker file says that they are complete, and only then does the catalog turn to that folder.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,13 +18,14 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticktrail.session import run_together
-from ticktrail.workspace import reads_from
+from ticktrail.workspace import create_marker, list_names
 
 logger = logging.getLogger(__name__)
 
-_SAVE_MODES = {"replace": "overwrite", "append": "append"}
+_WRITE_MODES = ("replace", "append")
 
 
 class PublishError(RuntimeError):
@@ -79,13 +85,52 @@ class Database:
         """The name of ``table`` for use in SQL."""
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
-    def table(self, table: str) -> DataFrame:
-        """The stored ``table``. A catalog that does not outlive its session relearns it here."""
+    def _markers(self, table: str) -> str:
+        return f"{self._folder}/{table}.versions/_complete"
+
+    def versions(self, table: str) -> list[str]:
+        """The folders of ``table``, oldest first. A retention policy may clear all but the last."""
+        names = list_names(self.spark, self._markers(table))
+        return [f"{self._folder}/{table}.versions/{name}" for name in names]
+
+    def _register(self, table: str, path: str, schema: StructType, parts: Sequence[str]) -> None:
+        """Turn the catalog to the files at ``path``: in one step, unless the layout changes."""
+        name, sql = self.qualified(table), partial(self.spark.sql, args={"path": path})
+        if not parts and self.spark.catalog.tableExists(name):
+            partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(name))
+            if not partitioned and self.spark.table(name).schema == schema:
+                sql(f"ALTER TABLE {name} SET LOCATION :path")
+                return
+        layout = f"PARTITIONED BY ({', '.join(map(_quoted, parts))})" if parts else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :path")
+        if parts:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _replace(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
+        version = f"{len(self.versions(table)):09d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder}/{table}.versions/{version}"
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
+        create_marker(self.spark, f"{self._markers(table)}/{version}")
+        self._register(table, path, frame.schema.toNullable(), partition_by)
+
+    def _exists(self, table: str) -> bool:
+        """Whether there is a ``table``. A catalog that ended with its session relearns it here."""
         name = self.qualified(table)
+        if self.spark.catalog.tableExists(name):
+            return True
+        if versions := self.versions(table):
+            self.spark.catalog.createTable(name, versions[-1], "parquet")
+            if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+                self.spark.catalog.recoverPartitions(name)
+        return bool(versions)
+
+    def table(self, table: str) -> DataFrame:
+        """The stored ``table``."""
         with _attempting(f"read table {table}"):
-            if not self.spark.catalog.tableExists(name):
-                return self.spark.catalog.createTable(name, f"{self._folder}/{table}", "parquet")
-            return self.spark.table(name)
+            if not self._exists(table):
+                raise PublishError(f"Cannot read table {table}: it has never been published.")
+            return self.spark.table(self.qualified(table))
 
     def write(
         self,
@@ -95,37 +140,33 @@ class Database:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace ``table``, schema and all, or append to it by column name; returns the table."""
-        if if_exists not in _SAVE_MODES:
-            raise ValueError(f"if_exists must be one of {tuple(_SAVE_MODES)}: {if_exists!r}")
+        if if_exists not in _WRITE_MODES:
+            raise ValueError(f"if_exists must be one of {_WRITE_MODES}: {if_exists!r}")
+        name = self.qualified(table)
         with _attempting(f"write table {table}"):
-            path = f"{self._folder}/{table}"
-            if if_exists == "replace" and reads_from(frame, path):
-                raise ValueError(f"Replacing {table} from its own files would destroy them.")
-            # Without an explicit path, the files of an interrupted write would block the next.
-            frame.write.saveAsTable(
-                self.qualified(table),
-                format="parquet",
-                mode=_SAVE_MODES[if_exists],
-                partitionBy=list(partition_by) or None,
-                path=path,
-            )
-        return self.table(table)
+            if if_exists == "append" and self._exists(table):
+                frame.write.saveAsTable(name, "parquet", "append", list(partition_by) or None)
+            else:
+                self._replace(table, frame, partition_by)
+            return self.spark.table(name)
 
     def materialize(self, table: str, query: str) -> DataFrame:
         """Replace ``table`` with the result of a Spark SQL ``query``; returns the table."""
         return self.write(table, self.spark.sql(query))
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> list[TableOutcome]:
-        """Replace ``tables`` side by side. One that fails is reported and stops no other."""
-        attempts = [partial(self._outcome, table, frame) for table, frame in tables.items()]
+    def publish(
+        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+    ) -> list[TableOutcome]:
+        """Replace ``tables`` side by side. One that fails is reported, and stays as it was."""
+        attempts = [partial(self._outcome, *named, partition_by) for named in tables.items()]
         outcomes = run_together(self.spark, attempts)
         written = sum(outcome.ok for outcome in outcomes)
         logger.info("Published %d of %d tables in %s", written, len(outcomes), self.name)
         return outcomes
 
-    def _outcome(self, table: str, frame: DataFrame) -> TableOutcome:
+    def _outcome(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> TableOutcome:
         try:
-            stored = self.write(table, frame)
+            stored = self.write(table, frame, partition_by=partition_by)
             with _attempting(f"read table {table}"):
                 return TableOutcome(table, True, stored.count(), None)
         except PublishError as error:

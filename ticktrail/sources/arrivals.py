@@ -1,72 +1,94 @@
-"""Streams of files that arrive in a folder."""
+"""Streams of files that arrive in a folder, and stored tables replayed as such streams."""
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ticktrail.schemas import Feed
-from ticktrail.sources.export_files import FILE_AND_BODY, WHOLE_FILE_BYTES, WHOLE_FILES
-from ticktrail.workspace import input_files, write_once
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+from ticktrail.sources.downloads import unpack_downloads
+from ticktrail.sources.export_files import FILE_AND_BODY, WHOLE_FILES, ExportFolder, name_files
+from ticktrail.sources.tables import with_configured_times
+from ticktrail.workspace import create_folder, listing, rename
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder``."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
+    """The rows of the Parquet files that arrive at or below ``folder``."""
+    return with_configured_times(_reader(spark, files_per_batch).schema(schema).parquet(folder))
 
 
 def stream_export_files(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The ``file`` and ``body`` of each spreadsheet export that arrives at or below ``folder``.
-
-    A file above ``whole_file_bytes`` is only announced, with a null body.
-    """
-    large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
-    texts = _reader(spark, files_per_batch).load(folder, "text", **WHOLE_FILES)
-    names = _reader(spark, files_per_batch).load(
-        folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True
-    )
-    announced = names.where(large).selectExpr("_metadata.file_path", "string(NULL)")
-    return texts.where(~large).selectExpr(*FILE_AND_BODY).union(announced)
+    """The ``file`` and ``body`` of each spreadsheet export that arrives at or below ``folder``."""
+    files = _reader(spark, files_per_batch).load(folder, "text", **WHOLE_FILES)
+    return files.selectExpr(*FILE_AND_BODY)
 
 
-def per_batch(total: int, batches: int) -> int:
+def _per_batch(total: int, batches: int) -> int:
     """How many of ``total`` rows or files to take at a time to be through in ``batches``."""
     return max(math.ceil(total / batches), 1)
 
 
-def replay(
-    spark: SparkSession, feed: Feed, path: str, batches: int, spare_folder: str
-) -> DataFrame:
-    """The stored ``feed`` as a stream of about ``batches`` batches, to backfill a streaming job.
+class _Inbox:
+    """A folder for a stream to follow, in which a delivery shows only once it is whole."""
 
-    A stream takes whole files. A table with too few is first copied to ``spare_folder`` in smaller
-    ones, unless an earlier run has finished that copy.
-    """
-    reader = spark.read.schema(feed.schema)
-    table = reader.parquet(path)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._pending = spark, f"{folder}/pending"
+        self.path = f"{folder}/arrived"
+        create_folder(spark, self.path)
+
+    def deliver(self, write: Callable[[str], None]) -> str:
+        """Add what ``write`` puts into the folder that it is given; returns where that now lies."""
+        name = uuid.uuid4().hex
+        write(f"{self._pending}/{name}")
+        rename(self._spark, f"{self._pending}/{name}", f"{self.path}/{name}")
+        return f"{self.path}/{name}"
 
-    def copy(target: str) -> None:
-        table.write.option("maxRecordsPerFile", per_batch(table.count(), batches)).parquet(target)
 
-    folder = path if len(input_files(table)) > batches else write_once(spark, spare_folder, copy)
-    files = input_files(reader.parquet(folder))
-    return stream_parquet(spark, folder, feed.schema, per_batch(len(files), batches))
+def replay(spark: SparkSession, feed: Feed, path: str, batches: int, folder: str) -> DataFrame:
+    """The stored ``feed`` as a stream, to backfill a streaming job or to bring it up to date.
+
+    A stream takes whole files, so the table's files are copied to an inbox in ``folder`` in smaller
+    ones. Each call adds those that the inbox lacks, to be read in about ``batches`` batches.
+    """
+    inbox = _Inbox(spark, folder)
+    table = spark.read.schema(feed.schema).parquet(path)
+    copies = spark.read.schema(StructType().add("source_file", StringType()))
+    copied = copies.parquet(inbox.path, recursiveFileLookup=True).distinct()
+    new = table.withColumn("source_file", F.col("_metadata.file_path"))
+    new = new.join(copied, "source_file", "left_anti")
+    files_per_batch = None
+    if rows := new.count():
+        writer = new.write.option("maxRecordsPerFile", _per_batch(rows, batches))
+        files = listing(copies.parquet(inbox.deliver(writer.parquet))).count()
+        files_per_batch = _per_batch(files, batches)
+    return stream_parquet(spark, inbox.path, feed.schema, files_per_batch)
+
+
+def replay_downloads(downloads: DataFrame, batches: int, folder: str) -> DataFrame:
+    """Like :func:`replay`, but for a table of ``downloads``, which become a stream of exports."""
+    spark = downloads.sparkSession
+    inbox = _Inbox(spark, folder)
+    unpacked = name_files(ExportFolder(spark, inbox.path).files())
+    new = downloads.join(unpacked, downloads.export_id.eqNullSafe(unpacked.export_id), "left_anti")
+    files_per_batch = None
+    if files := new.count():
+        inbox.deliver(partial(unpack_downloads, new, named=True))
+        files_per_batch = _per_batch(files, batches)
+    return stream_export_files(spark, inbox.path, files_per_batch)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from pathlib import Path
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticktrail.schemas import FEEDS
-from ticktrail.workspace import mounted_path
+from ticktrail.session import shuffle_partitions
 
 _OTHER_TAB = "other"
 
@@ -19,27 +16,16 @@ def tab_folder(folder: str, tab: str) -> str:
     return f"{folder}/tab={tab}"
 
 
-def unpack_downloads(downloads: DataFrame, folder: str) -> None:
-    """Write each download's ``body`` as ``<tab>_<export_id>.csv`` in a new, shared ``folder``."""
+def unpack_downloads(downloads: DataFrame, folder: str, named: bool = False) -> None:
+    """Write each download's ``body`` as a file of its own in the new ``folder``.
+
+    With ``named``, each lies in a folder ``name=<tab>_<export_id>.csv``, from which a reader can
+    tell the export. That is slower to write and to list.
+    """
     tabs = [feed.name for feed in FEEDS]
     tab = F.when(F.col("tab").isin(tabs), F.col("tab")).otherwise(_OTHER_TAB)
-    # Spark never scans an empty file; a blank line lets a stream see and report the download.
-    files = downloads.withColumn("tab", tab).selectExpr(
-        "tab", "concat(tab, '_', export_id, '.csv') AS name", r"coalesce(nullif(body, ''), '\n')"
-    )
-    mounted = mounted_path(downloads.sparkSession, folder)
-    if mounted is None:
-        files.write.partitionBy("tab", "name").text(folder)
-        return
-
-    # Spark's writer needs a folder per name, which is slow to create and to list. On a mounted
-    # file system the tasks write plain files instead; one that is run again writes the same bytes.
-    places = {name: Path(tab_folder(str(mounted), name)) for name in (*tabs, _OTHER_TAB)}
-    for place in places.values():
-        place.mkdir(parents=True)
-
-    def write_files(rows: Iterable[Row]) -> None:
-        for tab, name, body in rows:
-            (places[tab] / name).write_bytes(body.encode())
-
-    files.foreachPartition(write_files)
+    name = F.concat(tab, F.lit("_"), F.col("export_id").cast("string"), F.lit(".csv"))
+    places = ["tab", "name"] if named else ["tab"]
+    files = downloads.repartition(shuffle_partitions(downloads.sparkSession), "export_id")
+    files = files.withColumns({"tab": tab, "name": name}).select(*places, "body")
+    files.write.option("maxRecordsPerFile", 1).partitionBy(*places).text(folder)

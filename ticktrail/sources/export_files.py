@@ -1,31 +1,22 @@
 """Reading export files from storage as rows with a ``body``.
 
-An export is normally small and is read whole. One that is too big for that is read line by line
-on many tasks and put together again in pieces, each of which is a small export of its own.
+An export is one tab of a spreadsheet, which bounds its size, and only a reader that starts at its
+first byte can tell where its records end. So every export is read whole by one task, and the work
+spreads over files. Larger dumps are a job for :func:`ticktrail.sources.feeds.read_csv`.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktrail.operators.joins import lookup
-from ticktrail.operators.timeline import Running, with_running
 from ticktrail.schemas import Feed
-from ticktrail.session import local_frame
-from ticktrail.sources.exports import header_record, usable_exports
-from ticktrail.workspace import input_files, materialize
+from ticktrail.sources.exports import usable_exports
+from ticktrail.workspace import listing
 
 WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
-WHOLE_FILE_BYTES = 32 << 20
 FILE_AND_BODY = ("_metadata.file_path AS file", "value AS body")
 
-# With a fraction, chunk ends cannot fall in step with records of several lines each, so some of
-# them always lie between two records.
-_LINES_PER_CHUNK = 61.803
-
 _FILE_NAME = r"[/=]([^/=]*)_(-?\d+)\.csv(?:[./][^/]*)?\z"
 
 
@@ -35,79 +26,21 @@ def name_files(bodies: DataFrame) -> DataFrame:
     return bodies.withColumns({"tab": tab, "export_id": export_id.try_cast("bigint")})
 
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """A line-by-line scan as stored runs of lines: ``file``, ``chunk``, ``body`` and ``quotes``."""
-    position = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS at")
-    numbered = lines.selectExpr(*FILE_AND_BODY, *position)
-    chunk = F.struct("block", F.floor(F.col("at") / _LINES_PER_CHUNK)).alias("chunk")
-    text = r"concat(array_join(sort_array(collect_list(struct(at, body))).body, '\n'), '\n')"
-    chunks = numbered.groupBy("file", chunk).agg(F.expr(text).alias("body"))
-    quotes = F.expr("""octet_length(body) - octet_length(replace(body, '"'))""")
-    return materialize(chunks.withColumn("quotes", quotes), "export-chunks")
-
-
-def _headers(chunks: DataFrame) -> DataFrame:
-    """Per file, its ``first_chunk`` and the ``header`` in it."""
-    opening = F.min(F.struct(F.col("chunk").alias("first_chunk"), header_record().alias("header")))
-    first_blocks = chunks.where("chunk.block = 0").groupBy("file")
-    return first_blocks.agg(opening.alias("opening")).select("file", "opening.*")
-
-
-def _pieces(chunks: DataFrame, headers: DataFrame) -> DataFrame:
-    """Chunks joined into bodies that hold a header and whole records.
-
-    A chunk with an odd number of quotes before it starts inside a cell and joins the one before.
-    """
-
-    def along_file(rows: DataFrame, **measures: Running) -> DataFrame:
-        return with_running(rows, ["file"], ["chunk"], F.col("chunk.block"), measures)
-
-    counted = along_file(chunks.drop("body"), before=Running(F.sum, F.col("quotes")))
-    opens = F.expr("if(coalesce(before, 0) % 2 = 0, chunk, NULL)")
-    places = along_file(counted, opened=Running(F.max, opens)).select(
-        "file", "chunk", F.coalesce(opens, "opened").alias("piece")
-    )
-    text = F.expr("array_join(sort_array(collect_list(struct(chunk, body))).body, '') AS body")
-    pieces = lookup(chunks, places, ["file", "chunk"]).groupBy("file", "piece").agg(text)
-    return lookup(pieces, headers, ["file"]).selectExpr(
-        "file", r"if(piece = first_chunk, body, concat(header, '\n', body)) AS body"
-    )
-
-
 class ExportFolder:
-    """The export files at or below ``path``, read whole up to ``whole_file_bytes``.
+    """The export files at or below ``path``.
 
     Attributes:
-        bodies: A ``file`` and ``body`` for each file, or for each piece of a larger one.
+        bodies: The ``file`` and ``body`` of each file that is not empty.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._scan = spark.read.format("text").options(**WHOLE_FILES).load(path)
-        large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
-        self.bodies = self._openings = self._scan.where(~large).selectExpr(*FILE_AND_BODY)
-        # Sizes are known from the listing, so this asks for partitions and reads nothing.
-        if self._scan.where(large).rdd.getNumPartitions():
-            lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(large)
-            chunks = _chunks(lines)
-            headers = materialize(_headers(chunks), "export-headers")
-            self.bodies = self.bodies.union(_pieces(chunks, headers))
-            self._openings = self._openings.union(headers.select("file", "header"))
-
-    def unusable(self, feed: Feed) -> list[str]:
-        """The files that ``feed`` cannot be read from: a part of the listing that Spark holds."""
-        # Starting from the listing catches empty files too, which a scan passes over.
-        listed = local_frame(self._scan.sparkSession, zip(input_files(self._scan)), "file string")
-        others = listed.join(usable_exports(self._openings, feed), "file", "left_anti")
-        return [row.file for row in others.collect()]
+        self.bodies = self._scan.selectExpr(*FILE_AND_BODY)
 
+    def files(self) -> DataFrame:
+        """Every ``file``, empty ones too, which a scan passes over."""
+        return listing(self._scan)
 
-def read_large_files(bodies: DataFrame) -> DataFrame:
-    """Replace each ``file`` whose ``body`` is null, for being too big, by its pieces."""
-    # These are names of large files only, so there are few for any amount of data.
-    paths = [unquote(row.file) for row in bodies.where("body IS NULL").collect()]
-    if not paths:
-        return bodies
-    pieces = ExportFolder(bodies.sparkSession, paths, whole_file_bytes=0).bodies
-    return bodies.where("body IS NOT NULL").union(pieces)
+    def unusable(self, feed: Feed) -> DataFrame:
+        """Each ``file`` that ``feed`` cannot be read from."""
+        return self.files().join(usable_exports(self.bodies, feed), "file", "left_anti")

@@ -14,10 +14,13 @@ from ticktrail.operators.normalize import conform
 from ticktrail.schemas import Feed
 from ticktrail.sources import exports
 from ticktrail.sources.export_files import ExportFolder
+from ticktrail.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-SOURCE_FORMATS = ("exports", "csv", "parquet")
+SOURCE_FORMATS = ("exports", "csv", "csv-lines", "parquet")
+
+_LOGGED_FILES = 1000
 
 # How spreadsheets write CSV: quotes are doubled, cells may span lines and keep their padding.
 CSV_DIALECT = {
@@ -34,31 +37,43 @@ def read_csv(
     path: str,
     infer_types: bool = False,
     null_tokens: Sequence[str] = exports.NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """CSV files of any size that share one header; a file with another header fails the read.
 
-    Columns are text unless ``infer_types`` spends an extra scan on finding their types.
+    Columns are text unless ``infer_types`` spends an extra scan on finding their types. A file
+    whose cells may span lines streams through one task; without ``multi_line``, many share it.
     """
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, inferSchema=infer_types)
-    table = reader.csv(path)
+    table = reader.csv(path, multiLine=multi_line)
     texts = [name for name, kind in table.dtypes if kind == "string"]
     return table.withColumns(
         {name: exports.token_to_null(F.col(f"`{name}`"), null_tokens) for name in texts}
     )
 
 
+def _report_unusable(files: DataFrame, feed: Feed) -> None:
+    """Name the unusable ``files`` in the log, and in a table if they are too many for a log."""
+    named = files.orderBy("file").take(_LOGGED_FILES + 1)
+    for (file,) in named[:_LOGGED_FILES]:
+        logger.warning("Skipping %s: it has no header with the %s columns", file, feed.name)
+    if len(named) > _LOGGED_FILES:
+        table = new_folder(files.sparkSession, "unusable-files")
+        files.write.parquet(table)
+        logger.warning("Skipping more %s files; all of them are listed in %s", feed.name, table)
+
+
 def _read_source(
     spark: SparkSession, feed: Feed, path: str, source_format: str, null_tokens: Sequence[str]
 ) -> DataFrame:
     if source_format == "exports":
         folder = ExportFolder(spark, path)
-        for file in folder.unusable(feed):
-            logger.warning("Skipping %s: it has no header with the %s columns", file, feed.name)
+        _report_unusable(folder.unusable(feed), feed)
         return exports.parse_exports(folder.bodies, feed, null_tokens=null_tokens)
-    if source_format == "csv":
-        table = read_csv(spark, path, null_tokens=null_tokens)
-    else:
+    if source_format == "parquet":
         table = spark.read.parquet(path)
+    else:
+        table = read_csv(spark, path, null_tokens=null_tokens, multi_line=source_format == "csv")
     return conform(table, feed.schema, needed=[*feed.required, feed.join_key])
 
 
@@ -74,7 +89,8 @@ def extract_feed(
 
     Args:
         source_format: ``exports`` for spreadsheet exports, each with its own header, of which the
-            unusable ones are logged and skipped; ``csv`` for dumps with one header; ``parquet``.
+            unusable ones are logged and skipped; ``csv`` for dumps with one header; ``csv-lines``
+            for such dumps with a record on each line; ``parquet``.
         missing_ok: Whether a path that does not exist counts as empty, with a warning. Any other
             read error is raised, so that a broken source never passes for an empty one.
         null_tokens: The CSV cells that stand for no value.

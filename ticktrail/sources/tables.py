@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from ticktrail.operators.normalize import respell_times
 from ticktrail.schemas import FEEDS, MESSAGES, STATUSES
 
+# A session setting: further Spark datetime patterns that times may be written in, joined by "|".
+TIME_FORMATS = "spark.ticktrail.timeFormats"
+
 # Giving Spark the schema saves it a job that reads file footers.
 _SCHEMAS = {
     **{feed.raw_table: feed.schema for feed in FEEDS},
@@ -22,10 +26,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def with_configured_times(rows: DataFrame) -> DataFrame:
+    """Raw ``rows`` whose times in the session's ``TIME_FORMATS`` every later step can read."""
+    formats = rows.sparkSession.conf.get(TIME_FORMATS, None)
+    times = [name for feed in FEEDS for name in feed.times]
+    return respell_times(rows, times, formats.split("|")) if formats else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The whole of ``table``."""
     reader = spark.read.schema(_SCHEMAS[table]) if table in _SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, table))
+    return with_configured_times(reader.parquet(table_path(data_dir, table)))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

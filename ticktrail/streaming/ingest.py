@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ticktrail.operators.clean import all_present
+from ticktrail.operators.joins import stack
 from ticktrail.operators.quality import add_up
 from ticktrail.schemas import FEEDS, Feed
 from ticktrail.session import cached, run_together
 from ticktrail.sinks.commit_log import AppendLog
-from ticktrail.sources.export_files import name_files, read_large_files
-from ticktrail.sources.exports import audit_exports, parse_exports
+from ticktrail.sources.export_files import name_files
+from ticktrail.sources.exports import NULL_TOKENS, audit_exports, parse_exports
 from ticktrail.streaming.job import Flow, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -30,8 +32,11 @@ class ExportIngest(StreamJob):
         unusable: The files that gave no records, with the columns that their header lacks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, null_tokens: Sequence[str] = NULL_TOKENS
+    ) -> None:
         super().__init__(spark, folder)
+        self.null_tokens = null_tokens
 
         def table(name: str, feed: Feed) -> AppendLog:
             schema = StructType([*feed.schema, StructField("export_id", LongType())])
@@ -46,21 +51,22 @@ class ExportIngest(StreamJob):
 
     def _store(self, label: str, arrived: DataFrame) -> None:
         with cached(arrived):
-            files = name_files(read_large_files(arrived))
+            files = name_files(arrived)
             steps = [partial(self._land, label, files, feed) for feed in FEEDS]
             run_together(self.spark, [*steps, partial(self._report_unusable, label, files)])
 
     def _land(self, label: str, files: DataFrame, feed: Feed) -> None:
-        records = parse_exports(files.where(F.col("tab") == feed.name), feed, keep=["export_id"])
+        own = files.where(F.col("tab") == feed.name)
+        records = parse_exports(own, feed, ["export_id"], self.null_tokens)
         complete = all_present(*feed.essential)
         with cached(records):
             self.landed[feed.name].commit(label, records.where(complete))
             self.quarantined[feed.name].commit(label, records.where(~complete))
 
     def _report_unusable(self, label: str, files: DataFrame) -> None:
-        findings = audit_exports(files).where("NOT usable")
-        per_file = findings.select("file", "tab", "export_id", "missing_columns").distinct()
-        self.unusable.commit(label, per_file)
+        empty = self.files_in_batch("exports", label).join(files, "file", "left_anti")
+        findings = audit_exports(stack([files, name_files(empty)])).where("NOT usable")
+        self.unusable.commit(label, findings.select("file", "tab", "export_id", "missing_columns"))
         if skipped := self.unusable.rows_of(label).count():
             logger.warning("Skipped %d unusable files; see %s", skipped, self.unusable.folder)
 

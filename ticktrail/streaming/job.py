@@ -2,7 +2,7 @@
 
 Statuses arrive weeks late and some are dated decades ahead, so a watermark would drop real data.
 The jobs keep their state for good instead. It is of fixed size per key and lives in RocksDB, and a
-micro-batch reads and writes only the keys it touches.
+micro-batch writes only the keys it touches.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticktrail.schemas import Feed
-from ticktrail.session import default_settings
+from ticktrail.session import default_settings, shuffle_partitions
 from ticktrail.sinks.commit_log import AppendLog
+from ticktrail.workspace import as_scanned
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +27,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BATCH = "batch-"
 
 Store = Callable[[str, DataFrame], None]
 
@@ -66,12 +69,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result after the batches stored so far."""
 
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        """Start a batch ``every`` so often or, by default, work off what has arrived and stop."""
-        # State partitions are never coalesced, so unless configured there is one per core.
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+    def start(
+        self,
+        *streams: DataFrame,
+        every: timedelta | None = None,
+        state_partitions: int | None = None,
+    ) -> list[StreamingQuery]:
+        """Start a batch ``every`` so often or, by default, work off what has arrived and stop.
+
+        The first start fixes the number of ``state_partitions`` for good, so choose it for the size
+        that the state will reach. It defaults to the session's number of shuffle partitions.
+        """
+        partitions = {_STATE_PARTITIONS: state_partitions or shuffle_partitions(self.spark)}
         queries = []
-        with default_settings(self.spark, _STATE_SETTINGS | partitions), ExitStack() as on_failure:
+        with default_settings(self.spark, _STATE_SETTINGS, partitions), ExitStack() as on_failure:
             for name, flow in self.flows(*streams).items():
                 queries.append(self._start(name, flow, every))
                 on_failure.callback(queries[-1].stop)
@@ -84,12 +95,22 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        writer = writer.foreachBatch(lambda rows, number: flow.store(f"batch-{number}", rows))
+        writer = writer.foreachBatch(lambda rows, number: flow.store(f"{_BATCH}{number}", rows))
         return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def files_in_batch(self, name: str, label: str) -> DataFrame:
+        """Each ``file`` that the flow ``name``, which has one source, took in for a batch.
+
+        Spark's checkpoint names them all, also the empty ones that leave no row in the batch.
+        """
+        number = int(label.removeprefix(_BATCH))
+        log = f"{self.folder}/checkpoints/{name}/sources/0/{{{number},{number}.compact}}"
+        taken = self.spark.read.json(log, "path string, batchId long").where(f"batchId = {number}")
+        return taken.select(as_scanned("path").alias("file"))
+
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, and wait until that is done."""
-        queries = self.start(*streams)
+        queries = self.start(*streams, state_partitions=state_partitions)
         try:
             for query in queries:
                 query.awaitTermination()

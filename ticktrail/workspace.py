@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from pathlib import Path
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,13 +36,6 @@ def _on_storage(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def mounted_path(spark: SparkSession, path: str) -> Path | None:
-    """``path`` for Python's own file functions, or None if Spark takes it for remote storage."""
-    storage, located = _on_storage(spark, path)
-    uri = storage.makeQualified(located).toUri()
-    return Path(uri.getPath()) if uri.getScheme() == "file" else None
-
-
 def _fetch(spark: SparkSession, paths: JavaObject) -> list[str]:
     """A Java array of paths in one call; iterating over it would take a call per element."""
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
@@ -61,38 +52,46 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in _fetch(spark, paths))
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """The URIs of the files that ``frame`` scans, spelled as in ``_metadata.file_path``."""
-    uris = _fetch(frame.sparkSession, frame._jdf.inputFiles())
-    return [uri.replace(":///", ":/", 1) for uri in uris]
+def as_scanned(uri: str) -> Column:
+    """The column ``uri`` spelled as ``_metadata.file_path`` would."""
+    return F.regexp_replace(uri, "^([^:]+):///", "$1:/")
 
 
-def reads_from(frame: DataFrame, folder: str) -> bool:
-    """Whether ``frame`` scans a file in ``folder``."""
-    storage, located = _on_storage(frame.sparkSession, folder)
-    if not storage.exists(located):
-        return False
-    prefix = f"{storage.makeQualified(located).toString()}/"
-    return any(unquote(uri).startswith(prefix) for uri in input_files(frame))
+def listing(frame: DataFrame) -> DataFrame:
+    """Each ``file`` that ``frame`` scans, spelled as in ``_metadata.file_path``.
+
+    This is the listing that Spark holds anyway, and it stays in the JVM.
+    """
+    spark = frame.sparkSession
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(frame._jdf.inputFiles()).toSeq()
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    files = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+    return files.select(as_scanned("value").alias("file"))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    storage, located = _on_storage(spark, folder)
+    storage.mkdirs(located)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a ``new_path``, which must not exist yet."""
     storage, located = _on_storage(spark, path)
-    storage.create(located, False).close()
+    if not storage.rename(located, _on_storage(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """The path under ``folder`` that ``write`` has filled, in an earlier run or else now.
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, so that a catalog does not take it to be relative to its warehouse."""
+    storage, located = _on_storage(spark, path)
+    return storage.makeQualified(located).toString()
 
-    Each attempt gets a new path, so one that was cut short need not be cleared away first.
-    """
-    if finished := list_names(spark, f"{folder}/_finished"):
-        return f"{folder}/{finished[0]}"
-    attempt = uuid.uuid4().hex
-    write(f"{folder}/{attempt}")
-    create_marker(spark, f"{folder}/_finished/{attempt}")
-    return f"{folder}/{attempt}"
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    storage, located = _on_storage(spark, path)
+    storage.create(located, False).close()
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
