@@ -77,6 +77,19 @@ def test_a_lookup_in_a_stored_table_splits_a_hot_key(cramped, plan_of, tmp_path)
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_merge_neither_shuffles_nor_sorts_the_stored_table(cramped, plan_of, tmp_path):
+    log = KeyedLog(cramped, str(tmp_path), ["uuid"], buckets=4)
+    rows = cramped.range(1000).selectExpr("string(id) AS uuid", "id AS value")
+    for label in ("first", "second"):
+        log.commit(label, rows)
+    with mock.patch.object(log, "commit") as commit:
+        log.merge("third", rows.where("value < 10"), lambda both: both.groupBy("uuid").sum())
+    tree = plan_of(commit.call_args.args[1]).partition("\n\n")[0]
+    steps = " ".join(re.findall(r"([A-Za-z]+)[\w .]* \(\d+\)$", tree, re.MULTILINE))
+    assert steps.count("Scan") == 2
+    assert len(re.findall("ShuffledHashJoin (?:Project |Filter )*Scan", steps)) == 2
+
+
 def test_the_status_fold_combines_before_its_only_shuffle(spark, sample_data, plan_of):
     plan = plan_of(flatten_raw(read_statuses(spark, sample_data)))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -49,13 +50,26 @@ def test_tables_are_replaced_or_appended_to_by_name(spark):
         database.write("table", spark.range(1), "merge")
 
 
-def test_a_table_is_never_replaced_from_its_own_files(spark, tmp_path):
-    folder = tmp_path / "our tables"
-    database = Database(spark, new_database(spark).name, str(folder)).create()
-    database.write("table", spark.range(5))
-    with pytest.raises(ValueError, match="its own files"):
-        database.write("table", spark.read.parquet(str(folder / "table")))
-    assert database.table("table").count() == 5
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_a_failed_replacement_leaves_the_last_good_table(spark, tmp_path, partition_by):
+    def in_new_catalog():
+        name = new_database(spark).name
+        return Database(spark.newSession(), name, f"{tmp_path}/our tables").create()
+
+    database = in_new_catalog()
+    for value in (0, 1):
+        database.write("table", pairs(database.spark, ("a", value)), partition_by=partition_by)
+    half_good = pairs(database.spark, ("b", 2)).union(failing(pairs(database.spark, ("c", 3))))
+    (outcome,) = database.publish({"table": half_good}, partition_by)
+    assert not outcome.ok and len(database.versions("table")) == 2
+    for reader in (database, in_new_catalog()):
+        assert_rows(reader.table("table").select("key", "value"), [("a", 1)])
+
+
+def test_a_table_can_be_replaced_from_its_own_rows(spark):
+    database = open_database(spark, None)
+    stored = database.write("table", spark.range(5))
+    assert_rows(database.write("table", stored.where("id > 2")), [(3,), (4,)])
 
 
 def test_a_failed_table_stops_no_other(spark):
@@ -108,3 +122,25 @@ def test_compaction_leaves_old_rows_alone_until_their_tier_fills(spark, tmp_path
         expected |= changes
         assert_rows(log.read(), expected.items())
         assert len({Path(file).parent for file in log.read().inputFiles()}) == number.bit_count()
+
+
+def test_a_long_log_lists_few_markers_and_reads_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commit_log, "_MARKERS_PER_FOLDER", 4)
+    log = AppendLog(spark, str(tmp_path), compact_after=3)
+    for number in range(10):
+        with mock.patch.object(commit_log, "list_names", wraps=commit_log.list_names) as listed:
+            log.commit(f"batch-{number}", pairs(spark, ("a", number)))
+        assert len({call.args[1] for call in listed.call_args_list}) <= 2
+    reopened = AppendLog(spark, str(tmp_path))
+    assert_rows(reopened.read(), [("a", number) for number in range(10)])
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+    assert not reopened.commit("batch-0", pairs(spark, ("a", 0)))
+
+
+def test_keys_are_found_whatever_buckets_each_commit_has(spark, tmp_path):
+    for number, buckets in enumerate([None, 2, 5]):
+        log = KeyedLog(spark, f"{tmp_path}/a log", ["key"], buckets=buckets)
+        log.commit(f"load-{number}", pairs(spark, *((key, number) for key in "abcdefgh"[number:])))
+    wanted = pairs(spark, *((key, 0) for key in "abchhz")).select("key")
+    assert_rows(log.rows_for(wanted), [("a", 0), ("b", 1), ("c", 2), ("h", 2)])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

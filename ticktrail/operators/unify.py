@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticktrail.functions.times import parse_time, utc_day
 from ticktrail.operators.clean import known_statuses
 from ticktrail.operators.joins import lookup
 from ticktrail.operators.normalize import parse_times
-from ticktrail.operators.status import BRIEF_ATTRIBUTES, counts_and_latest_event, flatten_cleaned
+from ticktrail.operators.status import counts_and_latest_event, flatten_cleaned
 from ticktrail.schemas import KNOWN_STATUSES, MESSAGES
 
 # The message columns of the unified table, in order, and the feed column behind each.
@@ -71,6 +72,11 @@ def unify(messages: DataFrame, status_flat: DataFrame) -> DataFrame:
     return lookup(project_messages(messages), status_flat, ["message_uuid"])
 
 
+def with_message_day(unified: DataFrame) -> DataFrame:
+    """Add ``message_day``, the UTC day on which a raw message was stored; null if unreadable."""
+    return unified.withColumn("message_day", utc_day(parse_time("message_inserted_at")))
+
+
 def fill_status_counts(unified: DataFrame) -> DataFrame:
     """Zero in place of null or absent status counts."""
     absent = [status for status in KNOWN_STATUSES if status not in unified.columns]
@@ -79,14 +85,16 @@ def fill_status_counts(unified: DataFrame) -> DataFrame:
 
 
 def unify_cleaned(
-    messages: DataFrame, statuses: DataFrame, attributes: Sequence[str] = BRIEF_ATTRIBUTES
+    messages: DataFrame, statuses: DataFrame, status_flat: DataFrame | None = None
 ) -> DataFrame:
     """The unified table of cleaned messages and statuses, with every time parsed.
 
     Null counts mean that the log has nothing on a message. If the log has no known status at all
-    the counts are zero instead; finding that out reads up to the first such status.
+    the counts are zero instead; finding that out reads up to the first such status. A caller
+    that has the ``status_flat`` of these statuses can spare folding them again.
     """
-    unified = unify(parse_times(messages, MESSAGES.times), flatten_cleaned(statuses, attributes))
+    flat = flatten_cleaned(statuses) if status_flat is None else status_flat
+    unified = unify(parse_times(messages, MESSAGES.times), flat)
     return fill_status_counts(unified) if known_statuses(statuses).isEmpty() else unified
 
 

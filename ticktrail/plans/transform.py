@@ -37,16 +37,20 @@ class Results:
     @cached_property
     def unified_messages(self) -> DataFrame:
         """Every cleaned message with its status counts and latest events."""
-        return unify_cleaned(self.messages, self.statuses, self.attributes)
+        return unify_cleaned(self.messages, self.statuses, self.status_flat)
 
     @cached_property
-    def repeated_texts(self) -> DataFrame:
-        """The tally behind the duplicates and the report, worth caching while both are written."""
-        return repeated_texts(self.messages)
+    def _checked_duplicates(self) -> DataFrame:
+        return duplicate_records(self.messages, self.as_of)
 
     @cached_property
     def _duplicates(self) -> Split:
-        return split_by_errors(duplicate_records(self.messages, self.as_of))
+        return split_by_errors(self._checked_duplicates)
+
+    @property
+    def shared(self) -> tuple[DataFrame, DataFrame]:
+        """What the duplicates, their rejects and the report share, and is worth caching."""
+        return repeated_texts(self.messages), self._checked_duplicates
 
     @property
     def duplicates(self) -> DataFrame:
