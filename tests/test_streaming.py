@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import helpers
 from tests.helpers import assert_as_specified, crashing, rows_of, run_specification
+from ticktrail.queries import live
 from ticktrail.queries.live import stream_dedup_statuses, stream_status_counts_hourly
 from ticktrail.queries.support import DEFAULT_AS_OF, export_folder
 from ticktrail.schemas import STATUSES
@@ -53,7 +57,7 @@ def assert_each_event_once(events, data_dir):
         ("stream_status_counts_hourly", tracking.HourlyStatusCounts, FIXED_CLOCK, "table", True),
         ("stream_undelivered_alerts", alerts.UndeliveredAlerts, FIXED_CLOCK, "table", False),
         ("stream_duplicate_alerts", alerts.DuplicateAlerts, {}, "alerts", False),
-        ("stream_quality_report", QualityMonitor, {}, "tallies", True),
+        ("stream_quality_report", QualityMonitor, {}, "reports", True),
     ],
 )
 def test_a_job_resumes_after_a_crash(
@@ -71,7 +75,8 @@ def test_a_job_resumes_after_a_crash(
 
 
 def test_ingest_resumes_without_loading_a_file_twice(spark, odd_data, tmp_path):
-    files = stream_export_files(spark, export_folder(spark, odd_data), files_per_batch=12)
+    exports = export_folder(spark, odd_data, named=True)
+    files = stream_export_files(spark, exports, files_per_batch=12)
     job = ExportIngest(spark, str(tmp_path))
     with crashing(job.quarantined["messages"], "commit", on_call=2, after=False):
         job.catch_up(files)
@@ -112,6 +117,51 @@ def test_a_backfill_that_is_run_again_counts_nothing_twice(spark, odd_data, tmp_
         assert_as_specified(counts, "stream_status_counts_hourly", odd_data)
 
 
+@pytest.mark.parametrize("name", [name for name in vars(live) if name.startswith("stream_")])
+def test_a_resumed_backfill_takes_in_the_files_added_since(spark, odd_data, tmp_path, name):
+    session, data_dir, folder = spark.newSession(), str(tmp_path), tmp_path / "job"
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for added in ([0], [1, 2, 3, 4]):
+        for table in ("messages_raw", "statuses_raw", "sheet_exports"):
+            rows = pq.read_table(table_path(odd_data, table))
+            grown = Path(table_path(data_dir, table))
+            grown.mkdir(exist_ok=True)
+            for part in added:
+                pq.write_table(rows[part::5], grown / f"{part}.parquet")
+        result = vars(live)[name](session, data_dir, str(folder))
+        if name == "stream_dedup_statuses":
+            assert_each_event_once(result, data_dir)
+        else:
+            assert_as_specified(result, name, data_dir)
+    assert any(folder.glob("checkpoints/*/commits/3"))
+
+
+def test_a_quality_report_reads_only_the_report_before_it(spark, odd_data, tmp_path):
+    job = QualityMonitor(spark, str(tmp_path))
+    with mock.patch.object(job.reports, "_scan", wraps=job.reports._scan) as scan:
+        job.catch_up(*replayed(job, odd_data, batches=5), state_partitions=3)
+    assert [len(call.args[0]) for call in scan.call_args_list] == [1] * 4
+    assert len(list(tmp_path.glob("checkpoints/tallies/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_as_specified(job.read(), "stream_quality_report", odd_data)
+
+
+def test_an_event_from_a_clock_that_runs_ahead_counts_once_its_hour_begins(spark, tmp_path):
+    job, soon = tracking.HourlyStatusCounts(spark, f"{tmp_path}/job"), datetime.now() + timedelta(1)
+    event = helpers.statuses(spark, "status timestamp", [("sent", soon.isoformat())])
+    assert deliver(job, tmp_path / "inbox", event).count() == 0
+    job.as_of = soon
+    assert rows_of(job.read(), "sent") == [(1,)]
+
+
+def test_a_message_that_was_never_late_is_not_stored_among_the_alerts(spark, tmp_path):
+    job = alerts.UndeliveredAlerts(spark, f"{tmp_path}/job")
+    events = [("fast", "sent"), ("fast", "read"), ("slow", "sent")]
+    rows = [(*event, "2024-12-01") for event in events]
+    deliver(job, tmp_path / "inbox", helpers.statuses(spark, "message_uuid status timestamp", rows))
+    assert rows_of(job.table.read(), "message_uuid") == [("slow",)]
+
+
 def test_a_late_message_joins_two_bursts(spark, tmp_path):
     job = alerts.DuplicateAlerts(spark, str(tmp_path / "job"))
 
@@ -152,16 +202,18 @@ def test_a_file_that_is_moved_in_with_an_old_date_is_not_skipped(spark, tmp_path
     assert rows_of(job.read(), "export_id", "landed") == [(1, 1), (2, 1)]
 
 
-def test_large_files_are_ingested_in_pieces(spark, tmp_path):
+def test_unusable_files_are_reported_even_if_they_have_no_byte(spark, tmp_path):
     inbox, job = tmp_path / "in box", ExportIngest(spark, str(tmp_path / "job"))
     inbox.mkdir()
     header, record = ",".join(STATUSES.columns), '\n1,"two\nlines",soon,s,m'
     (inbox / "statuses_1.csv").write_text(header + record)
     (inbox / "statuses_2.csv").write_text(header + record * 500 + "\n2,sent")
     (inbox / "messages_3.csv").write_text(header + record * 500)
-    job.catch_up(stream_export_files(spark, str(inbox), whole_file_bytes=1000))
+    for empty in ("messages_4.csv", "statuses_5.csv"):
+        (inbox / empty).touch()
+        job.catch_up(stream_export_files(spark, str(inbox)))
     assert rows_of(job.read()) == [(1, "statuses", 1, 0), (2, "statuses", 500, 1)]
-    assert rows_of(job.unusable.read(), "export_id") == [(3,)]
+    assert rows_of(job.unusable.read(), "export_id") == [(3,), (4,), (5,)]
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):

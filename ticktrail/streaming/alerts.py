@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from ticktrail.functions.times import instant, micros_between, microseconds
 from ticktrail.operators.clean import all_present, dated_messages
 from ticktrail.operators.duplicates import DUPLICATE_WINDOW, has_text
-from ticktrail.operators.joins import lookup
 from ticktrail.operators.status import earliest_times
 from ticktrail.operators.timeline import SLOT, crowded_slots, number_runs
 from ticktrail.schemas import MESSAGES, STATUSES
+from ticktrail.session import cached
 from ticktrail.sinks.commit_log import KeyedLog
 from ticktrail.streaming.job import Flow, StreamJob, commit_batch
 
@@ -47,8 +46,7 @@ class DuplicateAlerts(StreamJob):
 
     def _store(self, label: str, crowded: DataFrame) -> None:
         commit_batch(self.slots, label, crowded.distinct())
-        touched = self.slots.rows_of(label).select(*_SAME_SEND).distinct()
-        slots = lookup(self.slots.read(), touched, _SAME_SEND, "left_semi")
+        slots = self.slots.rows_for(self.slots.rows_of(label).select(*_SAME_SEND))
         runs = number_runs(slots, _SAME_SEND, self.window).groupBy(*_SAME_SEND, "run")
         bursts = runs.agg(
             F.min("first").alias("burst_start"),
@@ -64,9 +62,9 @@ class DuplicateAlerts(StreamJob):
 class UndeliveredAlerts(StreamJob):
     """Messages that were sent but neither delivered nor read within ``patience``.
 
-    The stored table says of each message whether it is late, and a row that shows it arrived in
-    time withdraws that. A deadline can pass without any new row, so deadlines are held against
-    ``as_of``, by default now, when the alerts are read.
+    The stored table holds the messages that are ``late``, and a withdrawal for each of them that
+    then proves to have been in time. A deadline can pass without any new row, so deadlines are held
+    against ``as_of``, by default now, when the alerts are read.
     """
 
     feeds = (STATUSES,)
@@ -93,7 +91,15 @@ class UndeliveredAlerts(StreamJob):
         )
         too_slow = micros_between("sent_at", "arrived_at") > microseconds(self.patience)
         flagged = sent.withColumn("late", F.isnull("arrived_at") | too_slow)
-        return {"alerts": Flow(flagged, partial(commit_batch, self.table))}
+        return {"alerts": Flow(flagged, self._store)}
+
+    def _store(self, label: str, flagged: DataFrame) -> None:
+        with cached(flagged):
+            changes, in_time = flagged.where("late"), flagged.where("NOT late")
+            if self.table.last_label():
+                alerted = self.table.rows_for(in_time.select("message_uuid")).where("late")
+                changes = changes.union(in_time.join(alerted, "message_uuid", "left_semi"))
+            commit_batch(self.table, label, changes)
 
     def read(self) -> DataFrame:
         now = instant(self.as_of) if self.as_of else F.current_timestamp()

@@ -9,52 +9,67 @@ from ticktrail.functions.text import fingerprint
 from ticktrail.operators import quality
 from ticktrail.operators.clean import clean_messages, clean_statuses
 from ticktrail.operators.duplicates import has_text, makes_valid_record
+from ticktrail.operators.joins import stack
 from ticktrail.schemas import MESSAGES, STATUSES
-from ticktrail.sinks.commit_log import AppendLog, KeyedLog
+from ticktrail.sinks.commit_log import AppendLog
 from ticktrail.streaming.job import Flow, StreamJob, commit_batch
 
 _ALL_ROWS = "all rows"
+_TOTALS = (*(check.name for check in quality.STANDARD_CHECKS), "valid_records")
 
 
 class QualityMonitor(StreamJob):
     """The quality report's counters and score, stored in ``reports`` after every batch.
 
-    One aggregation holds the overall counters and, for the duplicates, a tally per text. Texts
-    that were seen once stay in Spark's state; a report adds up only the repeated ones.
+    One aggregation holds the overall counters and, for the duplicates, a tally per text. The
+    duplicates are all valid records but the *lone* ones, whose text has been seen once. A batch
+    says by how much that number changes, so a report needs only the batch and the report before.
     """
 
     feeds = (MESSAGES, STATUSES)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.tallies = KeyedLog(spark, f"{folder}/tallies", ["subject"])
         self.reports = AppendLog(spark, f"{folder}/reports")
 
     def flows(self, messages: DataFrame, statuses: DataFrame) -> dict[str, Flow]:
         messages, statuses = clean_messages(messages), clean_statuses(statuses)
         overall = F.lit(_ALL_ROWS).alias("subject")
-        texts = messages.where(has_text()).select(
-            fingerprint("content").alias("subject"),
-            F.lit(1).alias("copies"),
-            makes_valid_record().cast("int").alias("duplicates_found"),
-        )
+        valid = (has_text() & makes_valid_record()).cast("int").alias("valid_records")
         contributions = [
-            messages.select(overall, *quality.message_tallies()),
+            messages.select(overall, valid, *quality.message_tallies()),
             statuses.select(overall, *quality.status_tallies()),
-            texts,
+            messages.where(has_text()).select(fingerprint("content").alias("subject"), valid),
         ]
-        tallies = quality.add_up(contributions, ["subject"]).where("copies != 1").drop("copies")
+        # The clock stands still within a batch, also when it is replayed. So a text was lone before
+        # this batch exactly if all its rows but the first were seen at the latest time.
+        rows = stack(contributions).withColumn("seen", F.current_timestamp())
+        seen = F.unix_micros("seen").cast("decimal(20, 0)")
+        copies, first, latest = F.count("*"), F.min(seen), F.max(seen)
+        was_lone = (first < latest) & (F.sum(seen) - first == (copies - 1) * latest)
+        change = (copies == 1).cast("int") - was_lone.cast("int")
+        tallies = rows.groupBy("subject").agg(
+            *(F.sum(name).alias(name) for name in _TOTALS),
+            (change * F.min(F.struct("seen", "valid_records")).valid_records).alias("lone_records"),
+        )
         return {"tallies": Flow(tallies, self._store)}
 
     def _store(self, label: str, tallies: DataFrame) -> None:
-        commit_batch(self.tallies, label, tallies)
-        counters = quality.add_up([self.tallies.read().drop("subject")])
-        report = quality.with_score(quality.with_standard_checks(counters)).select(
-            *(check.name for check in quality.STANDARD_CHECKS),
-            "duplicates_found",
-            "data_quality_score",
+        overall = F.col("subject") == _ALL_ROWS
+        news = tallies.select(
+            *(F.when(overall, F.col(name)).alias(name) for name in _TOTALS),
+            F.when(~overall, F.col("lone_records")).alias("lone_records"),
+        )
+        if before := self.reports.last_label():
+            news = news.unionByName(self.reports.rows_of(before).select(news.columns))
+        counters = news.agg(
+            *(F.max(name).alias(name) for name in _TOTALS),
+            F.sum("lone_records").alias("lone_records"),
         )
-        self.reports.commit(label, report)
+        duplicates = "valid_records - lone_records AS duplicates_found"
+        counters = counters.fillna(0).selectExpr("*", duplicates)
+        report = quality.with_score(quality.with_standard_checks(counters))
+        commit_batch(self.reports, label, report.select(*counters.columns, "data_quality_score"))
 
     def read(self) -> DataFrame:
-        return self.reports.rows_of(self.reports.labels()[-1])
+        return self.reports.rows_of(self.reports.last_label()).drop("valid_records", "lone_records")

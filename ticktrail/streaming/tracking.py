@@ -109,7 +109,8 @@ class StatusDeduplicator(StreamJob):
 class HourlyStatusCounts(StreamJob):
     """Statuses counted per UTC hour of their event time; a late row corrects its own hour.
 
-    Rows dated after ``as_of``, by default the time of their batch, are left out.
+    Rows dated after ``as_of`` are left out. Without it every row counts, and an hour shows once it
+    has begun, so a clock that runs a little ahead loses nothing.
     """
 
     feeds = (STATUSES,)
@@ -120,13 +121,14 @@ class HourlyStatusCounts(StreamJob):
         self.table = KeyedLog(spark, f"{folder}/hourly_counts", ["hour_start"])
 
     def flows(self, statuses: DataFrame) -> dict[str, Flow]:
-        now = instant(self.as_of) if self.as_of else F.current_timestamp()
         rows = with_readable(statuses.where(all_present("status")), "timestamp")
         hour = F.timestamp_micros(slot_start("timestamp", timedelta(hours=1))).alias("hour_start")
         unknown = F.count_if(~F.col("status").isin(*KNOWN_STATUSES)).alias("unknown")
-        past = rows.where(F.col("timestamp") <= now)
-        counts = past.groupBy(hour).agg(*count_per_status(), unknown)
+        if self.as_of:
+            rows = rows.where(F.col("timestamp") <= instant(self.as_of))
+        counts = rows.groupBy(hour).agg(*count_per_status(), unknown)
         return {"hourly_counts": Flow(counts, partial(commit_batch, self.table))}
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        now = instant(self.as_of) if self.as_of else F.current_timestamp()
+        return self.table.read().where(F.col("hour_start") <= now)
