@@ -6,17 +6,19 @@ import json
 
 import pytest
 
-from tests.helpers import assert_as_specified, json_lines
+from tests.helpers import assert_as_specified, json_lines, rows_of, statuses
 from ticktrail import cli
 from ticktrail.queries.index import all_queries
 from ticktrail.queries.support import export_folder, new_database
 from ticktrail.sources.downloads import tab_folder
+from ticktrail.sources.tables import TIME_FORMATS, table_path
 
 
 @pytest.fixture
 def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+    yield lambda *arguments: cli.main([str(argument) for argument in arguments])
+    spark.conf.unset(TIME_FORMATS)
 
 
 def test_list_describes_every_query(run, capsys):
@@ -56,6 +58,28 @@ def test_load(spark, run, odd_data, tmp_path):
 
 
 def test_stream(spark, run, odd_data, tmp_path):
-    run("stream", "ingest", "--folder", tmp_path, "--exports", export_folder(spark, odd_data))
+    exports = export_folder(spark, odd_data, named=True)
+    run("stream", "ingest", "--folder", tmp_path, "--exports", exports)
     job = cli.STREAM_JOBS["ingest"](spark, str(tmp_path))
     assert_as_specified(job.read(), "stream_ingest_exports", odd_data)
+
+
+def test_time_formats_and_null_tokens_reach_reports_loads_and_streams(spark, run, tmp_path):
+    formats, table = ["--time-formats", "d.M.yyyy HH:mm"], table_path(tmp_path, "statuses_raw")
+    event = statuses(spark, "number_id status timestamp", [(1, "failed", "25.10.2024 08:03")])
+    event.write.parquet(table)
+    options = ["--data", tmp_path, "--output", tmp_path / "a.jsonl", *formats]
+    run("query", "number_failure_spikes", *options)
+    assert [json.loads(line)["day"] for line in json_lines(tmp_path / "a.jsonl")] == ["2024-10-25"]
+
+    run("stream", "hourly-counts", "--folder", tmp_path / "b", "--statuses", table, *formats)
+    counts = cli.STREAM_JOBS["hourly-counts"](spark, f"{tmp_path}/b").read()
+    assert rows_of(counts, "failed") == [(1,)]
+
+    export = tmp_path / "statuses.csv"
+    header = "message_uuid,status,timestamp,uuid,id,inserted_at,updated_at"
+    export.write_text(f"{header}\nm,sent,1.2.2024 03:04,-")
+    options = ["--statuses", export, "--null-tokens", "-", *formats]
+    run("load", "status-table", "--folder", tmp_path / "c", *options)
+    loaded = cli.INCREMENTAL_TABLES["status-table"](spark, f"{tmp_path}/c").read()
+    assert rows_of(loaded, "sent_timestamp", "sent_status_uuid") == [("2024-02-01 03:04:00", None)]

@@ -11,7 +11,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import json_lines, rows_of
+from tests.helpers import json_lines, rows_of, specified_records
 from ticktrail.plans.deliver import rebuild_tables
 from ticktrail.plans.etl import EtlSettings, run_etl
 from ticktrail.queries.support import export_folder, new_database
@@ -72,6 +72,21 @@ def test_a_rerun_leaves_the_same_tables_even_with_a_new_catalog(spark, settings)
     assert stored_tables(spark, relearned) == first
 
 
+def test_every_row_is_accounted_for_and_days_can_be_partitions(spark, settings, odd_data):
+    rows = run_etl(spark, replace(settings, partition_by_day=True)).rows
+    exported = run_etl(spark, replace(settings, publish=False)).rows
+    assert exported == rows._replace(unified_messages=rows.cleaned_messages)
+    messages = specified_records("extract_messages", odd_data)
+    statuses = specified_records("extract_statuses", odd_data)
+    assert rows.extracted_messages == len(messages) == rows.cleaned_messages + rows.dropped_messages
+    assert rows.extracted_statuses == len(statuses) == rows.cleaned_statuses + rows.dropped_statuses
+    assert rows.dropped_messages == sum(None in (m["id"], m["inserted_at"]) for m in messages) > 0
+    stored = {name: len(table) for name, table in stored_tables(spark, settings).items()}
+    assert stored["unified_messages"] == rows.unified_messages == rows.extracted_messages
+    assert (stored["duplicates"], stored["duplicates_rejected"]) == rows[-2:]
+    assert spark.sql(f"SHOW PARTITIONS {settings.database}.unified_messages").count() > 1
+
+
 def test_without_publishing_a_run_replaces_only_its_own_files(spark, settings):
     settings = replace(settings, publish=False)
     run_etl(spark, settings)
@@ -95,10 +110,10 @@ def test_without_publishing_a_run_replaces_only_its_own_files(spark, settings):
 def test_failed_publishing_gives_the_files_of_a_run_without_it(spark, settings, tmp_path, caplog):
     write = Database.write
 
-    def refuse_statuses(database, table, rows):
+    def refuse_statuses(database, table, rows, **options):
         if table == "statuses_raw":
             rows = rows.withColumn("status", F.raise_error("disk full").cast("string"))
-        return write(database, table, rows)
+        return write(database, table, rows, **options)
 
     with mock.patch.object(Database, "write", refuse_statuses):
         assert not run_etl(spark, settings).published

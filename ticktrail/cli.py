@@ -20,6 +20,7 @@ from ticktrail.sinks.catalog import Database, TableOutcome
 from ticktrail.sinks.jsonl import write_jsonl
 from ticktrail.sources.arrivals import stream_export_files, stream_parquet
 from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed
+from ticktrail.sources.tables import TIME_FORMATS, with_configured_times
 from ticktrail.streaming import alerts, ingest, quality, tracking
 
 logger = logging.getLogger(__name__)
@@ -72,6 +73,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
         publish=args.publish,
         database=args.database,
         database_location=args.database_location,
+        partition_by_day=args.by_day,
         export_raw=args.export_raw,
         extended_report=args.extended_report,
         as_of=args.as_of,
@@ -82,31 +84,32 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the derived tables of a database from its raw tables."""
     Database(spark, args.database, args.database_location).create()
-    rebuild_tables(spark, args.database, _log_table)
+    rebuild_tables(spark, args.database, _log_table, args.by_day)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one load to an incrementally kept table."""
-    table = INCREMENTAL_TABLES[args.name](spark, args.folder)
+    table = INCREMENTAL_TABLES[args.name](spark, args.folder, args.buckets)
     # A load is taken only once, so a mistyped path must not pass for an empty load.
-    rows = [
-        extract_feed(spark, feed, _required(args, feed.name), args.format, missing_ok=False)
-        for feed in table.feeds
-    ]
-    table.apply(args.date, *rows)
+    options = {"source_format": args.format, "missing_ok": False, "null_tokens": args.null_tokens}
+    rows = [extract_feed(spark, one, _required(args, one.name), **options) for one in table.feeds]
+    if table.apply(args.date, *map(with_configured_times, rows), load_id=args.load_id):
+        logger.info("Applied the load to %s", args.folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    job = STREAM_JOBS[args.name](spark, args.folder)
+    job_type = STREAM_JOBS[args.name]
+    job = job_type(spark, args.folder, *([] if job_type.feeds else [args.null_tokens]))
     streams = [
         stream_parquet(spark, _required(args, feed.name), feed.schema, args.files_per_batch)
         for feed in job.feeds
     ] or [stream_export_files(spark, _required(args, "exports"), args.files_per_batch)]
     if args.every is None:
-        job.catch_up(*streams)
+        job.catch_up(*streams, state_partitions=args.state_partitions)
     else:
-        job.start(*streams, every=timedelta(seconds=args.every))
+        every = timedelta(seconds=args.every)
+        job.start(*streams, every=every, state_partitions=args.state_partitions)
         spark.streams.awaitAnyTermination()
 
 
@@ -146,8 +149,6 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--output", required=True, help="folder for the result files")
     etl.add_argument("--publish", action=argparse.BooleanOptionalAction, default=True)
     etl.add_argument("--require-sources", action="store_true", help="fail if one is missing")
-    etl.add_argument("--null-tokens", nargs="+", default=EtlSettings.null_tokens, metavar="CELL")
-    etl.add_argument("--time-formats", nargs="+", default=(), help="more Spark datetime patterns")
     etl.add_argument("--export-raw", action="store_true", help="add the raw feeds to the files")
     etl.add_argument("--extended-report", action="store_true", help="fill in all counters")
 
@@ -156,12 +157,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("name", choices=INCREMENTAL_TABLES)
     load.add_argument("--date", type=date.fromisoformat, help="leave out for the initial extract")
+    load.add_argument("--load-id", help="tells apart several loads of one date")
+    load.add_argument("--buckets", type=int, default=incremental.DEFAULT_BUCKETS, help="one per GB")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--exports", help="folder in which CSV exports arrive")
     stream.add_argument("--every", type=float, help="keep running, a batch every so many seconds")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -176,6 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (etl, rebuild):
         subparser.add_argument("--database", default=EtlSettings.database)
         subparser.add_argument("--database-location", help="where a new database is stored")
+        subparser.add_argument("--by-day", action="store_true", help="partition the unified table")
+    for subparser in (etl, load, stream):
+        subparser.add_argument("--null-tokens", nargs="+", default=EtlSettings.null_tokens)
+    for subparser in (etl, load, stream, query):
+        subparser.add_argument("--time-formats", nargs="+", default=(), metavar="PATTERN")
     for subparser in (etl, load):
         subparser.add_argument("--format", choices=SOURCE_FORMATS, default="exports")
     for subparser in (etl, query):
@@ -197,5 +206,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ticktrail").setLevel(args.log_level)
     started = time.monotonic()
-    args.run(build_session(args.master), args)
+    spark = build_session(args.master)
+    if vars(args).get("time_formats"):
+        spark.conf.set(TIME_FORMATS, "|".join(args.time_formats))
+    args.run(spark, args)
     logger.info("Finished %s in %.1f seconds", args.command, time.monotonic() - started)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.operators.quality import incomplete_messages, repeated_message_ids
 from ticktrail.operators.status import flatten_raw
-from ticktrail.operators.unify import unify
+from ticktrail.operators.unify import unify, unify_cleaned, with_message_day
 from ticktrail.plans.transform import Results
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import run_together
@@ -29,10 +29,13 @@ Progress = Callable[[TableOutcome], None]
 
 
 def publish_or_fail(
-    database: Database, tables: Mapping[str, DataFrame], on_table: Progress | None = None
+    database: Database,
+    tables: Mapping[str, DataFrame],
+    on_table: Progress | None = None,
+    partition_by: Sequence[str] = (),
 ) -> list[TableOutcome]:
     """Try to replace all ``tables``, tell ``on_table`` about each, and raise if any failed."""
-    outcomes = database.publish(tables)
+    outcomes = database.publish(tables, partition_by)
     if on_table:
         for outcome in outcomes:
             on_table(outcome)
@@ -46,22 +49,29 @@ def publish_results(
     database: Database, raw_messages: DataFrame, raw_statuses: DataFrame, results: Results
 ) -> list[TableOutcome]:
     """Publish the raw feeds and the three cleaned tables, and report how each of them went."""
-    return database.create().publish(
-        {
-            UNIFIED: results.unified_messages,
-            DUPLICATES: results.duplicates,
-            MESSAGES.raw_table: raw_messages,
-            STATUSES.raw_table: raw_statuses,
-            STATUS_FLAT: results.status_flat,
-        }
-    )
+    independent = {
+        DUPLICATES: results.duplicates,
+        MESSAGES.raw_table: raw_messages,
+        STATUSES.raw_table: raw_statuses,
+    }
+
+    def publish_tracking() -> list[TableOutcome]:
+        (folded,) = database.publish({STATUS_FLAT: results.status_flat})
+        flat = database.table(STATUS_FLAT) if folded.ok else results.status_flat
+        unified = unify_cleaned(results.messages, results.statuses, flat)
+        return [folded, *database.publish({UNIFIED: unified})]
+
+    steps = [publish_tracking, partial(database.create().publish, independent)]
+    return [outcome for outcomes in run_together(database.spark, steps) for outcome in outcomes]
 
 
 def rebuild_tables(
-    spark: SparkSession, database_name: str, on_table: Progress | None = None
+    spark: SparkSession, database_name: str, on_table: Progress | None = None, by_day: bool = False
 ) -> list[TableOutcome]:
     """Rebuild the status, unified and quality tables of a database from its raw tables alone.
 
+    With ``by_day``, the unified table gains ``message_day`` and is partitioned by it.
+
     Raises:
         PublishError: if a table fails. The unified table is never built on a stale status table.
     """
@@ -74,7 +84,10 @@ def rebuild_tables(
     }
     outcomes = publish_or_fail(database, independent, on_table)
     unified = unify(messages, database.table(STATUS_FLAT))
-    return outcomes + publish_or_fail(database, {UNIFIED: unified}, on_table)
+    partition_by = ["message_day"] if by_day else []
+    if by_day:
+        unified = with_message_day(unified).hint("rebalance", *partition_by)
+    return outcomes + publish_or_fail(database, {UNIFIED: unified}, on_table, partition_by)
 
 
 def export_path(folder: str, name: str) -> str:

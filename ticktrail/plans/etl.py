@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,7 @@ class EtlSettings:
         publish: Whether to deliver tables instead of files.
         database: The database to publish in.
         database_location: Where to store that database if it has to be created.
+        partition_by_day: Whether the published unified table is partitioned by message day.
         export_raw: Whether the files include both raw feeds.
         status_attributes: What the cleaned results keep of the latest event of each status.
         extended_report: Whether the report also counts untracked messages and future times.
@@ -57,18 +59,34 @@ class EtlSettings:
     publish: bool = True
     database: str = "messaging"
     database_location: str | None = None
+    partition_by_day: bool = False
     export_raw: bool = False
     status_attributes: Sequence[str] = BRIEF_ATTRIBUTES
     extended_report: bool = False
     as_of: datetime | None = None
 
 
+class RowCounts(NamedTuple):
+    """Where the rows of a run went. Cleaning drops the extracted rows that it does not keep."""
+
+    extracted_messages: int
+    cleaned_messages: int
+    dropped_messages: int
+    extracted_statuses: int
+    cleaned_statuses: int
+    dropped_statuses: int
+    unified_messages: int
+    duplicates: int
+    rejected_duplicates: int
+
+
 @dataclass(frozen=True)
 class EtlRun:
     """What a run delivered: ``tables`` if it was ``published``, and ``files`` otherwise."""
 
     results: Results
     published: bool
+    rows: RowCounts
     tables: Sequence[TableOutcome] = ()
     files: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -113,6 +131,27 @@ def _transform(raw: dict[str, DataFrame], settings: EtlSettings) -> Results:
     )
 
 
+def _account(sizes: Mapping[str, int], report: DataFrame) -> RowCounts:
+    """Log and return a run's counts, given its tables' ``sizes`` and its stored ``report``."""
+    totals = report.first()
+    messages, statuses = sizes[MESSAGES.raw_table], sizes[STATUSES.raw_table]
+    rows = RowCounts(
+        extracted_messages=messages,
+        cleaned_messages=totals.total_messages,
+        dropped_messages=messages - totals.total_messages,
+        extracted_statuses=statuses,
+        cleaned_statuses=totals.total_statuses,
+        dropped_statuses=statuses - totals.total_statuses,
+        unified_messages=sizes[deliver.UNIFIED],
+        duplicates=totals.duplicates_found,
+        rejected_duplicates=sizes[deliver.REJECTED_DUPLICATES],
+    )
+    logger.info("Rows: %s", ", ".join(f"{name} {count}" for name, count in rows._asdict().items()))
+    if rows.rejected_duplicates:
+        logger.warning("Left %d invalid records out of the duplicates", rows.rejected_duplicates)
+    return rows
+
+
 def _publish(
     spark: SparkSession,
     raw: dict[str, DataFrame],
@@ -130,12 +169,16 @@ def _publish(
             deliver.REJECTED_DUPLICATES: results.rejected_duplicates,
             deliver.QUALITY_REPORT: results.quality_report,
         }
-        with cached(results.repeated_texts):
+        with cached(*results.shared):
             return results, deliver.publish_or_fail(database, cleaned, on_table)
 
-    rebuild = partial(deliver.rebuild_tables, spark, database.name, on_table)
+    by_day = settings.partition_by_day
+    rebuild = partial(deliver.rebuild_tables, spark, database.name, on_table, by_day)
     (results, cleaned_tables), rebuilt_tables = run_together(spark, [publish_cleaned, rebuild])
-    return EtlRun(results, published=True, tables=tables + cleaned_tables + rebuilt_tables)
+    tables += cleaned_tables + rebuilt_tables
+    sizes = {outcome.table_name: outcome.row_count for outcome in tables}
+    rows = _account(sizes, database.table(deliver.QUALITY_REPORT))
+    return EtlRun(results, published=True, rows=rows, tables=tables)
 
 
 def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSettings) -> EtlRun:
@@ -144,11 +187,13 @@ def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSetting
     with cached(*costly):
         results = _transform(raw, settings)
         files = deliver.result_files(results) | (raw if settings.export_raw else {})
-        with cached(results.repeated_texts):
+        with cached(*results.shared):
             exported = deliver.export_tables(files, settings.output_folder)
-            rejects = "sum(message_count - valid_records)"
-            (skipped,) = results.repeated_texts.selectExpr(rejects).first()
-    if skipped:
-        logger.warning("Left %d invalid records out of the duplicates", skipped)
+            counted = raw | {
+                deliver.UNIFIED: exported[deliver.UNIFIED],
+                deliver.REJECTED_DUPLICATES: results.rejected_duplicates,
+            }
+            sizes = dict(zip(counted, run_together(spark, [one.count for one in counted.values()])))
     logger.info("Saved %s in %s", ", ".join(files), settings.output_folder)
-    return EtlRun(results, published=False, files=exported)
+    rows = _account(sizes, exported[deliver.QUALITY_REPORT])
+    return EtlRun(results, published=False, rows=rows, files=exported)
