@@ -39,16 +39,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder with realistic traffic."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """A data folder with enough users to measure the models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
