@@ -16,7 +16,7 @@ from ticktrail.schemas import Feed
 from ticktrail.sources.downloads import unpack_downloads
 from ticktrail.sources.export_files import FILE_AND_BODY, WHOLE_FILES, ExportFolder, name_files
 from ticktrail.sources.tables import with_configured_times
-from ticktrail.workspace import create_folder, listing, rename
+from ticktrail.workspace import create_folder, list_names, listing, rename
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -74,7 +74,8 @@ def replay(spark: SparkSession, feed: Feed, path: str, batches: int, folder: str
     new = table.withColumn("source_file", F.col("_metadata.file_path"))
     new = new.join(copied, "source_file", "left_anti")
     files_per_batch = None
-    if rows := new.count():
+    # An empty table still gives a first batch, from which a job creates its own empty tables.
+    if (rows := new.count()) or not list_names(spark, inbox.path):
         writer = new.write.option("maxRecordsPerFile", _per_batch(rows, batches))
         files = listing(copies.parquet(inbox.deliver(writer.parquet))).count()
         files_per_batch = _per_batch(files, batches)
