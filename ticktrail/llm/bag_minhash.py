@@ -1,10 +1,11 @@
 """BagMinHash signatures: two bags agree in a slot as often as their weighted Jaccard similarity.
 
-After Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018), with the whole numbers
-as weight levels. Every level of every element has a Poisson process of rate one, seeded by the two,
-whose points fall into random slots. A slot keeps the earliest point of the levels that the bag
-reaches. Only early points can win, so the levels are not visited one by one: a range of levels is
-one process with the sum of their rates, and is halved only while its first point is early enough.
+After Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018), with the whole
+numbers as weight levels. Every level of every element has a Poisson process of rate one, seeded by
+the two, whose points fall into random slots. A slot keeps the earliest point of the levels that the
+bag reaches. Only early points can win, so the levels are not visited one by one: a range of levels
+is one process with the sum of their rates, and is halved only while its first point is early
+enough.
 """
 
 from __future__ import annotations
@@ -58,9 +59,9 @@ def _early_levels(
 def signatures(bags: Sequence[tuple[np.ndarray, np.ndarray]], slots: int) -> np.ndarray:
     """A row of ``slots`` numbers for each bag of (distinct 64-bit elements, their whole weights).
 
-    Points are drawn up to a horizon by which all slots are likely to be hit, and again up to a later
-    one for the bags where they were not, so the horizon has no effect on the result. All empty bags
-    have the same signature.
+    Points are drawn up to a horizon by which all slots are likely to be hit, and again up to a
+    later one for the bags where they were not, so the horizon has no effect on the result. All
+    empty bags have the same signature.
     """
     owners = np.repeat(np.arange(len(bags)), [len(elements) for elements, _ in bags])
     elements, weights = (np.concatenate(column) for column in zip(*bags))

@@ -39,11 +39,11 @@ def suffix_array(block: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes, up to ``limit``, each sorted suffix shares with the one before it.
 
-    The suffixes that start with one string form an interval. Each round extends the strings of its
+    The suffixes that start with one string form an interval. Each step extends the strings of its
     intervals by one byte to the left, in every way that occurs. Where a new interval ends at a
     border that no shorter string has drawn, the suffixes on either side share as many bytes as
-    there have been rounds. Only such intervals are extended further, and borders that are still
-    undrawn after ``limit`` rounds lie between suffixes that share that much or more.
+    there have been steps. Only such intervals are extended further, and borders that are still
+    undrawn after ``limit`` steps lie between suffixes that share that much or more.
     """
     size = len(transform)
     by_byte = np.argsort(transform, kind="stable")
@@ -72,11 +72,11 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared[:size]
 
 
-def first_occurrences(block: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """Of the positions that the mask ``counts`` selects, the first of each ``length``-byte string."""
+def first_occurrences(block: np.ndarray, eligible: np.ndarray, length: int) -> np.ndarray:
+    """Among the positions in the mask ``eligible``, the first of each ``length``-byte string."""
     order = suffix_array(block, length)
     strings = np.flatnonzero(common_prefixes(block[order - 1], length) < length)
     nowhere = len(block)
     first = np.zeros(nowhere + 1, bool)
-    first[np.minimum.reduceat(np.where(counts[order], order, nowhere), strings)] = True
+    first[np.minimum.reduceat(np.where(eligible[order], order, nowhere), strings)] = True
     return first[:nowhere]

@@ -59,9 +59,9 @@ def expand_replies(
     complete and with an empty mask, so that no turn is lost.
 
     Null roles and texts are empty. Rows go by turn, with nulls last and ties by role and text, and
-    a repeated row is a repeated turn. Rows without a ``conv_id`` are one conversation. Other columns
-    are dropped, and an empty table gives no examples. A conversation must fit one string, as its
-    last example does; the examples are cut from that string one at a time.
+    a repeated row is a repeated turn. Rows without a ``conv_id`` are one conversation. Other
+    columns are dropped, and an empty table gives no examples. A conversation must fit one string,
+    as its last example does; the examples are cut from that string one at a time.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     header = F.concat(F.lit(TURN_START), _replace(escape(role), "\n", "\\n"), F.lit("\n"))

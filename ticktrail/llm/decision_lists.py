@@ -58,7 +58,9 @@ class DecisionList:
 
     def _case(self, results: Sequence[object], otherwise: object) -> str:
         branches = [f"WHEN {rule.sql()} THEN {then}" for rule, then in zip(self.rules, results)]
-        return "\n".join(["CASE", *branches, f"ELSE {otherwise} END"]) if branches else f"{otherwise}"
+        if not branches:
+            return f"{otherwise}"
+        return "\n".join(["CASE", *branches, f"ELSE {otherwise} END"])
 
     def sql(self) -> str:
         """The list as one SQL expression, which can be read, stored and run anywhere."""
@@ -80,7 +82,8 @@ def _histogram(rows: DataFrame) -> list[Row]:
     magnitude = F.floor(F.log2(F.abs(value)) * _BINS_PER_DOUBLING) / _BINS_PER_DOUBLING
     edge = F.when(value == 0, 0.0).otherwise(F.signum(value) * F.pow(2.0, magnitude))
     bins = values.groupBy("feature", edge.alias("edge"), "growing", "label")
-    return bins.agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).collect()
+    ends = F.min(value).alias("low"), F.max(value).alias("high")
+    return bins.agg(F.count("*").alias("n"), *ends).collect()
 
 
 def _tally(cells: Sequence[Row]) -> Tally:
@@ -136,7 +139,8 @@ def _learn_rule(
     while tallies[-1][True, not label] and len(conditions) < max_conditions:
         if conditions:
             cells = _histogram(rows.where(_covers(conditions, features)))
-        gains = [(_gain(tallies[-1], tally, label), one, tally) for one, tally in _conditions(cells, features)]
+        options = _conditions(cells, features)
+        gains = [(_gain(tallies[-1], tally, label), one, tally) for one, tally in options]
         gain, condition, tally = max(gains, key=lambda option: option[0], default=(0, None, None))
         if gain <= 0:
             break
@@ -159,7 +163,8 @@ def learn_decision_list(
     The rules describe the rarer label and the default is the other; it is true if they tie, as in
     an empty table. Learning ends with the first rule that has less than ``min_support`` more right
     than wrong rows, or is more often wrong than right on the pruning rows. Rows without a label
-    are ignored. Rows with equal features fall in the same third, and ties go to the earlier feature.
+    are ignored. Rows with equal features fall in the same third, and ties go to the earlier
+    feature.
     """
     numbers = (F.expr(feature).cast("double") for feature in features)
     values = F.array(*(F.when(F.abs(number) < math.inf, number) for number in numbers))

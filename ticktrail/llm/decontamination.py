@@ -64,7 +64,7 @@ def _min_hashes(shingles: np.ndarray, starts: np.ndarray, length: int) -> np.nda
 
 
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index of ``counts`` that many times, and beside it the numbers from 0 below its count."""
+    """Each index of ``counts`` that many times, and beside it 0, 1, ... below its count."""
     indexes = np.repeat(np.arange(len(counts)), counts)
     return indexes, np.arange(len(indexes)) - (counts.cumsum() - counts)[indexes]
 
@@ -107,7 +107,8 @@ class _Partition:
         for text, items in self.candidates(texts):
             sizes = self.bounds[items + 1] - self.bounds[items]
             owners, steps = _spread(sizes)
-            wanted, present = self.shingles[self.bounds[items][owners] + steps], np.sort(texts[text])
+            wanted = self.shingles[self.bounds[items][owners] + steps]
+            present = np.sort(texts[text])
             held = present.take(present.searchsorted(wanted), mode="clip") == wanted
             shares = np.bincount(owners, held) / sizes
             for leak in np.flatnonzero(shares >= self.threshold):
@@ -120,7 +121,7 @@ def _partitions(rows: Sequence[tuple], containment: Containment) -> list[_Partit
     for bundle in text_bundles(rows):
         ids, bodies = zip(*bundle)
         texts = word_shingles(bodies, containment.shingle_words, keep_short=False)
-        items += [(item, np.unique(shingles)) for item, shingles in zip(ids, texts) if len(shingles)]
+        items += [(item, np.unique(own)) for item, own in zip(ids, texts) if len(own)]
     items.sort(key=lambda item: len(item[1]))
     by_size = groupby(items, lambda item: (len(item[1]) - 1).bit_length())
     return [_Partition(list(alike), containment) for _, alike in by_size]
@@ -189,7 +190,7 @@ def _with_leaks(
 def mark_contaminated(
     documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Add ``contaminated``, ``n_items`` and the highest ``containment`` (else 0) among ``leaks``."""
+    """Add ``contaminated``, ``n_items`` and the highest ``containment`` (else 0) of ``leaks``."""
     name = scratch_name("leaks")
     found = F.col(name)
     verdict = {
@@ -197,7 +198,8 @@ def mark_contaminated(
         "n_items": F.coalesce(found["items"], F.lit(0)),
         "containment": F.coalesce(found["highest"], F.lit(0.0)),
     }
-    return _with_leaks(documents, leaks, name, id_column, text_column).withColumns(verdict).drop(name)
+    marked = _with_leaks(documents, leaks, name, id_column, text_column)
+    return marked.withColumns(verdict).drop(name)
 
 
 def drop_contaminated(
