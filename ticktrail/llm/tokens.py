@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 from zlib import crc32
 
@@ -23,22 +24,31 @@ _BYTES_PER_ENTRY = 120
 
 
 def _word_starts(text: np.ndarray) -> np.ndarray:
-    """A mask of the spaces and line feeds that follow something other than white space.
+    """A mask of places where byte-level BPE is sure to start a new token.
 
-    Beyond ASCII, white space only has the lead bytes C2 and E1 to E3. No character with one of
-    those is trusted, which merely leaves two words joined.
+    Those are spaces and line feeds after anything but white space, and full stops and commas after
+    an ASCII letter. Beyond ASCII, white space only has the lead bytes C2 and E1 to E3. No character
+    with one of those is trusted, which merely leaves two words joined.
     """
     padded = np.concatenate([np.zeros(3, np.uint8), text])
     last, second, third = padded[2:-1], padded[1:-2], padded[:-3]
     solid = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    return ((text == 0x20) | (text == 0x0A)) & solid
+    letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    gap, mark = ((text == one) | (text == other) for one, other in (b" \n", b".,"))
+    return gap & solid | mark & letter
+
+
+def _slices(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``data`` cut at the byte offsets ``bounds``, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids.
 
-    Plain byte-level BPE never merges a word with the white space after it, so a text's ids are
-    those of its words in a row. Any other kind of tokenizer is given whole texts.
+    Plain byte-level BPE never merges across words, so a text's ids are those of its words in a
+    row. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -54,40 +64,42 @@ class Encoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and all(
-                not token["rstrip"] and token["content"].split() == [token["content"]]
+            and not any(
+                token["rstrip"] or re.search(r"[\s.,]", token["content"])
                 for token in settings["added_tokens"]
             )
         )
 
-    def _encode_one(self, body: bytes) -> bytes:
-        encoded = self._tokenizer.encode(body.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoded.ids, _ID).tobytes()
-
-    def _learn(self, word: bytes) -> bytes:
+    def _encode_each(self, bodies: Iterable[bytes]) -> np.ndarray:
+        texts = [body.decode(errors="replace") for body in bodies]
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
+        return _slices(np.array(encoded.ids, _ID), bounds * _ID.itemsize).to_numpy(False)
+
+    def _recall(self, words: np.ndarray) -> pa.Array:
+        """The ids of distinct ``words``. When the memory is full, only these words are kept."""
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        new = ~ids.astype(bool)
+        ids[new] = self._encode_each(words[new])
         if self._memory > _MEMORY_BYTES:
-            self._known.clear()
-            self._memory = 0
-        ids = self._known[word] = self._encode_one(word)
-        self._memory += len(word) + len(ids) + _BYTES_PER_ENTRY
-        return ids
+            self._known, self._memory, new = {}, 0, slice(None)
+        self._known.update(zip(words[new], ids[new]))
+        self._memory += sum(map(len, [*words[new], *ids[new]])) + _BYTES_PER_ENTRY * len(ids[new])
+        return pa.array(ids, pa.large_binary())
 
-    def encode(self, bodies: Sequence[bytes]) -> list[bytes]:
+    def encode(self, bodies: Sequence[bytes]) -> Sequence[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
         if not self._by_word:
-            return [self._encode_one(body) for body in bodies]
+            return [self._encode_each([body])[0] for body in bodies]
         text = b"".join(bodies)
         text_bounds = np.cumsum([0, *map(len, bodies)])
         cuts = np.append(_word_starts(np.frombuffer(text, np.uint8)), True)
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        recall = self._known.get
-        ids = [recall(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
-        _, offsets, data = pa.array(ids, pa.large_binary()).take(words.indices).buffers()
-        ends = np.frombuffer(offsets, np.int64)[bounds.searchsorted(text_bounds)].tolist()
-        return [data[start:stop].to_pybytes() for start, stop in zip(ends, ends[1:])]
+        words = _slices(text, bounds).dictionary_encode()
+        _, offsets, ids = self._recall(words.dictionary.to_numpy(False)).take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[bounds.searchsorted(text_bounds)]
+        return _slices(ids, ends).to_numpy(False)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
