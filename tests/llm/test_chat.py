@@ -22,7 +22,7 @@ def masked(example):
 
 
 def test_each_reply_is_trained_once_after_all_earlier_turns(spark):
-    said = [("system", "S"), ("user", "Q😀"), ("assistant", "A"), ("assistant", "B"), ("user", "bye")]
+    said = zip(["system", "user", "assistant", "assistant", "user"], ["S", "Q😀", "A", "B", "bye"])
     frame = turns(spark, [(1, turn, *one) for turn, one in enumerate(said)] + [(2, 0, "user", "?")])
     first, second = expand_replies(frame).orderBy("example").collect()
     assert first.text == (
@@ -65,10 +65,11 @@ def test_any_text_and_role_can_be_read_back(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, "assistant", None), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, "x")]
+    tied = [(1, "user", "b"), (1, "user", "a"), (1, "user", "a")]
+    rows = [(None, "assistant", None), *tied, (0, None, "x")]
     examples = expand_replies(turns(spark, [(None, *row) for row in rows]))
     (example,) = examples.withColumn("said", parse_turns(F.col("text"))).collect()
-    assert example.said == [("", "x"), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "")]
+    assert example.said == [("", "x"), *(("user", text) for text in "aab"), ("assistant", "")]
     assert (example.conv_id, masked(example)) == (None, "")
 
 

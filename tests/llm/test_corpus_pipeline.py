@@ -18,7 +18,8 @@ def text(count, seed):
 def data_folder(spark, folder, documents, items):
     rows = [(doc, body, lang, None, body and len(body) or 0) for doc, body, lang in documents]
     local_frame(spark, rows, COLUMNS).write.parquet(table_path(folder, "documents"))
-    local_frame(spark, items, "item_id long, text string").write.parquet(table_path(folder, "benchmark"))
+    benchmark = local_frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(table_path(folder, "benchmark"))
     return str(folder)
 
 
@@ -41,7 +42,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     for name, function in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(function(spark, docs, folder), name)
         assert docs.dtypes == before.dtypes
-        gone.append(sorted(row[0] for row in before[["doc_id"]].exceptAll(docs[["doc_id"]]).collect()))
+        dropped = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        gone.append(sorted(row.doc_id for row in dropped.collect()))
     assert gone == [[30, 31, 32], [1, 40], [], [60]]
     kept = {row.doc_id: row for row in docs.collect()}
     assert (kept[51].text, kept[51].n_chars) == (f"{own}.", len(own) + 1)

@@ -25,7 +25,9 @@ def benchmark(spark, rows):
 def brute_force(documents, items):
     wanted = [(item, {one for one in shingles(text) if len(one) == 5}) for item, text in items]
     held = [(doc, set(shingles(text))) for doc, text in documents]
-    shares = ((doc, item, len(own & has) / len(own)) for doc, has in held for item, own in wanted if own)
+    shares = (
+        (doc, item, len(own & has) / len(own)) for doc, has in held for item, own in wanted if own
+    )
     return {leak for leak in shares if leak[2] >= 0.8}
 
 
@@ -83,4 +85,5 @@ def test_query_on_a_realistic_corpus(spark, sample_data):
     leaks = brute_force(documents, read_table(spark, sample_data, "benchmark").collect())
     result = queries.benchmark_leaks(spark, sample_data).collect()
     assert len(result) == len(documents)
-    assert {row.doc_id for row in result if row.contaminated} == {doc for doc, _, _ in leaks} != set()
+    assert leaks
+    assert {row.doc_id for row in result if row.contaminated} == {doc for doc, _, _ in leaks}

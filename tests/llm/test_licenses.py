@@ -22,7 +22,10 @@ TEMPLATE = """<<beginOptional>>a <<beginOptional>>b<<endOptional>><<endOptional>
 def test_an_automaton_accepts_what_its_pattern_does(letters):
     pattern, places = re.compile("(ab?)?c.{1,2}a(b|cc)"), range(len(letters) + 1)
     longest = {
-        stop: start for start in places[::-1] for stop in places if pattern.fullmatch(letters, start, stop)
+        stop: start
+        for start in places[::-1]
+        for stop in places
+        if pattern.fullmatch(letters, start, stop)
     }
     spaced = f" {' '.join(letters)} ".encode()
     found = Automaton("test", TEMPLATE).matches(spaced.split(), spaced)

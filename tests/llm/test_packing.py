@@ -95,7 +95,8 @@ def test_repeated_rows_get_places_of_their_own(spark):
 
 def test_a_piece_that_fits_nowhere_is_refused(spark, path):
     with pytest.raises(ValueError, match="at most 10 tokens"):
-        pack_pieces(token_pieces(corpus(spark, [(1, prose(20, 1))]), path), Packing(max_attention=100))
+        pieces = token_pieces(corpus(spark, [(1, prose(20, 1))]), path)
+        pack_pieces(pieces, Packing(max_attention=100))
 
 
 def test_empty_table(spark):

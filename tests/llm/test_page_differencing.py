@@ -17,6 +17,7 @@ from ticktrail.llm.page_differencing import extract_articles, shared_lines
 from ticktrail.session import local_frame
 from ticktrail.sources.tables import read_table
 
+FRAGMENTS = "<p> </p> <li> <td> <h1> <main> <article> <![ <! < > &# a".split()
 LAYOUTS = {
     "bare": "<p>Home<p>We use cookies<p>{title}</p>{body}<p>Imprint",
     "anonymous": """<div class=a1><h1>The Site</h1><div>Home</div><div>About</div></div>
@@ -72,7 +73,7 @@ def test_lines_of_a_page(page, lines):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <h1> <main> <article> <![ <! < > &# a".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_reader(parts):
     assert all(line["text"] for line in page_lines("".join(parts)))
 
@@ -84,7 +85,8 @@ def test_articles_of_every_layout(spark):
             page = len(rows)
             title, *body = [prose(4 + 20 * line, 10 * page + line) for line in range(3)]
             paragraphs = "".join(f"<p>{line}</p>" for line in body)
-            markup = layout.format(title=title, body=paragraphs, own=f"Own {page}", rotating=number % 2)
+            varying = {"own": f"Own {page}", "rotating": number % 2}
+            markup = layout.format(title=title, body=paragraphs, **varying)
             rows.append((page, f"https://{site}.example.org/news/{number}", markup))
             expected[page] = "\n".join([title, *body])
     assert {row.page_id: row.text for row in extracted(spark, rows)} == expected
@@ -93,7 +95,7 @@ def test_articles_of_every_layout(spark):
 def test_a_large_host_is_cut_without_losing_a_neighbour(spark):
     # Only the two pages of one folder share their template.
     rows = [
-        (n, f"http://BIG.example.org:80/{(n + 1) // 2:03}/{n}?x", f"<p>Menu {(n + 1) // 2}<div>Text {n}")
+        (n, f"http://BIG.example:80/{(n + 1) // 2:03}/{n}?x", f"<p>{(n + 1) // 2}<div>Text {n}")
         for n in range(1, 201)
     ]
     assert {(row.page_id, row.text) for row in extracted(spark, rows)} == {

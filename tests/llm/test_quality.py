@@ -52,7 +52,8 @@ def test_a_noisy_concept_is_recovered_on_unseen_rows(spark):
         (F.rand(6) < 0.05).alias("flipped"),
     )
     good = ~F.expr("x > 85 OR x < 30 AND y < -0.1")
-    rules = learn_decision_list(points.where("id < 4000"), ["noise", "x", "y"], good != F.col("flipped"))
+    label = good != F.col("flipped")
+    rules = learn_decision_list(points.where("id < 4000"), ["noise", "x", "y"], label)
     assert rules.default and 2 <= len(rules.rules) <= 6
     assert points.where("id >= 4000").where(rules.label() != good).count() < 50
 
@@ -67,9 +68,10 @@ def test_the_first_rule_that_fits_decides(spark):
 
 def test_fixed_rules_odd_labels_and_empty_tables(spark):
     half = f"{prose(25, 1)} x {prose(25, 1)} {prose(49, 2)}"
-    rows = [(1, prose(49, 3)), (2, prose(50, 3)), (3, half), (4, half.rpartition(" ")[0]), (5, None)]
+    rows = list(enumerate([prose(49, 3), prose(50, 3), half, half.rpartition(" ")[0], None], 1))
     statistics = with_text_statistics(corpus(spark, [*rows, (2, prose(50, 3)), (None, half)]))
-    labels = local_frame(spark, [(2, None), (None, 0), (3, 1), (3, 1), (9, 0)], "doc_id long, quality int")
+    verdicts = [(2, None), (None, 0), (3, 1), (3, 1), (9, 0)]
+    labels = local_frame(spark, verdicts, "doc_id long, quality int")
     rules = learn_quality_rules(statistics, labels)
     assert rules == learn_quality_rules(statistics.limit(0), labels) == DecisionList((), True)
     kept = apply_quality_rules(statistics, rules).where("kept").collect()
@@ -89,5 +91,6 @@ def test_rules_learned_from_half_of_the_labels_predict_the_rest(spark, sample_da
 def test_query_on_a_realistic_corpus(spark, sample_data):
     documents = read_table(spark, sample_data, "documents").collect()
     result = queries.document_quality(spark, sample_data).collect()
-    assert {row[0]: row[1:6] for row in result} == {d.doc_id: brute_force(d.text) for d in documents}
+    expected = {document.doc_id: brute_force(document.text) for document in documents}
+    assert {row.doc_id: row[1:6] for row in result} == expected
     assert all(row.kept == (not row.base_failed and row.rule is None) for row in result)

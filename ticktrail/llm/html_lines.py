@@ -36,9 +36,9 @@ _ENDS = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
 # First words of class names that describe an element's state or subject, not its purpose.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -119,6 +119,7 @@ class _Reader(HTMLParser):
             self._open["article"] or self._open["main"] or words & {"article", "entry", "post"}
         )
         styling = (attributes.get("style") or "").replace(" ", "")
+        hidden = "hidden" in attributes or "display:none" in styling
         self.current = element = _Element(
             tag,
             parent,
@@ -126,7 +127,7 @@ class _Reader(HTMLParser):
             depth=parent.depth + 1,
             furniture=tag not in ("html", "body")
             and bool(heads_page or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS),
-            unread=parent.unread or tag in _UNREAD or "hidden" in attributes or "display:none" in styling,
+            unread=parent.unread or tag in _UNREAD or hidden,
         )
         element.block = element if is_block else parent.block
         self.elements.append(element)
@@ -162,7 +163,8 @@ def page_lines(html: str) -> list[dict]:
 
     ``style`` stands for the tags and classes that lead to a line, ``furniture`` for any mark of a
     menu, advert, comment or the like among them, and ``in_article`` for what the page declares to
-    be its article. ``kinship`` is the depth of the deepest element that also holds the ``headline``.
+    be its article. ``kinship`` is the depth of the deepest element that also holds the
+    ``headline``.
     """
     reader = _Reader()
     reader.feed(html.removeprefix("\ufeff"))

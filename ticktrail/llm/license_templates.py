@@ -1,15 +1,16 @@
 """The wording of common licenses and their standard notices, as (label, template).
 
 The markup is that of the SPDX license list. ``<<beginOptional>>`` and ``<<endOptional>>`` enclose
-wording that may be absent. ``<<var;match="...">>`` is a replaceable region: either alternatives such
-as ``a|b c``, or ``.{least,most}``, which here counts words. Case and punctuation never matter.
+wording that may be absent. ``<<var;match="...">>`` is a replaceable region: either alternatives
+such as ``a|b c``, or ``.{least,most}``, which here counts words. Case and punctuation never matter.
 """
 
 _COPYRIGHT = '<<beginOptional>>Copyright <<var;match=".{1,15}">><<endOptional>>'
 _NAME = '<<var;match=".{1,8}">>'
 _LICENSE = '<<var;match="License|Licence">>'
 _UNDER = """<<var;match="licensed|licenced|released|distributed|published|available">> under
-    <<beginOptional>>the terms of<<endOptional>> <<beginOptional>><<var;match="the|a|an">><<endOptional>>"""
+    <<beginOptional>>the terms of<<endOptional>>
+    <<beginOptional>><<var;match="the|a|an">><<endOptional>>"""
 
 _MIT = f"""{_COPYRIGHT} Permission is hereby granted, free of charge, to any person obtaining a copy
     of this software and associated documentation files (the "Software"), to deal in the Software

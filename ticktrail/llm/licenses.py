@@ -55,7 +55,7 @@ class Automaton:
             else:
                 raise ValueError(f"Unexpected <<{part}>> in a template for {label}.")
         if skipped or not self._landmark:
-            raise ValueError(f"A template for {label} lacks an <<endOptional>> or mandatory wording.")
+            raise ValueError(f"A template for {label} lacks <<endOptional>> or mandatory wording.")
         self._accepting = ends
         self._landmark_text = b" %b " % b" ".join(self._landmark)
 
@@ -133,7 +133,7 @@ def scan_licenses(
     phrases: Sequence[tuple[str, str]] = PHRASES,
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``n_words``, the ``mentions`` of ``phrases`` and the ``licenses`` that match ``templates``.
+    """Add ``n_words``, the ``mentions`` of ``phrases``, and the ``licenses`` of ``templates``.
 
     Both are lists of (label, start, stop), counted in words from 0. A word is a run of ASCII
     letters, digits and characters beyond ASCII, with A-Z lower-cased. A license is found only where

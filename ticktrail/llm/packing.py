@@ -25,9 +25,9 @@ class Packing:
     """What a sequence may hold, and how the best one for a piece is chosen.
 
     ``max_attention`` defaults to the cost of one piece of full length. ``weights`` apply to tokens,
-    documents and attention, each as a share of its capacity. The measure ``norm`` picks the sequence
-    that is left with the least; ``dot`` the one whose free room has the least dot product with the
-    piece's needs. ``pool_pieces`` is about how many pieces one task packs together.
+    documents and attention, each as a share of its capacity. The measure ``norm`` picks the
+    sequence that is left with the least; ``dot`` the one whose free room has the least dot product
+    with the piece's needs. ``pool_pieces`` is about how many pieces one task packs together.
     """
 
     max_tokens: int = 2048
@@ -87,7 +87,7 @@ def pack_pieces(
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
     count, longest = pieces.agg(F.count("*"), F.max("length")).first()
     if count and longest > packing.longest_piece:
-        raise ValueError(f"Cut the documents into pieces of at most {packing.longest_piece} tokens.")
+        raise ValueError(f"Pieces may have at most {packing.longest_piece} tokens.")
     pools = max(math.ceil(count / packing.pool_pieces), 1)
     identity = [id_column, "piece", "ids_crc32"]
     order = [("length", "descending"), *((name, "ascending") for name in identity)]

@@ -24,7 +24,8 @@ from ticktrail.llm.batches import map_rows, utf8
 from ticktrail.llm.html_lines import LINE_TYPE, page_lines
 from ticktrail.llm.staging import number_rows, shuffle_partitions
 
-_HOST_AND_PATH = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"
+_SCHEME_AND_USER = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?"
+_HOST_AND_PATH = _SCHEME_AND_USER + r"([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"
 
 
 class _Page(NamedTuple):
@@ -45,7 +46,8 @@ def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``ours`` and each prefix of ``theirs``."""
     lengths = np.zeros(len(theirs) + 1, np.int32)
     for symbol in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (theirs == symbol)))
+        reachable = np.maximum(lengths[1:], lengths[:-1] + (theirs == symbol))
+        lengths[1:] = np.maximum.accumulate(reachable)
     return lengths
 
 
@@ -152,9 +154,11 @@ def _section_borders(keys: DataFrame, reach: int) -> tuple[list[tuple], ...]:
     count = ranked.count()
     size = max(-(-count // shuffle_partitions(keys.sparkSession)), 8 * reach)
     near_border = F.pmod(F.col("rank") + reach, F.lit(size)) < 2 * reach
-    at = {row[-1]: row[:-1] for row in ranked.where(near_border).select(*keys.columns, "rank").collect()}
+    marks = ranked.where(near_border).select("rank", *keys.columns).collect()
+    at = {row[0]: row[1:] for row in marks}
     borders = range(size, count, size)
-    return tuple([at[min(rank + step, count - 1)] for rank in borders] for step in (-reach, 0, reach - 1))
+    steps = -reach, 0, reach - 1
+    return tuple([at[min(rank + step, count - 1)] for rank in borders] for step in steps)
 
 
 def extract_articles(pages: DataFrame, reach: int = 2) -> DataFrame:

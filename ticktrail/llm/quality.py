@@ -39,7 +39,8 @@ def learn_quality_rules(
     labels = labels.groupBy(id_column).agg((F.min(label_column) > 0).alias("is_good"))
     passing = statistics.drop("is_good").where(f"NOT ({BASE_FAILURE})")
     labels = labels.withColumn(id_column, F.col(id_column).cast(passing.schema[id_column].dataType))
-    return learn_decision_list(lookup(passing, labels, [id_column], "inner"), features, F.col("is_good"))
+    labelled = lookup(passing, labels, [id_column], "inner")
+    return learn_decision_list(labelled, features, F.col("is_good"))
 
 
 def apply_quality_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:

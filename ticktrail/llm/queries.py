@@ -89,7 +89,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``documents`` lies in the sequences of 2048 byte-level BPE tokens."""
     packing, tokenizer = Packing(), tokenizer_file(TOKENIZER, tokenizer_dir)
-    return pack_pieces(token_pieces(documents, tokenizer, packing.longest_piece, keep_ids=False), packing)
+    pieces = token_pieces(documents, tokenizer, packing.longest_piece, keep_ids=False)
+    return pack_pieces(pieces, packing)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +112,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = stage(with_text_statistics(_texts(spark, data_dir)).drop("text"), "statistics")
     rules = learn_quality_rules(statistics, read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+    judged = apply_quality_rules(statistics, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")

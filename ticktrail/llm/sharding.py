@@ -59,6 +59,6 @@ def assign_shards(rows: DataFrame, shards: int, key_column: str = "doc_id") -> D
 
 
 def moves(rows: DataFrame, shards: int, new_shards: int, key_column: str = "doc_id") -> DataFrame:
-    """The rows that must move when the number of shards changes, with ``shard`` and ``new_shard``."""
+    """The rows that move when the number of shards changes, with ``shard`` and ``new_shard``."""
     both = {"shard": shard_of(key_column, shards), "new_shard": shard_of(key_column, new_shards)}
     return rows.withColumns(both).where("shard != new_shard")

@@ -64,8 +64,8 @@ def with_text_statistics(documents: DataFrame, text_column: str = "text") -> Dat
 
     ``n_words``; ``word_chars``, the code points in them; ``n_symbols``, the characters of
     ``#*$%&|<>``; ``n_digits``; ``n_capitals``; ``n_lines``, the lines with a word; ``n_dup_lines``,
-    those that equal an earlier one; and ``n_repeat_words``, the words in three-word windows that the
-    text has more than once.
+    those that equal an earlier one; and ``n_repeat_words``, the words in three-word windows that
+    the text has more than once.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
 
