@@ -20,7 +20,7 @@ from ticktrail.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are far from every language named in ``lang``."""
+    """Drop texts that are null, have no letter, or are far from every language in ``lang``."""
     return drop_rejected(docs, fit_languages(docs))
 
 
@@ -30,7 +30,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 100 earlier bytes, drop documents that were nothing else, and recount."""
+    """Cut out what repeats 100 earlier bytes, and drop documents that were nothing else."""
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return remove_repeats(docs).withColumn("n_chars", n_chars)
 
