@@ -16,7 +16,6 @@ from ticktrail.session import local_frame
 from ticktrail.sources import feeds
 from ticktrail.sources.downloads import tab_folder, unpack_downloads
 from ticktrail.sources.export_files import ExportFolder, name_files
-from ticktrail.sources.exports import parse_exports
 from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed, read_csv
 
 HEADER = "id,status,timestamp,uuid,message_uuid,inserted_at,updated_at"
