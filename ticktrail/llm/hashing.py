@@ -28,9 +28,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive ``values``, built from windows of doubling width."""
-    hashes, covered = values.astype(np.uint64), 1
+def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A hash of every window of ``width`` items, from ``values`` that stand for ``covered`` each."""
+    hashes = values.astype(np.uint64)
     while covered < width:
         step = min(covered, width - covered)
         left = hashes[:-step] * GOLDEN

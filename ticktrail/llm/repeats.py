@@ -4,10 +4,10 @@ A *window* is the ``min_length`` bytes that start at some position of a document
 over the whole corpus would not fit a task, so the windows are dealt out to many small ones in such
 a way that equal windows always meet:
 
-1. A window's *anchor* is the smallest hash among its shorter substrings. Equal windows have equal
-   anchors, so a window whose anchor occurs once in the corpus is unique and needs no index.
-2. The windows of any other anchor are sent on one *route*, named after a region where the anchor
-   occurs. Neighbouring anchors mostly agree on it, so windows travel together, as *passages*.
+1. Equal windows have equal *anchors* (:mod:`ticktrail.llm.anchors`), so a window whose anchor occurs
+   once in the corpus is unique and needs no index.
+2. The windows of any other anchor are sent on one *route*. Neighbours on the same route travel
+   together, as a *passage*.
 3. Equal passages are indexed once. A route that is still too heavy, such as that of a footer in its
    millions of surroundings, is split by longer anchors, and at last by whole windows.
 4. Routes are joined into blocks, and :mod:`ticktrail.llm.burrows_wheeler` finds the first occurrence
@@ -24,103 +24,31 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktrail.llm.batches import bundles, map_rows, map_values, unpack, utf8
+from ticktrail.llm.anchors import STRETCH, anchor_runs, suspect_ranges
+from ticktrail.llm.batches import bundles, map_rows, map_values, utf8
 from ticktrail.llm.burrows_wheeler import MAX_BLOCK_BYTES, first_occurrences
-from ticktrail.llm.hashing import window_hashes
 from ticktrail.llm.staging import scratch_name, shuffle_partitions, stage
 from ticktrail.operators.joins import lookup, stack
 
 _DOCUMENT = ["doc", "variant"]
 _PASSAGE_COLUMNS = "route long, doc long, variant int, start int, passage binary"
-_REGION_BYTES = 4096
 _BLOCK_BYTES = 1 << 17
 
-# Long texts are worked through in stretches of this many windows.
-_STRETCH = 1 << 14
-_POSITION_MASK = np.uint64(2 * _STRETCH - 1)
-
-
-def _anchor_runs(body: bytes, length: int, anchor_length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs of windows with one anchor, as (anchor, times it occurs, start, stop) arrays."""
-    choices = length - anchor_length + 1
-    for offset in range(0, len(body) - length + 1, _STRETCH):
-        stretch = np.frombuffer(body, np.uint8)[offset : offset + _STRETCH + length - 1]
-        hashes = window_hashes(stretch, anchor_length)
-        least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        moves = _run_bounds(least)
-        anchors = hashes[least[moves[:-1]] & _POSITION_MASK].view(np.int64)
-        runs = _run_bounds(anchors)
-        bounds = moves[runs] + offset
-        yield anchors[runs[:-1]], runs[1:] - runs[:-1], bounds[:-1], bounds[1:]
-
-
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal ``values`` starts, and where the last one stops."""
-    changes = np.ones(len(values) + 1, bool)
-    np.not_equal(values[1:], values[:-1], out=changes[1:-1])
-    return changes.nonzero()[0]
-
-
-def _anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """One row for each run of a document's windows that have the same anchor."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            (doc, variant, *runs)
-            for batch in batches
-            for doc, variant, body in unpack(batch.columns)
-            for runs in _anchor_runs(body, length, anchor_length)
-        )
-        for bundle in bundles(found, lambda runs: len(runs[-1]), 1 << 15):
-            docs, variants, anchors, *rest = zip(*bundle)
-            sizes = [len(some) for some in anchors]
-            columns = [np.repeat(docs, sizes), np.repeat(np.int32(variants), sizes)]
-            columns += [np.concatenate(anchors), *(np.concatenate(c, dtype=np.int32) for c in rest)]
-            yield pa.record_batch(columns, [*_DOCUMENT, "anchor", "times", "start", "stop"])
-
-    return texts.mapInArrow(
-        find, "doc long, variant int, anchor long, times int, start int, stop int"
-    )
-
-
-def _suspects(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Per document, the ranges of windows whose anchors occur again, and each range's route."""
-    runs = _anchors(texts, length, anchor_length)
-    region = F.xxhash64(*_DOCUMENT, F.expr(f"start div {_REGION_BYTES}"))
-    routes = runs.groupBy("anchor").agg(F.sum("times").alias("times"), F.min(region).alias("route"))
-    routed = lookup(runs.drop("times"), routes.where("times > 1").drop("times"), ["anchor"], "inner")
-    in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "route")))
-    joins_up = "{0}.stop <=> {1}.start AND {0}.route <=> {1}.route".format
-    return (
-        routed.groupBy(*_DOCUMENT)
-        .agg(in_order.alias("runs"))
-        .selectExpr(
-            *_DOCUMENT,
-            f"filter(runs, (run, i) -> NOT ({joins_up('get(runs, i - 1)', 'run')})) AS heads",
-            f"filter(runs, (run, i) -> NOT ({joins_up('run', 'get(runs, i + 1)')})) AS tails",
-        )
-        .selectExpr(*_DOCUMENT, "heads.start starts", "tails.stop stops", "heads.route routes")
-    )
-
 
 def _cut_passages(rows: Iterator[tuple], length: int) -> Iterator[tuple]:
     for doc, variant, starts, stops, routes, body in rows:
         for first, stop, route in zip(starts, stops, routes):
-            for start in range(first, stop, _STRETCH):
-                end = min(start + _STRETCH, stop) + length - 1
+            for start in range(first, stop, STRETCH):
+                end = min(start + STRETCH, stop) + length - 1
                 yield route, doc, variant, start, body[start:end]
 
 
 def _split_passages(rows: Iterator[tuple], length: int, anchor_length: int) -> Iterator[tuple]:
     for _, doc, variant, offset, passage in rows:
-        for anchors, _, starts, stops in _anchor_runs(passage, length, anchor_length):
+        for anchors, _, starts, stops in anchor_runs(passage, length, anchor_length):
             for anchor, start, stop in zip(anchors.tolist(), starts.tolist(), stops.tolist()):
                 yield anchor, doc, variant, offset + start, passage[start : stop + length - 1]
 
@@ -178,7 +106,7 @@ def _covered_spans(rows: Iterator[tuple], length: int) -> Iterator[tuple]:
 
 
 def _repeated_spans(texts: DataFrame, length: int, route_bytes: int) -> DataFrame:
-    suspects = stage(_suspects(texts, length, max(length * 8 // 25, 1)), "suspects")
+    suspects = stage(suspect_ranges(texts, length, max(length * 8 // 25, 1)), "suspects")
     cut = partial(_cut_passages, length=length)
     passages = map_rows(suspects.join(texts, _DOCUMENT), cut, _PASSAGE_COLUMNS)
     passages = _on_light_routes(passages, length, route_bytes)
@@ -201,7 +129,7 @@ def _with_spans(
     documents: DataFrame, name: str, length: int, route_bytes: int, id_column: str, text_column: str
 ) -> DataFrame:
     """``documents`` with their repeated spans in the column ``name``."""
-    if not 2 <= length <= _STRETCH or route_bytes > MAX_BLOCK_BYTES - _BLOCK_BYTES:
+    if not 2 <= length <= STRETCH or route_bytes > MAX_BLOCK_BYTES - _BLOCK_BYTES:
         raise ValueError("min_length or route_bytes is out of range.")
     body = utf8(text_column)
     doc = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1))
