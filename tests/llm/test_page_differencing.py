@@ -29,6 +29,8 @@ LAYOUTS = {
         <div id=mainMenu>Home</div><div class=content><h1>{title}</h1>{body}
         <div class=ad-slot>{own}</div></div><div class=sidebar>{own}</div>
         <div class=comments><p>{own}</div></div></form>""",
+    "wrapped": """<form><nav>Home</nav><div><h2>{title}</h2>{body}</div>
+        <p> <span class=sponsored>{own}</span></form>""",
     "semantic": """<head><title>{title}</title><script>a = "</p>{own}"</script></head>
         <header><h1>The Site</h1></header><nav>Home</nav><main><article><header><h1>{title}</h1>
         </header>{body}<div class=x9>Tell your friends</div><aside>{own}</aside>

@@ -3,7 +3,7 @@
 As in Cohen, "Fast Effective Rule Induction" (1995), a rule is grown on two thirds of the rows by
 information gain and pruned on the other third; the rows that it covers are then set aside and the
 next rule is learned. Each step is one aggregation over all remaining rows. Only its histogram,
-whose size does not depend on the number of rows, reaches the driver.
+whose size does not depend on the number of rows, is collected.
 """
 
 from __future__ import annotations

@@ -78,7 +78,7 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
 
 
 class _Reader(HTMLParser):
-    """Collects a page's elements, and its lines as (text, block element, mostly links)."""
+    """Collects a page's elements, and its lines as (text, element that holds it, mostly links)."""
 
     def __init__(self):
         super().__init__()
@@ -88,12 +88,14 @@ class _Reader(HTMLParser):
         self.lines: list[tuple[str, _Element, bool]] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._holders: set[_Element] = set()
         self._link_length = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append((text, self.current.block, self._link_length > 0.8 * len(text)))
-        self._parts, self._link_length = [], 0
+            holder = self._holders.pop() if len(self._holders) == 1 else self.current.block
+            self.lines.append((text, holder, self._link_length > 0.8 * len(text)))
+        self._parts, self._holders, self._link_length = [], set(), 0
 
     def _close_through(self, tag: str) -> None:
         closed = None
@@ -143,6 +145,8 @@ class _Reader(HTMLParser):
         if not self.current.unread:
             self._parts.append(data)
             self._link_length += len(data) if self._open["a"] else 0
+            if not data.isspace():
+                self._holders.add(self.current)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read any "<![" as a comment, while the standard parser raises for unknown ones.
@@ -173,10 +177,13 @@ def page_lines(html: str) -> list[dict]:
     elements = reader.elements
 
     lengths: Counter[_Element] = Counter()
-    for text, block, _ in reader.lines:
-        lengths[block] += len(text)
+    furnished: set[_Element] = set()
+    for text, holder, _ in reader.lines:
+        lengths[holder] += len(text)
     for element in reversed(elements):
         lengths[element.parent] += lengths[element]
+        if element.furniture or element in furnished:
+            furnished.add(element.parent)
     tagged = {
         tag: [element for element in elements if element.tag == tag and lengths[element]]
         for tag in ("h1", "main", "article")
@@ -187,6 +194,7 @@ def page_lines(html: str) -> list[dict]:
     # A form or a "sidebar" layout around the main content is a wrapper, not furniture.
     total = sum(len(text) for text, _, _ in reader.lines)
     wrappers = [element for element in around_headline if 2 * lengths[element] > total]
+    wrappers += [element for element in furnished if lengths[element] == total]
     for element in wrappers + (mains[0].lineage() if mains else []):
         element.furniture = False
 
@@ -204,13 +212,13 @@ def page_lines(html: str) -> list[dict]:
     return [
         {
             "text": text,
-            "style": block.style,
-            "furniture": block.furniture,
-            "in_article": block.in_article,
-            "prose": block.tag in _PROSE,
+            "style": holder.block.style,
+            "furniture": holder.furniture,
+            "in_article": holder.in_article,
+            "prose": holder.block.tag in _PROSE,
             "linked": linked,
-            "headline": block in headlines[:1],
-            "kinship": block.kinship,
+            "headline": holder.block in headlines[:1],
+            "kinship": holder.kinship,
         }
-        for text, block, linked in reader.lines
+        for text, holder, linked in reader.lines
     ]

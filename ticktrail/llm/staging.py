@@ -50,7 +50,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     """Add the column ``name``: each row's place in ``order``, gapless from 0.
 
     Ranges of the order are numbered in parallel and shifted by the sizes of the ranges before
-    them; only those sizes, one per partition, reach the driver. Rows that tie are told apart by the
+    them; only those sizes, one per partition, are collected. Rows that tie are told apart by the
     partition they come from, so that even they spread over many ranges.
     """
     origin, part, offset = map(scratch_name, ("origin", "part", "offset"))
