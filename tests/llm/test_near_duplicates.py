@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from tests.llm.support import corpus, made_up_words, prose, shingles
-from ticktrail.llm import queries
+from ticktrail.llm import components, queries
 from ticktrail.llm.bag_minhash import signatures
 from ticktrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from ticktrail.session import local_frame
 from ticktrail.sources.tables import read_table
 
 
@@ -95,6 +96,15 @@ def test_crowded_groups_lose_no_link(spark):
     assert dict(found.collect()) == brute_force(rows)
 
 
+@pytest.mark.parametrize("block", [50, 1000])
+def test_long_chains_are_followed_within_and_across_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(components, "_LINKS_AT_A_TIME", block)
+    chains = [random.Random(5).sample(range(first, 200, 2), 100) for first in (0, 1)]
+    links = local_frame(spark, [link for one in chains for link in pairwise(one)], "a long, b long")
+    lowest = dict(components.lowest_linked(links.repartition(4)).collect())
+    assert lowest == {node: node % 2 for node in range(2, 200)}
+
+
 def test_one_of_each_class_stays_with_all_its_columns(spark):
     text, other = prose(100, 6), prose(100, 7)
     rows = [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, other), (None, other)]

@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from ticktrail.llm.bag_minhash import band_keys, signatures
 from ticktrail.llm.batches import map_rows, text_bundles, utf8
+from ticktrail.llm.components import lowest_linked
 from ticktrail.llm.hashing import word_shingles
 from ticktrail.llm.staging import scratch_name, shuffle_partitions, stage
-from ticktrail.operators.identity import connected_components
 from ticktrail.operators.joins import lookup
 
 # What a document weighs in a tile besides its shingles; this bounds the number of short ones.
 _DOCUMENT_WEIGHT = 256
+_SIEVE_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ def _sign(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
         texts = word_shingles(bodies, similarity.shingle_words, keep_short=True)
         bags = [np.unique(shingles, return_counts=True) for shingles in texts]
         signed = signatures(bags, similarity.bands * similarity.band_slots)
-        for doc, body, shingles, keys in zip(docs, bodies, texts, band_keys(signed, similarity.bands)):
+        banded = band_keys(signed, similarity.bands)
+        for doc, body, shingles, keys in zip(docs, bodies, texts, banded):
             wording = blake2b(shingles.tobytes() or body, digest_size=16).digest()
             yield doc, wording, len(shingles), keys if len(shingles) else None
 
@@ -68,7 +70,8 @@ def _with_units(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple
     Two bags overlap by as much as their sets of units do.
     """
     for bundle in text_bundles(rows):
-        texts = word_shingles([row[-1] for row in bundle], similarity.shingle_words, keep_short=True)
+        bodies = [row[-1] for row in bundle]
+        texts = word_shingles(bodies, similarity.shingle_words, keep_short=True)
         for row, shingles in zip(bundle, texts):
             shingles = np.sort(shingles.view(np.int64))
             yield *row[:-1], shingles + np.arange(len(shingles)) - shingles.searchsorted(shingles)
@@ -100,23 +103,27 @@ def _connect(bags: Sequence[np.ndarray], threshold: float) -> Iterator[tuple[int
 
 
 def _verify(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links (doc, root) within the tiles that ``places`` (pivot, tile, doc) lays out."""
+    """The components of the links within the tiles of ``places`` (pivot, tile, doc, node).
+
+    Each ``doc`` is compared on behalf of a ``node``: itself, or its class.
+    """
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(_with_units(rows, similarity), itemgetter(0, 1)):
-            _, _, docs, bags = zip(*tile)
+            _, _, nodes, bags = zip(*tile)
             for found, root in _connect(bags, similarity.threshold):
-                yield docs[found], docs[root]
+                if nodes[found] != nodes[root]:
+                    yield nodes[found], nodes[root]
 
-    tiles = lookup(places, texts, ["doc"], "inner").select("pivot", "tile", "doc", "body")
+    tiles = lookup(places, texts, ["doc"], "inner").select("pivot", "tile", "node", "body")
     tiles = tiles.repartition(shuffle_partitions(texts.sparkSession), "pivot", "tile")
-    return map_rows(tiles.sortWithinPartitions("pivot", "tile", "doc"), link, "doc long, root long")
+    tiles = tiles.sortWithinPartitions("pivot", "tile", "node")
+    return lowest_linked(map_rows(tiles, link, "node long, root long"))
 
 
-def _parts(similarity: Similarity, among: Column) -> Column:
-    """Into how many parts a group's members ``among`` must be cut for each to fit a tile."""
-    load = F.sum(F.when(among, F.col("weight") + _DOCUMENT_WEIGHT).otherwise(0))
-    return F.ceil(load / similarity.tile_weight)
+def _load(similarity: Similarity) -> Column:
+    """What members weigh together. Any two fit a tile, however long they are."""
+    return F.sum(F.least(F.col("weight") + _DOCUMENT_WEIGHT, F.lit(similarity.tile_weight // 2)))
 
 
 def _groups(signed: DataFrame) -> DataFrame:
@@ -132,6 +139,16 @@ def _groups(signed: DataFrame) -> DataFrame:
     return members.select("pivot", "doc", "weight").distinct()
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``texts`` of ``members``. A bit set of fixed size spares most others the shuffle."""
+    word, bit = f"pmod(xxhash64(doc), {_SIEVE_WORDS}) AS word", "shiftleft(1L, hash(doc) & 63)"
+    sieve = members.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))
+    sieved = texts.selectExpr("*", word).join(F.broadcast(sieve), "word")
+    likely = sieved.where(f"bits & {bit} != 0").select(texts.columns)
+    # A semi join would be moved ahead of the sieve.
+    return likely.join(members.select("doc").distinct(), "doc").distinct()
+
+
 def _with_class(frame: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Set ``class_id`` to the component of the column ``node``, or else to the node itself."""
     found = lookup(frame, components.withColumnRenamed("node", node), [node])
@@ -140,8 +157,9 @@ def _with_class(frame: DataFrame, node: str, components: DataFrame) -> DataFrame
 
 def _may_link_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Those ``members`` whose class shares enough units with other classes for them to link two."""
-    bodies = members.select("doc", "class_id").distinct().join(texts, "doc")
-    bodies = bodies.repartition(shuffle_partitions(texts.sparkSession), "doc").drop("doc")
+    partitions = shuffle_partitions(texts.sparkSession)
+    classes = members.select("doc", "class_id").repartition(partitions, "doc").distinct()
+    bodies = classes.join(texts, "doc").drop("doc")
     bags = map_rows(
         bodies, partial(_with_units, similarity=similarity), "class_id long, units array<long>"
     )
@@ -160,23 +178,21 @@ def _tiles_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
     That class is cut into ``inner`` parts and the rest into ``outer`` ones, which are numbered
     first. A tile is a pair of parts, of which the first is an outer one.
     """
-    sizes = members.groupBy("pivot", "class_id").count()
-    largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
-    mixed = sizes.groupBy("pivot").agg(largest, F.count("*").alias("n")).where("n > 1")
-    members = lookup(members, mixed, ["pivot"], "inner")
-    inside = F.col("class_id") == F.col("largest")
-    parts = members.groupBy("pivot").agg(
-        _parts(similarity, inside).alias("inner"), _parts(similarity, ~inside).alias("outer")
+    loads = members.groupBy("pivot", "class_id").agg(_load(similarity).alias("load"))
+    parts = loads.groupBy("pivot").agg(
+        F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
+        F.ceil(F.max("load") / similarity.tile_weight).alias("inner"),
+        F.ceil((F.sum("load") - F.max("load")) / similarity.tile_weight).alias("outer"),
     )
+    inside = F.col("class_id") == F.col("largest")
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("pivot", "doc")
     own = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    meetings = lookup(members, parts, ["pivot"], "inner", seed=1).select(
-        "pivot", "doc", own.alias("own"), F.explode(partners).alias("other")
-    )
-    return meetings.selectExpr(
-        "pivot", "doc", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile"
+    meetings = lookup(members, parts.where(outer > 0), ["pivot"], "inner").select(
+        "pivot", "doc", "class_id", own.alias("own"), F.explode(partners).alias("other")
     )
+    tile = "shiftleft(least(own, other), 32) + greatest(own, other) AS tile"
+    return meetings.selectExpr("pivot", tile, "doc", "class_id AS node")
 
 
 def near_duplicate_classes(
@@ -194,31 +210,29 @@ def near_duplicate_classes(
     A row without an id is compared with nothing and gets a null class. Repeated rows each get
     their result, and different texts under one id pool their links. An empty table gives no rows.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc"), utf8(text_column).alias("body"))
+    texts = documents.select(F.col(id_column).cast("long"), utf8(text_column)).toDF("doc", "body")
     columns = "doc long, wording binary, weight long, keys array<long>"
     rows = stage(map_rows(texts, partial(_sign, similarity=similarity), columns), "signatures")
     signed = rows.where("doc IS NOT NULL")
     members = stage(_groups(signed), "groups")
-    texts = stage(texts.join(members, "doc", "left_semi").distinct(), "candidates")
+    texts = stage(_texts_of(members, texts), "candidates")
 
-    tiles = members.groupBy("pivot").agg(_parts(similarity, F.lit(True)).alias("tiles"))
-    members = lookup(members, tiles, ["pivot"], "inner")
+    tiles = F.ceil(_load(similarity) / similarity.tile_weight).alias("tiles")
+    crowded = stage(members.groupBy("pivot").agg(tiles).where("tiles > 1"), "crowded-groups")
     own_tiles = "if(doc = pivot, sequence(0, tiles - 1), array(pmod(xxhash64(pivot, doc), tiles)))"
-    places = members.selectExpr("pivot", "doc", f"explode({own_tiles}) AS tile")
-    components = connected_components(_verify(places, texts, similarity))
+    places = lookup(members, crowded, ["pivot"]).fillna({"tiles": 1})
+    places = places.selectExpr("pivot", f"explode({own_tiles}) AS tile", "doc", "doc AS node")
+    components = _verify(places, texts, similarity)
 
     originals = signed.groupBy("wording").agg(F.min("doc").alias("original"))
     classes = lookup(rows.select("doc", "wording"), originals, ["wording"])
     classes = _with_class(classes, "original", components)
 
-    crowded = stage(_with_class(members.where("tiles > 1"), "doc", components), "crowded")
-    if not crowded.isEmpty():
-        crowded = stage(_may_link_classes(crowded, texts, similarity), "unsettled")
     if not crowded.isEmpty():
-        links = _verify(_tiles_across_classes(crowded, similarity), texts, similarity)
-        links = _with_class(links, "doc", components).withColumnRenamed("class_id", "other")
-        links = _with_class(links, "root", components).select("class_id", "other")
-        classes = _with_class(classes, "class_id", connected_components(links))
+        members = _with_class(lookup(members, crowded, ["pivot"], "left_semi"), "doc", components)
+        members = stage(_may_link_classes(members, texts, similarity), "unsettled")
+        merged = _verify(_tiles_across_classes(members, similarity), texts, similarity)
+        classes = _with_class(classes, "class_id", merged)
     class_id = F.when(F.col("doc").isNotNull(), F.col("class_id"))
     return classes.select(F.col("doc").alias(id_column), class_id.alias("class_id"))
 
