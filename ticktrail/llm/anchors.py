@@ -5,9 +5,9 @@ anchors, and a *run* of neighbouring windows has the same one. There is a run fo
 bytes, so they are shuffled as packed arrays, to buckets by anchor.
 
 The runs of an anchor that occurs again get one *route*, named after a region where it occurs.
-Neighbouring anchors mostly agree on that, which keeps a copied text in one piece. A *common* anchor,
-one that some task has seen often, is its own route instead. Its runs then need not meet: one tells
-the anchor's bucket, and the others are spread over all buckets.
+Neighbouring anchors mostly agree on that, which keeps a copied text in one piece. A *common*
+anchor, one that some task has seen often, is its own route instead. Its runs then need not meet:
+one tells the anchor's bucket, and the others are spread over all buckets.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticktrail.llm.batches import bundles, map_rows, unpack
 from ticktrail.llm.hashing import mix, window_hashes
-from ticktrail.llm.staging import shuffle_partitions
+from ticktrail.session import shuffle_partitions
 
 # Long texts are worked through in stretches of this many windows.
 STRETCH = 1 << 14
@@ -37,7 +37,7 @@ _RUNS_AT_A_TIME = 1 << 18
 _RUN = np.dtype(
     {
         "names": ["anchor", "doc", "variant", "start", "windows", "common"],
-        "formats": ["i8", "i8", "i4", "i4", "u2", "?"],
+        "formats": ["i8", "i8", "i8", "i4", "u2", "?"],
     }
 )
 
@@ -90,7 +90,8 @@ def _deal(rows: Iterator[tuple], length: int, anchor_length: int, buckets: int)
         anchors, times, starts, stops = map(np.concatenate, columns)
         fields = [anchors, *owners, starts, stops - starts, times > 1]
         kept, surplus = _thin_out(np.rec.fromarrays(fields, _RUN).view(np.ndarray))
-        places = np.concatenate([kept["anchor"], surplus["anchor"] + np.arange(len(surplus))]) % buckets
+        salted = surplus["anchor"] + np.arange(len(surplus))
+        places = np.concatenate([kept["anchor"], salted]) % buckets
         order = places.argsort()
         runs, places = np.concatenate([kept, surplus]).take(order), places[order]
         for first, end in pairwise(_bounds(places).tolist()):
@@ -99,7 +100,8 @@ def _deal(rows: Iterator[tuple], length: int, anchor_length: int, buckets: int)
 
 def _routed(runs: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
     columns = {name: runs[name].copy() for name in ("doc", "variant", "start")}
-    return pa.record_batch(columns | {"stop": runs["start"] + runs["windows"], "route": routes.copy()})
+    columns |= {"stop": runs["start"] + runs["windows"], "route": routes.copy()}
+    return pa.record_batch(columns)
 
 
 def _route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +132,7 @@ def suspect_ranges(texts: DataFrame, length: int, anchor_length: int) -> DataFra
     # A task that is run again must deal its runs just as before, so its rows need a fixed order.
     dealt = map_rows(texts.sortWithinPartitions("doc", "variant"), deal, "bucket int, runs binary")
     dealt = dealt.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
-    routed = dealt.mapInArrow(_route, "doc long, variant int, start int, stop int, route long")
+    routed = dealt.mapInArrow(_route, "doc long, variant long, start int, stop int, route long")
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "route")))
     joins_up = "{0}.stop <=> {1}.start AND {0}.route <=> {1}.route".format
@@ -143,5 +145,6 @@ def suspect_ranges(texts: DataFrame, length: int, anchor_length: int) -> DataFra
             f"filter(runs, (run, i) -> NOT ({joins_up('get(runs, i - 1)', 'run')})) AS heads",
             f"filter(runs, (run, i) -> NOT ({joins_up('run', 'get(runs, i + 1)')})) AS tails",
         )
-        .selectExpr("doc", "variant", "heads.start starts", "tails.stop stops", "heads.route routes")
+        .select("doc", "variant", "heads.start", "tails.stop", "heads.route")
+        .toDF("doc", "variant", "starts", "stops", "routes")
     )

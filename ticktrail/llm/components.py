@@ -17,7 +17,7 @@ _LINKS_AT_A_TIME = 1 << 19
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block of links by those from every node to the lowest that the block leads to."""
+    """Replace each block of links by a link from each node to the lowest that it leads to."""
     for block in bundles(batches, len, _LINKS_AT_A_TIME):
         columns = [column.to_numpy() for column in pa.Table.from_batches(block).columns]
         nodes, ends = np.unique(np.concatenate(columns), return_inverse=True)

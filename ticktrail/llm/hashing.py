@@ -29,7 +29,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """A hash of every window of ``width`` items, from ``values`` that stand for ``covered`` each."""
+    """A hash of each window of ``width`` items, given ``values`` for windows of ``covered``."""
     hashes = values.astype(np.uint64)
     while covered < width:
         step = min(covered, width - covered)

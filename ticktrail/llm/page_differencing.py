@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ticktrail.llm.batches import map_rows, utf8
 from ticktrail.llm.html_lines import LINE_TYPE, page_lines
-from ticktrail.llm.staging import number_rows, shuffle_partitions
+from ticktrail.llm.staging import number_rows
+from ticktrail.session import shuffle_partitions
 
 _SCHEME_AND_USER = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?"
 _HOST_AND_PATH = _SCHEME_AND_USER + r"([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"

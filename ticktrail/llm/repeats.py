@@ -4,14 +4,14 @@ A *window* is the ``min_length`` bytes that start at some position of a document
 over the whole corpus would not fit a task, so the windows are dealt out to many small ones in such
 a way that equal windows always meet:
 
-1. Equal windows have equal *anchors* (:mod:`ticktrail.llm.anchors`), so a window whose anchor occurs
-   once in the corpus is unique and needs no index.
+1. Equal windows have equal *anchors* (:mod:`ticktrail.llm.anchors`), so a window whose anchor
+   occurs once in the corpus is unique and needs no index.
 2. The windows of any other anchor are sent on one *route*. Neighbours on the same route travel
    together, as a *passage*.
 3. Equal passages are indexed once. A route that is still too heavy, such as that of a footer in its
    millions of surroundings, is split by longer anchors, and at last by whole windows.
-4. Routes are joined into blocks, and :mod:`ticktrail.llm.burrows_wheeler` finds the first occurrence
-   of each window in a block. Every other window that was sent is a repeat.
+4. Routes are joined into blocks, and :mod:`ticktrail.llm.burrows_wheeler` finds the first
+   occurrence of each window in a block. Every other window that was sent is a repeat.
 
 Hashes only choose where windows go. Bytes decide what is equal, so the result is exact.
 """
@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 from ticktrail.llm.anchors import STRETCH, anchor_runs, suspect_ranges
 from ticktrail.llm.batches import bundles, map_rows, map_values, utf8
 from ticktrail.llm.burrows_wheeler import MAX_BLOCK_BYTES, first_occurrences
-from ticktrail.llm.staging import scratch_name, shuffle_partitions, stage
+from ticktrail.llm.staging import scratch_name, stage
 from ticktrail.operators.joins import lookup, stack
+from ticktrail.session import shuffle_partitions
 
 _DOCUMENT = ["doc", "variant"]
-_PASSAGE_COLUMNS = "route long, doc long, variant int, start int, passage binary"
+_PASSAGE_COLUMNS = "route long, doc long, variant long, start int, passage binary"
 _BLOCK_BYTES = 1 << 17
 
 
@@ -55,7 +56,8 @@ def _split_passages(rows: Iterator[tuple], length: int, anchor_length: int) -> I
 
 def _earliest_copies(passages: DataFrame) -> DataFrame:
     earliest = F.min(F.struct(*_DOCUMENT, "start")).alias("earliest")
-    return passages.groupBy("route", "passage").agg(earliest).select("route", "earliest.*", "passage")
+    distinct = passages.groupBy("route", "passage").agg(earliest)
+    return distinct.select("route", "earliest.*", "passage")
 
 
 def _on_light_routes(passages: DataFrame, length: int, route_bytes: int) -> DataFrame:
@@ -114,13 +116,13 @@ def _repeated_spans(texts: DataFrame, length: int, route_bytes: int) -> DataFram
     firsts = map_rows(
         passages.sortWithinPartitions("route"),
         partial(_first_windows, length=length),
-        "doc long, variant int, start int, stop int",
+        "doc long, variant long, start int, stop int",
     )
     firsts = firsts.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list(F.array("start", "stop"))))
     spans = map_rows(
         suspects.drop("routes").join(firsts, _DOCUMENT, "left"),
         partial(_covered_spans, length=length),
-        "doc long, variant int, spans array<struct<start: int, stop: int>>",
+        "doc long, variant long, spans array<struct<start: int, stop: int>>",
     )
     return stage(spans, "repeated-spans")
 
@@ -132,11 +134,12 @@ def _with_spans(
     if not 2 <= length <= STRETCH or route_bytes > MAX_BLOCK_BYTES - _BLOCK_BYTES:
         raise ValueError("min_length or route_bytes is out of range.")
     body = utf8(text_column)
+    variant = F.xxhash64(body)
     doc = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1))
-    texts = documents.select(doc.alias("doc"), F.hash(body).alias("variant"), body.alias("body"))
+    texts = documents.select(doc.alias("doc"), variant.alias("variant"), body.alias("body"))
     spans = _repeated_spans(texts, length, route_bytes).select(F.struct("*").alias(name))
     found = F.col(name)
-    joined = documents.join(spans, (doc == found.doc) & (F.hash(body) == found.variant), "left")
+    joined = documents.join(spans, (doc == found.doc) & (variant == found.variant), "left")
     return joined.withColumn(name, F.coalesce(found.spans, F.array()))
 
 
@@ -180,7 +183,8 @@ def remove_repeats(
     """Cut the spans of :func:`mark_repeats` out of the texts.
 
     A character that a span cuts through goes as a whole, so the texts stay valid UTF-8. A document
-    that is one repeat from end to end is dropped. Texts without a repeat stay as they are, null too.
+    that is one repeat from end to end is dropped. Texts without a repeat stay as they are, null
+    too.
     """
     name = scratch_name("spans")
     spans, text = F.col(name), F.col(text_column)
@@ -191,6 +195,7 @@ def remove_repeats(
     def rest(*cut: object) -> str:
         return "".join(part.decode(errors="ignore") for part in _between(*cut))
 
-    shortened = map_values(rest, "string", utf8(F.when(touched, text)), spans["start"], spans["stop"])
-    kept = marked.where(~used_up).withColumn(text_column, F.when(touched, shortened).otherwise(text))
+    cuts = utf8(F.when(touched, text)), spans["start"], spans["stop"]
+    shortened = F.when(touched, map_values(rest, "string", *cuts)).otherwise(text)
+    kept = marked.where(~used_up).withColumn(text_column, shortened)
     return kept.drop(name)
