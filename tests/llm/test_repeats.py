@@ -75,6 +75,7 @@ def test_a_passage_in_many_surroundings_is_split_and_stays_exact(spark):
     draw, footer = random.Random(3), prose(10, 3)
     noise = ["".join(draw.choices("ab", k=25)) for _ in range(400)]
     rows = [(doc, noise[doc] + footer + noise[-doc]) for doc in range(200)]
+    rows += [(doc, "abc" * doc) for doc in range(200, 205)]
     found = mark_repeats(corpus(spark, rows), min_length=32, route_bytes=100)
     assert marked(found) == brute_force(rows, 32)
 

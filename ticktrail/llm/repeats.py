@@ -37,6 +37,7 @@ from ticktrail.session import shuffle_partitions
 _DOCUMENT = ["doc", "variant"]
 _PASSAGE_COLUMNS = "route long, doc long, variant long, start int, passage binary"
 _BLOCK_BYTES = 1 << 17
+_MOST_SPLITTING_TASKS = 50_000
 
 
 def _cut_passages(rows: Iterator[tuple], length: int) -> Iterator[tuple]:
@@ -49,9 +50,13 @@ def _cut_passages(rows: Iterator[tuple], length: int) -> Iterator[tuple]:
 
 def _split_passages(rows: Iterator[tuple], length: int, anchor_length: int) -> Iterator[tuple]:
     for _, doc, variant, offset, passage in rows:
+        # Periodic text falls into very many parts, of which only a few are different.
+        earliest: dict[bytes, tuple] = {}
         for anchors, _, starts, stops in anchor_runs(passage, length, anchor_length):
             for anchor, start, stop in zip(anchors.tolist(), starts.tolist(), stops.tolist()):
-                yield anchor, doc, variant, offset + start, passage[start : stop + length - 1]
+                part = passage[start : stop + length - 1]
+                earliest.setdefault(part, (anchor, doc, variant, offset + start, part))
+        yield from earliest.values()
 
 
 def _earliest_copies(passages: DataFrame) -> DataFrame:
@@ -66,12 +71,16 @@ def _on_light_routes(passages: DataFrame, length: int, route_bytes: int) -> Data
     for anchor_length in (length * 3 // 4, length * 15 // 16, length):
         passages = stage(_earliest_copies(passages), "passages")
         loads = passages.groupBy("route").agg(F.sum(F.length("passage")).alias("load"))
-        heavy = stage(loads.where(F.col("load") > route_bytes).select("route"), "heavy-routes")
-        if heavy.isEmpty():
+        heavy = stage(loads.where(F.col("load") > route_bytes), "heavy-routes")
+        (heavy_bytes,) = heavy.agg(F.sum("load")).first()
+        if not heavy_bytes:
             return stack([*light, passages])
         light.append(lookup(passages, heavy, ["route"], "left_anti"))
+        # So alike are these passages that they compress into very few splits of the stored table.
+        tasks = min(-(-heavy_bytes // _BLOCK_BYTES), _MOST_SPLITTING_TASKS)
+        passages = lookup(passages, heavy, ["route"], "left_semi").repartition(tasks)
         split = partial(_split_passages, length=length, anchor_length=anchor_length)
-        passages = map_rows(lookup(passages, heavy, ["route"], "left_semi"), split, _PASSAGE_COLUMNS)
+        passages = map_rows(passages, split, _PASSAGE_COLUMNS)
     return stack([*light, _earliest_copies(passages)])
 
 
