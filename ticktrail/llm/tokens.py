@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,9 +19,10 @@ from tokenizers import Tokenizer
 from ticktrail.llm.batches import bundles, map_rows, utf8
 
 _ID = np.dtype("<u4")
-_BUNDLE_BYTES = 1 << 21
-_MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+_BUNDLE_BYTES = 4 << 20
+_MEMORY_BYTES = 64 << 20
+_WORDS_AT_A_TIME = 20_000
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 
 def _word_starts(text: np.ndarray) -> np.ndarray:
@@ -55,8 +57,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._memory = 0
+        self._known = _KNOWN.empty_table()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         self._by_word = (
@@ -70,34 +71,33 @@ class Encoder:
             )
         )
 
-    def _encode_each(self, bodies: Iterable[bytes]) -> np.ndarray:
+    def _encode_each(self, bodies: Iterable[bytes]) -> pa.Array:
         texts = [body.decode(errors="replace") for body in bodies]
         encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
-        return _slices(np.array(encoded.ids, _ID), bounds * _ID.itemsize).to_numpy(False)
+        return _slices(np.array(encoded.ids, _ID), bounds * _ID.itemsize)
 
-    def _recall(self, words: np.ndarray) -> pa.Array:
+    def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``. When the memory is full, only these words are kept."""
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = ~ids.astype(bool)
-        ids[new] = self._encode_each(words[new])
-        if self._memory > _MEMORY_BYTES:
-            self._known, self._memory, new = {}, 0, slice(None)
-        self._known.update(zip(words[new], ids[new]))
-        self._memory += sum(map(len, [*words[new], *ids[new]])) + _BYTES_PER_ENTRY * len(ids[new])
-        return pa.array(ids, pa.large_binary())
+        seen = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        parts = (new.slice(at, _WORDS_AT_A_TIME) for at in range(0, len(new), _WORDS_AT_A_TIME))
+        learned = [pa.table([one, self._encode_each(one.tolist())], _KNOWN.names) for one in parts]
+        kept = seen if self._known.nbytes > _MEMORY_BYTES else self._known
+        self._known, these = (pa.concat_tables([old, *learned]) for old in (kept, seen))
+        return these["ids"].take(pc.index_in(words, these["word"])).combine_chunks()
 
     def encode(self, bodies: Sequence[bytes]) -> Sequence[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
         if not self._by_word:
-            return [self._encode_each([body])[0] for body in bodies]
+            return [self._encode_each([body])[0].as_py() for body in bodies]
         text = b"".join(bodies)
         text_bounds = np.cumsum([0, *map(len, bodies)])
         cuts = np.append(_word_starts(np.frombuffer(text, np.uint8)), True)
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
         words = _slices(text, bounds).dictionary_encode()
-        _, offsets, ids = self._recall(words.dictionary.to_numpy(False)).take(words.indices).buffers()
+        _, offsets, ids = self._recall(words.dictionary).take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[bounds.searchsorted(text_bounds)]
         return _slices(ids, ends).to_numpy(False)
 
@@ -121,7 +121,7 @@ def token_pieces(
     The first piece takes the remainder and the others are full. Each has the document's id,
     ``piece`` (from 0), ``start`` (the ids before it), ``length``, ``ids_crc32`` (over little-endian
     32-bit ids) and, with ``keep_ids``, the ``ids``. ``tokenizer_path`` is a file of the
-    ``tokenizers`` library, which only the driver needs to see.
+    ``tokenizers`` library, which the executors need not see.
 
     A null or empty text is ``end_id`` alone. Every row is a document, whatever its id, so repeated
     rows give repeated pieces. Other columns are dropped, and an empty table gives no pieces.
@@ -141,7 +141,8 @@ def token_pieces(
                 stops = range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)
                 for piece, stop in enumerate(stops):
                     own = ids[start:stop]
-                    yield doc, piece, start, len(own), crc32(own), own.view("<i4") if keep_ids else None
+                    shown = own.view("<i4") if keep_ids else None
+                    yield doc, piece, start, len(own), crc32(own), shown
                     start = stop
 
     texts = documents.select(F.col(id_column).cast("long"), utf8(text_column)).toDF("doc", "body")
