@@ -7,12 +7,14 @@ language of the centroid with the highest cosine, and is rejected if even that o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktrail.llm.batches import map_rows, map_values, utf8
@@ -27,6 +29,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTER_ROUNDS = 10
+_LAST_DRAW = (1 << 63) - 1
 _MAX_MODEL_BYTES = 256 << 20
 
 # The numbers of distinct n-grams, as powers of two, for which a typical cosine is recorded.
@@ -96,18 +99,15 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32)
 
 
-def _sample(texts: DataFrame, size: int, centroids: int) -> DataFrame:
-    """Of each language, the ``size`` distinct texts with the smallest hashes."""
-    drawn = texts.withColumn("draw", F.xxhash64("body"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    chosen = drawn.select("language", "draw").distinct().withColumn("place", place)
-    cutoffs = chosen.where(F.col("place") <= size).groupBy("language").max("draw")
+def _cutoffs(drawn: DataFrame, size: int, centroids: int) -> list[tuple[str, int]]:
+    """Each language, and the ``draw`` up to which it has a little over ``size`` distinct texts."""
     most = _MAX_MODEL_BYTES // (4 * _FEATURES * centroids)
-    cutoffs = cutoffs.limit(most + 1).collect()
-    if len(cutoffs) > most:
+    per_language = drawn.groupBy("language").agg(F.count_distinct("draw"))
+    counts = per_language.orderBy("language").take(most + 1)
+    if len(counts) > most:
         raise ValueError(f"A model with {centroids} centroids each holds up to {most} languages.")
-    cutoffs = local_frame(texts.sparkSession, cutoffs, "language string, cutoff long")
-    return drawn.join(F.broadcast(cutoffs), "language").where("draw <= cutoff").drop("cutoff")
+    wanted = size + 4 * math.isqrt(size) + 16
+    return [(language, _LAST_DRAW * min(wanted, count) // count) for language, count in counts]
 
 
 def _cluster(vectors: list[tuple[np.ndarray, np.ndarray]], count: int) -> tuple[np.ndarray, ...]:
@@ -153,32 +153,36 @@ def fit_languages(
     Document frequencies cover all those rows. Each language is clustered in a task of its own, on
     at most ``sample_per_language`` distinct texts, which a hash of the text picks.
     """
-    texts = labelled.select(F.col(language_column).alias("language"), utf8(text_column).alias("body"))
+    texts = labelled.select(language_column, utf8(text_column)).toDF("language", "body")
     texts = texts.where(F.col("language").isNotNull() & (F.length("body") > 0))
     idf = _inverse_frequencies(texts)
+    drawn = texts.withColumn("draw", F.xxhash64("body").bitwiseAND(_LAST_DRAW))
+    cutoffs = _cutoffs(drawn, sample_per_language, centroids_per_language)
 
     def vectorize(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for language, body, draw in rows:
+        for number, draw, body in rows:
             features, values = _vector(body, idf)
             if len(features):
-                yield language, draw, features.tobytes(), values.tobytes()
-
-    def cluster(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("draw").to_pylist()
-        vectors = [
-            (np.frombuffer(row["features"], np.uint32), np.frombuffer(row["values"], np.float32))
-            for row in rows
-        ]
-        centroids, cosines = _cluster(vectors, centroids_per_language)
-        typical = _typical_cosines(np.array([len(features) for features, _ in vectors]), cosines)
-        shared = {"language": rows[0]["language"], "typical": typical}
-        return pa.Table.from_pylist([shared | {"centroid": np.float32(one)} for one in centroids])
-
-    sample = _sample(texts, sample_per_language, centroids_per_language).distinct()
-    vectors = map_rows(sample, vectorize, "language string, draw long, features binary, values binary")
-    fitted = vectors.groupBy("language").applyInArrow(
-        cluster, "language string, typical array<double>, centroid array<float>"
-    )
+                yield number, draw, features.tobytes(), values.tobytes()
+
+    def cluster(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, sample in groupby(rows, itemgetter(0)):
+            vectors = [
+                (np.frombuffer(features, np.uint32), np.frombuffer(values, np.float32))
+                for _, _, features, values in islice(sample, sample_per_language)
+            ]
+            centroids, cosines = _cluster(vectors, centroids_per_language)
+            typical = _typical_cosines(np.array([len(one) for one, _ in vectors]), cosines)
+            yield from ((cutoffs[number][0], typical, np.float32(one)) for one in centroids)
+
+    numbered = [(number, *cutoff) for number, cutoff in enumerate(cutoffs)]
+    wanted = local_frame(texts.sparkSession, numbered, "number int, language string, cutoff long")
+    sample = drawn.join(F.broadcast(wanted), "language").where("draw <= cutoff")
+    sample = sample.select("number", "draw", "body").distinct()
+    vectors = map_rows(sample, vectorize, "number int, draw long, features binary, values binary")
+    vectors = vectors.repartitionById(len(cutoffs) or 1, "number")
+    columns = "language string, typical array<double>, centroid array<float>"
+    fitted = map_rows(vectors.sortWithinPartitions("number", "draw"), cluster, columns)
     languages, typical, centroids = fitted.toArrow().sort_by("language").columns
     return LanguageModel(
         idf,
