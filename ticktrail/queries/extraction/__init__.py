@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticktrail.queries.support import export_folder
-from ticktrail.schemas import MESSAGES, STATUSES, Feed
+from ticktrail.operators.joins import stack
+from ticktrail.plans.detected import column_summary, publish_detected
+from ticktrail.queries.support import export_folder, open_database
+from ticktrail.schemas import FEEDS, MESSAGES, STATUSES, Feed
+from ticktrail.session import local_frame, run_together
+from ticktrail.sources.detection import schema_drift
 from ticktrail.sources.downloads import tab_folder
 from ticktrail.sources.exports import audit_exports, infer_column_types
 from ticktrail.sources.feeds import extract_feed
 from ticktrail.sources.tables import read_table, table_path
 
+_COLUMN_SUMMARY = (
+    "tab string, column_name string, stored_type string, "
+    "row_count long, filled_cells long, distinct_values long"
+)
+
 
 def _extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder = export_folder(spark, data_dir, only=feed)
@@ -42,3 +54,22 @@ def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export would be guessed to have, to expose drift."""
     return infer_column_types(read_table(spark, data_dir, "sheet_exports"))
+
+
+def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual type of each column of each tab, and the exports that depart from it."""
+    return schema_drift(read_table(spark, data_dir, "sheet_exports"))
+
+
+def publish_detected_schema(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Store each tab with all columns of its exports, typed from the data, and describe them."""
+    target, folder = open_database(spark, database), export_folder(spark, data_dir)
+    steps = [partial(publish_detected, target, one, tab_folder(folder, one.name)) for one in FEEDS]
+    summaries = [local_frame(spark, [], _COLUMN_SUMMARY)]
+    for feed, columns in zip(FEEDS, run_together(spark, steps)):
+        if columns:
+            summary = column_summary(target.table(feed.name), [one.heading for one in columns])
+            summaries.append(summary.withColumn("tab", F.lit(feed.name)))
+    return stack(summaries)

@@ -6,15 +6,7 @@ WITH headers AS (
     SELECT export_id, position, trim(cell, ' ') AS cell FROM $export_cells WHERE cell IS NOT NULL
 )
 SELECT export_id, position::INTEGER AS position, column_name,
-    CASE
-        WHEN count(cell) = 0 THEN 'string'
-        WHEN bool_and(regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL)
-            THEN 'bigint'
-        WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
-            THEN 'double'
-        WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean'
-        ELSE 'string'
-    END AS inferred_type,
+    $narrowest_type(cell) AS inferred_type,
     count(cell) AS filled_cells
 FROM headers LEFT JOIN cells USING (export_id, position)
 GROUP BY export_id, position, column_name

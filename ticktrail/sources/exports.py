@@ -8,7 +8,7 @@ of downloads.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,9 @@ NULL_TOKENS = (
     "null",
 )
 
+# The types that a column can be found to have, narrowest first.
+COLUMN_TYPES = ("bigint", "double", "boolean", "string")
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A cell is quoted stretches, then plain text. Possessive quantifiers keep matching linear in time
@@ -109,25 +112,41 @@ def usable_exports(files: DataFrame, feed: Feed) -> DataFrame:
     return _with_header(files).where(_fits(feed)).drop("header")
 
 
-def parse_exports(
+def read_columns(
     files: DataFrame,
     feed: Feed,
+    columns: Mapping[str, str],
     keep: Sequence[str] = (),
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
-    """The records of ``files`` in the schema of ``feed``, followed by the file columns ``keep``.
+    """The records of ``feed``'s usable ``files`` as text, followed by the file columns ``keep``.
 
-    A file whose header lacks a required column gives no rows. Absent columns, missing cells and
-    ids that are no integers become null; all other text stays exactly as it is.
+    ``columns`` maps each heading to read to the name of its column in the result.
     """
-    places = F.transform(F.lit(feed.columns), lambda name: F.array_position("header", name) - 1)
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
     located = _with_header(files).select(*keep, "body", F.when(_fits(feed), places).alias("places"))
     records = F.posexplode(F.when(F.isnotnull("places"), _records())).alias("number", "record")
     rows = located.select(*keep, "places", records).where("number > 0")
     cells = F.transform(_cells(F.col("record")), lambda cell: token_to_null(cell, null_tokens))
-    texts = rows.withColumn("cells", cells).selectExpr(
-        *(f"get(cells, int(places[{at}])) AS {name}" for at, name in enumerate(feed.columns)), *keep
+    texts = (
+        F.expr(f"get(cells, int(places[{at}]))").alias(name)
+        for at, name in enumerate(columns.values())
     )
+    return rows.withColumn("cells", cells).select(*texts, *keep)
+
+
+def parse_exports(
+    files: DataFrame,
+    feed: Feed,
+    keep: Sequence[str] = (),
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """The records of ``files`` in the schema of ``feed``, followed by the file columns ``keep``.
+
+    A file whose header lacks a required column gives no rows. Absent columns, missing cells and
+    ids that are no integers become null; all other text stays exactly as it is.
+    """
+    texts = read_columns(files, feed, {name: name for name in feed.columns}, keep, null_tokens)
     return texts.withColumns({name: integer_from_text(name) for name in feed.integers})
 
 
@@ -152,16 +171,26 @@ def audit_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(files: DataFrame) -> DataFrame:
-    """Per usable export and header column: the narrowest type that fits all its filled cells."""
+def infer_column_types(
+    files: DataFrame,
+    by: Sequence[str] = ("export_id", "position"),
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Per ``column_name`` of the usable exports: the narrowest type that fits its filled cells.
+
+    Cells are judged in groups, ``by`` columns of ``files`` or their ``position`` in the header.
+    """
+    keep = [name for name in by if name != "position"]
     usable = _by_tab(_fits, F.lit(False))
     records = _with_header(files).select(
-        "export_id", "header", F.posexplode(F.when(usable, _records())).alias("number", "record")
+        *keep, "header", F.posexplode(F.when(usable, _records())).alias("number", "record")
     )
     # The header record has no cells here, but it keeps the columns of a file without data.
     rows = records.withColumn("cells", F.when(F.col("number") > 0, _cells(F.col("record"))))
-    named = rows.select("export_id", "cells", F.posexplode("header").alias("at", "column_name"))
-    cells = named.withColumn("cell", token_to_null(F.get("cells", "at")))
+    named = rows.select(*keep, "cells", F.posexplode("header").alias("at", "column_name"))
+    cells = named.withColumns(
+        {"cell": token_to_null(F.get("cells", "at"), null_tokens), "position": F.col("at") + 1}
+    )
 
     cell = F.col("cell")
     whole = cell.rlike(_WHOLE_NUMBER) & cell.try_cast("bigint").isNotNull()
@@ -172,5 +201,5 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .when(F.every(cell.rlike(_BOOLEAN)), "boolean")
         .otherwise("string")
     )
-    per_column = cells.groupBy("export_id", (F.col("at") + 1).alias("position"), "column_name")
+    per_column = cells.groupBy(*by, "column_name")
     return per_column.agg(inferred.alias("inferred_type"), F.count(cell).alias("filled_cells"))

@@ -63,13 +63,19 @@ def _report_unusable(files: DataFrame, feed: Feed) -> None:
         logger.warning("Skipping more %s files; all of them are listed in %s", feed.name, table)
 
 
+def read_export_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """The ``file`` and ``body`` of ``feed``'s exports under ``path``; unusable ones are logged."""
+    folder = ExportFolder(spark, path)
+    _report_unusable(folder.unusable(feed), feed)
+    return folder.bodies
+
+
 def _read_source(
     spark: SparkSession, feed: Feed, path: str, source_format: str, null_tokens: Sequence[str]
 ) -> DataFrame:
     if source_format == "exports":
-        folder = ExportFolder(spark, path)
-        _report_unusable(folder.unusable(feed), feed)
-        return exports.parse_exports(folder.bodies, feed, null_tokens=null_tokens)
+        files = read_export_files(spark, feed, path)
+        return exports.parse_exports(files, feed, null_tokens=null_tokens)
     if source_format == "parquet":
         table = spark.read.parquet(path)
     else:

@@ -41,6 +41,12 @@ def _fetch(spark: SparkSession, paths: JavaObject) -> list[str]:
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, located = _on_storage(spark, path)
+    return storage.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, including those that Spark hides; none if it is absent."""
     storage, located = _on_storage(spark, folder)
