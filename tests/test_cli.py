@@ -83,3 +83,14 @@ def test_time_formats_and_null_tokens_reach_reports_loads_and_streams(spark, run
     run("load", "status-table", "--folder", tmp_path / "c", *options)
     loaded = cli.INCREMENTAL_TABLES["status-table"](spark, f"{tmp_path}/c").read()
     assert rows_of(loaded, "sent_timestamp", "sent_status_uuid") == [("2024-02-01 03:04:00", None)]
+
+
+def test_detect_with_options_from_a_file(spark, run, tmp_path):
+    export, options, database = tmp_path / "a.csv", tmp_path / "options", new_database(spark)
+    export.write_text("id,status,timestamp,uuid,message_uuid,inserted_at,updated_at\n1\n?")
+    options.write_text("--null-tokens\n?\n")
+    target = ["--database", database.name, "--database-location", database.location]
+    run("detect", "statuses", "--exports", export, *target, f"@{options}")
+    assert rows_of(database.table("statuses"), "id") == [(1,), (None,)]
+    with pytest.raises(SystemExit, match="no usable messages export"):
+        run("detect", "messages", "--exports", export, *target)

@@ -16,6 +16,7 @@ from ticktrail.plans.deliver import rebuild_tables
 from ticktrail.plans.etl import EtlSettings, run_etl
 from ticktrail.queries.support import export_folder, new_database
 from ticktrail.sinks.catalog import Database
+from ticktrail.sources.conventions import Conventions
 from ticktrail.sources.downloads import tab_folder
 
 TABLES = {
@@ -65,26 +66,31 @@ def test_a_rerun_leaves_the_same_tables_even_with_a_new_catalog(spark, settings)
     assert not Path(settings.output_folder).exists()
 
     relearned = replace(settings, database=new_database(spark).name)
-    Database(spark, relearned.database, relearned.database_location).create()
-    rebuild_tables(spark, relearned.database)
+    rebuild_tables(Database(spark, relearned.database, relearned.database_location).create())
     assert stored_tables(spark, relearned)["unified_messages"] == first["unified_messages"]
     run_etl(spark, relearned)
     assert stored_tables(spark, relearned) == first
 
 
 def test_every_row_is_accounted_for_and_days_can_be_partitions(spark, settings, odd_data):
-    rows = run_etl(spark, replace(settings, partition_by_day=True)).rows
-    exported = run_etl(spark, replace(settings, publish=False)).rows
-    assert exported == rows._replace(unified_messages=rows.cleaned_messages)
+    rows = run_etl(spark, replace(settings, partition_by_day=True, track_changes=True)).stages
+    exported = run_etl(spark, replace(settings, publish=False)).stages
+    cleaned = rows["clean_messages"].rows_out
+    assert exported == rows | {"unified_messages": (cleaned, cleaned)}
     messages = specified_records("extract_messages", odd_data)
     statuses = specified_records("extract_statuses", odd_data)
-    assert rows.extracted_messages == len(messages) == rows.cleaned_messages + rows.dropped_messages
-    assert rows.extracted_statuses == len(statuses) == rows.cleaned_statuses + rows.dropped_statuses
-    assert rows.dropped_messages == sum(None in (m["id"], m["inserted_at"]) for m in messages) > 0
+    assert rows["clean_messages"].rows_in == len(messages)
+    assert rows["clean_statuses"].rows_in == len(statuses)
+    incomplete = sum(None in (message["id"], message["inserted_at"]) for message in messages)
+    assert rows["clean_messages"].rows_dropped == incomplete > 0
     stored = {name: len(table) for name, table in stored_tables(spark, settings).items()}
-    assert stored["unified_messages"] == rows.unified_messages == rows.extracted_messages
-    assert (stored["duplicates"], stored["duplicates_rejected"]) == rows[-2:]
-    assert spark.sql(f"SHOW PARTITIONS {settings.database}.unified_messages").count() > 1
+    assert rows["unified_messages"] == (len(messages), len(messages))
+    assert stored["unified_messages"] == len(messages)
+    assert stored["duplicates"] == rows["duplicates"].rows_out
+    assert stored["duplicates_rejected"] == rows["duplicates"].rows_dropped
+    assert stored["unified_changes"] == len({message["uuid"] for message in messages})
+    for table in ("messages_raw", "statuses_raw", "unified_messages"):
+        assert spark.sql(f"SHOW PARTITIONS {settings.database}.{table}").count() > 1
 
 
 def test_without_publishing_a_run_replaces_only_its_own_files(spark, settings):
@@ -132,8 +138,8 @@ def test_null_tokens_and_time_formats_are_settings(spark, settings, tmp_path):
         "id,uuid,content,inserted_at,updated_at,message_type,author_type,direction\n"
         "1,-,None,25.10.2024 08:03"
     )
-    conventions = {"null_tokens": ["", "-"], "time_formats": ["d.M.yyyy HH:mm"]}
-    run = run_etl(spark, replace(settings, messages=str(export), publish=False, **conventions))
+    settings = replace(settings, conventions=Conventions(["", "-"], ["d.M.yyyy HH:mm"]))
+    run = run_etl(spark, replace(settings, messages=str(export), publish=False))
     found = rows_of(run.files["unified_messages"], "message_uuid", "content", "message_inserted_at")
     assert found == [(None, "None", datetime(2024, 10, 25, 8, 3))]
 

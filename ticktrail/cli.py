@@ -13,18 +13,22 @@ from pyspark.sql import SparkSession
 
 from ticktrail.plans import incremental
 from ticktrail.plans.deliver import rebuild_tables
+from ticktrail.plans.detected import publish_detected
 from ticktrail.plans.etl import EtlSettings, run_etl
 from ticktrail.queries.index import all_queries
+from ticktrail.schemas import FEEDS
 from ticktrail.session import build_session
-from ticktrail.sinks.catalog import Database, TableOutcome
+from ticktrail.sinks.catalog import Database
 from ticktrail.sinks.jsonl import write_jsonl
 from ticktrail.sources.arrivals import stream_export_files, stream_parquet
-from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed
-from ticktrail.sources.tables import TIME_FORMATS, with_configured_times
+from ticktrail.sources.conventions import STANDARD, Conventions
+from ticktrail.sources.feeds import SOURCE_FORMATS
+from ticktrail.sources.tables import TIME_FORMATS
 from ticktrail.streaming import alerts, ingest, quality, tracking
 
 logger = logging.getLogger(__name__)
 
+TABS = {feed.name: feed for feed in FEEDS}
 INCREMENTAL_TABLES = {
     "status-log": incremental.StatusLog,
     "current-messages": incremental.CurrentMessages,
@@ -55,9 +59,8 @@ def _required(args: argparse.Namespace, option: str) -> str:
     return getattr(args, option)
 
 
-def _log_table(outcome: TableOutcome) -> None:
-    if outcome.ok:
-        logger.info("Table %s has %d rows", outcome.table_name, outcome.row_count)
+def _conventions(args: argparse.Namespace) -> Conventions:
+    return Conventions(args.null_tokens, args.time_formats)
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,39 +71,44 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
         output_folder=args.output,
         source_format=args.format,
         allow_missing_sources=not args.require_sources,
-        null_tokens=args.null_tokens,
-        time_formats=args.time_formats,
+        conventions=_conventions(args),
         publish=args.publish,
         database=args.database,
         database_location=args.database_location,
         partition_by_day=args.by_day,
+        track_changes=args.track_changes,
         export_raw=args.export_raw,
         extended_report=args.extended_report,
         as_of=args.as_of,
     )
-    run_etl(spark, settings, _log_table)
+    run_etl(spark, settings)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the derived tables of a database from its raw tables."""
-    Database(spark, args.database, args.database_location).create()
-    rebuild_tables(spark, args.database, _log_table, args.by_day)
+    rebuild_tables(Database(spark, args.database, args.database_location).create())
+
+
+def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a tab's exports as a table with all their columns, typed from the data."""
+    database = Database(spark, args.database, args.database_location).create()
+    if not publish_detected(database, TABS[args.name], args.exports, args.null_tokens):
+        raise SystemExit(f"{args.exports} has no usable {args.name} export")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one load to an incrementally kept table."""
     table = INCREMENTAL_TABLES[args.name](spark, args.folder, args.buckets)
-    # A load is taken only once, so a mistyped path must not pass for an empty load.
-    options = {"source_format": args.format, "missing_ok": False, "null_tokens": args.null_tokens}
-    rows = [extract_feed(spark, one, _required(args, one.name), **options) for one in table.feeds]
-    if table.apply(args.date, *map(with_configured_times, rows), load_id=args.load_id):
+    paths = [_required(args, feed.name) for feed in table.feeds]
+    options = {"source_format": args.format, "conventions": _conventions(args)}
+    if table.apply_files(args.date, *paths, load_id=args.load_id, **options):
         logger.info("Applied the load to %s", args.folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job_type = STREAM_JOBS[args.name]
-    job = job_type(spark, args.folder, *([] if job_type.feeds else [args.null_tokens]))
+    job = job_type(spark, args.folder, *([] if job_type.feeds else [_conventions(args)]))
     streams = [
         stream_parquet(spark, _required(args, feed.name), feed.schema, args.files_per_batch)
         for feed in job.feeds
@@ -132,7 +140,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ticktrail", description=__doc__)
+    parser = argparse.ArgumentParser("ticktrail", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING"])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -151,9 +159,15 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--require-sources", action="store_true", help="fail if one is missing")
     etl.add_argument("--export-raw", action="store_true", help="add the raw feeds to the files")
     etl.add_argument("--extended-report", action="store_true", help="fill in all counters")
+    etl.add_argument("--by-day", action="store_true", help="partition the raw and unified tables")
+    etl.add_argument("--track-changes", action="store_true", help="list the changed messages")
 
     rebuild = command("rebuild", _rebuild)
 
+    detect = command("detect", _detect)
+    detect.add_argument("name", choices=TABS)
+    detect.add_argument("--exports", required=True, help="folder with the tab's CSV exports")
+
     load = command("load", _load)
     load.add_argument("name", choices=INCREMENTAL_TABLES)
     load.add_argument("--date", type=date.fromisoformat, help="leave out for the initial extract")
@@ -177,12 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--minutes", type=float, help="the duplicate window")
     query.add_argument("--strict", action="store_true", default=None, help="fail on a bad record")
 
-    for subparser in (etl, rebuild):
+    for subparser in (etl, rebuild, detect):
         subparser.add_argument("--database", default=EtlSettings.database)
         subparser.add_argument("--database-location", help="where a new database is stored")
-        subparser.add_argument("--by-day", action="store_true", help="partition the unified table")
-    for subparser in (etl, load, stream):
-        subparser.add_argument("--null-tokens", nargs="+", default=EtlSettings.null_tokens)
+    for subparser in (etl, detect, load, stream):
+        subparser.add_argument("--null-tokens", nargs="+", default=STANDARD.null_tokens)
     for subparser in (etl, load, stream, query):
         subparser.add_argument("--time-formats", nargs="+", default=(), metavar="PATTERN")
     for subparser in (etl, load):

@@ -23,6 +23,9 @@ _SLASHED_FORMAT = "M/d/yyyy H:mm[:ss]X"
 # faster again without a zone. Catalyst settles whether it needs one while planning.
 _ZONE_UNLESS_UTC = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
 
+# A pattern also takes the year 0 and years of five digits, which the two usual forms cannot spell.
+_SPELLABLE = "BETWEEN TIMESTAMP '0001-01-01 00:00:00Z' AND TIMESTAMP '9999-12-31 23:59:59.999999Z'"
+
 
 def _read_as(column: str, pattern: str) -> str:
     escaped = pattern.replace("'", r"\'")
@@ -49,7 +52,8 @@ def parse_time(column: str, other_formats: Sequence[str] = ()) -> Column:
     """
     slashed = f"WHEN `{column}` RLIKE r'{_SLASHED_SHAPE}' THEN {_read_as(column, _SLASHED_FORMAT)}"
     attempts = [f"CASE {_iso_cases(column)} {slashed} END"]
-    attempts += [_read_as(column, f"{pattern}X") for pattern in other_formats]
+    others = (_read_as(column, f"{pattern}X") for pattern in other_formats)
+    attempts += [f"CASE WHEN {time} {_SPELLABLE} THEN {time} END" for time in others]
     return F.expr(f"coalesce({', '.join(attempts)})")
 
 

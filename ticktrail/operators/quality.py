@@ -43,9 +43,6 @@ REPORT_COUNTERS = (
 ERROR_PENALTY = 20
 WARNING_PENALTY = 5
 
-# The time that says when a row of each feed happened.
-_OWN_TIME = {MESSAGES.name: "inserted_at", STATUSES.name: "timestamp"}
-
 
 def repeated_message_ids(messages: DataFrame) -> DataFrame:
     """Message ids on more than one row, with their ``dup_count``. Null counts as one id."""
@@ -90,7 +87,7 @@ def standard_counters(messages: DataFrame, statuses: DataFrame) -> DataFrame:
 def future_rows(messages: DataFrame, statuses: DataFrame, as_of: datetime) -> DataFrame:
     """Cleaned rows dated after ``as_of``: their ``source``, ``id`` and that date as ``ts``."""
     rows = stack(
-        frame.selectExpr(f"'{feed.name}' AS source", "id", f"{_OWN_TIME[feed.name]} AS ts")
+        frame.selectExpr(f"'{feed.name}' AS source", "id", f"{feed.own_time} AS ts")
         for feed, frame in zip(FEEDS, (messages, statuses))
     )
     return rows.where(F.col("ts") > instant(as_of))
@@ -102,7 +99,7 @@ def _extended_tallies(
     """What each cleaned row adds to the standard counters and to the two optional ones."""
 
     def in_future(feed: Feed) -> Column:
-        return (F.col(_OWN_TIME[feed.name]) > instant(as_of)).cast("int").alias("future_timestamps")
+        return (F.col(feed.own_time) > instant(as_of)).cast("int").alias("future_timestamps")
 
     tracked = statuses.selectExpr("message_uuid AS uuid", "true AS tracked").distinct()
     untracked = F.expr("int(tracked IS NULL) AS messages_without_status")

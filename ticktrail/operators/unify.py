@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,16 +60,19 @@ COMPACT_EVENT_COLUMNS = (
 )
 
 
-def project_messages(messages: DataFrame) -> DataFrame:
+def project_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Messages under the names that keep their columns apart from those of the statuses."""
     return messages.selectExpr(
-        *(f"{source} AS {name}" for name, source in MESSAGE_COLUMN_SOURCES.items())
+        *(f"{source} AS {name}" for name, source in MESSAGE_COLUMN_SOURCES.items()), *keep
     )
 
 
-def unify(messages: DataFrame, status_flat: DataFrame) -> DataFrame:
-    """One row per message row, with its row of the status table, or nulls if it has none."""
-    return lookup(project_messages(messages), status_flat, ["message_uuid"])
+def unify(messages: DataFrame, status_flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per message row, with its row of the status table, or nulls if it has none.
+
+    Of the columns that ``messages`` has beyond those of the feed, only those in ``keep`` stay.
+    """
+    return lookup(project_messages(messages, keep), status_flat, ["message_uuid"])
 
 
 def with_message_day(unified: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from ticktrail.functions.times import parse_time, utc_day
+from ticktrail.operators.changes import changed_messages
 from ticktrail.operators.quality import incomplete_messages, repeated_message_ids
 from ticktrail.operators.status import flatten_raw
-from ticktrail.operators.unify import unify, unify_cleaned, with_message_day
+from ticktrail.operators.unify import unify, unify_cleaned
 from ticktrail.plans.transform import Results
-from ticktrail.schemas import MESSAGES, STATUSES
+from ticktrail.schemas import FEEDS, MESSAGES, STATUSES
 from ticktrail.session import run_together
 from ticktrail.sinks.catalog import Database, PublishError, TableOutcome
 from ticktrail.sinks.jsonl import read_jsonl, write_jsonl
@@ -24,6 +26,10 @@ REJECTED_DUPLICATES = "duplicates_rejected"
 REPEATED_IDS = "dq_duplicate_messages"
 INCOMPLETE_MESSAGES = "dq_missing_required_fields"
 QUALITY_REPORT = "quality_report"
+CHANGES = "unified_changes"
+
+# The column that tables gain, and are partitioned by, when they are laid out by day.
+DAY = "day"
 
 Progress = Callable[[TableOutcome], None]
 
@@ -35,6 +41,9 @@ def publish_or_fail(
     partition_by: Sequence[str] = (),
 ) -> list[TableOutcome]:
     """Try to replace all ``tables``, tell ``on_table`` about each, and raise if any failed."""
+    if partition_by:
+        # Rebalancing gives each partition few files, and still splits one too big for a task.
+        tables = {name: rows.hint("rebalance", *partition_by) for name, rows in tables.items()}
     outcomes = database.publish(tables, partition_by)
     if on_table:
         for outcome in outcomes:
@@ -45,6 +54,25 @@ def publish_or_fail(
     return outcomes
 
 
+def publish_raw(
+    database: Database,
+    raw: Mapping[str, DataFrame],
+    on_table: Progress | None = None,
+    by_day: bool = False,
+    time_formats: Sequence[str] = (),
+) -> list[TableOutcome]:
+    """Replace the ``raw`` tables of both feeds, or raise as :func:`publish_or_fail` does.
+
+    With ``by_day``, they are partitioned by the UTC ``day`` on which a message was inserted or a
+    status happened. Rows whose time is null or unreadable form the null day.
+    """
+    if not by_day:
+        return publish_or_fail(database, raw, on_table)
+    days = {feed.raw_table: utc_day(parse_time(feed.own_time, time_formats)) for feed in FEEDS}
+    dated = {name: rows.withColumn(DAY, days[name]) for name, rows in raw.items()}
+    return publish_or_fail(database, dated, on_table, [DAY])
+
+
 def publish_results(
     database: Database, raw_messages: DataFrame, raw_statuses: DataFrame, results: Results
 ) -> list[TableOutcome]:
@@ -65,29 +93,30 @@ def publish_results(
     return [outcome for outcomes in run_together(database.spark, steps) for outcome in outcomes]
 
 
-def rebuild_tables(
-    spark: SparkSession, database_name: str, on_table: Progress | None = None, by_day: bool = False
-) -> list[TableOutcome]:
+def rebuild_tables(database: Database, on_table: Progress | None = None) -> list[TableOutcome]:
     """Rebuild the status, unified and quality tables of a database from its raw tables alone.
 
-    With ``by_day``, the unified table gains ``message_day`` and is partitioned by it.
+    If the stored messages are laid out by day, so is the unified table, by the very same days.
 
     Raises:
         PublishError: if a table fails. The unified table is never built on a stale status table.
     """
-    database = Database(spark, database_name)
     messages = database.table(MESSAGES.raw_table)
     independent = {
         STATUS_FLAT: flatten_raw(database.table(STATUSES.raw_table)),
         REPEATED_IDS: repeated_message_ids(messages),
-        INCOMPLETE_MESSAGES: incomplete_messages(messages),
+        INCOMPLETE_MESSAGES: incomplete_messages(messages.drop(DAY)),
     }
     outcomes = publish_or_fail(database, independent, on_table)
-    unified = unify(messages, database.table(STATUS_FLAT))
-    partition_by = ["message_day"] if by_day else []
-    if by_day:
-        unified = with_message_day(unified).hint("rebalance", *partition_by)
-    return outcomes + publish_or_fail(database, {UNIFIED: unified}, on_table, partition_by)
+    layout = [DAY] if DAY in messages.columns else []
+    unified = unify(messages, database.table(STATUS_FLAT), layout)
+    return outcomes + publish_or_fail(database, {UNIFIED: unified}, on_table, layout)
+
+
+def publish_changes(database: Database, on_table: Progress | None = None) -> list[TableOutcome]:
+    """Store which messages the last replacement of the unified table added, removed or changed."""
+    changes = changed_messages(database.previous(UNIFIED), database.table(UNIFIED))
+    return publish_or_fail(database, {CHANGES: changes}, on_table)
 
 
 def export_path(folder: str, name: str) -> str:

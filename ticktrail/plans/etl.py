@@ -11,17 +11,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktrail.operators.status import BRIEF_ATTRIBUTES
 from ticktrail.plans import deliver
+from ticktrail.plans.accounting import StageRows, account, count_matched_statuses
 from ticktrail.plans.transform import Results, transform_all
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import cached, run_together
 from ticktrail.sinks.catalog import Database, PublishError, TableOutcome
-from ticktrail.sources.exports import NULL_TOKENS
+from ticktrail.sources.conventions import STANDARD, Conventions
 from ticktrail.sources.feeds import extract_feed
 
 logger = logging.getLogger(__name__)
@@ -37,12 +37,12 @@ class EtlSettings:
         output_folder: Where files go if publishing is off or fails.
         source_format: ``exports``, ``csv`` or ``parquet``.
         allow_missing_sources: Whether a source that does not exist counts as empty.
-        null_tokens: The CSV cells that stand for no value.
-        time_formats: Spark datetime patterns to try on times that are not ISO 8601 or slashed.
+        conventions: How the sources spell missing values and times.
         publish: Whether to deliver tables instead of files.
         database: The database to publish in.
         database_location: Where to store that database if it has to be created.
-        partition_by_day: Whether the published unified table is partitioned by message day.
+        partition_by_day: Whether the raw tables and the unified one are partitioned by ``day``.
+        track_changes: Whether to publish which messages differ from the last unified table.
         export_raw: Whether the files include both raw feeds.
         status_attributes: What the cleaned results keep of the latest event of each status.
         extended_report: Whether the report also counts untracked messages and future times.
@@ -54,39 +54,28 @@ class EtlSettings:
     output_folder: str
     source_format: str = "exports"
     allow_missing_sources: bool = True
-    null_tokens: Sequence[str] = NULL_TOKENS
-    time_formats: Sequence[str] = ()
+    conventions: Conventions = STANDARD
     publish: bool = True
     database: str = "messaging"
     database_location: str | None = None
     partition_by_day: bool = False
+    track_changes: bool = False
     export_raw: bool = False
     status_attributes: Sequence[str] = BRIEF_ATTRIBUTES
     extended_report: bool = False
     as_of: datetime | None = None
 
 
-class RowCounts(NamedTuple):
-    """Where the rows of a run went. Cleaning drops the extracted rows that it does not keep."""
-
-    extracted_messages: int
-    cleaned_messages: int
-    dropped_messages: int
-    extracted_statuses: int
-    cleaned_statuses: int
-    dropped_statuses: int
-    unified_messages: int
-    duplicates: int
-    rejected_duplicates: int
-
-
 @dataclass(frozen=True)
 class EtlRun:
-    """What a run delivered: ``tables`` if it was ``published``, and ``files`` otherwise."""
+    """What a run delivered: ``tables`` if it was ``published``, and ``files`` otherwise.
+
+    ``stages`` says how many rows entered and passed each of its steps.
+    """
 
     results: Results
     published: bool
-    rows: RowCounts
+    stages: Mapping[str, StageRows]
     tables: Sequence[TableOutcome] = ()
     files: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -109,7 +98,8 @@ def run_etl(
 
 
 def _extract(spark: SparkSession, settings: EtlSettings) -> dict[str, DataFrame]:
-    options = (settings.source_format, settings.allow_missing_sources, settings.null_tokens)
+    null_tokens = settings.conventions.null_tokens
+    options = (settings.source_format, settings.allow_missing_sources, null_tokens)
     messages, statuses = run_together(
         spark,
         [
@@ -127,29 +117,8 @@ def _transform(raw: dict[str, DataFrame], settings: EtlSettings) -> Results:
         settings.as_of,
         settings.status_attributes,
         settings.extended_report,
-        settings.time_formats,
-    )
-
-
-def _account(sizes: Mapping[str, int], report: DataFrame) -> RowCounts:
-    """Log and return a run's counts, given its tables' ``sizes`` and its stored ``report``."""
-    totals = report.first()
-    messages, statuses = sizes[MESSAGES.raw_table], sizes[STATUSES.raw_table]
-    rows = RowCounts(
-        extracted_messages=messages,
-        cleaned_messages=totals.total_messages,
-        dropped_messages=messages - totals.total_messages,
-        extracted_statuses=statuses,
-        cleaned_statuses=totals.total_statuses,
-        dropped_statuses=statuses - totals.total_statuses,
-        unified_messages=sizes[deliver.UNIFIED],
-        duplicates=totals.duplicates_found,
-        rejected_duplicates=sizes[deliver.REJECTED_DUPLICATES],
+        settings.conventions.time_formats,
     )
-    logger.info("Rows: %s", ", ".join(f"{name} {count}" for name, count in rows._asdict().items()))
-    if rows.rejected_duplicates:
-        logger.warning("Left %d invalid records out of the duplicates", rows.rejected_duplicates)
-    return rows
 
 
 def _publish(
@@ -160,25 +129,28 @@ def _publish(
 ) -> EtlRun:
     database = Database(spark, settings.database, settings.database_location).create()
     # The sources are parsed once, here. All later steps scan just the columns they need.
-    tables = deliver.publish_or_fail(database, raw, on_table)
+    by_day, time_formats = settings.partition_by_day, settings.conventions.time_formats
+    tables = deliver.publish_raw(database, raw, on_table, by_day, time_formats)
+    results = _transform({name: database.table(name).drop(deliver.DAY) for name in raw}, settings)
 
-    def publish_cleaned() -> tuple[Results, list[TableOutcome]]:
-        results = _transform({name: database.table(name) for name in raw}, settings)
+    def publish_cleaned() -> list[TableOutcome]:
         cleaned = {
             deliver.DUPLICATES: results.duplicates,
             deliver.REJECTED_DUPLICATES: results.rejected_duplicates,
             deliver.QUALITY_REPORT: results.quality_report,
         }
         with cached(*results.shared):
-            return results, deliver.publish_or_fail(database, cleaned, on_table)
+            return deliver.publish_or_fail(database, cleaned, on_table)
 
-    by_day = settings.partition_by_day
-    rebuild = partial(deliver.rebuild_tables, spark, database.name, on_table, by_day)
-    (results, cleaned_tables), rebuilt_tables = run_together(spark, [publish_cleaned, rebuild])
+    rebuild = partial(deliver.rebuild_tables, database, on_table)
+    steps = [publish_cleaned, rebuild, partial(count_matched_statuses, results)]
+    cleaned_tables, rebuilt_tables, matched = run_together(spark, steps)
     tables += cleaned_tables + rebuilt_tables
+    if settings.track_changes:
+        tables += deliver.publish_changes(database, on_table)
     sizes = {outcome.table_name: outcome.row_count for outcome in tables}
-    rows = _account(sizes, database.table(deliver.QUALITY_REPORT))
-    return EtlRun(results, published=True, rows=rows, tables=tables)
+    stages = account(sizes, database.table(deliver.QUALITY_REPORT), matched, published=True)
+    return EtlRun(results, published=True, stages=stages, tables=tables)
 
 
 def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSettings) -> EtlRun:
@@ -193,7 +165,11 @@ def _export(spark: SparkSession, raw: dict[str, DataFrame], settings: EtlSetting
                 deliver.UNIFIED: exported[deliver.UNIFIED],
                 deliver.REJECTED_DUPLICATES: results.rejected_duplicates,
             }
-            sizes = dict(zip(counted, run_together(spark, [one.count for one in counted.values()])))
+            counts = [rows.count for rows in counted.values()]
+            *sizes, matched = run_together(
+                spark, [*counts, partial(count_matched_statuses, results)]
+            )
     logger.info("Saved %s in %s", ", ".join(files), settings.output_folder)
-    rows = _account(sizes, exported[deliver.QUALITY_REPORT])
-    return EtlRun(results, published=False, rows=rows, files=exported)
+    report = exported[deliver.QUALITY_REPORT]
+    stages = account(dict(zip(counted, sizes)), report, matched, published=False)
+    return EtlRun(results, published=False, stages=stages, files=exported)

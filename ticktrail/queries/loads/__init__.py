@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticktrail.functions.times import parse_time
+from ticktrail.operators.history import TRACKED_COLUMNS
+from ticktrail.operators.joins import stack
 from ticktrail.plans import incremental
 from ticktrail.schemas import KNOWN_STATUSES
+from ticktrail.session import run_together
 from ticktrail.sources.tables import read_table
 from ticktrail.workspace import new_folder
 
+DEFAULT_LATE_LOAD = date(2024, 12, 27)
 
-def _catch_up(table: incremental.IncrementalTable, data_dir: str) -> DataFrame:
-    return table.catch_up(
-        initial=[read_table(table.spark, data_dir, feed.raw_table) for feed in table.feeds],
-        daily=[read_table(table.spark, data_dir, f"{feed.name}_daily") for feed in table.feeds],
-    )
+
+def _feeds(table: incremental.IncrementalTable, data_dir: str, kind: str) -> list[DataFrame]:
+    return [read_table(table.spark, data_dir, f"{feed.name}_{kind}") for feed in table.feeds]
+
+
+def _catch_up(table: incremental.IncrementalTable, data_dir: str, *late: date) -> DataFrame:
+    return table.catch_up(_feeds(table, data_dir, "raw"), _feeds(table, data_dir, "daily"), late)
 
 
 def append_new_statuses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -51,3 +62,34 @@ def refresh_unified_by_day(
     times = [f"{status}_timestamp" for status in KNOWN_STATUSES]
     unified = _catch_up(table, data_dir)
     return unified.select("message_day", "message_id", "message_uuid", *KNOWN_STATUSES, *times)
+
+
+def late_daily_load(
+    spark: SparkSession, data_dir: str, folder: str | None = None, late: date = DEFAULT_LATE_LOAD
+) -> DataFrame:
+    """Drill: one day's load comes after all others, and twice; show what the five tables hold."""
+    folder = folder or new_folder(spark, "late-load")
+    uuid, message_id = F.col("message_uuid").alias("uuid"), F.col("message_id").alias("id")
+    changed = parse_time("updated_at").alias("updated_at")
+    valid_from = F.col("valid_from").alias("updated_at")
+    shown = {
+        "status_log": (incremental.StatusLog, ["id", "load_date"]),
+        "messages": (incremental.CurrentMessages, ["uuid", changed, "load_date"]),
+        "history": (incremental.MessageHistory, ["uuid", valid_from, *TRACKED_COLUMNS]),
+        "status_flat": (incremental.StatusTable, [uuid, *KNOWN_STATUSES]),
+        "unified": (incremental.UnifiedByDay, [message_id, uuid, *KNOWN_STATUSES]),
+    }
+
+    def keep(name: str, table_type: type, columns: list[Column | str]) -> DataFrame:
+        table = table_type(spark, f"{folder}/{name}")
+        _catch_up(table, data_dir, late)
+        daily = _feeds(table, data_dir, "daily")
+        overdue = [rows.where(F.col("load_date") == late).drop("load_date") for rows in daily]
+        for _ in range(2):
+            table.apply(late, *overdue)
+        return table.read().select(F.lit(name).alias("table_name"), *columns)
+
+    kept = run_together(spark, [partial(keep, name, *table) for name, table in shown.items()])
+    return stack(kept).select(
+        "table_name", "id", "uuid", "load_date", "updated_at", *TRACKED_COLUMNS, *KNOWN_STATUSES
+    )

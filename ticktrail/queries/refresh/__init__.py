@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktrail.analytics.volume import daily_volume
+from ticktrail.operators.joins import stack
 from ticktrail.operators.quality import add_up
+from ticktrail.operators.status import flatten_raw
+from ticktrail.operators.unify import unify
 from ticktrail.plans import deliver, transform
 from ticktrail.plans.etl import EtlSettings, run_etl
+from ticktrail.plans.incremental import RawFeeds
 from ticktrail.queries.support import (
     DEFAULT_AS_OF,
     count_rows,
@@ -19,18 +25,50 @@ from ticktrail.queries.support import (
     new_database,
     open_database,
 )
-from ticktrail.schemas import KNOWN_STATUSES, MESSAGES, STATUSES
-from ticktrail.session import local_frame
-from ticktrail.sinks.catalog import Database, TableOutcome
-from ticktrail.sources.downloads import tab_folder
-from ticktrail.sources.tables import read_feeds, read_raw_tables, table_path
+from ticktrail.schemas import FEEDS, KNOWN_STATUSES, MESSAGES, STATUSES
+from ticktrail.session import local_frame, run_together
+from ticktrail.sinks.catalog import Database, PublishError, TableOutcome
+from ticktrail.sources.arrivals import stream_export_files
+from ticktrail.sources.conventions import Conventions
+from ticktrail.sources.downloads import tab_folder, unpack_deliveries
+from ticktrail.sources.exports import NULL_TOKENS
+from ticktrail.sources.tables import (
+    read_feeds,
+    read_feeds_with_loads,
+    read_raw_tables,
+    read_table,
+    table_path,
+)
+from ticktrail.streaming.ingest import ExportIngest
 from ticktrail.workspace import new_folder
 
+# A sheet with formula errors and placeholder dates, in which some people write the day first.
+HAND_EDITED = Conventions(
+    null_tokens=(*NULL_TOKENS, "#VALUE!", "not-a-date", "0000-00-00 00:00:00"),
+    time_formats=("d/M/yyyy H:mm",),
+)
+
+_DELIVERIES = 3
+
 
 class _Stopped(Exception):
     """Ends a run halfway, as a crash would."""
 
 
+@dataclass(frozen=True)
+class _FaultyDatabase(Database):
+    """A database in which the last task of every write to the table ``failing`` breaks down."""
+
+    failing: str = ""
+
+    def write(self, table: str, frame: DataFrame, **options: object) -> DataFrame:
+        if table == self.failing:
+            fault = F.raise_error("The drill cut this write short.").cast("boolean")
+            last_task = self.spark.range(1, numPartitions=1).where(fault).select()
+            frame = stack([frame, last_task])
+        return super().write(table, frame, **options)
+
+
 def _from_tables(spark: SparkSession, data_dir: str, as_of: datetime) -> EtlSettings:
     database = new_database(spark)
     return EtlSettings(
@@ -90,7 +128,7 @@ def run_table_transforms(
     deliver.publish_or_fail(target, raw)
     sizes = [
         (outcome.table_name, outcome.row_count, len(target.table(outcome.table_name).columns))
-        for outcome in deliver.rebuild_tables(spark, target.name)
+        for outcome in deliver.rebuild_tables(target)
     ]
     return local_frame(spark, sizes, "table_name string, row_count long, column_count int")
 
@@ -145,3 +183,115 @@ def etl_daily_refresh_restart(
         if outcome.table_name not in (deliver.REJECTED_DUPLICATES, deliver.QUALITY_REPORT)
     ]
     return local_frame(spark, sizes, "table_name string, row_count long")
+
+
+def etl_row_accounting(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run the whole job from the CSV exports to files, and show the rows of each of its stages."""
+    run = run_etl(spark, replace(_from_exports(spark, data_dir, as_of), publish=False))
+    stages = [(stage, *rows, rows.rows_dropped) for stage, rows in run.stages.items()]
+    columns = "stage string, rows_in long, rows_out long, rows_dropped long"
+    return local_frame(spark, stages, columns)
+
+
+def etl_shared_settings(
+    spark: SparkSession,
+    data_dir: str,
+    conventions: Conventions = HAND_EDITED,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Store the exports by refresh, by loads and by stream, and show each route's daily volume."""
+    downloads, inbox = read_table(spark, data_dir, "sheet_exports"), new_folder(spark, "exports")
+    deliveries = unpack_deliveries(downloads, inbox, _DELIVERIES)
+    messages, statuses = ([tab_folder(one, feed.name) for one in deliveries] for feed in FEEDS)
+
+    def refresh() -> list[DataFrame]:
+        sources = {"messages": messages, "statuses": statuses, "source_format": "exports"}
+        settings = replace(_from_tables(spark, data_dir, as_of), allow_missing_sources=True)
+        run_etl(spark, replace(settings, conventions=conventions, **sources))
+        return [Database(spark, settings.database).table(feed.raw_table) for feed in FEEDS]
+
+    def load() -> list[DataFrame]:
+        table = RawFeeds(spark, new_folder(spark, "raw-feeds"))
+        options = {"conventions": conventions, "missing_ok": True}
+        for number, paths in enumerate(zip(messages, statuses)):
+            table.apply_files(as_of.date(), *paths, load_id=str(number), **options)
+        return [table.records(feed) for feed in FEEDS]
+
+    def stream() -> list[DataFrame]:
+        job = ExportIngest(spark, new_folder(spark, "ingest"), conventions)
+        job.catch_up(stream_export_files(spark, inbox, math.ceil(downloads.count() / _DELIVERIES)))
+        return [job.records(feed) for feed in FEEDS]
+
+    routes = {"refresh": refresh, "load": load, "stream": stream}
+    return stack(
+        daily_volume(*stored, conventions).select(F.lit(route).alias("route"), "*")
+        for route, stored in zip(routes, run_together(spark, list(routes.values())))
+    )
+
+
+def publish_for_analysis(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run the whole job with its big tables laid out by day, and show what each day holds."""
+    settings = replace(_from_tables(spark, data_dir, as_of), partition_by_day=True)
+    run_etl(spark, settings)
+    database = Database(spark, settings.database)
+    keys = {feed.raw_table: feed.join_key for feed in FEEDS} | {deliver.UNIFIED: "message_uuid"}
+    rows = stack(
+        database.table(name).selectExpr(f"'{name}' AS table_name", deliver.DAY, f"{key} AS uuid")
+        for name, key in keys.items()
+    )
+    return rows.groupBy("table_name", deliver.DAY).agg(
+        F.count("*").alias("row_count"), F.count_distinct("uuid").alias("message_uuids")
+    )
+
+
+def refresh_changes(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Store the unified table before and after the daily loads, and show the changed messages."""
+    target = open_database(spark, database)
+    for messages, statuses in (read_feeds(spark, data_dir), read_feeds_with_loads(spark, data_dir)):
+        target.write(deliver.UNIFIED, unify(messages, flatten_raw(statuses)))
+    deliver.publish_changes(target)
+    return target.table(deliver.CHANGES)
+
+
+def publish_all_or_nothing(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Drill: break a write in publishing and one in the rebuild, and count the tables after each.
+
+    The counts are a new session's. At the end both tables are replaced after all, with no clean-up.
+    """
+    database = new_database(spark).create()
+    first_day, next_day = read_feeds(spark, data_dir), read_feeds_with_loads(spark, data_dir)
+
+    def failing(table: str) -> Database:
+        return _FaultyDatabase(spark, database.name, database.location, table)
+
+    def publish(target: Database, feeds: tuple[DataFrame, DataFrame]) -> list[TableOutcome]:
+        return deliver.publish_results(target, *feeds, transform.transform_all(*feeds, as_of))
+
+    def rebuild(target: Database) -> list[TableOutcome]:
+        outcomes = []
+        with suppress(PublishError):
+            deliver.rebuild_tables(target, outcomes.append)
+        return outcomes
+
+    published = publish(database, first_day)
+    names = [outcome.table_name for outcome in published]
+
+    def read_back(attempt: int, outcomes: list[TableOutcome]) -> list[tuple]:
+        replaced = {outcome.table_name for outcome in outcomes if outcome.ok}
+        reader = Database(spark.newSession(), database.name)
+        sizes = run_together(spark, [reader.table(name).count for name in names])
+        return [(attempt, name, name in replaced, size) for name, size in zip(names, sizes)]
+
+    rows = read_back(1, published)
+    rows += read_back(2, publish(failing(STATUSES.raw_table), next_day))
+    rows += read_back(3, rebuild(failing(deliver.UNIFIED)))
+    database.write(STATUSES.raw_table, next_day[1])
+    deliver.rebuild_tables(database)
+    columns = "attempt int, table_name string, replaced boolean, row_count long"
+    return local_frame(spark, rows, columns)

@@ -43,7 +43,7 @@ class Feed:
         required: Columns in which a valid record has a value.
         essential: Columns without which a row cannot be tracked.
         join_key: The column that links messages and statuses.
-        times: Text columns that hold a point in time.
+        times: Text columns that hold a point in time, first the one that dates the row.
     """
 
     name: str
@@ -61,6 +61,10 @@ class Feed:
     def integers(self) -> list[str]:
         return [field.name for field in self.schema if field.dataType == LongType()]
 
+    @property
+    def own_time(self) -> str:
+        return self.times[0]
+
     @property
     def raw_table(self) -> str:
         return f"{self.name}_raw"

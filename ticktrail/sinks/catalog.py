@@ -18,6 +18,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticktrail.session import run_together
@@ -132,6 +133,14 @@ class Database:
                 raise PublishError(f"Cannot read table {table}: it has never been published.")
             return self.spark.table(self.qualified(table))
 
+    def previous(self, table: str) -> DataFrame:
+        """What ``table`` held before its last replacement, in today's columns; empty at first."""
+        current, earlier = self.table(table), self.versions(table)[:-1]
+        if not earlier:
+            return current.where(F.lit(False))
+        with _attempting(f"read the previous version of table {table}"):
+            return self.spark.read.schema(current.schema).parquet(earlier[-1])
+
     def write(
         self,
         table: str,
@@ -168,7 +177,9 @@ class Database:
         try:
             stored = self.write(table, frame, partition_by=partition_by)
             with _attempting(f"read table {table}"):
-                return TableOutcome(table, True, stored.count(), None)
+                row_count = stored.count()
         except PublishError as error:
             logger.warning("%s", error)
             return TableOutcome(table, False, None, str(error))
+        logger.info("Table %s has %d rows", table, row_count)
+        return TableOutcome(table, True, row_count, None)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticktrail.schemas import FEEDS
-from ticktrail.session import shuffle_partitions
+from ticktrail.session import run_together, shuffle_partitions
 
 _OTHER_TAB = "other"
 
@@ -29,3 +31,15 @@ def unpack_downloads(downloads: DataFrame, folder: str, named: bool = False) ->
     files = downloads.repartition(shuffle_partitions(downloads.sparkSession), "export_id")
     files = files.withColumns({"tab": tab, "name": name}).select(*places, "body")
     files.write.option("maxRecordsPerFile", 1).partitionBy(*places).text(folder)
+
+
+def unpack_deliveries(downloads: DataFrame, folder: str, count: int) -> list[str]:
+    """Deal all ``downloads``, as named files, to ``count`` new folders in ``folder``."""
+    delivery = F.pmod(F.hash("export_id"), F.lit(count))
+    folders = [f"{folder}/delivery-{number}" for number in range(count)]
+    writes = [
+        partial(unpack_downloads, downloads.where(delivery == number), path, named=True)
+        for number, path in enumerate(folders)
+    ]
+    run_together(downloads.sparkSession, writes)
+    return folders

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ticktrail.operators.normalize import respell_times
 from ticktrail.schemas import FEEDS, MESSAGES, STATUSES
+from ticktrail.sources.conventions import Conventions
 
 # A session setting: further Spark datetime patterns that times may be written in, joined by "|".
 TIME_FORMATS = "spark.ticktrail.timeFormats"
@@ -29,8 +29,7 @@ def table_path(data_dir: str, table: str) -> str:
 def with_configured_times(rows: DataFrame) -> DataFrame:
     """Raw ``rows`` whose times in the session's ``TIME_FORMATS`` every later step can read."""
     formats = rows.sparkSession.conf.get(TIME_FORMATS, None)
-    times = [name for feed in FEEDS for name in feed.times]
-    return respell_times(rows, times, formats.split("|")) if formats else rows
+    return Conventions(time_formats=formats.split("|") if formats else ()).with_standard_times(rows)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -54,6 +53,17 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_messages(spark, data_dir), read_statuses(spark, data_dir)
 
 
+def read_feeds_with_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The messages and the status log as a full extract after all daily loads would have them."""
+    messages, statuses = (
+        read_table(spark, data_dir, feed.raw_table).unionByName(
+            read_table(spark, data_dir, f"{feed.name}_daily").drop("load_date")
+        )
+        for feed in FEEDS
+    )
+    return messages, statuses
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The messages and the status log, by table name."""
     return {feed.raw_table: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,9 @@ from ticktrail.operators.quality import add_up
 from ticktrail.schemas import FEEDS, Feed
 from ticktrail.session import cached, run_together
 from ticktrail.sinks.commit_log import AppendLog
+from ticktrail.sources.conventions import STANDARD, Conventions
 from ticktrail.sources.export_files import name_files
-from ticktrail.sources.exports import NULL_TOKENS, audit_exports, parse_exports
+from ticktrail.sources.exports import audit_exports, parse_exports
 from ticktrail.streaming.job import Flow, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -33,10 +33,10 @@ class ExportIngest(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, null_tokens: Sequence[str] = NULL_TOKENS
+        self, spark: SparkSession, folder: str, conventions: Conventions = STANDARD
     ) -> None:
         super().__init__(spark, folder)
-        self.null_tokens = null_tokens
+        self.conventions = conventions
 
         def table(name: str, feed: Feed) -> AppendLog:
             schema = StructType([*feed.schema, StructField("export_id", LongType())])
@@ -57,7 +57,8 @@ class ExportIngest(StreamJob):
 
     def _land(self, label: str, files: DataFrame, feed: Feed) -> None:
         own = files.where(F.col("tab") == feed.name)
-        records = parse_exports(own, feed, ["export_id"], self.null_tokens)
+        records = parse_exports(own, feed, ["export_id"], self.conventions.null_tokens)
+        records = self.conventions.with_standard_times(records)
         complete = all_present(*feed.essential)
         with cached(records):
             self.landed[feed.name].commit(label, records.where(complete))
@@ -70,6 +71,10 @@ class ExportIngest(StreamJob):
         if skipped := self.unusable.rows_of(label).count():
             logger.warning("Skipped %d unusable files; see %s", skipped, self.unusable.folder)
 
+    def records(self, feed: Feed) -> DataFrame:
+        """Every stored record of ``feed``, whether it landed or is in quarantine."""
+        return stack(logs[feed.name].read() for logs in (self.landed, self.quarantined))
+
     def read(self) -> DataFrame:
         """Per file with records: how many of them are ``landed`` and how many ``quarantined``."""
         places = {"landed": self.landed, "quarantined": self.quarantined}
