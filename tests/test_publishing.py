@@ -18,6 +18,7 @@ from ticktrail.queries.refresh import HAND_EDITED
 from ticktrail.queries.support import new_database
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import local_frame
+from ticktrail.sinks.catalog import Database
 from ticktrail.sources.detection import schema_drift
 
 HEADER = "id,status,timestamp,uuid,message_uuid,inserted_at,updated_at"
@@ -91,6 +92,14 @@ def test_a_rebuild_keeps_the_days_and_a_query_reads_only_its_own(spark, database
     assert database.table(deliver.INCOMPLETE_MESSAGES).columns == MESSAGES.columns
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_new_catalog_relearns_a_table_without_any_real_day(spark, database, rows):
+    database.write("table", local_frame(spark, rows, "id long, day date"), partition_by=["day"])
+    table = Database(spark, new_database(spark).name, database.location).create().table("table")
+    assert table.dtypes == [("id", "bigint"), ("day", "date")]
+    assert_rows(table, rows)
+
+
 def test_equal_rows_pair_off_between_two_refreshes(spark, database):
     def refresh(messages, statuses):
         flat = flatten_raw(helpers.statuses(spark, "message_uuid status", statuses))

@@ -6,6 +6,7 @@ marker file says that they are complete, and only then does the catalog turn to
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticktrail.session import run_together
-from ticktrail.workspace import create_marker, list_names
+from ticktrail.workspace import create_marker, list_names, read_note, write_note
 
 logger = logging.getLogger(__name__)
 
 _WRITE_MODES = ("replace", "append")
 
+# Each version notes its columns, as files cannot tell those of an empty or null partition.
+_LAYOUT = "_layout.json"
+
 
 class PublishError(RuntimeError):
     """The database or one of its tables is unavailable."""
@@ -112,18 +116,20 @@ class Database:
         version = f"{len(self.versions(table)):09d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder}/{table}.versions/{version}"
         frame.write.parquet(path, partitionBy=list(partition_by) or None)
+        schema = frame.schema.toNullable()
+        layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
+        write_note(self.spark, f"{path}/{_LAYOUT}", json.dumps(layout))
         create_marker(self.spark, f"{self._markers(table)}/{version}")
-        self._register(table, path, frame.schema.toNullable(), partition_by)
+        self._register(table, path, schema, partition_by)
 
     def _exists(self, table: str) -> bool:
         """Whether there is a ``table``. A catalog that ended with its session relearns it here."""
-        name = self.qualified(table)
-        if self.spark.catalog.tableExists(name):
+        if self.spark.catalog.tableExists(self.qualified(table)):
             return True
         if versions := self.versions(table):
-            self.spark.catalog.createTable(name, versions[-1], "parquet")
-            if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
-                self.spark.catalog.recoverPartitions(name)
+            layout = json.loads(read_note(self.spark, f"{versions[-1]}/{_LAYOUT}"))
+            schema = StructType.fromJson(layout["schema"])
+            self._register(table, versions[-1], schema, layout["partition_by"])
         return bool(versions)
 
     def table(self, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +101,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     storage.create(located, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which must not exist yet."""
+    storage, located = _on_storage(spark, path)
+    with closing(storage.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    storage, located = _on_storage(spark, path)
+    with closing(storage.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into shared storage and return it without its lineage."""
     spark = frame.sparkSession
