@@ -133,6 +133,32 @@ def test_copies_lone_pages_and_nulls(spark):
     }
 
 
+def test_copies_refetches_and_empty_pages_do_not_use_up_the_neighbours(spark):
+    groups = {
+        "tracked": ("/1?utm={n}", "<p>Menu<p>Story", "Story"),
+        "mirrored": ("/1/{n}", "<script>{n}</script><p>Menu<p>Story", "Story"),
+        "advertised": ("/1/{n}", "<p>Menu<p>Story<aside>Offer {n}</aside>", "Story"),
+        "edited": ("/1?utm_source={n}", "<p>Menu<p>Story<p>Update {n}", "Story\nUpdate {n}"),
+        "blank": ("/1/{n}", "<script>{n}</script>", ""),
+        "hollow": ("/1/{n}", "<nav>Page {n}</nav>", ""),
+    }
+    pages = []
+    for site, group in groups.items():
+        on_site = [("/0", "<p>Menu<p>First", "First"), ("/2", "<p>Menu<p>Other", "Other")]
+        on_site += [[part.format(n=n) for part in group] for n in range(60)]
+        pages += [(f"http://{site}.example{path}", page, text) for path, page, text in on_site]
+    result = extracted(spark, [(n, url, page) for n, (url, page, _) in enumerate(pages)])
+    assert [row.text for row in sorted(result)] == [text for _, _, text in pages]
+
+
+def test_pages_that_differ_only_in_their_query_are_neighbours(spark):
+    rows = [
+        (n, f"http://a.example/index.php?id={n}#top", f"<p>Menu<p>Story {n}<p>Imprint")
+        for n in range(30)
+    ]
+    assert [row.text for row in sorted(extracted(spark, rows))] == [f"Story {n}" for n in range(30)]
+
+
 def test_empty_table(spark):
     assert extracted(spark, []) == []
 

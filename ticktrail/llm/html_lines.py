@@ -45,10 +45,6 @@ _QUALIFIERS = frozenset("category has is no tag with without".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-LINE_TYPE = """struct<
-    text: string, style: long, furniture: boolean, in_article: boolean, prose: boolean,
-    linked: boolean, headline: boolean, kinship: int>"""
-
 
 @dataclass(eq=False)
 class _Element:
@@ -163,7 +159,7 @@ def _least_buried(candidates: list[_Element], elements: list[_Element]) -> list[
 
 
 def page_lines(html: str) -> list[dict]:
-    """The lines of a page, in the layout ``LINE_TYPE``. Broken markup is read leniently.
+    """The lines of a page, each a ``text`` with its marks. Broken markup is read leniently.
 
     ``style`` stands for the tags and classes that lead to a line, ``furniture`` for any mark of a
     menu, advert, comment or the like among them, and ``in_article`` for what the page declares to

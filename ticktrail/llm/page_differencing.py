@@ -1,46 +1,36 @@
 """Extracting a page's article by deleting what its nearest pages on the same host have too.
 
-Pages are sorted by host and path, and each is aligned with its neighbours in that order by the
-longest common subsequence of their lines. The lines that align are the site's template. What no
-neighbour can reveal, such as reader comments, is then told by its markup.
+The distinct pages are sorted by host, path and query, and each is aligned with its neighbours in
+that order by the longest common subsequence of their lines. The lines that align are the site's
+template. What no neighbour can reveal, such as reader comments, is then told by its markup.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter, deque
+import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import chain, groupby, repeat
-from operator import attrgetter
-from typing import NamedTuple
-from zlib import crc32
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticktrail.llm.batches import map_rows, utf8
-from ticktrail.llm.html_lines import LINE_TYPE, page_lines
-from ticktrail.llm.staging import number_rows
-from ticktrail.session import shuffle_partitions
+from ticktrail.llm.batches import map_rows, map_values, utf8
+from ticktrail.llm.html_lines import page_lines
+from ticktrail.llm.staging import number_rows, stage
 
 _SCHEME_AND_USER = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?"
-_HOST_AND_PATH = _SCHEME_AND_USER + r"([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"
+_URL_PARTS = _SCHEME_AND_USER + r"([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+# Query parameters that tell visits apart, not pages.
+_TRACKING = r"(?i)^(?:utm(?:_\w*)?|(?:fb|g|d|y)clid|msclkid|mc_[ce]id|(?:j|php)?sess(?:ion)?_?id)="
 
-
-class _Page(NamedTuple):
-    """A parsed page in a section, which is its home or only needs it as a neighbour."""
-
-    section: int
-    host: bytes
-    path: bytes
-    draw: int
-    checksum: int
-    is_home: bool
-    page_id: int | None
-    url: str | None
-    lines: list[dict]
+_ADDRESS = ["host", "path", "query"]
+# All that differencing needs of a line: a hash in place of its text, and what its markup says.
+_MARKS = ("furniture", "in_article", "prose", "linked", "headline")
+_NUMBERS = ("style", "<u4"), ("length", "<u4"), ("kinship", "<u4")
+_OUTLINE = np.dtype([("text", "S8"), *_NUMBERS, *((mark, "?") for mark in _MARKS)])
 
 
 def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -119,7 +109,7 @@ def _without_furniture(lines: list[dict]) -> list[dict]:
     # The article is the innermost element around the headline with a good part of the text.
     lengths: Counter[int] = Counter()
     for line in lines:
-        lengths[line["kinship"]] += 0 if line["headline"] else len(line["text"])
+        lengths[line["kinship"]] += 0 if line["headline"] else line["length"]
     missing = lengths.total() / 5
     for depth in sorted(lengths, reverse=True):
         missing -= lengths[depth]
@@ -128,80 +118,111 @@ def _without_furniture(lines: list[dict]) -> list[dict]:
     return [line for line in lines if line["kinship"] >= depth]
 
 
-def _extract(rows: Iterator[tuple], reach: int) -> Iterator[tuple]:
-    """Slide over the sorted pages of each section and host, with ``reach`` pages on either side."""
-    for _, on_host in groupby(map(_Page._make, rows), attrgetter("section", "host")):
-        counted = ((page, sum(1 for _ in copies)) for page, copies in groupby(on_host))
-        window = deque([(None, 0)] * (2 * reach), 2 * reach + 1)
-        for following in chain(counted, [(None, 0)] * reach):
-            window.append(following)
-            page, copies = window[reach]
-            if page and page.is_home:
-                others = [other.lines for other, _ in window if other and other.path != page.path]
-                own = _without_template(page.lines, others if page.host else [])
-                article = _without_furniture(own)
-                text = "\n".join(line["text"] for line in article)
-                dropped = len(page.lines) - len(own), len(own) - len(article)
-                yield from repeat((page.page_id, page.url, text, len(text), *dropped), copies)
-
-
-def _section_borders(keys: DataFrame, reach: int) -> tuple[list[tuple], ...]:
-    """Cut the sorted ``keys`` into even sections, one per shuffle partition.
-
-    Returns, for each border, the key ``reach`` places before it, the key that opens the section
-    after it, and the last of the ``reach`` keys from there on.
+def _address(url: str) -> list[Column]:
+    """The host, the path, and the query without its tracking parameters."""
+    host, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
+    parameters = F.filter(F.split(query, "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    query = F.array_join(F.sort_array(parameters), "&")
+    return [utf8(part).alias(name) for part, name in zip((F.lower(host), path, query), _ADDRESS)]
+
+
+def _parse(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each page with its outline, and the ``texts`` of the lines that are not furniture.
+
+    On one host, pages with equal outlines share their ``content``, and pages with equal ``texts``
+    their ``body``. That is null for a page without a host or a text, which is nobody's neighbour.
+    """
+    for host, path, query, page_id, url, html in rows:
+        lines = page_lines(html.decode(errors="replace"))
+        texts = "\n".join(line["text"] for line in lines if not line["furniture"]).encode()
+        for line in lines:
+            line["length"] = len(line["text"])
+            line["text"] = blake2b(line["text"].encode(), digest_size=8).digest()
+        fields = [tuple(line[name] for name in _OUTLINE.names) for line in lines]
+        outline = np.array(fields, _OUTLINE).tobytes()
+        content, body = (
+            blake2b(host + b"/" + part, digest_size=16).digest() for part in (outline, texts)
+        )
+        body = body if host and texts else None
+        yield host, path, query, page_id, url, content, body, outline, texts
+
+
+def _with_neighbours(parsed: DataFrame, reach: int) -> DataFrame:
+    """Each distinct ``content`` with its ``outline`` and those of its ``neighbours``.
+
+    Copies all stand at the first of their addresses, and one page speaks for each address. So
+    neither copies nor refetches, however many, use up the ``reach``.
     """
-    ranked = number_rows(keys, keys.columns, "rank")
-    count = ranked.count()
-    size = max(-(-count // shuffle_partitions(keys.sparkSession)), 8 * reach)
-    near_border = F.pmod(F.col("rank") + reach, F.lit(size)) < 2 * reach
-    marks = ranked.where(near_border).select("rank", *keys.columns).collect()
-    at = {row[0]: row[1:] for row in marks}
-    borders = range(size, count, size)
-    steps = -reach, 0, reach - 1
-    return tuple([at[min(rank + step, count - 1)] for rank in borders] for step in steps)
+    first = F.min(F.struct(*_ADDRESS, "outline")).alias("first")
+    bodies = parsed.where("body IS NOT NULL").groupBy("body")
+    places = bodies.agg(first).select("first.*").groupBy(_ADDRESS)
+    places = number_rows(places.agg(F.min("outline").alias("outline")), _ADDRESS, "rank")
+
+    homes = bodies.agg(F.min(F.struct(*_ADDRESS)).alias("first")).select("body", "first.*")
+    homes = homes.join(places, _ADDRESS).select("body", "host", "rank")
+    around = F.array(*(F.col("rank") + step for step in range(-reach, reach + 1) if step))
+    offers = places.select("host", F.explode(around).alias("rank"), "outline")
+    # Runs of ranks travel together, so that the repeats of an outline compress away.
+    offers = offers.withColumn("run", F.shiftright("rank", 4)).repartition("run")
+    gathered = F.collect_list("outline").alias("neighbours")
+    offers = offers.groupBy("run", "host", "rank").agg(gathered)
+    contents = parsed.select("content", "body", "outline").distinct().join(homes, "body", "left")
+    contents = contents.join(offers, ["host", "rank"], "left")
+    return contents.select("content", "outline", "neighbours")
+
+
+def _lines(outline: bytes) -> list[dict]:
+    return [dict(zip(_OUTLINE.names, line)) for line in np.frombuffer(outline, _OUTLINE).tolist()]
+
+
+def _judge(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For each content, the places of the article among its texts, and how many lines went."""
+    for content, outline, neighbours in rows:
+        lines = _lines(outline)
+        for place, line in enumerate(line for line in lines if not line["furniture"]):
+            line["place"] = place
+        own = _without_template(lines, [_lines(other) for other in neighbours or []])
+        kept = [line["place"] for line in _without_furniture(own)]
+        yield content, kept, len(lines) - len(own), len(own) - len(kept)
+
+
+def _pick(texts: bytes, kept: list[int]) -> str:
+    lines = zlib.decompress(texts).decode().split("\n")
+    return "\n".join(lines[place] for place in kept)
 
 
 def extract_articles(pages: DataFrame, reach: int = 2) -> DataFrame:
     """The main ``text`` and ``n_chars`` of each of ``pages`` (page_id, url, html).
 
-    A page is compared with the ``reach`` pages before and after it on its host, except those of its
-    own path. ``n_shared_lines`` counts the lines that this deleted, and ``n_marked_lines`` those
-    that went by their markup afterwards. Character references are decoded, white space in a block
-    becomes one space, and blocks are joined by a line feed.
+    A page is compared with the ``reach`` other pages before and after it on its host. Copies count
+    as one page, as do refetches of one address, and pages without text do not count.
+    ``n_shared_lines`` counts the lines that this deleted, and ``n_marked_lines`` those that went by
+    their markup afterwards. Character references are decoded, white space in a block becomes one
+    space, and blocks are joined by a line feed.
 
-    The sorted pages are cut into sections that overlap by ``reach``, so a huge host spreads over
-    many tasks, each page is parsed and shuffled once, and none loses a neighbour.
+    Neighbours are joined by their rank in the order of addresses, so a huge host spreads over many
+    tasks. Each page is parsed once, and its text is shuffled once, to meet its result.
 
     A null html gives an empty text. A page without a host or a neighbour is judged by its markup
-    alone. Pages of one path are ordered by a hash, and repeated rows each get their result. Other
-    columns are dropped, and an empty table gives no rows.
+    alone. Repeated rows each get their result. Other columns are dropped, and an empty table gives
+    no rows.
     """
-    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
-    key = [
-        utf8(F.lower(host)).alias("host"),
-        utf8(path).alias("path"),
-        F.xxhash64("page_id", "url").alias("draw"),
-    ]
-    earliest, openers, latest = _section_borders(pages.select(*key).distinct(), reach)
-
-    def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *place, page_id, url, html in rows:
-            place, lines = tuple(place), page_lines(html.decode(errors="replace"))
-            home = bisect_right(openers, place)
-            for section in range(bisect_left(latest, place), bisect_right(earliest, place) + 1):
-                yield section, *place, crc32(html), section == home, page_id, url, lines
-
+    page = F.col("page_id").cast("long"), "url", utf8("html").alias("html")
     parsed = map_rows(
-        pages.select(*key, F.col("page_id").cast("long"), "url", utf8("html").alias("html")),
-        parse,
-        f"""section int, host binary, path binary, draw long, checksum long, is_home boolean,
-        page_id long, url string, lines array<{LINE_TYPE}>""",
+        pages.select(*_address("url"), *page),
+        _parse,
+        """host binary, path binary, query binary, page_id long, url string,
+        content binary, body binary, outline binary, texts binary""",
     )
-    sections = parsed.repartitionById(len(openers) + 1, "section")
-    return map_rows(
-        sections.sortWithinPartitions("section", "host", "path", "draw", "checksum"),
-        partial(_extract, reach=reach),
-        """page_id long, url string, text string, n_chars long,
-        n_shared_lines long, n_marked_lines long""",
+    parsed = stage(parsed, "pages")
+    verdicts = map_rows(
+        _with_neighbours(parsed, reach),
+        _judge,
+        "content binary, kept array<int>, n_shared_lines long, n_marked_lines long",
     )
+    # The texts are the bulk, so they travel compressed and stream past the verdicts unsorted.
+    packed = parsed.withColumn("texts", map_values(zlib.compress, "binary", F.col("texts")))
+    judged = packed.join(stage(verdicts, "verdicts").hint("shuffle_hash"), "content")
+    judged = judged.withColumn("text", map_values(_pick, "string", F.col("texts"), F.col("kept")))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return judged.select("page_id", "url", "text", n_chars, "n_shared_lines", "n_marked_lines")
