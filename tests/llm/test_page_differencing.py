@@ -159,6 +159,23 @@ def test_pages_that_differ_only_in_their_query_are_neighbours(spark):
     assert [row.text for row in sorted(extracted(spark, rows))] == [f"Story {n}" for n in range(30)]
 
 
+def test_an_article_in_sibling_containers_stays_whole(spark):
+    layouts = [
+        "<div><h1>{}</h1><p>{}</div><div><p>{}<p>{}<p>{}</div>",
+        "<section><h1>{}</h1><p>{}</section>" + "<section><p>{}</section>" * 3,
+        "<div><h1>{}</h1><p>{}</div><div><div>0 comments</div><p>{}<p>{}<p>{}</div>",
+        "<div><h1>{}</h1><p>{}</div><div><p>{}<p>{}<p>{}</div><div><h3>2 Comments</h3>{own}</div>",
+    ]
+    rows, expected = [], []
+    for site, layout in enumerate(layouts):
+        for page in range(3 * site, 3 * site + 3):
+            lines = [prose(50 if line else 4, 10 * page + line) for line in range(5)]
+            markup = "<p>Menu</p>" + layout.format(*lines, own=f"Own {page}")
+            rows.append((page, f"http://site{site}.example/{page}", markup))
+            expected.append("\n".join(lines))
+    assert [row.text for row in sorted(extracted(spark, rows))] == expected
+
+
 def test_empty_table(spark):
     assert extracted(spark, []) == []
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from zlib import crc32
@@ -44,6 +45,12 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A whole line that announces what readers wrote.
+_COMMENTS_CAPTION = re.compile(
+    r"""(?: (?P<count>\d+\s)? (?:(?:reader|user|visitor)s?['’]?\s)? comments (?P<total>\s\(\d+\))?
+    | (?:what\s)? (?:our\s)? readers\ssay | (?:leave|add|post)\sa\s(?:comment|reply) ):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(eq=False)
@@ -55,7 +62,6 @@ class _Element:
     furniture: bool = False
     unread: bool = False
     in_article: bool = False
-    kinship: int = 0
     block: _Element | None = None
 
     def lineage(self) -> list[_Element]:
@@ -158,13 +164,25 @@ def _least_buried(candidates: list[_Element], elements: list[_Element]) -> list[
     return [candidate for candidate in candidates if marks[candidate] == fewest]
 
 
+def _comment_boxes(lines: list[tuple], lengths: Counter[_Element]) -> Iterator[_Element]:
+    """The elements that open with a caption such as "Comments" and go on with more text."""
+    for place, (text, holder, linked) in enumerate(lines):
+        if not place or linked or not (caption := _COMMENTS_CAPTION.fullmatch(text)):
+            continue
+        # Outside a heading, "12 comments" is a counter, and may well stand above the article.
+        if any(caption.groups()) and holder.block.tag not in ("h2", "h3", "h4", "h5", "h6"):
+            continue
+        box = next(element for element in holder.lineage() if lengths[element] > len(text))
+        if box.tag != "tr" and box not in lines[place - 1][1].lineage():
+            yield box
+
+
 def page_lines(html: str) -> list[dict]:
     """The lines of a page, each a ``text`` with its marks. Broken markup is read leniently.
 
     ``style`` stands for the tags and classes that lead to a line, ``furniture`` for any mark of a
     menu, advert, comment or the like among them, and ``in_article`` for what the page declares to
-    be its article. ``kinship`` is the depth of the deepest element that also holds the
-    ``headline``.
+    be its article.
     """
     reader = _Reader()
     reader.feed(html.removeprefix("\ufeff"))
@@ -195,9 +213,11 @@ def page_lines(html: str) -> list[dict]:
         element.furniture = False
 
     kin = set(around_headline)
+    if headlines and not mains and kin.isdisjoint(articles):
+        for box in _comment_boxes(reader.lines, lengths):
+            box.furniture |= box not in kin and set(box.lineage()).isdisjoint(articles)
     for element in elements:
         element.furniture |= element.parent.furniture
-        element.kinship = element.depth if element in kin else element.parent.kinship
     articles = [article for article in articles if not article.furniture]
     headed = [article for article in articles if article in kin]
     declared = set(headed[-1:] or articles or mains)
@@ -214,7 +234,6 @@ def page_lines(html: str) -> list[dict]:
             "prose": holder.block.tag in _PROSE,
             "linked": linked,
             "headline": holder.block in headlines[:1],
-            "kinship": holder.kinship,
         }
         for text, holder, linked in reader.lines
     ]

@@ -29,8 +29,7 @@ _TRACKING = r"(?i)^(?:utm(?:_\w*)?|(?:fb|g|d|y)clid|msclkid|mc_[ce]id|(?:j|php)?
 _ADDRESS = ["host", "path", "query"]
 # All that differencing needs of a line: a hash in place of its text, and what its markup says.
 _MARKS = ("furniture", "in_article", "prose", "linked", "headline")
-_NUMBERS = ("style", "<u4"), ("length", "<u4"), ("kinship", "<u4")
-_OUTLINE = np.dtype([("text", "S8"), *_NUMBERS, *((mark, "?") for mark in _MARKS)])
+_OUTLINE = np.dtype([("text", "S8"), ("style", "<u4"), *((mark, "?") for mark in _MARKS)])
 
 
 def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -103,19 +102,7 @@ def _without_furniture(lines: list[dict]) -> list[dict]:
     lines = [line for line in lines if not line["furniture"]]
     if any(line["in_article"] for line in lines):
         return [line for line in lines if line["in_article"] or line["headline"]]
-    lines = [line for line in lines if line["headline"] or not line["linked"]]
-    if not any(line["headline"] for line in lines):
-        return lines
-    # The article is the innermost element around the headline with a good part of the text.
-    lengths: Counter[int] = Counter()
-    for line in lines:
-        lengths[line["kinship"]] += 0 if line["headline"] else line["length"]
-    missing = lengths.total() / 5
-    for depth in sorted(lengths, reverse=True):
-        missing -= lengths[depth]
-        if missing <= 0:
-            break
-    return [line for line in lines if line["kinship"] >= depth]
+    return [line for line in lines if line["headline"] or not line["linked"]]
 
 
 def _address(url: str) -> list[Column]:
@@ -136,7 +123,6 @@ def _parse(rows: Iterator[tuple]) -> Iterator[tuple]:
         lines = page_lines(html.decode(errors="replace"))
         texts = "\n".join(line["text"] for line in lines if not line["furniture"]).encode()
         for line in lines:
-            line["length"] = len(line["text"])
             line["text"] = blake2b(line["text"].encode(), digest_size=8).digest()
         fields = [tuple(line[name] for name in _OUTLINE.names) for line in lines]
         outline = np.array(fields, _OUTLINE).tobytes()
