@@ -59,6 +59,21 @@ def test_the_threshold_itself_counts(spark):
     assert [tuple(leak) for leak in leaks.drop("text_crc32").collect()] == [(1, 7, 0.8)]
 
 
+def test_items_shorter_than_a_shingle_are_matched_exactly(spark):
+    items = [(1, "plum"), (2, "red fox"), (3, "one two three"), (4, "a b c d"), (5, "?!"), (6, "")]
+    filler = " ".join(f"w{n}" for n in range(3000))
+    documents = [
+        (1, "Plum"),
+        (2, f"{filler} RED, fox! {filler}"),
+        (3, f"one two three {filler} a b c d"),
+        (4, "plums, fox red, one two x three, a b c"),
+        (5, "d"),
+        (6, None),
+    ]
+    leaks = find_leaks(corpus(spark, documents), benchmark(spark, items)).drop("text_crc32")
+    assert sorted(leaks.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (3, 4, 1.0)]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     item, clean = prose(20, 3), prose(20, 4)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None)]

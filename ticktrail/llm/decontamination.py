@@ -6,12 +6,13 @@ sizes. So, as in Zhu et al., "LSH Ensemble" (2016), the items are partitioned by
 partition turns the containment threshold into a Jaccard threshold of its own, from which follows
 the length of its signatures. Documents are signed in segments as long as the partition's largest
 item, so that no length of document dilutes a match. Candidates are verified on the whole document.
+An item with fewer words than a shingle is a single shingle of its own width.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -51,7 +52,10 @@ class Containment:
 
         An item's value is also some segment's if a shared shingle is the least of the item and
         that segment together, however the shared shingles are scattered over the segments.
+        Equal single shingles agree in every value, so one is enough for them.
         """
+        if segment == 1:
+            return 1
         jaccard = self.threshold * smallest / (smallest + segment)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-jaccard))
 
@@ -70,9 +74,12 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Partition:
-    """The MinHash values of items of about one size. Each value is a band of its own."""
+    """The MinHash values of items of one shingle width and about one size. Each is its own band."""
 
-    def __init__(self, items: Sequence[tuple[int, np.ndarray]], containment: Containment):
+    def __init__(
+        self, items: Sequence[tuple[int, np.ndarray]], width: int, containment: Containment
+    ):
+        self.width = width
         self.item_ids, shingles = zip(*items)
         sizes = np.array([len(some) for some in shingles])
         self.shingles, self.bounds = np.concatenate(shingles), np.cumsum([0, *sizes])
@@ -115,16 +122,24 @@ class _Partition:
                 yield text, self.item_ids[items[leak]], shares[leak]
 
 
-def _partitions(rows: Sequence[tuple], containment: Containment) -> list[_Partition]:
-    """An index of the items (id, text) in ``rows``, with a partition for each doubling of size."""
-    items = []
+def _shingle_items(rows: Iterable[tuple], shingle_words: int) -> Iterator[tuple]:
+    """(width, size class, id, distinct shingles) of each item (id, text) that has a word."""
     for bundle in text_bundles(rows):
         ids, bodies = zip(*bundle)
-        texts = word_shingles(bodies, containment.shingle_words, keep_short=False)
-        items += [(item, np.unique(own)) for item, own in zip(ids, texts) if len(own)]
-    items.sort(key=lambda item: len(item[1]))
-    by_size = groupby(items, lambda item: (len(item[1]) - 1).bit_length())
-    return [_Partition(list(alike), containment) for _, alike in by_size]
+        words = word_shingles(bodies, 1, keep_short=False)
+        texts = word_shingles(bodies, shingle_words, keep_short=True)
+        for item, count, own in zip(ids, map(len, words), map(np.unique, texts)):
+            if count:
+                yield min(count, shingle_words), (len(own) - 1).bit_length(), item, own
+
+
+def _partitions(rows: Sequence[tuple], containment: Containment) -> list[_Partition]:
+    """An index of the items in ``rows``, with a partition for each width and doubling of size."""
+    items = sorted(_shingle_items(rows, containment.shingle_words), key=itemgetter(0, 1))
+    return [
+        _Partition([item[2:] for item in alike], width, containment)
+        for (width, _), alike in groupby(items, itemgetter(0, 1))
+    ]
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
@@ -137,14 +152,13 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]
         yield items.where(within).drop("bucket").collect()
 
 
-def _search(
-    rows: Iterator[tuple], partitions: Sequence[_Partition], shingle_words: int
-) -> Iterator[tuple]:
+def _search(rows: Iterator[tuple], partitions: Sequence[_Partition]) -> Iterator[tuple]:
+    widths = {partition.width for partition in partitions}
     for bundle in text_bundles(rows):
         docs, bodies = zip(*bundle)
-        texts = word_shingles(bodies, shingle_words, keep_short=False)
+        texts = {width: word_shingles(bodies, width, keep_short=False) for width in widths}
         for partition in partitions:
-            for text, item_id, share in partition.search(texts):
+            for text, item_id, share in partition.search(texts[partition.width]):
                 yield docs[text], crc32(bodies[text]), item_id, share
 
 
@@ -160,15 +174,16 @@ def find_leaks(
     ``benchmark`` has the columns ``item_id`` and ``text``. Its index travels to the documents,
     which are not shuffled; a benchmark too large for that is searched block by block.
 
-    Case and punctuation do not count. An item or document shorter than a shingle, null or empty
-    included, matches nothing. Null ids are reported as they are, repeated rows give one leak, and
-    the checksum tells apart different texts under one id. An empty table gives no leaks.
+    Case and punctuation do not count. An item shorter than a shingle matches where all its words
+    stand in a row; one without a word, null or empty included, matches nothing. Null ids are
+    reported as they are, repeated rows give one leak, and the checksum tells apart different texts
+    under one id. An empty table gives no leaks.
     """
     texts = documents.select(F.col(id_column).cast("long"), utf8(text_column))
     leaks = [local_frame(documents.sparkSession, [], _LEAK_COLUMNS)]
     for block in _item_blocks(benchmark, containment.block_bytes):
         index = _partitions(block, containment)
-        search = partial(_search, partitions=index, shingle_words=containment.shingle_words)
+        search = partial(_search, partitions=index)
         leaks.append(stage(map_rows(texts.toDF("doc", "body"), search, _LEAK_COLUMNS), "leaks"))
     return stack(leaks).distinct().withColumnRenamed("doc", id_column)
 
