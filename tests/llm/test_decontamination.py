@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from tests.llm.support import corpus, made_up_words, prose, shingles
-from ticktrail.llm import queries
+from ticktrail.llm import decontamination, queries
 from ticktrail.llm.decontamination import (
     Containment,
     drop_contaminated,
@@ -74,6 +75,24 @@ def test_items_shorter_than_a_shingle_are_matched_exactly(spark):
     assert sorted(leaks.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (3, 4, 1.0)]
 
 
+def test_items_are_shingled_and_signed_in_tasks(spark, monkeypatch):
+    caller = os.getpid()
+
+    def only_in_tasks(function):
+        def guarded(*args, **options):
+            if os.getpid() == caller:
+                raise RuntimeError(f"{function.__name__} ran outside a task")
+            return function(*args, **options)
+
+        return guarded
+
+    for name in ("word_shingles", "_min_hashes"):
+        monkeypatch.setattr(decontamination, name, only_in_tasks(getattr(decontamination, name)))
+    rows = [(n, prose(20, n)) for n in range(60)]
+    leaks = find_leaks(corpus(spark, rows), benchmark(spark, rows), Containment(block_bytes=4000))
+    assert sorted(leaks.drop("text_crc32").collect()) == [(n, n, 1.0) for n in range(60)]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     item, clean = prose(20, 3), prose(20, 4)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None)]

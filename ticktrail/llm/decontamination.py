@@ -12,6 +12,7 @@ An item with fewer words than a shingle is a single shingle of its own width.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +32,6 @@ from ticktrail.session import local_frame
 
 _LEAK_COLUMNS = "doc long, text_crc32 long, item_id long, containment double"
 _SIEVE_SIZE = 1 << 20
-_ITEM_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Containment:
     """When an item counts as leaked, and how items are searched for.
 
     ``miss_rate`` bounds the chance that an item at the threshold is not even verified.
-    ``block_bytes`` is about how much item text is indexed for one pass over the documents.
+    ``block_bytes`` is about how many bytes of item shingles one pass over the documents looks for.
     """
 
     threshold: float = 0.8
@@ -74,7 +74,7 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Partition:
-    """The MinHash values of items of one shingle width and about one size. Each is its own band."""
+    """The MinHash values, each a band of its own, of items of one width and about one size."""
 
     def __init__(
         self, items: Sequence[tuple[int, np.ndarray]], width: int, containment: Containment
@@ -93,6 +93,17 @@ class _Partition:
         order = keys.argsort()
         self.keys, self.holders = keys[order], (order % len(items)).astype(np.int32)
 
+    def to_bytes(self) -> bytes:
+        """This partition's fields, without the class, which tasks may be unable to import."""
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, fields: bytes) -> _Partition:
+        """The partition that :meth:`to_bytes` gave ``fields`` for."""
+        partition = cls.__new__(cls)
+        vars(partition).update(pickle.loads(fields))
+        return partition
+
     def candidates(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         """Each text that agrees with items in a MinHash value, and those items."""
         sizes = np.array([len(shingles) for shingles in texts])
@@ -130,29 +141,49 @@ def _shingle_items(rows: Iterable[tuple], shingle_words: int) -> Iterator[tuple]
         texts = word_shingles(bodies, shingle_words, keep_short=True)
         for item, count, own in zip(ids, map(len, words), map(np.unique, texts)):
             if count:
-                yield min(count, shingle_words), (len(own) - 1).bit_length(), item, own
+                yield min(count, shingle_words), (len(own) - 1).bit_length(), item, own.tobytes()
 
 
-def _partitions(rows: Sequence[tuple], containment: Containment) -> list[_Partition]:
-    """An index of the items in ``rows``, with a partition for each width and doubling of size."""
-    items = sorted(_shingle_items(rows, containment.shingle_words), key=itemgetter(0, 1))
-    return [
-        _Partition([item[2:] for item in alike], width, containment)
-        for (width, _), alike in groupby(items, itemgetter(0, 1))
-    ]
+def _sign_items(rows: Iterator[tuple], containment: Containment) -> Iterator[tuple]:
+    """A serialised partition for each run of rows (piece, width, id, shingles) of one piece."""
+    for (piece, width), alike in groupby(rows, itemgetter(0, 1)):
+        items = [(item, np.frombuffer(own, np.uint64)) for _, _, item, own in alike]
+        yield piece, _Partition(items, width, containment).to_bytes()
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """The distinct items, about ``block_bytes`` of them at a time."""
-    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("body")).distinct()
-    items = items.withColumn("bucket", F.pmod(F.xxhash64("item_id", "body"), F.lit(_ITEM_BUCKETS)))
-    loads = items.groupBy("bucket").agg(F.sum(F.length("body") + 64)).collect()
-    for block in bundles(sorted(loads), itemgetter(1), block_bytes):
-        within = F.col("bucket").between(block[0].bucket, block[-1].bucket)
-        yield items.where(within).drop("bucket").collect()
+def _index_blocks(benchmark: DataFrame, containment: Containment) -> Iterator[list[bytes]]:
+    """The finished index of the distinct items, about ``block_bytes`` of shingles at a time.
 
-
-def _search(rows: Iterator[tuple], partitions: Sequence[_Partition]) -> Iterator[tuple]:
+    The items of each width and doubling of size are dealt into pieces that fit a block, and each
+    piece is signed by a task of its own.
+    """
+    texts = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("body")).distinct()
+    shingle = partial(_shingle_items, shingle_words=containment.shingle_words)
+    items = map_rows(texts, shingle, "width int, size_class int, item_id long, shingles binary")
+    items, kind = stage(items, "items"), ["width", "size_class"]
+
+    layout, loads = [], []
+    totals = items.groupBy(kind).agg(F.sum(F.length("shingles") + 64))
+    for width, size_class, load in sorted(totals.collect()):
+        count = -(-load // containment.block_bytes)
+        layout.append((width, size_class, len(loads), count))
+        loads += [load // count] * count
+    if not loads:
+        return
+    columns = "width int, size_class int, first int, pieces int"
+    items = items.join(F.broadcast(local_frame(benchmark.sparkSession, layout, columns)), kind)
+    piece = F.col("first") + F.pmod(F.hash("item_id", "shingles"), "pieces")
+    dealt = items.select(piece.alias("piece"), "width", "item_id", "shingles")
+    dealt = dealt.repartitionById(len(loads), "piece").sortWithinPartitions("piece")
+    sign = partial(_sign_items, containment=containment)
+    index = stage(map_rows(dealt, sign, "piece int, signed binary"), "index")
+    for block in bundles(enumerate(loads), itemgetter(1), containment.block_bytes):
+        if rows := index.where(F.col("piece").between(block[0][0], block[-1][0])).collect():
+            yield [row.signed for row in rows]
+
+
+def _search(rows: Iterator[tuple], block: Sequence[bytes]) -> Iterator[tuple]:
+    partitions = [_Partition.from_bytes(signed) for signed in block]
     widths = {partition.width for partition in partitions}
     for bundle in text_bundles(rows):
         docs, bodies = zip(*bundle)
@@ -171,8 +202,8 @@ def find_leaks(
 ) -> DataFrame:
     """The document's id and ``text_crc32``, ``item_id`` and ``containment`` of every leaked item.
 
-    ``benchmark`` has the columns ``item_id`` and ``text``. Its index travels to the documents,
-    which are not shuffled; a benchmark too large for that is searched block by block.
+    ``benchmark`` has the columns ``item_id`` and ``text``. Its index is built in tasks and travels
+    to the documents, which are not shuffled; an index too large for that travels block by block.
 
     Case and punctuation do not count. An item shorter than a shingle matches where all its words
     stand in a row; one without a word, null or empty included, matches nothing. Null ids are
@@ -181,9 +212,8 @@ def find_leaks(
     """
     texts = documents.select(F.col(id_column).cast("long"), utf8(text_column))
     leaks = [local_frame(documents.sparkSession, [], _LEAK_COLUMNS)]
-    for block in _item_blocks(benchmark, containment.block_bytes):
-        index = _partitions(block, containment)
-        search = partial(_search, partitions=index)
+    for block in _index_blocks(benchmark, containment):
+        search = partial(_search, block=block)
         leaks.append(stage(map_rows(texts.toDF("doc", "body"), search, _LEAK_COLUMNS), "leaks"))
     return stack(leaks).distinct().withColumnRenamed("doc", id_column)
 
