@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import recorded_stages
 from ticktrail.operators.duplicates import duplicate_messages
 from ticktrail.operators.joins import lookup
 from ticktrail.operators.normalize import conform
@@ -90,6 +91,16 @@ def test_a_merge_neither_shuffles_nor_sorts_the_stored_table(cramped, plan_of, t
     assert len(re.findall("ShuffledHashJoin (?:Project |Filter )*Scan", steps)) == 2
 
 
+@pytest.mark.parametrize(("buckets", "shuffled"), [(8, 0), (20, 1000)])
+def test_a_commit_is_shuffled_only_into_many_buckets(spark, tmp_path, buckets, shuffled):
+    log = KeyedLog(spark, str(tmp_path), ["id"], buckets=buckets)
+    with recorded_stages(spark) as stages:
+        log.commit("first", spark.range(1000, numPartitions=2))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == shuffled
+    assert all(file.endswith(".zstd.parquet") for file in log.read().inputFiles())
+    assert log.rows_for(spark.range(0, 2000, 2)).count() == 500
+
+
 def test_the_status_fold_combines_before_its_only_shuffle(spark, sample_data, plan_of):
     plan = plan_of(flatten_raw(read_statuses(spark, sample_data)))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
