@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, recorded_stages
 from ticktrail.schemas import MESSAGES, STATUSES
 from ticktrail.session import local_frame
 from ticktrail.sources import feeds
-from ticktrail.sources.downloads import tab_folder, unpack_downloads
+from ticktrail.sources.downloads import tab_folder, unpack_deliveries, unpack_downloads
 from ticktrail.sources.export_files import ExportFolder, name_files
 from ticktrail.sources.feeds import SOURCE_FORMATS, extract_feed, read_csv
 
@@ -138,3 +138,22 @@ def test_downloads_are_unpacked_on_any_file_system(spark, tmp_path, root):
     assert_rows(files, [(-1, "statuses"), (2, "statuses"), (3, "other")])
     extracted = extract_feed(spark, STATUSES, tab_folder(folder, "statuses"))
     assert_rows(extracted.select("id", "status"), [(7, "sent")])
+
+
+def test_exports_in_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    for number in range(tasks + 40):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / f"{number}/a.csv").touch()
+    with recorded_stages(spark) as stages:
+        folder = ExportFolder(spark.newSession(), str(tmp_path))
+    assert [stage.numTasks() for stage in stages] == [tasks]
+    assert folder.files().count() == tasks + 40
+
+
+def test_a_delivery_has_one_folder_for_all_files_of_a_tab(spark, tmp_path):
+    downloads = spark.range(10).selectExpr("id AS export_id", "'statuses' AS tab", "'a' AS body")
+    deliveries = unpack_deliveries(downloads, str(tmp_path), 2)
+    folders = [str(file.parent) for file in tmp_path.rglob("part-*")]
+    assert len(folders) == 10
+    assert set(folders) == {tab_folder(delivery, "statuses") for delivery in deliveries}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -28,7 +27,7 @@ from ticktrail.queries.support import (
 from ticktrail.schemas import FEEDS, KNOWN_STATUSES, MESSAGES, STATUSES
 from ticktrail.session import local_frame, run_together
 from ticktrail.sinks.catalog import Database, PublishError, TableOutcome
-from ticktrail.sources.arrivals import stream_export_files
+from ticktrail.sources.arrivals import replay_downloads
 from ticktrail.sources.conventions import Conventions
 from ticktrail.sources.downloads import tab_folder, unpack_deliveries
 from ticktrail.sources.exports import NULL_TOKENS
@@ -221,7 +220,7 @@ def etl_shared_settings(
 
     def stream() -> list[DataFrame]:
         job = ExportIngest(spark, new_folder(spark, "ingest"), conventions)
-        job.catch_up(stream_export_files(spark, inbox, math.ceil(downloads.count() / _DELIVERIES)))
+        job.catch_up(replay_downloads(downloads, _DELIVERIES, f"{job.folder}/inbox"))
         return [job.records(feed) for feed in FEEDS]
 
     routes = {"refresh": refresh, "load": load, "stream": stream}

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _SETTINGS_LOCK = threading.RLock()
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +69,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Have the session list files in two tasks per core, unless it is set to another number.
+
+    Spark's default is a task per path, up to 10,000, and the metrics that each task reports are
+    several times its listing. The setting lasts, because a stream lists for as long as it runs.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 

@@ -34,11 +34,11 @@ def unpack_downloads(downloads: DataFrame, folder: str, named: bool = False) ->
 
 
 def unpack_deliveries(downloads: DataFrame, folder: str, count: int) -> list[str]:
-    """Deal all ``downloads``, as named files, to ``count`` new folders in ``folder``."""
+    """Deal all ``downloads``, a file each, to ``count`` new folders in ``folder``."""
     delivery = F.pmod(F.hash("export_id"), F.lit(count))
     folders = [f"{folder}/delivery-{number}" for number in range(count)]
     writes = [
-        partial(unpack_downloads, downloads.where(delivery == number), path, named=True)
+        partial(unpack_downloads, downloads.where(delivery == number), path)
         for number, path in enumerate(folders)
     ]
     run_together(downloads.sparkSession, writes)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktrail.schemas import Feed
+from ticktrail.session import list_in_few_tasks, shuffle_partitions
 from ticktrail.sources.exports import usable_exports
 from ticktrail.workspace import listing
 
@@ -26,6 +27,12 @@ def name_files(bodies: DataFrame) -> DataFrame:
     return bodies.withColumns({"tab": tab, "export_id": export_id.try_cast("bigint")})
 
 
+def in_few_tasks(bodies: DataFrame) -> DataFrame:
+    """``bodies`` in as many tasks as a shuffle has; a scan makes one per 32 files, however tiny."""
+    spark = bodies.sparkSession
+    return bodies.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 class ExportFolder:
     """The export files at or below ``path``.
 
@@ -34,8 +41,9 @@ class ExportFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        list_in_few_tasks(spark)
         self._scan = spark.read.format("text").options(**WHOLE_FILES).load(path)
-        self.bodies = self._scan.selectExpr(*FILE_AND_BODY)
+        self.bodies = in_few_tasks(self._scan.selectExpr(*FILE_AND_BODY))
 
     def files(self) -> DataFrame:
         """Every ``file``, empty ones too, which a scan passes over."""
