@@ -72,6 +72,12 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark):
     assert_rows(database.write("table", stored.where("id > 2")), [(3,), (4,)])
 
 
+def test_a_published_table_of_hex_ids_is_far_smaller_than_their_text(spark):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS uuid")
+    stored = open_database(spark, None).write("table", ids)
+    assert stored.select("_metadata.file_size").first()[0] < 0.6 * 32 * 20_000
+
+
 def test_a_failed_table_stops_no_other(spark):
     rows = pairs(spark, ("a", 1))
     bad, good = open_database(spark, None).publish({"bad": failing(rows), "good": rows})

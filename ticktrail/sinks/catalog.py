@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticktrail.session import run_together
-from ticktrail.workspace import create_marker, list_names, read_note, write_note
+from ticktrail.workspace import COMPRESSION, create_marker, list_names, read_note, write_note
 
 logger = logging.getLogger(__name__)
 
@@ -115,7 +115,7 @@ class Database:
     def _replace(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         version = f"{len(self.versions(table)):09d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder}/{table}.versions/{version}"
-        frame.write.parquet(path, partitionBy=list(partition_by) or None)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         schema = frame.schema.toNullable()
         layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
         write_note(self.spark, f"{path}/{_LAYOUT}", json.dumps(layout))
