@@ -14,6 +14,7 @@ from ticktrail.operators.joins import lookup
 from ticktrail.operators.normalize import conform
 from ticktrail.operators.status import flatten_raw
 from ticktrail.operators.unify import unify
+from ticktrail.plans.incremental import MessageHistory
 from ticktrail.queries import cleaning, delivery, engagement, reconciliation
 from ticktrail.queries.index import all_queries
 from ticktrail.schemas import MESSAGES, STATUSES
@@ -101,6 +102,14 @@ def test_a_commit_is_shuffled_only_into_many_buckets(spark, tmp_path, buckets, s
     assert log.rows_for(spark.range(0, 2000, 2)).count() == 500
 
 
+def test_the_first_history_is_not_built_by_one_task_per_bucket(cramped, tmp_path):
+    history = MessageHistory(cramped, str(tmp_path), buckets=1)
+    rows = cramped.range(60_000).selectExpr("sha1(string(id)) AS uuid", "'2024-12-01' updated_at")
+    history.apply(None, conform(rows, MESSAGES.schema))
+    assert history.read().count() == 60_000
+    assert len(history.read().inputFiles()) > 1
+
+
 def test_the_status_fold_combines_before_its_only_shuffle(spark, sample_data, plan_of):
     plan = plan_of(flatten_raw(read_statuses(spark, sample_data)))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
