@@ -16,7 +16,7 @@ from ticktrail.queries import live
 from ticktrail.queries.live import stream_dedup_statuses, stream_status_counts_hourly
 from ticktrail.queries.support import DEFAULT_AS_OF, export_folder
 from ticktrail.schemas import STATUSES
-from ticktrail.sources.arrivals import replay, stream_export_files, stream_parquet
+from ticktrail.sources.arrivals import replay, replay_downloads, stream_export_files, stream_parquet
 from ticktrail.sources.tables import read_statuses, table_path
 from ticktrail.streaming import alerts, tracking
 from ticktrail.streaming.ingest import ExportIngest
@@ -89,6 +89,22 @@ def test_ingest_resumes_without_loading_a_file_twice(spark, odd_data, tmp_path):
     assert sorted(reported) == sorted(export for export, _, usable, *_ in audit if not usable)
 
 
+def test_replayed_exports_are_not_listed_early_or_by_a_task_each(spark, tmp_path):
+    session, tasks = spark.newSession(), 2 * spark.sparkContext.defaultParallelism
+    downloads = session.range(tasks + 40).selectExpr("id export_id", "'statuses' tab", "'a' body")
+    with helpers.recorded_stages(spark) as opening:
+        files = replay_downloads(downloads, 1, f"{tmp_path}/inbox")
+    assert not [stage for stage in opening if "Listing leaf files" in str(stage.description())]
+
+    with helpers.recorded_stages(spark) as running:
+        writer = files.writeStream.format("noop").trigger(availableNow=True)
+        query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+    listings = [stage for stage in running if "Listing leaf files" in str(stage.description())]
+    assert {stage.numTasks() for stage in listings} == {tasks}
+    assert sum(batch.numInputRows for batch in query.recentProgress) == tasks + 40
+
+
 @pytest.mark.parametrize("data", ["sample_data", "empty_data"])
 def test_each_event_is_passed_on_once(spark, request, data):
     data_dir = request.getfixturevalue(data)

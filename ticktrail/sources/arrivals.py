@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from ticktrail.schemas import Feed
+from ticktrail.session import list_in_few_tasks
 from ticktrail.sources.downloads import unpack_downloads
 from ticktrail.sources.export_files import FILE_AND_BODY, WHOLE_FILES, ExportFolder, name_files
 from ticktrail.sources.tables import with_configured_times
@@ -20,6 +21,7 @@ from ticktrail.workspace import create_folder, list_names, listing, rename
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    list_in_few_tasks(spark)
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
@@ -88,8 +90,9 @@ def replay_downloads(downloads: DataFrame, batches: int, folder: str) -> DataFra
     inbox = _Inbox(spark, folder)
     unpacked = name_files(ExportFolder(spark, inbox.path).files())
     new = downloads.join(unpacked, downloads.export_id.eqNullSafe(unpacked.export_id), "left_anti")
-    files_per_batch = None
-    if files := new.count():
+    files = new.count()
+    # Opening a stream lists its folder and discards the result, so that comes before the delivery.
+    stream = stream_export_files(spark, inbox.path, _per_batch(files, batches) if files else None)
+    if files:
         inbox.deliver(partial(unpack_downloads, new, named=True))
-        files_per_batch = _per_batch(files, batches)
-    return stream_export_files(spark, inbox.path, files_per_batch)
+    return stream

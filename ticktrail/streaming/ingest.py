@@ -16,7 +16,7 @@ from ticktrail.schemas import FEEDS, Feed
 from ticktrail.session import cached, run_together
 from ticktrail.sinks.commit_log import AppendLog
 from ticktrail.sources.conventions import STANDARD, Conventions
-from ticktrail.sources.export_files import name_files
+from ticktrail.sources.export_files import in_few_tasks, name_files
 from ticktrail.sources.exports import audit_exports, parse_exports
 from ticktrail.streaming.job import Flow, StreamJob
 
@@ -50,6 +50,7 @@ class ExportIngest(StreamJob):
         return {"exports": Flow(files, self._store)}
 
     def _store(self, label: str, arrived: DataFrame) -> None:
+        arrived = in_few_tasks(arrived)
         with cached(arrived):
             files = name_files(arrived)
             steps = [partial(self._land, label, files, feed) for feed in FEEDS]
