@@ -116,6 +116,12 @@ def test_the_status_fold_combines_before_its_only_shuffle(spark, sample_data, pl
     assert "partial_max" in plan
 
 
+def test_the_status_fold_sorts_events_before_it_widens_them(spark, odd_data, plan_of):
+    plan = plan_of(flatten_raw(read_statuses(spark, odd_data)))
+    columns = re.search(r"^\(\d+\) Sort\nInput \[(\d+)\]", plan, re.MULTILINE)[1]
+    assert int(columns) == len(STATUSES.columns)
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample_data, plan_of):
     plan = plan_of(engagement.rolling_active_users(spark, sample_data))
     assert "EqualTo(direction,inbound)" in plan
